@@ -1,0 +1,29 @@
+"""Marker files that let a stopped job go on where it was."""
+
+from tallygate.sources.warehouse import Warehouse
+
+_FINISHED = "finished"
+
+
+class Run:
+    """The job's last run if that did not finish, or else a new one.
+
+    ``token`` stays the same over all attempts of a run, which makes its appends happen once.
+    """
+
+    def __init__(self, warehouse: Warehouse, job: str):
+        runs = warehouse.root / "runs" / job
+        last = max(map(int, runs.data_names()), default=0)
+        is_resumed = last > 0 and not (runs / str(last) / _FINISHED).exists()
+        number = last if is_resumed else last + 1
+        self.token = f"{job}-{number}"
+        self._folder = runs / str(number)
+
+    def is_done(self, task: str) -> bool:
+        return (self._folder / task).exists()
+
+    def mark_done(self, task: str) -> None:
+        self._folder.write_text(task, "")
+
+    def finish(self) -> None:
+        self.mark_done(_FINISHED)
