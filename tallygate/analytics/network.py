@@ -1,0 +1,195 @@
+"""Following fraud through the network of transfers.
+
+These jobs iterate. Each iteration is written to the shared scratch folder, which keeps plans short
+and lets a lost executor cost one iteration at most. Hubs are handled by partial aggregation and by
+adaptive execution, which can split a hot key because both sides of each join are stored tables.
+"""
+
+from itertools import count
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallygate.functions.dates import floor_div
+from tallygate.functions.measures import is_fraud
+from tallygate.runtime.scratch import materialize, materialize_counted, materialize_with
+from tallygate.runtime.sessions import shuffle_partitions
+from tallygate.schemas import CASH_OUT, TRANSFER
+
+MAX_BROADCAST_ARRIVALS = 250_000
+EDGES_PER_LANE = 100_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the undirected edges ``a``-``b`` with a node of its ``component``.
+
+    Every node merges into the neighbour with the smallest hash, with a new hash each time (Bögeholz
+    et al., "In-database connected component analysis", ICDE 2020). The graph shrinks by a constant
+    factor per iteration, even if it is one long chain.
+    """
+    merges = []
+    for iteration in count():
+        both_ways = edges.select(
+            F.explode(F.array("a", "b")).alias("node"),
+            F.least(_drawn("a", iteration), _drawn("b", iteration)).alias("lot"),
+        )
+        merge = both_ways.groupBy("node").agg(F.min("lot")["node"].alias("component"))
+        merges.append(materialize(merge, "merges"))
+        contracted = (
+            edges.join(merges[-1].toDF("a", "new_a"), "a")
+            .join(merges[-1].toDF("b", "new_b"), "b")
+            .where(F.col("new_a") != F.col("new_b"))
+            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        )
+        edges, remaining = materialize_counted(contracted.distinct(), "edges")
+        if remaining == 0:
+            break
+
+    # Composed from the last and smallest, so that the full list of nodes is joined only once.
+    labels = merges.pop()
+    for merge in reversed(merges):
+        labels = merge.join(labels.toDF("component", "later"), "component", "left").select(
+            "node", F.coalesce("later", "component").alias("component")
+        )
+    return materialize(labels, "components")
+
+
+def fraud_rings(bronze: DataFrame) -> DataFrame:
+    """The accounts that fraudulent transfers connect, each with its ring's name, size and links."""
+    links = _transfers(bronze).where(is_fraud()).groupBy("sender", "receiver").count()
+    links = materialize(links.toDF("a", "b", "links"), "links")
+    members = connected_components(links)
+    sent = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    rings = (
+        members.join(sent, "node", "left")
+        .groupBy("component")
+        .agg(
+            F.min("node").alias("ring"),
+            F.count("*").alias("ring_size"),
+            F.sum("links").alias("ring_links"),
+        )
+    )
+    return members.join(materialize(rings, "rings"), "component").select(
+        F.col("node").alias("account"), "ring", "ring_size", "ring_links"
+    )
+
+
+def trace_fraud_funds(bronze: DataFrame, max_hours: int = 48) -> DataFrame:
+    """The transfers and withdrawals that stolen money can reach, with the fewest ``hops``.
+
+    A payment follows a transfer if the receiver makes it within ``max_hours``. The search has no
+    depth limit. It runs over arrivals, the distinct (account, step) at which traced money came in,
+    so a payment is compared with a bounded number of them even at the busiest account.
+    """
+    is_transfer = F.col("type") == TRANSFER
+    payments = bronze.where(F.col("type").isin(TRANSFER, CASH_OUT) & F.col("step").isNotNull())
+    transfers = payments.where(is_transfer & F.col("namedest").isNotNull())
+    arrival = [F.col("namedest").alias("account"), F.col("step").alias("arrived")]
+
+    found = transfers.where(is_fraud()).select(*arrival, F.lit(0).alias("hops"))
+    for hops in count():
+        is_new = F.col("hops") == hops
+        arrivals, measured = materialize_with(
+            found.groupBy("account", "arrived").agg(F.min("hops").alias("hops")),
+            "arrivals",
+            new=F.count_if(is_new),
+            total=F.count("*"),
+        )
+        if measured["new"] == 0:
+            break
+        onward = _following(transfers, arrivals.where(is_new), measured["new"], max_hours, "semi")
+        found = arrivals.union(onward.select(*arrival, F.lit(hops + 1)))
+
+    shown = ["row_id", "type", "step"]
+    followers = _following(payments, arrivals, measured["total"], max_hours, "inner")
+    return (
+        followers.select(*shown, (F.col("hops") + 1).alias("hops"))
+        .union(payments.where(is_transfer & is_fraud()).select(*shown, F.lit(0)))
+        .groupBy(*shown)
+        .agg(F.min("hops").alias("hops"))
+    )
+
+
+def account_risk_rank(bronze: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+    """Personalised PageRank over the transfer network, restarting at the receivers of fraud."""
+    edges = _transfers(bronze).groupBy("sender", "receiver")
+    edges = materialize(edges.agg((F.count_if(is_fraud()) > 0).alias("is_fraud")), "edges")
+    as_sender = edges.select("sender", F.lit(1), F.lit(False))
+    ends = as_sender.union(edges.select("receiver", F.lit(0), "is_fraud"))
+    state, measured = materialize_with(
+        _per_account(ends.toDF("account", "degree", "is_suspect").withColumn("inflow", F.lit(0.0))),
+        "risk",
+        suspects=F.count_if("is_suspect"),
+    )
+    suspects, flowing = measured["suspects"], 0.0
+    if suspects == 0:
+        return state.select("account", "is_suspect", F.col("inflow").alias("risk")).limit(0)
+
+    def risk() -> Column:
+        """What did not flow along an edge is shared among the suspects."""
+        return F.col("inflow") + F.when(F.col("is_suspect"), (1 - flowing) / suspects).otherwise(0.0)
+
+    # The edges are shuffled once. A hub's edges are dealt into lanes, so no task gets them all.
+    lanes = F.ceil(F.col("degree") / EDGES_PER_LANE)
+    routes = (
+        edges.join(state.withColumnRenamed("account", "sender"), "sender")
+        .select("sender", F.pmod(F.xxhash64("receiver"), lanes).alias("lane"), "receiver")
+        .repartition(shuffle_partitions(bronze.sparkSession), "sender", "lane")
+        .sortWithinPartitions("sender", "lane")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        for _ in range(iterations):
+            shares = state.where((F.col("degree") > 0) & (risk() > 0)).select(
+                F.col("account").alias("sender"),
+                F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
+                (damping * risk() / F.col("degree")).alias("share"),
+            )
+            inflows = routes.join(shares, ["sender", "lane"]).select(
+                "receiver", F.lit(0), F.lit(False), "share"
+            )
+            emptied = state.withColumn("inflow", F.lit(0.0))
+            state, measured = materialize_with(
+                _per_account(emptied.union(inflows)), "risk", flowing=F.sum("inflow")
+            )
+            flowing = measured["flowing"]
+    finally:
+        routes.unpersist()
+    return state.select("account", "is_suspect", risk().alias("risk"))
+
+
+def _transfers(bronze: DataFrame) -> DataFrame:
+    """The transfers between two different, known accounts."""
+    return bronze.where((F.col("type") == TRANSFER) & (F.col("nameorig") != F.col("namedest"))).select(
+        F.col("nameorig").alias("sender"), F.col("namedest").alias("receiver"), "isfraud"
+    )
+
+
+def _drawn(node: str, iteration: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(iteration), node).alias("draw"), F.col(node).alias("node"))
+
+
+def _following(
+    payments: DataFrame, arrivals: DataFrame, arrival_count: int, max_hours: int, how: str
+) -> DataFrame:
+    """Join payments to the arrivals that they follow, keyed by account and period."""
+    period, arrived = max_hours + 1, F.col("arrived").cast("long")
+    covered = F.sequence(floor_div(arrived, period), floor_div(arrived + max_hours, period))
+    spread = arrivals.withColumn("period", F.explode(covered))
+    if arrival_count <= MAX_BROADCAST_ARRIVALS:
+        spread = F.broadcast(spread)
+    follows = [
+        F.col("nameorig") == F.col("account"),
+        floor_div(F.col("step"), period) == F.col("period"),
+        F.col("step").between(arrived, arrived + max_hours),
+    ]
+    return payments.join(spread, follows, how)
+
+
+def _per_account(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("account").agg(
+        F.sum("degree").alias("degree"),
+        F.max("is_suspect").alias("is_suspect"),
+        F.sum("inflow").alias("inflow"),
+    )
