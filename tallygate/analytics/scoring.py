@@ -39,7 +39,10 @@ def train_classifier(payments: DataFrame, folder: Folder) -> None:
     """Fit a logistic regression to the payments labelled 0 or 1, and save it in ``folder``."""
     labelled = _with_traits(payments.where(F.col("isfraud").isin(0, 1)))
     combinations = labelled.groupBy(*_LEVELS, _is_flagged().alias("isflaggedfraud"), "isfraud")
-    examples = materialize(combinations.count(), "examples").withColumn("features", _features())
+    # One blank example per label keeps the fit defined even if a label has not occurred yet.
+    blanks = payments.sparkSession.range(2).select(F.col("id").alias("isfraud"), F.lit(1).alias("count"))
+    counts = combinations.count().unionByName(blanks, allowMissingColumns=True).fillna(0)
+    examples = materialize(counts, "examples").withColumn("features", _features())
     regression = LogisticRegression(
         labelCol="isfraud", weightCol="count", family="binomial", regParam=1e-4, maxIter=25
     )

@@ -39,7 +39,7 @@ def customer_segments(bronze: DataFrame, segments: int = 5, restarts: int = 4) -
     cells = grid.agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in _FEATURES))
     cells, cell_count = materialize_counted(cells.select("weight", *_FEATURES), "cells")
 
-    if cell_count == 0:
+    if cell_count < 2:
         assigned = scaled.withColumn("segment", F.lit(0))
     else:
         features = array_to_vector(F.array(*_FEATURES))

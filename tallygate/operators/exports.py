@@ -28,15 +28,13 @@ def export_targets(export_format: Column) -> Column:
     return F.when(export_format == "all", F.lit(list(ROW_CAPS))).otherwise(F.array(export_format))
 
 
-def name_drafts(candidates: DataFrame, now: datetime) -> DataFrame:
+def name_drafts(candidates: DataFrame, now: datetime, serials_used: int = 0) -> DataFrame:
     """Add the ``folder`` of each candidate's files and the ``stem`` of their names.
 
     A stem ends in eight hex digits. Random ones would collide once a report has some thousand
-    candidates, so they count up from a start that depends on the run.
+    candidates, so they are a serial number that follows the day's ``serials_used``.
     """
-    name = slug("report_name")
-    start = F.hash("group_first", F.lit(now)).cast("long")
-    serial = F.pmod(start + F.col("position"), F.lit(1 << 32))
+    name, serial = slug("report_name"), F.col("position") + serials_used
     return number_rows(candidates, [name], ["id"]).select(
         *candidates.columns,
         F.concat(F.lit(f"{REPORTS_FOLDER}/{now:%Y%m%d}/"), name).alias("folder"),

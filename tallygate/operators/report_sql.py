@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType
 
 from tallygate.functions.sql_text import quote_name
 from tallygate.functions.text import is_filled
-from tallygate.runtime.dispatch import local_table, map_concurrently, work_list
+from tallygate.runtime.dispatch import local_table, map_concurrently, run_through, work_list
 from tallygate.runtime.sessions import child_session
 from tallygate.schemas import DOUBLE, GOLD_TABLE, INT, LONG, TEXT, schema_of
 
@@ -25,7 +25,7 @@ _SETTINGS = {
     "spark.sql.legacy.allowAutoGeneratedAliasForView": "true",
 }
 # Nodes of an analysed plan that would run a shell command or a Java method.
-_RUNS_CODE = re.compile(r"^[ :+-]*ScriptTransformation |\b(?:try_)?(?:reflect|java_method)\(", re.M)
+_RUNS_CODE = re.compile(r'"class":"[\w.]+\.(?:ScriptTransformation|CallMethodViaReflection)"')
 # The SQLSTATE classes for unsupported features, cardinality, bad data and bad syntax.
 _FAULT_OF_QUERY = re.compile(r"SQLSTATE: (?:0A|21|22|42)")
 
@@ -79,10 +79,11 @@ class ReportSession:
         """The result of ``text``, not yet run. Anything but one read-only query raises."""
         if not text:
             raise InvalidReport("There is no SQL text")
-        # spark.sql runs a command at once. Spark's grammar admits only a query in this place.
-        self.spark.sql(f"DESCRIBE QUERY {text}")
+        # spark.sql runs a command at once. The grammar admits nothing but a query as a view's body,
+        # and explaining the statement does not run it.
+        self.spark.sql(f"EXPLAIN CREATE TEMPORARY VIEW report AS {text}")
         result = self.spark.sql(text)
-        if _RUNS_CODE.search(result._jdf.queryExecution().analyzed().toString()):
+        if _RUNS_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
             raise InvalidReport("A report may not run scripts or Java methods")
         return result
 
@@ -123,8 +124,7 @@ def by_position(result: DataFrame) -> DataFrame:
 def count_in_full(result: DataFrame) -> int:
     """Count rows while computing every column, so that an error in any of them shows."""
     observation = Observation()
-    counted = by_position(result).observe(observation, F.count("*").alias("rows"))
-    counted.write.format("noop").mode("append").save()
+    run_through(by_position(result).observe(observation, F.count("*").alias("rows")))
     return observation.get["rows"]
 
 

@@ -37,6 +37,11 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[A
     return map_concurrently(spark, lambda action: action(), actions)
 
 
+def run_through(rows: DataFrame) -> None:
+    """Compute every row and column for the effects of doing so, and keep nothing."""
+    rows.write.format("noop").mode("append").save()
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Rows held by the application as a relation of known size that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

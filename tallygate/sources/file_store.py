@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.runtime.dispatch import run_through
 from tallygate.runtime.folders import Folder
 from tallygate.runtime.scratch import materialize
 from tallygate.schemas import TEXT, schema_of
@@ -46,8 +47,7 @@ class FileStore:
         """
         ordered = _spread(lines, "path").sortWithinPartitions("path", "line_no")
         task = self._task(file_tasks.write_lines)
-        written = ordered.select("path", "line").mapInArrow(task, "path string")
-        written.write.format("noop").mode("append").save()
+        run_through(ordered.select("path", "line").mapInArrow(task, "path string"))
 
     def read_lines(self, paths: DataFrame) -> DataFrame:
         """``path``, ``line_no`` and ``line`` of the text files among ``paths`` that exist."""

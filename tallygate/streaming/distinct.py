@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.runtime.dispatch import run_through
 from tallygate.schemas import BRONZE, PAYMENT_IDENTITY, schema_of
 from tallygate.sources.tables import Table
 from tallygate.sources.warehouse import Warehouse
@@ -20,6 +21,9 @@ def append_distinct_payments(warehouse: Warehouse, folder: str) -> Table:
     distinct = warehouse.restricted_table("distinct_payments", _DISTINCT)
 
     def store(touched: DataFrame, token: str) -> None:
+        if distinct.is_staged(token):
+            # The rows of a repeated batch are stored already, but its state may not be.
+            run_through(touched)
         new = touched.where(F.col("first_batch") == F.col("last_batch"))
         distinct.append(new.select(*_DISTINCT.names), token)
 
