@@ -104,7 +104,8 @@ def payee_velocity(bronze: DataFrame) -> DataFrame:
     any other that is paid around the clock.
     """
     received = bronze.where(F.col("namedest").isNotNull() & F.col("step").isNotNull())
-    last_day = Window.partitionBy("namedest").orderBy(F.col("step").cast("long")).rangeBetween(-23, 0)
+    by_hour = Window.partitionBy("namedest").orderBy(F.col("step").cast("long"))
+    last_day = by_hour.rangeBetween(-23, 0)
     velocity = (
         received.groupBy("namedest", "step")
         .agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))

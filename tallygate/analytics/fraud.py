@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.functions.dates import STEPS_PER_DAY, hours_after, truncating_div
+from tallygate.functions.dates import STEPS_PER_DAY, hours_after
 from tallygate.functions.measures import fraud_count, is_fraud, payment_count, sum_or_zero
-from tallygate.operators.ordering import number_rows
+from tallygate.operators.ordering import equal_classes
 from tallygate.schemas import CASH_OUT, TRANSFER
 
 CUBE_COLUMNS = ("date", "accounttype", "isflaggedfraud")
@@ -54,10 +54,9 @@ def rolling_fraud_rate(gold: DataFrame) -> DataFrame:
 def fraud_by_amount_decile(gold: DataFrame) -> DataFrame:
     """Fraud in ten exact, equally large classes of positive amounts per account type."""
     positive = gold.where(F.col("amount") > 0).select("accounttype", "amount", "row_id", "isfraud")
-    decile = 1 + truncating_div(10 * (F.col("position") - 1), F.col("group_size"))
     return (
-        number_rows(positive, ["accounttype"], ["amount", "row_id"])
-        .groupBy("accounttype", decile.cast("int").alias("decile"))
+        equal_classes(positive, ["accounttype"], ["amount", "row_id"], 10, "decile")
+        .groupBy("accounttype", "decile")
         .agg(
             payment_count(),
             F.min("amount").alias("min_amount"),

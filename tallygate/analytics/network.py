@@ -128,7 +128,8 @@ def account_risk_rank(bronze: DataFrame, iterations: int = 10, damping: float =
 
     def risk() -> Column:
         """What did not flow along an edge is shared among the suspects."""
-        return F.col("inflow") + F.when(F.col("is_suspect"), (1 - flowing) / suspects).otherwise(0.0)
+        restart = F.when(F.col("is_suspect"), (1 - flowing) / suspects).otherwise(0.0)
+        return F.col("inflow") + restart
 
     # The edges are shuffled once. A hub's edges are dealt into lanes, so no task gets them all.
     lanes = F.ceil(F.col("degree") / EDGES_PER_LANE)
@@ -161,7 +162,8 @@ def account_risk_rank(bronze: DataFrame, iterations: int = 10, damping: float =
 
 def _transfers(bronze: DataFrame) -> DataFrame:
     """The transfers between two different, known accounts."""
-    return bronze.where((F.col("type") == TRANSFER) & (F.col("nameorig") != F.col("namedest"))).select(
+    is_link = (F.col("type") == TRANSFER) & (F.col("nameorig") != F.col("namedest"))
+    return bronze.where(is_link).select(
         F.col("nameorig").alias("sender"), F.col("namedest").alias("receiver"), "isfraud"
     )
 

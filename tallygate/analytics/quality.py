@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tallygate.functions.dates import whole_seconds_between
-from tallygate.functions.measures import cents
+from tallygate.functions.dates import (
+    EPOCH,
+    SECONDS_PER_DAY,
+    floor_div,
+    hours_after,
+    whole_seconds_between,
+)
+from tallygate.functions.measures import cents, fraud_count, payment_count
 from tallygate.functions.sql_text import quote_name
 from tallygate.operators.ordering import number_rows
 from tallygate.runtime.dispatch import local_table
@@ -76,6 +82,24 @@ def balance_reconciliation(payments: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(gold: DataFrame) -> DataFrame:
+    """Per type and whole days of delay: the payments, and the share that has landed by then.
+
+    The delay runs from the end of a payment's hour, and is 0 for one that lands before that.
+    """
+    hour_end = hours_after(F.lit(EPOCH), F.col("step").cast("long") + 1)
+    days = floor_div(whole_seconds_between(hour_end, F.col("landed_at")), SECONDS_PER_DAY)
+    of_type, landed = Window.partitionBy("accounttype"), F.sum("payment_count")
+    return (
+        gold.where(F.col("step").isNotNull())
+        .groupBy("accounttype", F.greatest(days, F.lit(0)).alias("days_late"))
+        .agg(payment_count(), fraud_count())
+        .withColumn(
+            "share_landed", landed.over(of_type.orderBy("days_late")) / landed.over(of_type)
+        )
+    )
+
+
 def review_sample(gold: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """``size`` payments per account type and label, so that a preview shows the rare cases too.
 

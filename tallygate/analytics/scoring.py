@@ -40,7 +40,7 @@ def train_classifier(payments: DataFrame, folder: Folder) -> None:
     labelled = _with_traits(payments.where(F.col("isfraud").isin(0, 1)))
     combinations = labelled.groupBy(*_LEVELS, _is_flagged().alias("isflaggedfraud"), "isfraud")
     # One blank example per label keeps the fit defined even if a label has not occurred yet.
-    blanks = payments.sparkSession.range(2).select(F.col("id").alias("isfraud"), F.lit(1).alias("count"))
+    blanks = payments.sparkSession.range(2).toDF("isfraud").withColumn("count", F.lit(1))
     counts = combinations.count().unionByName(blanks, allowMissingColumns=True).fillna(0)
     examples = materialize(counts, "examples").withColumn("features", _features())
     regression = LogisticRegression(
@@ -69,7 +69,7 @@ def report_quality(scored: DataFrame, folder: Folder) -> float:
 
 
 def backtest_classifier(payments: DataFrame, first_scored_step: int, folder: Folder) -> DataFrame:
-    """Train on the payments before a step, then score and judge those from it on."""
+    """Train on the payments before a step, then score and evaluate those from it on."""
     train_classifier(payments.where(F.col("step") < first_scored_step), folder)
     scored = score_payments(payments.where(F.col("step") >= first_scored_step), folder)
     report_quality(scored, folder)

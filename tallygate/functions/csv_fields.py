@@ -17,12 +17,17 @@ FIELD_TYPES = ("int", "bigint", "double", "string")
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, with enclosing quotes removed and doubled quotes undone."""
-    pattern = F.lit(rf"\G({_QUOTED_FIELD}|[^,]*+),")
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), pattern)
-    return F.when(line.contains('"'), F.transform(as_written, _unquote)).otherwise(
-        F.split(line, ",")
-    )
+    """The fields of a line as they are written. Commas inside quotes do not separate."""
+    field_and_comma = F.lit(rf"\G({_QUOTED_FIELD}|[^,]*+),")
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), field_and_comma)
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+
+
+def unquote(field: Column) -> Column:
+    """A field without its enclosing quotes, if it has them, and with doubled quotes undone."""
+    inner = F.substring(field, 2, F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED_FIELD}\z")
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def parse_number(field: Column, data_type: DataType) -> Column:
@@ -44,9 +49,3 @@ def narrowest_type(field: Column) -> Column:
         .when(field.rlike(_DECIMAL), index("double"))
         .otherwise(index("string"))
     )
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED_FIELD}\z")
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -10,9 +10,9 @@ EPOCH = date(2020, 1, 1)
 STEPS_PER_DAY = 24
 STEPS_PER_WEEK = 7 * STEPS_PER_DAY
 
+SECONDS_PER_DAY = 86_400
 _MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_HOUR = 3_600
-_SECONDS_PER_DAY = 86_400
 
 
 def truncating_div(dividend: Column, divisor: Column | int) -> Column:
@@ -30,15 +30,20 @@ def step_date(step: Column, epoch: date = EPOCH, steps_per_day: int = STEPS_PER_
     return F.date_add(F.lit(epoch), truncating_div(step, steps_per_day).cast("int"))
 
 
+def step_week(step: Column) -> Column:
+    """The number of whole weeks from the epoch to a step."""
+    return floor_div(step, STEPS_PER_WEEK)
+
+
 def hours_after(day: Column, hours: Column) -> Column:
     """The instant that lies ``hours`` after midnight UTC of ``day``."""
-    midnight = F.unix_date(day).cast("long") * _SECONDS_PER_DAY
+    midnight = F.unix_date(day).cast("long") * SECONDS_PER_DAY
     return F.timestamp_seconds(midnight + hours.cast("long") * _SECONDS_PER_HOUR)
 
 
 def utc_day(instant: Column) -> Column:
     """The UTC date of a timestamp."""
-    days = floor_div(F.unix_micros(instant), _SECONDS_PER_DAY * _MICROS_PER_SECOND)
+    days = floor_div(F.unix_micros(instant), SECONDS_PER_DAY * _MICROS_PER_SECOND)
     return F.date_from_unix_date(days.cast("int"))
 
 

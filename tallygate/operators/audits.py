@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions.dates import utc_day, whole_seconds_between
+from tallygate.functions.names import view_name
+from tallygate.functions.text import is_filled
+from tallygate.operators.definitions import attach_definitions
 from tallygate.operators.ordering import lower_medians
 from tallygate.operators.publishing import linked_files
-from tallygate.operators.reviews import REPORT_REVIEW, SQL_REVIEW, Stage, is_complete_candidate
+from tallygate.operators.reviews import (
+    REPORT_REVIEW,
+    SQL_REVIEW,
+    Stage,
+    approved_sql,
+    is_complete_candidate,
+)
 from tallygate.schemas import APPROVED, PENDING, PUBLISHED, READY_FOR_BUSINESS, REJECTED
 
 
@@ -96,6 +105,48 @@ def registry_audit(candidates: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def view_name_collisions(candidates: DataFrame) -> DataFrame:
+    """The report names whose approved SQL competes for one view, where the newest silently wins."""
+    per_name = (
+        approved_sql(candidates)
+        .groupBy(view_name("report_name").alias("view_name"), "report_name")
+        .agg(F.count("*").alias("candidates"), F.max("created_at").alias("newest_at"))
+    )
+    rivals = F.count("*").over(Window.partitionBy("view_name")) - 1
+    return per_name.withColumn("rival_names", rivals).where(F.col("rival_names") > 0)
+
+
+def outdated_reports(reports: DataFrame, live: DataFrame) -> DataFrame:
+    """The reports in use whose settings differ from their live definition's, and which ones do."""
+    settings = ("certify", "dashboard", "export_format", "filters", "notify", "widget_title")
+    in_use = reports.where(F.col("status").isin(READY_FOR_BUSINESS, APPROVED, PUBLISHED)).select(
+        "id", "report_name", "status", F.struct(*settings).alias("drafted")
+    )
+    differing = (F.when(~F.col("drafted")[name].eqNullSafe(F.col(name)), name) for name in settings)
+    return (
+        attach_definitions(in_use, live)
+        .where(F.col("definition").isNotNull())
+        .select("id", "report_name", "status", F.concat_ws(",", *differing).alias("settings"))
+        .where(is_filled("settings"))
+    )
+
+
+def recipient_access(reports: DataFrame) -> DataFrame:
+    """Who has been sent which report: per address and report name, how often and when last."""
+    addresses = F.array_distinct(F.transform("notify", lambda address: F.lower(F.trim(address))))
+    return (
+        reports.where(F.col("status") == PUBLISHED)
+        .withColumn("recipient", F.explode(addresses))
+        .where(is_filled("recipient"))
+        .groupBy("recipient", "report_name")
+        .agg(
+            F.count("*").alias("publications"),
+            F.count_if(~F.col("certify").eqNullSafe(True)).alias("uncertified"),
+            F.max("published_at").alias("last_published_at"),
+        )
+    )
+
+
 def orphan_files(reports: DataFrame, files: DataFrame) -> DataFrame:
     """Stored files that no report links to, and links that lead to no file."""
     linked = (

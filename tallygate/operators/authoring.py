@@ -1,22 +1,24 @@
 """From report definitions to candidate SQL, by language model or by template."""
 
+import pkgutil
 from collections.abc import Callable, Iterator
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygate.functions.sql_text import query_in_reply, template_query
+from tallygate.functions.sql_text import query_in_reply, single_spaced, template_query
 from tallygate.functions.text import is_filled, or_default
 from tallygate.runtime.scratch import materialize
 from tallygate.schemas import PENDING
 
 DEFAULT_REQUEST = "Generate report"
+MODEL_SETTING = "spark.tallygate.model"
 
 # A model adds ``reply`` and ``error_text`` to rows that hold ``report_name`` and ``full_prompt``.
-type Model = Callable[[DataFrame], DataFrame]
+Model = Callable[[DataFrame], DataFrame]
 
 
 def generation_prompts(definitions: DataFrame, table: str, schema: StructType) -> DataFrame:
@@ -59,6 +61,26 @@ def extract_sql(replies: DataFrame) -> DataFrame:
     return cleaned.drop("_query")
 
 
+def reply_health(replies: DataFrame) -> DataFrame:
+    """Per report, how often the model gave SQL, and how many different queries those were."""
+    per_answer = (
+        extract_sql(replies)
+        .groupBy("report_name", "outcome", F.sha2(single_spaced("sql_text"), 256))
+        .count()
+    )
+
+    def calls(outcome: str) -> Column:
+        return F.sum(F.when(F.col("outcome") == outcome, F.col("count")).otherwise(0))
+
+    return per_answer.groupBy("report_name").agg(
+        F.sum("count").alias("calls"),
+        calls("fallback").alias("without_reply"),
+        calls("unchanged").alias("without_sql"),
+        calls("extracted").alias("with_sql"),
+        F.count_if(F.col("outcome") == "extracted").alias("different_queries"),
+    )
+
+
 def live_model(complete: Callable[[str], str | None], parallel_calls: int = 16) -> Model:
     """A model that calls ``complete(full_prompt)`` on the executors, once per distinct prompt.
 
@@ -86,6 +108,12 @@ def live_model(complete: Callable[[str], str | None], parallel_calls: int = 16)
     return answer
 
 
+def configured_model(spark: SparkSession) -> Model | None:
+    """The live model whose ``package.module:function`` the session names, if it names one."""
+    name = spark.conf.get(MODEL_SETTING, None)
+    return live_model(pkgutil.resolve_name(name)) if name else None
+
+
 def recorded_model(replies: DataFrame) -> Model:
     """A model that repeats the latest recorded reply for each report name."""
     latest = F.max_by(F.struct("reply", "error_text"), F.struct("requested_at", "reply_id"))

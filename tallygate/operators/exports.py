@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, FractionalType, NumericType, StructField
 
 from tallygate.functions.links import DRAFT_MARK
 from tallygate.functions.names import is_plain_name, slug
-from tallygate.operators.ordering import Keys, number_rows
+from tallygate.operators.ordering import Keys, leading_rows, number_rows
 from tallygate.operators.report_sql import by_position
 
 REPORTS_FOLDER = "kyc/reports"
@@ -52,7 +52,8 @@ def export_plan(approved: DataFrame, now: datetime) -> DataFrame:
         "*", F.posexplode(export_targets(F.col("export_format"))).alias("pos", "target")
     )
     is_safe = is_plain_name(F.col("stem"))
-    action = F.when(~is_safe, "refused").when(F.col("target") == "csv", "write").otherwise("skipped")
+    is_csv = F.col("target") == "csv"
+    action = F.when(~is_safe, "refused").when(is_csv, "write").otherwise("skipped")
     return targets.select(
         "id",
         "pos",
@@ -76,7 +77,7 @@ def capped_extract(
     whole = F.lit([target for target in caps if target not in binding]).cast("array<string>")
     extract = report.select(F.explode(whole).alias("target"), *report.columns)
     if binding:
-        head = number_rows(report, [], order_by, leading=max(binding.values()))
+        head = leading_rows(report, order_by, max(binding.values()))
         takers = (F.when(F.col("position") <= cap, target) for target, cap in binding.items())
         capped = head.select(F.explode(F.array_compact(F.array(*takers))), *report.columns)
         extract = extract.union(capped)

@@ -5,12 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.csv_fields import FIELD_TYPES, narrowest_type, parse_number, split_fields
-from tallygate.functions.text import evaluated_once, is_filled
+from tallygate.functions.csv_fields import (
+    FIELD_TYPES,
+    narrowest_type,
+    parse_number,
+    split_fields,
+    unquote,
+)
+from tallygate.functions.text import evaluated_once, is_filled, or_default
 from tallygate.runtime.scratch import materialize
 from tallygate.schemas import QUARANTINE, SOURCE_FIELDS, TEXT
 
-_NUMBER_FIELDS = [field for field in SOURCE_FIELDS if field.dataType != TEXT]
+_NUMBERS = {field.name: field.dataType for field in SOURCE_FIELDS if field.dataType != TEXT}
 
 
 @dataclass(frozen=True)
@@ -28,28 +34,33 @@ def check_lines(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFram
     those that a file lacks are null. The reason is the first that applies of ``repeated_header``,
     ``field_count`` and ``bad_number``; for the last, ``bad_column`` names the leftmost such field.
     """
-    split = lines.join(_layouts(headers, file_key), file_key, "left").withColumn(
-        "_fields", evaluated_once(split_fields(F.col("line")))
-    )
-    typed = split.withColumns(
-        {name: _field(name) for name in SOURCE_FIELDS.names}
-        | {field.name: parse_number(_field(field.name), field.dataType) for field in _NUMBER_FIELDS}
+    # One projection per step: Spark would repeat the work of a step that is nested in the next.
+    names = SOURCE_FIELDS.names
+    parsed = (
+        lines.join(_layouts(headers, file_key), file_key, "left")
+        .withColumn("_fields", split_fields(F.col("line")))
+        .withColumns({name: F.get("_fields", _place(name)) for name in names})
+        .withColumns({name: unquote(F.col(name)) for name in names})
+        .withColumns({name: or_default(name, None) for name in names})
+        .withColumns({f"_{name}": parse_number(F.col(name), _NUMBERS[name]) for name in _NUMBERS})
     )
     unreadable = (
-        F.when(
-            _field(field.name).isNotNull() & F.col(field.name).isNull(),
-            F.struct(_place(field.name).alias("place"), F.lit(field.name).alias("name")),
-        )
-        for field in _NUMBER_FIELDS
+        F.when(F.col(name).isNotNull() & F.col(f"_{name}").isNull(), _place(name))
+        for name in _NUMBERS
     )
-    shape_fault = F.when(F.col("line") == F.col("header"), "repeated_header").when(
-        ~F.size("_fields").eqNullSafe(F.size("_names")), "field_count"
+    reason = (
+        F.when(F.col("line") == F.col("header"), "repeated_header")
+        .when(~F.size("_fields").eqNullSafe(F.size("_names")), "field_count")
+        .when(F.col("_bad_place").isNotNull(), "bad_number")
     )
-    judged = typed.withColumn(
-        "bad_column", F.when(shape_fault.isNull(), F.least(*unreadable)["name"])
+    located = parsed.withColumn("_bad_place", F.least(*unreadable))
+    bad_column = F.get("_lowered", "_bad_place")
+    return located.withColumn("reason", evaluated_once(reason)).select(
+        *lines.columns,
+        *(F.col(f"_{name}" if name in _NUMBERS else name).alias(name) for name in names),
+        "reason",
+        F.when(F.col("reason") == "bad_number", bad_column).alias("bad_column"),
     )
-    reason = F.coalesce(shape_fault, F.when(F.col("bad_column").isNotNull(), "bad_number"))
-    return judged.select(*lines.columns, *SOURCE_FIELDS.names, reason.alias("reason"), "bad_column")
 
 
 def check_archive(lines: DataFrame) -> Delivery:
@@ -61,6 +72,31 @@ def check_archive(lines: DataFrame) -> Delivery:
     )
 
 
+def summarize_files(lines: DataFrame) -> DataFrame:
+    """Control totals per delivered file, and in ``same_as`` the file that it repeats, if any.
+
+    Files are told apart by 128 bits of hash over their numbered lines, which add up in any order,
+    so no file has to be put together.
+    """
+    is_data = (F.col("line_no") > 1) & is_filled("line")
+    is_good = is_data & F.col("reason").isNull()
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in range(2))
+    per_file = check_lines(lines, _headers(lines), "file_name").groupBy("file_name")
+    files = per_file.agg(
+        F.count_if(is_good).alias("good_lines"),
+        F.count_if(is_data & ~is_good).alias("rejected_lines"),
+        F.sum(F.when(is_good, F.col("amount"))).alias("total_amount"),
+        F.struct(*hashes).alias("contents"),
+    )
+    files = materialize(files, "files")
+    firsts = files.groupBy("contents").agg(F.min("file_name").alias("first_name"))
+    return (
+        files.join(firsts, "contents")
+        .withColumn("same_as", F.nullif("first_name", "file_name"))
+        .drop("contents", "first_name")
+    )
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header column, the narrowest type that holds all of its non-empty fields.
 
@@ -74,6 +110,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .withColumn("_fields", evaluated_once(split_fields(F.col("line"))))
         .where(F.size("_fields") == F.size("_names"))
         .select("file_name", F.posexplode("_fields").alias("place", "field"))
+        .withColumn("field", unquote(F.col("field")))
         .where(is_filled("field"))
         .groupBy("file_name", "place")
         .agg(F.count("*").alias("filled"), F.max(narrowest_type(F.col("field"))).alias("widest"))
@@ -102,19 +139,14 @@ def _layouts(headers: DataFrame, file_key: str) -> DataFrame:
     Written out so that Spark knows its size: it is broadcast while small, and otherwise joined in
     a plain shuffle, in which adaptive execution splits a very long file.
     """
-    named = headers.withColumn("_names", split_fields(F.col("header")))
+    named = headers.withColumn("_names", F.transform(split_fields(F.col("header")), unquote))
     named = named.withColumn("_lowered", F.transform("_names", F.lower))
     places = (
         (F.array_position("_lowered", name) - 1).cast("int").alias(name)
         for name in SOURCE_FIELDS.names
     )
-    layouts = named.select(file_key, "header", "_names", F.struct(*places).alias("_places"))
-    return materialize(layouts, "headers")
+    return materialize(named.withColumn("_places", F.struct(*places)), "headers")
 
 
 def _place(name: str) -> Column:
     return F.col("_places")[name]
-
-
-def _field(name: str) -> Column:
-    return F.nullif(F.get("_fields", _place(name)), F.lit(""))

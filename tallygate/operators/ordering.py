@@ -1,12 +1,14 @@
 """Numbering rows and looking back within groups of any size.
 
 A window sends each group to one task, which fails when a single account, type or report holds a
-large share of the data. Here a bounded number of rows are drawn as cuts, and a group is sliced at
-the cuts that fall into it: a hot group gets many slices and most groups get none. Windows run per
+large share of the data. Here a sample of bounded size supplies cuts, and a group is sliced at the
+cuts that fall into it: a hot group gets many slices and most groups stay whole. Windows run per
 slice, and a summary of the slices, no larger than twice the cuts, supplies what came before.
 
-The cuts decide only how the work is spread. Results are exact and every row is shuffled once.
-The input is scanned several times, so it must be deterministic and should be cheap to read.
+The cuts decide only how the work is spread. Results are exact and no row is shuffled twice. The
+input is scanned several times, so it must be deterministic and should be cheap to read.
+
+Throughout, ``order_by`` sorts ascending with nulls first and must tell a group's rows apart.
 """
 
 from collections.abc import Sequence
@@ -17,67 +19,75 @@ from pyspark.sql import functions as F
 from tallygate.functions.dates import truncating_div
 from tallygate.runtime.sessions import shuffle_partitions
 
-type Keys = Sequence[Column | str]
+Keys = Sequence[Column | str]
 
 CUTS_PER_PARTITION = 4
-MAX_CUTS = 65_535
+MIN_CUTS, MAX_CUTS = 256, 16_384
+SAMPLES_PER_CUT = 8
 
 _GROUP, _ORDER, _SLICE, _IS_CUT = "_group", "_order", "_slice", "_is_cut"
 
 
-def number_rows(
-    rows: DataFrame, group_by: Keys, order_by: Keys, *, leading: int | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, group_by: Keys, order_by: Keys) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
-    ``order_by`` sorts ascending with nulls first and must tell the rows of a group apart.
     ``group_first`` holds the ``order_by`` values of the group's first row as ``key0``, ``key1``
-    and so on. With ``leading``, only that many rows of each group are returned, and slices beyond
-    them are not shuffled at all.
+    and so on. Without ``group_by``, all rows are one group.
     """
-    sliced = _slice(rows, group_by, order_by)
-    whole_group = Window.partitionBy(_GROUP)
-    summary = _per_slice(sliced, F.count("*").alias("size"), F.min(_ORDER).alias("first")).select(
-        _GROUP,
-        _SLICE,
-        F.sum("size").over(_earlier_slices()).alias("_before"),
-        F.sum("size").over(whole_group).alias("_size"),
-        F.min("first").over(whole_group).alias("_first"),
-    )
-    placed = sliced.join(F.broadcast(summary), [_GROUP, _SLICE], "left")
-    before = F.coalesce("_before", F.lit(0))
-    if leading is not None:
-        placed = placed.where(before < leading)
+    return _number(_place(rows, group_by, order_by), rows.columns)
 
-    in_slice = _within_slice()
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = placed.select(
-        *rows.columns,
-        (before + F.row_number().over(in_slice)).alias("position"),
-        F.coalesce("_size", F.count("*").over(whole_slice)).alias("group_size"),
-        F.coalesce("_first", F.first(_ORDER).over(whole_slice)).alias("group_first"),
-    )
-    return numbered if leading is None else numbered.where(F.col("position") <= leading)
+
+def leading_rows(rows: DataFrame, order_by: Keys, count: int) -> DataFrame:
+    """The first ``count`` rows with their ``position``. Later slices are never shuffled."""
+    head = _place(rows, [], order_by).where(F.col("_from").isNull() | (F.col("_from") <= count))
+    return _number(head, rows.columns).where(F.col("position") <= count)
 
 
 def lower_medians(rows: DataFrame, group_by: Sequence[str], value: str, row_key: str) -> DataFrame:
-    """Per group, its ``group_size`` and the exact ``median``: the lower of two middle values."""
-    middle = truncating_div(F.col("group_size") + 1, 2)
+    """Per group, its ``group_size`` and the exact ``median``: the lower of two middle values.
+
+    Of a hot group only the slice that holds the middle is shuffled.
+    """
+
+    def middle(size: str) -> Column:
+        return truncating_div(F.col(size) + 1, 2)
+
+    holds_middle = F.col("_from").isNull() | middle("_size").between(F.col("_from"), F.col("_to"))
     return (
-        number_rows(rows, group_by, [value, row_key])
-        .where(F.col("position") == middle)
+        _number(_place(rows, group_by, [value, row_key]).where(holds_middle), rows.columns)
+        .where(F.col("position") == middle("group_size"))
         .select(*group_by, F.col(value).alias("median"), "group_size")
     )
 
 
+def equal_classes(
+    rows: DataFrame, group_by: Keys, order_by: Keys, classes: int, name: str
+) -> DataFrame:
+    """Add as ``name`` the class, from 1, when each group is split into equally large ``classes``.
+
+    Only the slices in which a class ends have to be shuffled and sorted.
+    """
+
+    def class_at(position: str, size: str) -> Column:
+        return (1 + truncating_div(classes * (F.col(position) - 1), F.col(size))).cast("int")
+
+    placed = _place(rows, group_by, order_by)
+    is_one_class = (class_at("_from", "_size") == class_at("_to", "_size")).eqNullSafe(True)
+    slice_class = class_at("_from", "_size").alias(name)
+    settled = placed.where(is_one_class).select(*rows.columns, slice_class)
+    sorted_out = _number(placed.where(~is_one_class), rows.columns)
+    return settled.union(sorted_out.select(*rows.columns, class_at("position", "group_size")))
+
+
 def carry_forward(
     rows: DataFrame, group_by: Keys, order_by: Keys, value: str, name: str
 ) -> DataFrame:
     """Add as ``name`` the last non-null ``value`` among the earlier rows of each row's group."""
     sliced = _slice(rows, group_by, order_by)
     last_in_slice = F.max_by(value, F.when(F.col(value).isNotNull(), F.col(_ORDER)))
+    earlier_slices = _slices_in_order().rowsBetween(Window.unboundedPreceding, -1)
     summary = _per_slice(sliced, last_in_slice.alias("last")).select(
-        _GROUP, _SLICE, F.last("last", ignorenulls=True).over(_earlier_slices()).alias("_carried")
+        _GROUP, _SLICE, F.last("last", ignorenulls=True).over(earlier_slices).alias("_carried")
     )
     earlier_rows = _within_slice().rowsBetween(Window.unboundedPreceding, -1)
     carried = F.coalesce(F.last(value, ignorenulls=True).over(earlier_rows), "_carried")
@@ -103,36 +113,74 @@ def as_of_join(
     return matched.where(is_probe).drop("_event")
 
 
+def _place(rows: DataFrame, group_by: Keys, order_by: Keys) -> DataFrame:
+    """Sliced rows, with the positions that their slice spans and their group's size and first row.
+
+    These are null in a group that is not cut.
+    """
+    sliced = _slice(rows, group_by, order_by)
+    whole_group, last_position = Window.partitionBy(_GROUP), F.sum("size").over(_slices_in_order())
+    summary = _per_slice(sliced, F.count("*").alias("size"), F.min(_ORDER).alias("first")).select(
+        _GROUP,
+        _SLICE,
+        (last_position - F.col("size") + 1).alias("_from"),
+        last_position.alias("_to"),
+        F.sum("size").over(whole_group).alias("_size"),
+        F.min("first").over(whole_group).alias("_first"),
+    )
+    return sliced.join(F.broadcast(summary), [_GROUP, _SLICE], "left")
+
+
+def _number(placed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    in_slice = _within_slice()
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return placed.select(
+        *columns,
+        (F.coalesce("_from", F.lit(1)) - 1 + F.row_number().over(in_slice)).alias("position"),
+        F.coalesce("_size", F.count("*").over(whole_slice)).alias("group_size"),
+        F.coalesce("_first", F.first(_ORDER).over(whole_slice)).alias("group_first"),
+    )
+
+
 def _slice(rows: DataFrame, group_by: Keys, order_by: Keys) -> DataFrame:
     """Add each row's group, order and slice, and whether its group is cut at all."""
     order = _pack(order_by)
     # A literal key for "all rows" would be folded away, leaving nested-loop joins.
     group = _pack(group_by or [F.pmod(F.hash(order), F.lit(1))])
     keyed = rows.withColumns({_GROUP: group, _ORDER: order})
-
-    wanted = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
+    partitions = shuffle_partitions(rows.sparkSession)
+    wanted = min(max(CUTS_PER_PARTITION * partitions, MIN_CUTS), MAX_CUTS)
     most = 2 * wanted - 1
-    draw = F.xxhash64(_GROUP, _ORDER)
-    cuts = (
-        keyed.where(F.pmod(draw, F.lit(max(rows.count() // wanted, 1))) == 0)
-        .select(_GROUP, _ORDER)
-        .orderBy(draw, _GROUP, _ORDER)
-        .limit(most)
-        .groupBy(_GROUP)
-        .agg(F.sort_array(F.collect_list(_ORDER)).alias("_cuts"))
-    )
+    sliced = keyed.join(F.broadcast(_draw_cuts(keyed, wanted, most)), _GROUP, "left")
 
     # Binary search for the number of cuts at or before the row. The slice must never be null:
     # a null check inferred from a join would be pushed through every step and double each time.
-    sliced = keyed.join(F.broadcast(cuts), _GROUP, "left")
     sliced = sliced.withColumns({_SLICE: F.lit(0), _IS_CUT: F.col("_cuts").isNotNull()})
     for bit in reversed(range(most.bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
-        is_past = F.get("_cuts", further - 1) <= F.col(_ORDER)
-        sliced = sliced.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
+        further = f"{_SLICE} + {1 << bit}"
+        narrowed = F.expr(f"IF(get(_cuts, {further} - 1) <= {_ORDER}, {further}, {_SLICE})")
+        sliced = sliced.withColumn(_SLICE, narrowed)
     return sliced.drop("_cuts")
 
 
+def _draw_cuts(keyed: DataFrame, wanted: int, most: int) -> DataFrame:
+    """The sorted cuts of each large group: about ``wanted`` in all, and never more than ``most``.
+
+    The sample is drawn by hash, so a task that runs again finds the same cuts.
+    """
+    draw, one_in = F.xxhash64(_GROUP, _ORDER), keyed.count() // (wanted * SAMPLES_PER_CUT) + 1
+    sample = (
+        keyed.where(F.pmod(draw, F.lit(one_in)) == 0)
+        .select(_GROUP, _ORDER)
+        .orderBy(draw, _GROUP, _ORDER)
+        .limit(most * SAMPLES_PER_CUT)
+    )
+    cuts = F.filter(
+        F.sort_array(F.collect_list(_ORDER)), lambda _, index: (index + 1) % SAMPLES_PER_CUT == 0
+    )
+    return sample.groupBy(_GROUP).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)
+
+
 def _pack(keys: Keys) -> Column:
     """The keys as one struct, in which null equals null."""
     columns = (F.col(key) if isinstance(key, str) else key for key in keys)
@@ -143,8 +191,8 @@ def _per_slice(sliced: DataFrame, *aggregates: Column) -> DataFrame:
     return sliced.where(_IS_CUT).groupBy(_GROUP, _SLICE).agg(*aggregates)
 
 
-def _earlier_slices() -> WindowSpec:
-    return Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+def _slices_in_order() -> WindowSpec:
+    return Window.partitionBy(_GROUP).orderBy(_SLICE)
 
 
 def _within_slice() -> WindowSpec:

@@ -12,8 +12,9 @@ from tallygate.schemas import PUBLISHED
 
 
 def linked_files(reports: DataFrame) -> DataFrame:
-    """One row per non-blank link of each report: ``id``, ``pos`` in its list, and store ``path``."""
-    links = reports.select("id", F.posexplode(listed_links(F.col("report_url"))).alias("pos", "link"))
+    """One row per non-blank link of each report: ``id``, ``pos`` in its list and store ``path``."""
+    listed = listed_links(F.col("report_url"))
+    links = reports.select("id", F.posexplode(listed).alias("pos", "link"))
     return links.where(is_filled(F.trim("link"))).select(
         "id", "pos", store_path(F.col("link")).alias("path")
     )
@@ -82,7 +83,7 @@ def notification_outbox(reports: DataFrame, default_recipient: str | None = None
     """
     addressed = F.when(F.size("notify") > 0, F.col("notify")).otherwise(F.lit([default_recipient]))
     name = F.coalesce("report_name", F.lit("Report"))
-    body = F.format_string("%s has been approved and published.\nDownload: %s\n", name, "report_url")
+    body = F.format_string("%s is approved and published.\nDownload: %s\n", name, "report_url")
     messages = reports.where((F.col("status") == PUBLISHED) & is_filled("report_url")).select(
         "id",
         "report_name",

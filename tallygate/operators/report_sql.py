@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import Generic, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, UnknownException
@@ -17,6 +18,9 @@ from tallygate.runtime.dispatch import local_table, map_concurrently, run_throug
 from tallygate.runtime.sessions import child_session
 from tallygate.schemas import DOUBLE, GOLD_TABLE, INT, LONG, TEXT, schema_of
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 _SETTINGS = {
     # A query may read neither arbitrary files nor, as ${...}, settings and the environment.
     "spark.sql.runSQLOnFiles": "false",
@@ -45,7 +49,7 @@ class InvalidReport(ValueError):
 
 
 @dataclass(frozen=True)
-class Attempt[T, R]:
+class Attempt(Generic[T, R]):
     """What became of one report: a ``result``, or else the ``error`` that stopped it."""
 
     subject: T
@@ -94,9 +98,7 @@ class ReportSession:
             raise InvalidReport(f"There is no view named {name!r}")
         return self.spark.table(quote_name(name))
 
-    def attempt_each[T, R](
-        self, subjects: Iterable[T], action: Callable[[T], R]
-    ) -> list[Attempt[T, R]]:
+    def attempt_each(self, subjects: Iterable[T], action: Callable[[T], R]) -> list[Attempt[T, R]]:
         """Apply ``action`` to many reports at once. A report that is at fault stops no other.
 
         Trouble with the cluster is not a report's fault, and is raised.

@@ -102,7 +102,9 @@ def apply_decisions(
     own = binding.where(F.col("stage") == stage.name).select("id", "decision")
     decision = F.col("decision")
     applies = decision.isNotNull() if overrule else decision.isNotNull() & stage.is_waiting()
-    changes = {name: F.when(applies, decision[name]).otherwise(F.col(name)) for name in stage.records}
+    changes = {
+        name: F.when(applies, decision[name]).otherwise(F.col(name)) for name in stage.records
+    }
     return registry.join(own, "id", "left").withColumns(changes).select(*registry.columns)
 
 

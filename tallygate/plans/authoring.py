@@ -29,7 +29,8 @@ def stage_report_sql(
     Every call adds rows, except one that repeats the ``token`` of an earlier call.
     """
     table, schema = warehouse.layout.gold_table, warehouse.gold.read().schema
-    candidates = stage_candidates(generate_sql(definitions, table, schema, model), user, run_time(now))
+    generated = generate_sql(definitions, table, schema, model)
+    candidates = stage_candidates(generated, user, run_time(now))
     warehouse.sql_candidates.append(candidates, token)
     return candidates
 

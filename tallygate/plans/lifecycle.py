@@ -25,7 +25,7 @@ from tallygate.sources.warehouse import Warehouse
 
 # Given the waiting rows of a registry, an approver returns ``id``, ``status`` and ``reviewed_by``
 # for those that it decides.
-type Approver = Callable[[DataFrame], DataFrame]
+Approver = Callable[[DataFrame], DataFrame]
 
 
 def run_lifecycle(

@@ -5,13 +5,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.dates import EPOCH, STEPS_PER_DAY, run_time
+from tallygate.functions.dates import EPOCH, STEPS_PER_DAY, run_time, step_week
 from tallygate.operators.layers import bronze_to_gold, bronze_to_silver, fraud_flag
 from tallygate.operators.line_checks import Delivery
-from tallygate.plans.runs import Run
+from tallygate.operators.repeats import unseen_payments
 from tallygate.runtime.dispatch import run_concurrently
-from tallygate.runtime.scratch import materialize_with
-from tallygate.schemas import PAYMENT_IDENTITY, SOURCE_FIELDS
+from tallygate.schemas import SOURCE_FIELDS
 from tallygate.sources.warehouse import Warehouse
 
 
@@ -64,15 +63,17 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery, now: datetime | Non
 
     Lines that are the same payment add one row, flagged if any of them is.
     """
-    run = Run(warehouse, "merge")
+    run = warehouse.current_run("merge")
     if warehouse.bronze.is_staged(run.token):
-        # A merge was stopped. Its rows have to reach every layer before new ones are judged.
+        # A merge was stopped. Its rows have to reach every layer before new ones are added.
         append_to_layers(warehouse, delivery.payments.limit(0), run.token)
         run.finish()
-        run = Run(warehouse, "merge")
+        run = warehouse.current_run("merge")
 
     def append_new_payments() -> None:
-        unseen = _unseen(delivery.payments, warehouse.bronze.read())
+        bronze = warehouse.bronze.read().to(SOURCE_FIELDS)
+        stored = bronze.withColumn("week", step_week(F.col("step")))
+        unseen = unseen_payments(delivery.payments, stored, "isflaggedfraud", F.max)
         append_to_layers(warehouse, unseen, run.token, now)
 
     run_concurrently(
@@ -101,23 +102,3 @@ def backfill_gold(
 def _stamped(payments: DataFrame, first_row_id: int, now: datetime) -> DataFrame:
     row_id = F.monotonically_increasing_id() + first_row_id
     return payments.select(row_id.alias("row_id"), "*", F.lit(now).alias("landed_at"))
-
-
-def _unseen(payments: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The distinct payments that are not in bronze."""
-    distinct = payments.groupBy(*PAYMENT_IDENTITY).agg(
-        F.max("isflaggedfraud").alias("isflaggedfraud")
-    )
-    incoming, steps = materialize_with(distinct, "incoming", low=F.min("step"), high=F.max("step"))
-    identity = F.struct(*PAYMENT_IDENTITY).alias("identity")
-    incoming = incoming.select("*", identity)
-    step = F.col("step")
-    # The semi join lets a small delivery be broadcast, so that bronze is scanned, not shuffled.
-    known = (
-        bronze.where(step.between(steps["low"], steps["high"]) | step.isNull())
-        .to(SOURCE_FIELDS)
-        .select(identity)
-        .join(incoming, "identity", "left_semi")
-        .distinct()
-    )
-    return incoming.join(known, "identity", "left_anti").drop("identity")

@@ -5,7 +5,6 @@ from datetime import datetime
 from tallygate.operators.authoring import Model
 from tallygate.plans.authoring import stage_report_sql
 from tallygate.plans.loading import build_gold, build_silver, load_bronze, load_delivery
-from tallygate.plans.runs import Run
 from tallygate.sources.definition_files import read_definitions
 from tallygate.sources.deliveries import csv_ingest, read_delivery
 from tallygate.sources.warehouse import Warehouse
@@ -30,7 +29,7 @@ def refresh(
     finished tasks. With ``infer_schema`` the files are taken as they are, whatever their columns,
     instead of being checked against the payment fields.
     """
-    spark = warehouse.spark
+    spark, run = warehouse.spark, warehouse.current_run("refresh")
 
     def load() -> None:
         if infer_schema:
@@ -48,7 +47,6 @@ def refresh(
         "gold": lambda: build_gold(warehouse),
         "generate": generate,
     }
-    run = Run(warehouse, "refresh")
     due = [task for task in TASKS[: TASKS.index(stop_after) + 1] if not run.is_done(task)]
     for task in due:
         actions[task]()

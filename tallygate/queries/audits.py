@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators import audits
-from tallygate.queries.inputs import LINKS_CTE
+from tallygate.queries.inputs import APPROVED_CTE, LINKS_CTE, LIVE_CTE, read_live_definitions
 from tallygate.sources.datasets import read_table
 
 
@@ -63,7 +63,8 @@ FROM (
         CASE WHEN c.id IS NULL THEN 'no_sql_candidate' END,
         CASE WHEN r.id = c.id AND c.status <> 'APPROVED' THEN 'sql_not_approved' END,
         CASE WHEN r.id = c.id AND report_sql IS DISTINCT FROM generated_sql THEN 'sql_differs' END,
-        CASE WHEN r.status = 'published' AND (r.reviewed_at IS NULL OR r.reviewed_at > r.published_at)
+        CASE WHEN r.status = 'published'
+             AND (r.reviewed_at IS NULL OR r.reviewed_at > r.published_at)
              THEN 'published_unreviewed' END,
         CASE WHEN r.id IS NULL AND c.status = 'APPROVED' AND c.report_name <> ''
              AND generated_sql <> '' THEN 'never_drafted' END
@@ -74,6 +75,54 @@ WHERE finding IS NOT NULL
 """
 
 
+def view_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differently spelt report names that would overwrite each other's view."""
+    return audits.view_name_collisions(read_table(spark, data_dir, "sql_candidates"))
+
+
+VIEW_NAME_COLLISIONS_SQL = f"""
+WITH {APPROVED_CTE}
+SELECT 'vw_' || slug AS view_name, report_name, count(*) AS candidates,
+       max(created_at) AS newest_at, count(*) OVER (PARTITION BY slug) - 1 AS rival_names
+FROM approved GROUP BY slug, report_name QUALIFY rival_names > 0
+"""
+
+
+def outdated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that were drafted under an older definition and need drafting again."""
+    reports = read_table(spark, data_dir, "report_candidates")
+    return audits.outdated_reports(reports, read_live_definitions(spark, data_dir))
+
+
+OUTDATED_REPORTS_SQL = f"""
+WITH {LIVE_CTE}
+SELECT id, report_name, status, concat_ws(',',
+    if(r.certify = coalesce(d.certify, false), NULL, 'certify'),
+    if(r.dashboard = coalesce(d.dashboard, ''), NULL, 'dashboard'),
+    if(r.export_format = ifnull(nullif(lower(d.export_format), ''), 'csv'), NULL, 'export_format'),
+    if(r.filters = coalesce(d.filters, ''), NULL, 'filters'),
+    if(r.notify IS NOT DISTINCT FROM coalesce(d.notify, []), NULL, 'notify'),
+    if(r.widget_title = coalesce(nullif(d.widget_title, ''), report_name), NULL, 'widget_title')
+) AS settings
+FROM report_candidates r JOIN live d USING (report_name)
+WHERE status IN ('ready_for_business', 'APPROVED', 'published') AND settings <> ''
+"""
+
+
+def recipient_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which addresses receive which published reports, for a review of access."""
+    return audits.recipient_access(read_table(spark, data_dir, "report_candidates"))
+
+
+RECIPIENT_ACCESS_SQL = """
+SELECT lower(trim(address, ' ')) AS recipient, report_name, count(DISTINCT id) AS publications,
+       count(DISTINCT id) FILTER (certify IS NOT TRUE) AS uncertified,
+       max(published_at) AS last_published_at
+FROM (SELECT *, unnest(notify) AS address FROM report_candidates WHERE status = 'published')
+WHERE recipient <> '' GROUP BY ALL
+"""
+
+
 def orphan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored files that no report links to, and links without a file. Nothing is deleted."""
     reports = read_table(spark, data_dir, "report_candidates")
@@ -82,7 +131,8 @@ def orphan_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORPHAN_FILES_SQL = f"""
 WITH {LINKS_CTE}
-SELECT path, 'orphan' AS problem, 0 AS report_count, octet_length(content) AS size_bytes, modified_at
+SELECT path, 'orphan' AS problem, 0 AS report_count, octet_length(content) AS size_bytes,
+       modified_at
 FROM stored_files ANTI JOIN links ON src = path
 UNION ALL
 SELECT src, 'dead_link', count(DISTINCT id), NULL, NULL

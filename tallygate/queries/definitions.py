@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygate.functions.text import is_filled
 from tallygate.operators import authoring, definitions
 from tallygate.plans.authoring import stage_report_sql
 from tallygate.queries.inputs import (
     RUN_TIME,
     RUN_USER,
     deploy_definitions,
+    read_gold,
     scratch_warehouse,
 )
 from tallygate.schemas import DEFINITION, GOLD, GOLD_TABLE
@@ -110,7 +112,8 @@ WHERE n.entry IS DISTINCT FROM o.entry
 def fallback_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model prompt and the template SQL of every named entry of the uploaded files."""
     entries = definitions.scan_entries(read_table(spark, data_dir, "definition_files"))
-    prompted = authoring.generation_prompts(entries.where("report_name <> ''"), GOLD_TABLE, GOLD)
+    named = entries.where(is_filled("report_name"))
+    prompted = authoring.generation_prompts(named, GOLD_TABLE, GOLD)
     return authoring.fallback_sql(prompted, GOLD_TABLE).select(
         "file_id",
         "pos",
@@ -143,6 +146,37 @@ FROM searched
 """
 
 
+def model_reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably and how consistently the model has answered for each report."""
+    return authoring.reply_health(read_table(spark, data_dir, "model_replies"))
+
+
+MODEL_REPLY_HEALTH_SQL = rf"""
+SELECT report_name, count(*) AS calls, count(*) FILTER (outcome = 'fallback') AS without_reply,
+       count(*) FILTER (outcome = 'unchanged') AS without_sql,
+       count(*) FILTER (outcome = 'extracted') AS with_sql,
+       count(DISTINCT regexp_replace(sql_text, '[\s\v]+', ' ', 'g'))
+           FILTER (outcome = 'extracted') AS different_queries
+FROM ({EXTRACT_SQL_SQL}) JOIN model_replies USING (reply_id) GROUP BY report_name
+"""
+
+
+def model_sql_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL for every uploaded report request, from the model that the session names.
+
+    The model sees the request and gold's schema only. Where it fails, or if no model is named in
+    ``spark.tallygate.model``, the template stands in; ``author`` tells which it was.
+    """
+    entries = definitions.scan_entries(read_table(spark, data_dir, "definition_files"))
+    generated = authoring.generate_sql(
+        entries.where(is_filled("report_name")),
+        GOLD_TABLE,
+        read_gold(spark, data_dir).schema,
+        authoring.configured_model(spark),
+    )
+    return generated.select("file_id", "pos", "report_name", "prompt", "generated_sql", "author")
+
+
 def generate_sql_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage SQL for each deployed definition, with recorded replies standing in for the model."""
     registry = read_table(spark, data_dir, "sql_candidates")

@@ -27,7 +27,8 @@ def heavy_payees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEAVY_PAYEES_SQL = """
-SELECT namedest AS account, count(*) AS estimated_count, sum(count(*)) OVER ()::BIGINT AS total_count
+SELECT namedest AS account, count(*) AS estimated_count,
+       sum(count(*)) OVER ()::BIGINT AS total_count
 FROM payments WHERE namedest IS NOT NULL GROUP BY namedest
 QUALIFY estimated_count * 1000 >= total_count
 """

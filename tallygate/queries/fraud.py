@@ -30,7 +30,8 @@ def rolling_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLLING_FRAUD_RATE_SQL = f"""
 WITH {GOLD_CTE},
 daily AS (
-    SELECT accounttype, date, count(*) AS payment_count, count(*) FILTER (isfraud = 1) AS fraud_count
+    SELECT accounttype, date, count(*) AS payment_count,
+           count(*) FILTER (isfraud = 1) AS fraud_count
     FROM gold WHERE date IS NOT NULL GROUP BY ALL
 )
 SELECT d.*,
@@ -65,7 +66,8 @@ def fraud_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FRAUD_BY_HOUR_SQL = """
-SELECT isodow(paid_at)::INT AS weekday, hour(paid_at)::INT AS hour_of_day, count(*) AS payment_count,
+SELECT isodow(paid_at)::INT AS weekday, hour(paid_at)::INT AS hour_of_day,
+       count(*) AS payment_count,
        count(*) FILTER (isfraud = 1 AND type = 'TRANSFER') AS transfer_fraud,
        count(*) FILTER (isfraud = 1 AND type = 'CASH_OUT') AS cash_out_fraud,
        count(*) FILTER (isfraud = 1) - transfer_fraud - cash_out_fraud AS other_fraud,

@@ -21,7 +21,7 @@ from tallygate.queries import (
     streams,
 )
 
-type Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
 
 _WORKFLOW = (catalog, layers, definitions, reviews, reports, exports, publishing, audits)
 _ANALYSES = (fraud, quality, accounts, estimates, streams)

@@ -75,7 +75,7 @@ live AS (
 
 APPROVED_CTE = f"""{LIVE_CTE},
 approved AS (
-    SELECT c.id, c.report_name, c.generated_sql, c.created_by, d.* EXCLUDE (report_name),
+    SELECT c.id, c.report_name, c.created_at, d.* EXCLUDE (report_name),
            translate(lower(c.report_name), '- /', '___') AS slug,
            lower(coalesce(nullif(d.export_format, ''), 'csv')) AS format
     FROM sql_candidates c LEFT JOIN live d ON d.report_name = c.report_name
@@ -117,7 +117,7 @@ data_lines AS (
 ),
 cells AS (
     SELECT *, regexp_full_match(value, '[+-]?[0-9]+') AS is_whole,
-           regexp_full_match(value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS is_number
+           regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AS is_number
     FROM (SELECT file_name, line_no, line, is_header, fits, generate_subscripts(names, 1) AS place,
                  lower(unnest(names)) AS name, nullif(unnest(fields), '') AS value
           FROM data_lines)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.measures import fraud_count
 from tallygate.operators.layers import bronze_to_gold, bronze_to_silver
-from tallygate.operators.line_checks import check_archive, infer_column_types
+from tallygate.operators.line_checks import check_archive, infer_column_types, summarize_files
 from tallygate.plans import loading
 from tallygate.plans.refresh import refresh
 from tallygate.queries.inputs import (
@@ -109,6 +109,26 @@ GROUP BY ALL
 """
 
 
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivered file would load, and which files were delivered twice."""
+    return summarize_files(read_table(spark, data_dir, "payment_lines"))
+
+
+DELIVERY_SUMMARY_SQL = f"""
+WITH {CHECKED_LINES_CTE},
+files AS (
+    SELECT file_name, nullif(min(file_name) OVER (PARTITION BY contents), file_name) AS same_as
+    FROM (SELECT file_name, list(line ORDER BY line_no) AS contents FROM payment_lines GROUP BY 1)
+)
+SELECT file_name, count(*) FILTER (is_good) AS good_lines,
+       count(*) FILTER (NOT is_good) AS rejected_lines,
+       sum(try_cast(named['amount'] AS DOUBLE)) FILTER (is_good) AS total_amount, same_as
+FROM files
+LEFT JOIN (SELECT *, fits AND unreadable IS NULL AS is_good FROM checked_lines) USING (file_name)
+GROUP BY ALL
+"""
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine: each delivered line that cannot be loaded, and why."""
     warehouse = scratch_warehouse(spark)

@@ -59,6 +59,25 @@ WHERE type IN ('CASH_IN', 'CASH_OUT', 'PAYMENT', 'TRANSFER', 'DEBIT') AND gap_ce
 """
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each type's payments are after each day, to choose when to close figures."""
+    return quality.arrival_delays(read_gold(spark, data_dir))
+
+
+ARRIVAL_DELAYS_SQL = """
+WITH delays AS (
+    SELECT *, TIMESTAMP '2020-01-01' + to_hours(step + 1) AS hour_end,
+           greatest((epoch_us(landed_at) - epoch_us(hour_end)) // 86400000000, 0) AS days_late
+    FROM payments WHERE step IS NOT NULL
+)
+SELECT type AS accounttype, days_late, count(*) AS payment_count,
+       count(*) FILTER (isfraud = 1) AS fraud_count,
+       sum(count(*)) OVER (PARTITION BY type ORDER BY days_late)
+           / sum(count(*)) OVER (PARTITION BY type) AS share_landed
+FROM delays GROUP BY type, days_late
+"""
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random preview of 20 payments per account type and label."""
     return quality.review_sample(read_gold(spark, data_dir))

@@ -9,14 +9,21 @@ from tallygate.operators.previews import preview_pending_sql, preview_waiting_vi
 from tallygate.operators.report_sql import ReportSession
 from tallygate.plans import authoring
 from tallygate.plans.views import report_session, restore_views
-from tallygate.queries.inputs import BASE_URL, LINKS_CTE, read_gold, read_live_definitions, scratch_warehouse
+from tallygate.queries.inputs import (
+    BASE_URL,
+    LINKS_CTE,
+    read_gold,
+    read_live_definitions,
+    scratch_warehouse,
+)
 from tallygate.sources.datasets import read_table
 
 _DECISIONS_CTE = """
 decisions AS (
     SELECT stage, id, status, decided_at, coalesce(nullif(reviewed_by, ''), 'approver') AS approver
     FROM review_decisions WHERE status IN ('APPROVED', 'REJECTED')
-    QUALIFY row_number() OVER (PARTITION BY stage, id ORDER BY decided_at, status DESC, approver) = 1
+    WINDOW presses AS (PARTITION BY stage, id ORDER BY decided_at, status DESC, approver)
+    QUALIFY row_number() OVER presses = 1
 )"""
 
 

@@ -53,7 +53,7 @@ def stream_distinct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     for folder in _landings(spark, data_dir):
         distinct = append_distinct_payments(warehouse, folder)
-    return distinct.read()
+    return distinct.read().drop("week")
 
 
 def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:

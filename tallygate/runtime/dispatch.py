@@ -6,7 +6,7 @@ it. The rows that those statements read and produce never do.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 CONCURRENT_JOBS = 8
 
 
@@ -22,9 +25,7 @@ def work_list(rows: DataFrame, *columns: str) -> Iterator[Row]:
     return rows.select(*columns).distinct().toLocalIterator(prefetchPartitions=True)
 
 
-def map_concurrently[T, R](
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
-) -> list[R]:
+def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply ``action`` to the items from several threads, so that their Spark jobs overlap."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Each call needs its own copy of the thread-local job properties.

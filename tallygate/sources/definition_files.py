@@ -20,7 +20,7 @@ def read_definitions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_definitions(entries: DataFrame, folder: str) -> None:
-    """Write the entries of one definitions file, in ``pos`` order, as the only file in ``folder``."""
+    """Write the entries of one definitions file, by ``pos``, as the only file in ``folder``."""
     placed = F.collect_list(F.struct("pos", F.struct(*DEFINITION.names).alias("entry")))
     in_order = F.array_sort(placed)["entry"]
     entries.agg(F.to_json(in_order, {"ignoreNullFields": "false"})).write.text(folder)

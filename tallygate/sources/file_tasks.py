@@ -1,8 +1,8 @@
 """File operations that run inside Spark tasks, over Arrow batches of paths.
 
 A task may run twice, so each operation can be repeated: files are written under a hidden name and
-then renamed, and a move whose source has gone is judged by its destination. The module is sent to
-the executors with the tasks, so it imports nothing from its own package.
+then renamed, and a move whose source has gone counts if its destination exists. The module is sent
+to the executors with the tasks, so it imports nothing from its own package.
 """
 
 import io
@@ -11,7 +11,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from itertools import batched, groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import unquote, urlsplit
 
@@ -73,8 +73,8 @@ def read_lines(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
                     yield {"path": path, "line_no": line_no, "line": line.removesuffix("\n")}
 
     lines = (line for batch in batches for (path,) in _rows(batch) for line in lines_of(path))
-    for chunk in batched(lines, _LINES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk))
+    while chunk := list(islice(lines, _LINES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk)
 
 
 def read_first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

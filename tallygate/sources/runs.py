@@ -1,6 +1,6 @@
 """Marker files that let a stopped job go on where it was."""
 
-from tallygate.sources.warehouse import Warehouse
+from tallygate.runtime.folders import Folder
 
 _FINISHED = "finished"
 
@@ -11,13 +11,14 @@ class Run:
     ``token`` stays the same over all attempts of a run, which makes its appends happen once.
     """
 
-    def __init__(self, warehouse: Warehouse, job: str):
-        runs = warehouse.root / "runs" / job
+    def __init__(self, log: Folder, job: str):
+        runs = log / job
         last = max(map(int, runs.data_names()), default=0)
         is_resumed = last > 0 and not (runs / str(last) / _FINISHED).exists()
         number = last if is_resumed else last + 1
         self.token = f"{job}-{number}"
         self._folder = runs / str(number)
+        self._folder.create()
 
     def is_done(self, task: str) -> bool:
         return (self._folder / task).exists()

@@ -6,6 +6,7 @@ running queries keep their files, and old versions stay until the store's retent
 them. A table has one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterable, Sequence
@@ -13,7 +14,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,7 @@ from tallygate.functions.sql_text import quote_name, quote_text
 from tallygate.runtime.folders import Folder
 
 _DESCRIPTION_PREFIX = "_table-"
+_SHAPE_PROPERTY = "tallygate.shape"
 _STAGED = "_staged.json"
 _RETIRED = "_retired"
 
@@ -41,11 +43,14 @@ class _Version:
         described = json.loads(folder.read_text(descriptions[-1]))
         return cls(folder, StructType.fromJson(described["schema"]), described["partition_by"])
 
+    @property
+    def description(self) -> str:
+        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": self.partition_by})
+
     def save(self) -> None:
         # Schemas only widen, so the description with the most columns is the current one.
-        described = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by}
         name = f"{_DESCRIPTION_PREFIX}{len(self.schema):04d}.json"
-        self.folder.write_text(name, json.dumps(described))
+        self.folder.write_text(name, self.description)
 
 
 class Table:
@@ -189,23 +194,40 @@ class Table:
         return rows.to(version.schema)
 
     def _register(self, version: _Version) -> None:
-        before, location = self._version, quote_text(version.folder.qualified)
-        is_flat = version.partition_by is None
-        if before and is_flat and replace(before, folder=version.folder) == version:
+        """Point the catalog at ``version``, keeping the existing entry where it can be kept."""
+        shape = hashlib.sha256(version.description.encode()).hexdigest()
+        location, is_flat = quote_text(version.folder.qualified), version.partition_by is None
+        registered = self._registered_shape()
+        if registered == shape and is_flat:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
         else:
+            if registered is None:
+                create_namespace(self._root, self._namespace)
+            else:
+                # The table is external, so this removes its catalog entry and no files.
+                self.spark.sql(f"DROP TABLE {self.name}")
             partitioning = "" if is_flat else f"PARTITIONED BY ({quote_name(version.partition_by)})"
-            create_namespace(self._root, self._namespace)
-            # The table is external, so dropping it removes its catalog entry and no files.
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
             self.spark.sql(
-                f"CREATE TABLE {self.name} ({version.schema.toDDL()}) USING parquet "
-                f"{partitioning} LOCATION {location}"
+                f"CREATE TABLE {self.name} ({version.schema.toDDL()}) USING parquet {partitioning} "
+                f"LOCATION {location} TBLPROPERTIES ('{_SHAPE_PROPERTY}' = '{shape}')"
             )
             if not is_flat:
                 self.spark.catalog.recoverPartitions(self.name)
         self._version = version
 
+    def _registered_shape(self) -> str | None:
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        properties = table_properties(self.spark, self.name)
+        if _SHAPE_PROPERTY not in properties:
+            raise ValueError(f"The catalog already has a {self.name} that was not created here")
+        return properties[_SHAPE_PROPERTY]
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties that the catalog holds for a table or view."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
 
 def create_namespace(root: Folder, namespace: str) -> None:
     location = quote_text((root / namespace).qualified)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tallygate import schemas
 from tallygate.runtime.folders import Folder
 from tallygate.sources.file_store import FileStore
+from tallygate.sources.runs import Run
 from tallygate.sources.tables import Table, create_namespace
 
 
@@ -93,6 +94,13 @@ class Warehouse:
         """Empty the layers and the registries. Schemas, views, audit tables and files remain."""
         for table in (self.layers | self.registries).values():
             table.clear()
+        # A run that was stopped must not be resumed on top of emptied tables.
+        for job in (self.root / "runs").data_names():
+            self.current_run(job).finish()
+
+    def current_run(self, job: str) -> Run:
+        """The job's unfinished run, or else its next one."""
+        return Run(self.root / "runs", job)
 
     def record_failures(self, job: str, outcomes: DataFrame, subject: str, now: datetime) -> None:
         """Log the rows of ``outcomes`` that have an ``error``, named by the column ``subject``."""

@@ -9,8 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.analytics.accounts import CASH_OUT_HOURS
-from tallygate.functions.dates import STEPS_PER_WEEK, floor_div
-from tallygate.schemas import BOOLEAN, BRONZE, CASH_OUT, DOUBLE, INT, LONG, TEXT, TRANSFER, schema_of
+from tallygate.functions.dates import STEPS_PER_WEEK, floor_div, step_week
+from tallygate.schemas import (
+    BOOLEAN,
+    BRONZE,
+    CASH_OUT,
+    DOUBLE,
+    INT,
+    LONG,
+    TEXT,
+    TRANSFER,
+    schema_of,
+)
 from tallygate.sources.tables import Table
 from tallygate.sources.warehouse import Warehouse
 from tallygate.streaming.runner import drain, watch_parquet
@@ -37,7 +47,7 @@ def raise_cashout_alerts(warehouse: Warehouse, folder: str) -> Table:
         new, earlier = nearby.where(is_new), nearby.where(~is_new)
         alerts.append(_pairs(new, nearby).union(_pairs(earlier, new)), token)
 
-    drain(warehouse, "alerts", watch_parquet(warehouse, folder, BRONZE), store)
+    drain(warehouse, "alerts", watch_parquet(warehouse.spark, folder, BRONZE), store)
     return alerts
 
 
@@ -51,13 +61,14 @@ def _legs(payments: DataFrame) -> DataFrame:
         F.when(is_transfer, F.col("namedest")).otherwise(F.col("nameorig")).alias("account"),
         "amount",
         F.col("step").cast("long"),
-        floor_div(F.col("step"), STEPS_PER_WEEK).alias("week"),
+        step_week(F.col("step")).alias("week"),
     ).dropna()
 
 
 def _periods(hours_before: int, hours_after: int, length: int) -> Column:
     """One row for each period of ``length`` hours that a span around the step touches."""
-    first, last = (floor_div(F.col("step") + hours, length) for hours in (hours_before, hours_after))
+    step = F.col("step")
+    first, last = floor_div(step + hours_before, length), floor_div(step + hours_after, length)
     return F.explode(F.sequence(first, last))
 
 

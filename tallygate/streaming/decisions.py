@@ -36,7 +36,8 @@ def apply_new_decisions(warehouse: Warehouse, folder: str) -> None:
 
     def store(decisions: DataFrame, token: str) -> None:
         reviews = open_reviews(SQL_REVIEW).union(open_reviews(REPORT_REVIEW))
-        log.append(reviews.join(decisions, ["stage", "id"]).withColumn("batch", F.lit(token)), token)
+        applicable = reviews.join(decisions, ["stage", "id"])
+        log.append(applicable.withColumn("batch", F.lit(token)), token)
         touched = log.read().where(F.col("batch") == token)
         binding = binding_decisions(log.read().join(touched.select(*_REVIEW).distinct(), _REVIEW))
 
@@ -46,4 +47,4 @@ def apply_new_decisions(warehouse: Warehouse, folder: str) -> None:
 
         map_concurrently(warehouse.spark, merge, registries)
 
-    drain(warehouse, "decisions", watch_parquet(warehouse, folder, REVIEW_DECISIONS), store)
+    drain(warehouse, "decisions", watch_parquet(warehouse.spark, folder, REVIEW_DECISIONS), store)

@@ -1,42 +1,29 @@
-"""Dropping payments that the feed sends again."""
+"""Dropping payments that the feed sends again.
+
+A repeat may come however late, so ``dropDuplicates`` would hold a second copy of every payment in
+its state, and send all copies of one payment to the same task. The stored table is the memory.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.runtime.dispatch import run_through
-from tallygate.schemas import BRONZE, PAYMENT_IDENTITY, schema_of
+from tallygate.functions.dates import step_week
+from tallygate.operators.repeats import unseen_payments
+from tallygate.schemas import BRONZE, LONG, PAYMENT_IDENTITY, schema_of
 from tallygate.sources.tables import Table
 from tallygate.sources.warehouse import Warehouse
 from tallygate.streaming.runner import drain, watch_parquet
 
-_DISTINCT = schema_of(*(BRONZE[name] for name in ("row_id", *PAYMENT_IDENTITY)))
+_DISTINCT = schema_of(*(BRONZE[name] for name in ("row_id", *PAYMENT_IDENTITY)), week=LONG)
 
 
 def append_distinct_payments(warehouse: Warehouse, folder: str) -> Table:
-    """Append each payment that has never been seen to the table of distinct ones; return that.
-
-    This is an aggregation and not ``dropDuplicates`` so that copies are merged before the shuffle:
-    a payment that is sent a billion times must not flood one state partition.
-    """
-    distinct = warehouse.restricted_table("distinct_payments", _DISTINCT)
-
-    def store(touched: DataFrame, token: str) -> None:
-        if distinct.is_staged(token):
-            # The rows of a repeated batch are stored already, but its state may not be.
-            run_through(touched)
-        new = touched.where(F.col("first_batch") == F.col("last_batch"))
-        distinct.append(new.select(*_DISTINCT.names), token)
-
-    # In a stream this is the batch's own time, which is logged and the same if it runs again.
-    seen = (
-        watch_parquet(warehouse, folder, BRONZE)
-        .withColumn("batch", F.current_timestamp())
-        .groupBy(*PAYMENT_IDENTITY)
-        .agg(
-            F.min("row_id").alias("row_id"),
-            F.min("batch").alias("first_batch"),
-            F.max("batch").alias("last_batch"),
-        )
-    )
-    drain(warehouse, "distinct", seen, store)
+    """Append each payment that has never been seen to the table of distinct ones; return that."""
+    distinct = warehouse.restricted_table("distinct_payments", _DISTINCT, partition_by="week")
+
+    def store(payments: DataFrame, token: str) -> None:
+        unseen = unseen_payments(payments, distinct.read(), "row_id", F.min)
+        distinct.append(unseen.withColumn("week", step_week(F.col("step"))), token)
+
+    drain(warehouse, "distinct", watch_parquet(warehouse.spark, folder, BRONZE), store)
     return distinct

@@ -1,6 +1,6 @@
 """Closing each hour's figures a day after it ends, and diverting the payments that come later.
 
-A payment is late by its own ``landed_at``. A watermark would judge it by the batch before it and
+A payment is late by its own ``landed_at``. A watermark would time it by the batch before it and
 drop it silently, so the hours are kept in tables instead of the state store.
 """
 
@@ -18,6 +18,7 @@ GRACE_HOURS = 24
 
 _FIGURES = ("payment_count", "fraud_count", "total_amount")
 _HOURS = schema_of(step=INT, payment_count=LONG, fraud_count=LONG, total_amount=DOUBLE)
+_TALLIES = schema_of(*_HOURS, landed_at=TIMESTAMP)
 
 
 class HourlyClose:
@@ -25,13 +26,14 @@ class HourlyClose:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.tallies = warehouse.report_table("hour_tallies", schema_of(*_HOURS, landed_at=TIMESTAMP))
+        self.tallies = warehouse.report_table("hour_tallies", _TALLIES)
         self.closed = warehouse.report_table("closed_hours", _HOURS)
         self.diverted = warehouse.restricted_table("diverted_payments", BRONZE)
 
     def catch_up(self, folder: str) -> None:
         """Count or divert the new payments, and close the hours whose time they have passed."""
-        drain(self.warehouse, "close", watch_parquet(self.warehouse, folder, BRONZE), self._store)
+        payments = watch_parquet(self.warehouse.spark, folder, BRONZE)
+        drain(self.warehouse, "close", payments, self._store)
 
     def close_all(self) -> None:
         """Close the hours that are still open, for when the feed has ended."""
@@ -52,15 +54,15 @@ class HourlyClose:
     def _store(self, payments: DataFrame, token: str) -> None:
         # A closed hour stays closed even if a file turns up out of order.
         closed = self.closed.read().select("step", F.lit(True).alias("is_closed"))
-        judged = payments.join(closed, "step", "left")
+        marked = payments.join(closed, "step", "left")
         in_time = (F.col("landed_at") < _closing_time()) & F.col("is_closed").isNull()
-        tallies = judged.groupBy("step").agg(
+        tallies = marked.groupBy("step").agg(
             F.count_if(in_time).alias("payment_count"),
             F.count_if(in_time & is_fraud()).alias("fraud_count"),
             sum_or_zero(F.when(in_time, F.col("amount"))).alias("total_amount"),
             F.max("landed_at").alias("landed_at"),
         )
-        late = judged.where(~in_time.eqNullSafe(True)).drop("is_closed")
+        late = marked.where(~in_time.eqNullSafe(True)).drop("is_closed")
         run_concurrently(
             self.warehouse.spark,
             lambda: self.tallies.append(tallies, token),

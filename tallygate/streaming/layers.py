@@ -20,4 +20,4 @@ def load_new_files(warehouse: Warehouse, folder: str) -> None:
             lambda: warehouse.quarantine.append(delivery.rejected, token),
         )
 
-    drain(warehouse, "files", scan_lines(stream_reader(warehouse), folder), store)
+    drain(warehouse, "files", scan_lines(stream_reader(warehouse.spark), folder), store)

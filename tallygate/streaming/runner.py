@@ -2,33 +2,23 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tallygate.runtime.sessions import child_session
 from tallygate.sources.warehouse import Warehouse
 
-# Late rows count however late they are, so state never expires and must not live on the heap.
-_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # A backlog is worked off in batches of this size, each of which is committed on its own.
 MAX_BATCH_BYTES = 1 << 40
 
 
-def stream_reader(warehouse: Warehouse) -> DataStreamReader:
+def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for the files that arrive anywhere under a watched folder."""
-    return child_session(warehouse.spark, _SETTINGS).readStream.options(
-        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES
-    )
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
 
 
-def watch_parquet(warehouse: Warehouse, folder: str, schema: StructType) -> DataFrame:
-    return stream_reader(warehouse).schema(schema).parquet(folder)
+def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return stream_reader(spark).schema(schema).parquet(folder)
 
 
 def drain(

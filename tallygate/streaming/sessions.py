@@ -8,7 +8,7 @@ they end, and a batch rewrites only the weeks that it changes.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.functions.dates import STEPS_PER_WEEK, floor_div
+from tallygate.functions.dates import STEPS_PER_WEEK, step_week
 from tallygate.functions.measures import fraud_count, payment_count, sum_or_zero
 from tallygate.runtime.scratch import materialize_with
 from tallygate.schemas import BRONZE, DOUBLE, INT, LONG, TEXT, schema_of
@@ -34,7 +34,7 @@ _SESSIONS = schema_of(
 def update_sessions(warehouse: Warehouse, folder: str) -> Table:
     """Merge new payments into the table of sender sessions, and return that."""
     sessions = warehouse.restricted_table("sender_sessions", _SESSIONS, partition_by="week")
-    payments = watch_parquet(warehouse, folder, BRONZE).dropna(subset=["nameorig", "step"])
+    payments = watch_parquet(warehouse.spark, folder, BRONZE).dropna(subset=["nameorig", "step"])
     drain(warehouse, "sessions", payments, lambda batch, token: _merge(sessions, batch, token))
     return sessions
 
@@ -77,7 +77,7 @@ def _hours(payments: DataFrame) -> DataFrame:
         payments.groupBy(F.col("nameorig").alias("account"), F.col("step").alias("first_step"))
         .agg(payment_count(), sum_or_zero("amount").alias("total_amount"), fraud_count())
         .withColumn("last_step", F.col("first_step"))
-        .withColumn("week", floor_div(F.col("last_step"), STEPS_PER_WEEK))
+        .withColumn("week", step_week(F.col("last_step")))
     )
 
 

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.measures import fraud_count, payment_count
 from tallygate.operators.layers import bronze_to_gold
+from tallygate.runtime.sessions import child_session
 from tallygate.schemas import BRONZE, DATE, DOUBLE, LONG, TEXT, schema_of
 from tallygate.sources.tables import Table
 from tallygate.sources.warehouse import Warehouse
 from tallygate.streaming.runner import drain, watch_parquet
 
+# Only partial sums per day and type reach the state, and each partition of it costs files.
+_STATE_PARTITIONS = "4"
 _GROUP = ("date", "accounttype")
 _TREND = schema_of(
     date=DATE, accounttype=TEXT, payment_count=LONG, fraud_count=LONG, avg_amount=DOUBLE
@@ -30,8 +33,9 @@ def update_daily_trend(warehouse: Warehouse, folder: str) -> Table:
         merged = trend.read().union(changed).groupBy(*_GROUP).agg(newest)
         trend.replace(merged.select(*_GROUP, "figures.*"))
 
+    session = child_session(warehouse.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS})
     totals = (
-        bronze_to_gold(watch_parquet(warehouse, folder, BRONZE))
+        bronze_to_gold(watch_parquet(session, folder, BRONZE))
         .groupBy(*_GROUP)
         .agg(payment_count(), fraud_count(), F.avg("amount").alias("avg_amount"))
     )

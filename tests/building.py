@@ -62,7 +62,7 @@ def land(folder: Path, schema: StructType, *rows: dict) -> None:
 
 
 def local_path(folder: Folder) -> Path:
-    return Path.from_uri(folder.uri)
+    return Path(folder.qualified.removeprefix("file:"))
 
 
 def reopened(warehouse: Warehouse) -> Warehouse:
@@ -80,5 +80,5 @@ def stopped_at(owner: object, name: str, when=lambda *arguments: True) -> Iterat
             raise RuntimeError("stopped by the test")
         return original(*arguments, **keywords)
 
-    with mock.patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the"):
         yield

@@ -20,7 +20,7 @@ STEPS = [None, -49, -25, -24, -1, *range(0, 80, 2), 23, 47, 165, 167, 168, 171,
 MONEY = [None, 0.0, -0.0, -12.5, 0.01, 0.1, 5.0, 5.0, 5.0, 5.0, 100.0, 100.01, 12345678.91]
 LABELS = [0, 0, 0, 0, 0, 1, 2, None]
 
-NAMES = ["by_type", "By-Type", "by type", "totals", "day/sum", "Übersicht", "it's", "lone", "", None]
+NAMES = ["by_type", "By-Type", "by type", "totals", "day/sum", "Übrige", "it's", "lone", "", None]
 VALID_SQL = [
     "SELECT type, COUNT(*) AS n FROM customer_enriched GROUP BY type",
     "SELECT  type,\tCOUNT(*) AS n\nFROM customer_enriched GROUP BY type ",
@@ -147,7 +147,8 @@ def _payment_lines(random: Random) -> list[dict]:
 
 
 def _report_definitions(random: Random) -> list[dict]:
-    entries = [_pick(random, report_name=[name], **SETTINGS) for name in NAMES * 2 if name != "lone"]
+    defined = [name for name in NAMES * 2 if name != "lone"]
+    entries = [_pick(random, report_name=[name], **SETTINGS) for name in defined]
     entries += [
         {"report_name": "by_type", "dimensions": ["type"], "measures": ["COUNT(*) AS n"]},
         {"report_name": "totals", "measures": ["COUNT(*) AS n", "SUM(amount) AS total"]},
@@ -159,11 +160,11 @@ def _report_definitions(random: Random) -> list[dict]:
 
 def _definition_files(random: Random) -> list[dict]:
     pool = [_pick(random, report_name=NAMES[:3] + NAMES[-2:], **SETTINGS) for _ in range(8)]
-    pool += [{}, {"report_name": "totals", "chart": {"report_name": "x"}}, {"report_name": "totals"}]
+    pool += [{}, {"report_name": "sums", "chart": {"report_name": "x"}}, {"report_name": "sums"}]
 
     def content() -> str:
         entries = random.choices(pool, k=random.randrange(6))
-        text = json.dumps(entries, indent=random.choice([None, 2]), ensure_ascii=random.random() < 0.5)
+        text = json.dumps(entries, **_pick(random, indent=[None, 2], ensure_ascii=[True, False]))
         broken = ["", " \n", text[:-1], text + " x", text + "]", "{}", "[1]", "[{}, null]", "null"]
         return random.choice(broken) if random.random() < 0.3 else f" {text}\n"
 
@@ -176,9 +177,10 @@ def _definition_files(random: Random) -> list[dict]:
 
 
 def _model_replies(random: Random) -> list[dict]:
-    words = ["```", "```sql\n", "SELECT 1", "with", "selected", "_select", "éselect", ";", " ", "\n"]
+    words = ["```", "```sql\n", "SELECT 1", "with", "selected", "_select", "éselect", *"; \n"]
+    errors = [None] * 6 + ["", "x"]
     return [
-        _pick(random, report_name=NAMES, requested_at=_times(1, 2), error_text=[None] * 6 + ["", "x"])
+        _pick(random, report_name=NAMES, requested_at=_times(1, 2), error_text=errors)
         | {"reply_id": reply_id, "reply": "".join(random.choices(words, k=reply_id % 8))}
         for reply_id in range(200)
     ] + [{"reply_id": 200, "requested_at": at(0)}]

@@ -2,8 +2,9 @@
 
 import pytest
 
-from tallygate.operators.authoring import generate_sql, live_model
+from tallygate.operators.authoring import MODEL_SETTING, generate_sql, live_model
 from tallygate.plans.authoring import review_sql, stage_report_sql
+from tallygate.queries.definitions import model_sql_generation
 from tallygate.schemas import GOLD, GOLD_TABLE, PENDING, REVIEW_DECISIONS
 from tallygate.sources.definition_files import read_definitions
 from tests.building import at, candidates, definitions, frame
@@ -33,7 +34,7 @@ def test_a_failed_call_affects_its_own_definition_and_no_prompt_is_sent_twice(sp
         return "" if prompt.endswith("silence") else "Try:\n```sql\nSELECT 2 AS n;\n```"
 
     requests = {"a": "fail", "b": "silence", "c": "answer", "d": "answer"}
-    entries = [{"report_name": name, "natural_language": requests[name]} | COUNT for name in requests]
+    entries = [{"report_name": key, "natural_language": requests[key]} | COUNT for key in requests]
     live = definitions(spark, *entries, {"report_name": "e", "natural_language": "fail"})
     generated = generate_sql(live, GOLD_TABLE, GOLD, live_model(complete, parallel_calls=2))
     for _ in range(2):
@@ -45,6 +46,15 @@ def test_a_failed_call_affects_its_own_definition_and_no_prompt_is_sent_twice(sp
     assert calls.read_text().split() == ["False"] * 3
 
 
+def test_the_session_names_the_live_model(spark, small_dir, configure):
+    assert {row.author for row in model_sql_generation(spark, small_dir).collect()} == {"template"}
+    # A function that echoes the prompt stands in for a model.
+    configure({MODEL_SETTING: "textwrap:dedent"})
+    generated = model_sql_generation(spark, small_dir).collect()
+    assert {row.author for row in generated} == {"model"}
+    assert all(row.prompt.strip() in row.generated_sql for row in generated)
+
+
 def test_staging_keeps_old_rows_and_returns_the_stored_ids(spark, warehouse):
     warehouse.sql_candidates.append(candidates(spark, ("old", "a", "SELECT 1")))
     staged = stage_report_sql(warehouse, definitions(spark, {"report_name": "a"} | COUNT))

@@ -101,7 +101,8 @@ def test_anomaly_scores_surface_fraud_without_labels(spark, medium_dir):
     scored = queries.payment_anomaly_scores(spark, medium_dir)
     assert _area_under_roc(scored) >= 0.8
     blind = read_table(spark, medium_dir, "payments").drop("isfraud", "isflaggedfraud", "landed_at")
-    assert_same_rows(scoring.anomaly_scores(blind).select("row_id", "score"), scored.drop("isfraud"))
+    rescored = scoring.anomaly_scores(blind)
+    assert_same_rows(rescored.select("row_id", "score"), scored.drop("isfraud"))
 
 
 @pytest.mark.parametrize("query", [queries.fraud_classifier, queries.payment_anomaly_scores])
@@ -116,7 +117,8 @@ def test_segments_are_tight(spark, medium_dir):
     per_sender = pd.DataFrame(kinds | {"amount": sent.amount.abs()}).groupby(sent.nameorig)
     features = per_sender.mean().fillna(0).assign(count=per_sender.size())
 
-    found = queries.customer_segments(spark, medium_dir).toPandas().set_index("account").sort_index()
+    found = queries.customer_segments(spark, medium_dir).toPandas()
+    found = found.set_index("account").sort_index()
     assert np.allclose(found[["mean_amount", "payment_count"]], features[["amount", "count"]])
     assert set(found.segment) == set(range(5))
     features[["amount", "count"]] = np.log1p(features[["amount", "count"]])
@@ -126,7 +128,8 @@ def test_segments_are_tight(spark, medium_dir):
 
 
 def test_a_lone_sender_gets_a_segment(spark):
-    assert_same_rows(segments.customer_segments(payments(spark, {"nameorig": "a"})), [("a", 1, 0.0, 0)])
+    segmented = segments.customer_segments(payments(spark, {"nameorig": "a"}))
+    assert_same_rows(segmented, [("a", 1, 0.0, 0)])
 
 
 def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
@@ -140,6 +143,6 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
 
 
 def test_the_forecast_ignores_faulty_deliveries_and_its_own_week(spark):
-    copies = "CASE WHEN id >= 1344 THEN 9 WHEN id DIV 24 = 50 THEN 0 WHEN id DIV 24 = 55 THEN 8 ELSE 4 END"
+    copies = "IF(id >= 1344, 9, CASE id DIV 24 WHEN 50 THEN 0 WHEN 55 THEN 8 ELSE 4 END)"
     bronze = spark.range(1512).selectExpr("int(id) AS step", f"explode(array_repeat(0, {copies}))")
     assert np.allclose(forecast.volume_forecast(bronze, 1344).toPandas().forecast, 4)

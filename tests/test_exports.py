@@ -72,7 +72,8 @@ def test_the_manifest_lists_every_part_with_its_checksum(spark, warehouse):
 
 def test_a_manifest_of_very_many_parts_is_paged(spark):
     name = F.format_string("part-%05d.csv", "id")
-    parts = spark.range(2500).withColumns({"part": name, "path": name, "sha256": name, "id": F.lit("a")})
+    columns = {"part": name, "path": name, "sha256": name, "id": F.lit("a")}
+    parts = spark.range(2500).withColumns(columns)
     export = frame(spark, MANIFEST, {"id": "a"}).drop("page", "artifacts")
     pages = build_manifests(export, part_artifacts(parts), at(0))
     assert_same_rows(pages.select("page", F.size("artifacts")), [(0, 1000), (1, 1000), (2, 500)])
@@ -86,6 +87,6 @@ def test_each_format_takes_its_own_number_of_leading_rows(spark):
 
 def test_widths_count_signs_and_decimals_and_not_nulls(spark):
     report = spark.sql(
-        "SELECT * FROM VALUES (-1234, 1e10, double(NULL), '😀😀😀'), (99, -0.5D, NULL, NULL) t(I, d, n, s)"
+        "VALUES (-1234, 1e10, double(NULL), '😀😀😀'), (99, -0.5D, NULL, NULL) t(I, d, n, s)"
     )
     assert_same_rows(column_widths(report), [("i", 7), ("d", 16), ("n", 3), ("s", 5)])

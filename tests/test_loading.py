@@ -12,12 +12,12 @@ from tallygate.operators.line_checks import Delivery, check_archive
 from tallygate.operators.reports import daily_fraud_trend, fraud_by_account_type
 from tallygate.plans import loading
 from tallygate.plans.refresh import refresh
-from tallygate.plans.runs import Run
 from tallygate.queries.inputs import scratch_warehouse
 from tallygate.schemas import QUARANTINE, SOURCE_FIELDS
 from tallygate.sources.datasets import read_table
 from tallygate.sources.deliveries import read_delivery
 from tallygate.sources.replay import restore_delivery
+from tallygate.sources.runs import Run
 from tallygate.sources.tables import Table
 from tests.building import frame, payments, reopened, stopped_at
 from tests.comparing import assert_same_rows
@@ -28,7 +28,7 @@ def inputs(tmp_path) -> tuple[str, str]:
     """A delivery folder and a definitions file."""
     (tmp_path / "in").mkdir()
     (tmp_path / "in/feed.csv").write_text(
-        "step,type,amount,isFraud,nameOrig,branch\n3,DEBIT,8.5,0,A,north\n30,TRANSFER,70,1,B,south\n"
+        "step,type,amount,isFraud,nameOrig,branch\n3,DEBIT,8.5,0,A,north\n30,DEBIT,70,1,B,south\n"
     )
     definition = {"report_name": "count", "measures": ["COUNT(*) AS n"]}
     (tmp_path / "reports.json").write_text(json.dumps([definition]))
@@ -66,7 +66,8 @@ def test_an_unreadable_step_fails_unless_the_cast_is_lenient(spark):
 
 def test_saved_reports_come_in_order(spark):
     rows = [(50, "A", 0), (None, "B", 1), (1, "C", 1), (25, "C", 1)]
-    gold = bronze_to_gold(payments(spark, *({"step": s, "type": t, "isfraud": f} for s, t, f in rows)))
+    bronze = payments(spark, *({"step": s, "type": t, "isfraud": f} for s, t, f in rows))
+    gold = bronze_to_gold(bronze)
     assert [row.accounttype for row in fraud_by_account_type(gold).collect()] == ["C", "B", "A"]
     days = [row.date and row.date.day for row in daily_fraud_trend(gold).collect()]
     assert days == [None, 1, 2, 3]
@@ -108,11 +109,18 @@ def test_a_refresh_resumes_and_stages_its_sql_once(warehouse, inputs):
     assert (_sizes(warehouse), warehouse.sql_candidates.read().count()) == ([2, 2, 2], 2)
 
 
+def test_a_reset_abandons_a_stopped_refresh(warehouse, inputs):
+    refresh(warehouse, *inputs, stop_after="bronze")
+    warehouse.reset()
+    assert refresh(warehouse, *inputs, stop_after="bronze") == ["bronze"]
+
+
 def test_inferred_columns_pass_through_to_gold(warehouse, inputs):
     refresh(warehouse, *inputs, infer_schema=True, stop_after="gold")
     gold = warehouse.gold.read()
     assert "nameorig" not in map(str.lower, gold.columns)
-    assert_same_rows(gold.select("branch", "amount", "fraud_flag"), [("north", 8.5, 0), ("south", 70.0, 1)])
+    expected = [("north", 8.5, 0), ("south", 70.0, 1)]
+    assert_same_rows(gold.select("branch", "amount", "fraud_flag"), expected)
 
 
 def test_a_merge_adds_each_payment_once_with_its_highest_flag(spark, warehouse):

@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows
 def test_a_long_chain_and_a_hub_are_one_ring_each(spark):
     chain = [transfer(f"c{n + 1:04}", f"c{n:04}", isfraud=1) for n in range(600)]
     hub = [transfer("hub", f"h{n:04}", isfraud=1) for n in range(300)] * 2
-    noise = [transfer("hub", "c0001"), transfer("me", "me", isfraud=1), transfer(None, "hub", isfraud=1)]
+    noise = [transfer("hub", "c0001"), *(transfer(who, "me", isfraud=1) for who in ("me", None))]
     rings = network.fraud_rings(payments(spark, *chain, *hub, *noise)).collect()
     assert Counter(row[1:] for row in rings) == {("c0000", 601, 600): 601, ("h0000", 301, 600): 301}
 

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallygate.operators.ordering import as_of_join, carry_forward, lower_medians, number_rows
+from tallygate.operators.ordering import (
+    as_of_join,
+    carry_forward,
+    equal_classes,
+    leading_rows,
+    lower_medians,
+    number_rows,
+)
 from tallygate.schemas import DOUBLE, INT, TEXT, schema_of
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -46,10 +53,17 @@ def test_numbering_equals_a_window(spark, size):
 
 def test_leading_rows_of_one_global_order(spark):
     rows = frame(spark, SCHEMA, *_skewed(3000))
-    head = number_rows(rows, [], [-F.col("id")], leading=250).select("position", "id")
+    head = leading_rows(rows, [-F.col("id")], 250).select("position", "id")
     assert_same_rows(head, [(place, 3000 - place) for place in range(1, 251)])
 
 
+def test_classes_equal_those_from_a_window(spark):
+    rows = frame(spark, SCHEMA, *_skewed(3000))
+    place, size = F.row_number().over(_in_order()) - 1, F.count("*").over(Window.partitionBy("key"))
+    expected = rows.withColumn("class", 1 + F.floor(7 * place / size))
+    assert_same_rows(equal_classes(rows, ["key"], ["time", "id"], 7, "class"), expected)
+
+
 def test_values_are_carried_across_slices_that_have_none(spark):
     rows = frame(spark, SCHEMA, *_skewed(3000))
     earlier = _in_order().rowsBetween(Window.unboundedPreceding, -1)

@@ -3,7 +3,6 @@
 import hashlib
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallygate.functions.links import final_path, store_path
@@ -106,7 +105,8 @@ def test_a_stop_after_the_moves_loses_no_file_and_repeats_no_message(spark, ware
 def test_links_cannot_reach_outside_the_store_or_move_its_folders(spark, warehouse):
     files = {"old_DRAFT.d/x.csv": "x", "taken_DRAFT.csv": "draft", "taken.csv/other.csv": "y"}
     _store(warehouse, files | {"../outside_DRAFT.csv": "secret"})
-    _track(spark, warehouse, up="../outside_DRAFT.csv", folder="old_DRAFT.d", taken="taken_DRAFT.csv")
+    links = {"up": "../outside_DRAFT.csv", "folder": "old_DRAFT.d", "taken": "taken_DRAFT.csv"}
+    _track(spark, warehouse, **links)
     assert publish_reports(warehouse, HOST).count() == 0
     assert _stored(warehouse) == files
     assert (local_path(warehouse.root) / "outside_DRAFT.csv").exists()
@@ -123,7 +123,7 @@ def test_a_folder_draft_takes_the_place_of_an_older_final_folder(spark, warehous
 
 def test_small_and_large_drafts_are_tracked_once_and_published_with_manifests(spark, warehouse):
     large = "SELECT id FROM range(0, 9, 1, 3)"
-    approved = [("small", "r", "SELECT 1 AS n"), ("large", "r", large), ("copy", "r", large)]
+    approved = [("small", "_r", "SELECT 1 AS n"), ("large", "r", large), ("copy", "r", large)]
     warehouse.sql_candidates.append(candidates(spark, *approved))
     live = definitions(spark)
     with stopped_at(Table, "replace"):
@@ -162,7 +162,8 @@ def test_nothing_is_published_without_both_approvals(spark, warehouse):
             "id", status.alias("status"), F.lit("rule").alias("reviewed_by")
         )
 
-    common = {"dimensions": ["type"], "measures": ["SUM(amount) AS total"], "notify": ["a@example.com"]}
+    common = {"dimensions": ["type"], "measures": ["SUM(amount) AS total"]}
+    common["notify"] = ["desk@example.com"]
     names = ["good", "bad_sql", "bad_draft", "undecided"]
     live = definitions(spark, *({"report_name": name} | common for name in names))
     run_lifecycle(
@@ -178,5 +179,6 @@ def test_nothing_is_published_without_both_approvals(spark, warehouse):
         [("good", " A", "total", 5.0, PUBLISHED), ("good", "", "total", None, PUBLISHED)],
     )
     assert_same_rows(warehouse.outbox.read().select("report_name"), [("good",)])
-    exports = {(path.split("/")[3], "_DRAFT" in path) for path in _stored(warehouse) if ".csv" in path}
+    paths = [path for path in _stored(warehouse) if ".csv" in path]
+    exports = {(path.split("/")[3], "_DRAFT" in path) for path in paths}
     assert exports == {("good", False), ("bad_draft", True)}

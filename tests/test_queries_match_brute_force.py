@@ -54,7 +54,8 @@ def test_preview_view(spark, data_dir):
     views = {
         row["view_name"]: answer
         for row in plain.oldest_first(plain.rows_of(data_dir, "report_candidates"))
-        if plain.is_plain(row["view_name"]) and (answer := plain.answer(data_dir, row["report_sql"]))
+        if plain.is_plain(row["view_name"])
+        and (answer := plain.answer(data_dir, row["report_sql"]))
     }
     expected = [
         (row["id"], row["view_name"], *_preview(views.get(row["view_name"])))
@@ -85,7 +86,8 @@ def test_sql_matches_definition(spark, data_dir):
 def test_publish_views(spark, data_dir):
     views = {}
     for row in plain.approved(data_dir):
-        name, answer = "vw_" + plain.slug(row["report_name"]), plain.answer(data_dir, row["generated_sql"])
+        name = "vw_" + plain.slug(row["report_name"])
+        answer = plain.answer(data_dir, row["generated_sql"])
         if plain.is_plain(name) and answer:
             definition = plain.live(data_dir).get(row["report_name"], {})
             texts = (definition.get(key) or "" for key in ("description", "natural_language"))
@@ -120,7 +122,8 @@ def test_draft_reports(spark, data_dir):
 def test_export_plan(spark, data_dir):
     expected = []
     for row in plain.approved(data_dir):
-        name, wanted = plain.slug(row["report_name"]), plain.export_format(data_dir, row["report_name"])
+        name = plain.slug(row["report_name"])
+        wanted = plain.export_format(data_dir, row["report_name"])
         for pos, target in enumerate(["csv", "xlsx", "pdf"] if wanted == "all" else [wanted]):
             action = "write" if target == "csv" else "skipped"
             path = (action, f"kyc/reports/20200501/{name}", f"{name}_HEX_DRAFT.{target}")
@@ -158,7 +161,8 @@ def test_notification_outbox(spark, data_dir):
         recipients = [address for address in addressed if (address or "").strip(" ")]
         name = "Report" if row["report_name"] is None else row["report_name"]
         if recipients and row["report_url"]:
-            expected.append((row["id"], row["report_name"], recipients, f"Report '{name}' is ready"))
+            subject = f"Report '{name}' is ready"
+            expected.append((row["id"], row["report_name"], recipients, subject))
             links[row["id"]] = row["report_url"]
     outbox = publishing.notification_outbox(spark, data_dir).collect()
     assert_same_rows((row[:-1] for row in outbox), expected)
@@ -167,7 +171,8 @@ def test_notification_outbox(spark, data_dir):
 
 def test_fallback_sql(spark, data_dir):
     expected = []
-    for file_id, pos, *fields in open_tables(data_dir).sql(definitions.DEFINITIONS_SCAN_SQL).fetchall():
+    entries = open_tables(data_dir).sql(definitions.DEFINITIONS_SCAN_SQL).fetchall()
+    for file_id, pos, *fields in entries:
         entry = dict(zip(DEFINITION.names, fields, strict=True))
         if entry["report_name"]:
             prompt = entry["natural_language"] or "Generate report"

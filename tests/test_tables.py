@@ -94,6 +94,15 @@ def test_bootstrap_registers_stored_tables_in_an_empty_catalog(spark, warehouse)
     assert spark.table(warehouse.bronze.name).count() == 2
 
 
+def test_a_table_of_the_same_name_that_belongs_to_others_is_left_alone(spark, warehouse):
+    warehouse.bootstrap()
+    table = _table(warehouse)
+    _numbers(spark, 0, 4).write.saveAsTable(table.name)
+    with pytest.raises(ValueError, match="not created here"):
+        table.replace(_numbers(spark, 0, 1))
+    assert spark.table(table.name).count() == 4
+
+
 def test_a_root_may_hold_spaces_and_quotes(spark, warehouse, tmp_path):
     awkward = Warehouse(spark, str(tmp_path / "the team's 100% data"), warehouse.layout)
     for table in (_table(awkward), awkward.report_table("parted", SCHEMA, "part")):
