@@ -1,5 +1,7 @@
 """Writing SQL text from a definition, and finding it in a language model's reply."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tallygate.functions.text import is_filled
 
 _FENCE = "```"
 _WHITE_SPACE = " \t\n\x0b\f\r"
+_LITERAL_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
 _FROM_FIRST_KEYWORD = r"(?is)(?<![a-z0-9_])(?:with|select)(?![a-z0-9_]).*"
 
 
@@ -44,6 +47,12 @@ def single_spaced(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
+def without_catalog(sql: str, catalog: str) -> str:
+    """``sql`` with each ``catalog.namespace.table`` outside of literals as ``namespace.table``."""
+    prefix = rf"(?<![\w.`])`?{re.escape(catalog)}`?\.(?=`?\w+`?\.)"
+    return re.sub(f"({_LITERAL_OR_COMMENT})|{prefix}", r"\1", sql, flags=re.IGNORECASE | re.DOTALL)
+
+
 def quote_name(name: str) -> str:
     """``name`` as an SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

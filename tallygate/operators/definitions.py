@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallygate.functions.text import is_filled, or_default
+from tallygate.operators.lookups import Lookup
 from tallygate.operators.ordering import carry_forward
 from tallygate.runtime.scratch import materialize
 from tallygate.schemas import DEFINITION
@@ -106,7 +107,8 @@ def attach_definitions(candidates: DataFrame, live: DataFrame) -> DataFrame:
     """
     packed = live.select("report_name", F.struct(*DEFINITION.names).alias("definition"))
     definition = F.col("definition")
-    return candidates.join(packed, "report_name", "left").withColumns(
+    defined = Lookup(packed, "report_name").attach_to(candidates, "id")
+    return defined.withColumns(
         {
             "export_format": F.lower(or_default(definition["export_format"], "csv")),
             "widget_title": or_default(definition["widget_title"], F.col("report_name")),

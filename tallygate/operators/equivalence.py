@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
 from tallygate.functions.sql_text import template_query
+from tallygate.operators.lookups import Lookup
 from tallygate.operators.ordering import number_rows
 from tallygate.operators.report_sql import ReportSession, by_position
 from tallygate.runtime.dispatch import local_table, work_list
@@ -37,9 +38,8 @@ def match_definitions(candidates: DataFrame, live: DataFrame, session: ReportSes
     """
     spark = candidates.sparkSession
     templates = live.select("report_name", template_query(GOLD_TABLE).alias("template_sql"))
-    paired = candidates.join(templates, "report_name", "left").fillna(
-        "", ["template_sql", "generated_sql"]
-    )
+    paired = Lookup(templates, "report_name").attach_to(candidates, "id")
+    paired = paired.fillna("", ["template_sql", "generated_sql"])
     pairs = [tuple(row) for row in work_list(paired, "template_sql", "generated_sql")]
     results = _store_results({text for pair in pairs if pair[0] for text in pair}, session)
     comparable = {

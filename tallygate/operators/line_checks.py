@@ -13,6 +13,7 @@ from tallygate.functions.csv_fields import (
     unquote,
 )
 from tallygate.functions.text import evaluated_once, is_filled, or_default
+from tallygate.operators.lookups import Lookup
 from tallygate.runtime.scratch import materialize
 from tallygate.schemas import QUARANTINE, SOURCE_FIELDS, TEXT
 
@@ -27,7 +28,9 @@ class Delivery:
     rejected: DataFrame
 
 
-def check_lines(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:
+def check_lines(
+    lines: DataFrame, headers: DataFrame, file_key: str = "file_name", line_key: str = "line_no"
+) -> DataFrame:
     """Add the typed source fields to each ``line``, and the ``reason`` if it cannot be loaded.
 
     ``headers`` holds one ``header`` per ``file_key``. Columns are matched by name in any case, and
@@ -37,7 +40,8 @@ def check_lines(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFram
     # One projection per step: Spark would repeat the work of a step that is nested in the next.
     names = SOURCE_FIELDS.names
     parsed = (
-        lines.join(_layouts(headers, file_key), file_key, "left")
+        _layouts(headers, file_key)
+        .attach_to(lines, line_key)
         .withColumn("_fields", split_fields(F.col("line")))
         .withColumns({name: F.get("_fields", _place(name)) for name in names})
         .withColumns({name: unquote(F.col(name)) for name in names})
@@ -65,7 +69,7 @@ def check_lines(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFram
 
 def check_archive(lines: DataFrame) -> Delivery:
     """Check files that are kept as a table of ``file_name``, ``line_no`` and ``line``."""
-    checked = check_lines(_data_lines(lines), _headers(lines), "file_name")
+    checked = check_lines(_data_lines(lines), _headers(lines))
     return Delivery(
         payments=checked.where(F.col("reason").isNull()).select(*SOURCE_FIELDS.names),
         rejected=checked.where(F.col("reason").isNotNull()).select(*QUARANTINE.names),
@@ -81,7 +85,7 @@ def summarize_files(lines: DataFrame) -> DataFrame:
     is_data = (F.col("line_no") > 1) & is_filled("line")
     is_good = is_data & F.col("reason").isNull()
     hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in range(2))
-    per_file = check_lines(lines, _headers(lines), "file_name").groupBy("file_name")
+    per_file = check_lines(lines, _headers(lines)).groupBy("file_name")
     files = per_file.agg(
         F.count_if(is_good).alias("good_lines"),
         F.count_if(is_data & ~is_good).alias("rejected_lines"),
@@ -91,7 +95,7 @@ def summarize_files(lines: DataFrame) -> DataFrame:
     files = materialize(files, "files")
     firsts = files.groupBy("contents").agg(F.min("file_name").alias("first_name"))
     return (
-        files.join(firsts, "contents")
+        files.join(materialize(firsts, "first-files"), "contents")
         .withColumn("same_as", F.nullif("first_name", "file_name"))
         .drop("contents", "first_name")
     )
@@ -104,8 +108,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     layouts = _layouts(_headers(lines), "file_name")
     found = (
-        _data_lines(lines)
-        .join(layouts, "file_name")
+        layouts.attach_to(_data_lines(lines), "line_no")
         .where(F.col("line") != F.col("header"))
         .withColumn("_fields", evaluated_once(split_fields(F.col("line"))))
         .where(F.size("_fields") == F.size("_names"))
@@ -115,7 +118,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", "place")
         .agg(F.count("*").alias("filled"), F.max(narrowest_type(F.col("field"))).alias("widest"))
     )
-    declared = layouts.select("file_name", F.posexplode("_names").alias("place", "column_name"))
+    columns = F.posexplode("_names").alias("place", "column_name")
+    declared = layouts.table.select("file_name", columns)
     return declared.join(found, ["file_name", "place"], "left").select(
         "file_name",
         (F.col("place") + 1).alias("position"),
@@ -133,19 +137,15 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & is_filled("line"))
 
 
-def _layouts(headers: DataFrame, file_key: str) -> DataFrame:
-    """Each file's column names and the place of every source field among them.
-
-    Written out so that Spark knows its size: it is broadcast while small, and otherwise joined in
-    a plain shuffle, in which adaptive execution splits a very long file.
-    """
+def _layouts(headers: DataFrame, file_key: str) -> Lookup:
+    """Each file's column names and the place of every source field among them."""
     named = headers.withColumn("_names", F.transform(split_fields(F.col("header")), unquote))
     named = named.withColumn("_lowered", F.transform("_names", F.lower))
     places = (
         (F.array_position("_lowered", name) - 1).cast("int").alias(name)
         for name in SOURCE_FIELDS.names
     )
-    return materialize(named.withColumn("_places", F.struct(*places)), "headers")
+    return Lookup(named.withColumn("_places", F.struct(*places)), file_key)
 
 
 def _place(name: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType
 from tallygate.functions.dates import truncating_div
 from tallygate.functions.links import DRAFT_MARK, STORE_SCHEME, download_link, file_type, final_path
 from tallygate.operators.exports import ROW_CAPS
+from tallygate.runtime.scratch import materialize
 from tallygate.schemas import ARTIFACT, MANIFEST
 
 DRAFT_CSV = f"{DRAFT_MARK}.csv"
@@ -106,7 +107,7 @@ def tracked_manifests(
         manifest_path.startswith(STORE_SCHEME) & manifest_path.endswith(DRAFT_MANIFEST)
     )
     paths = F.array(*(F.concat(base, F.lit(f"{DRAFT_MARK}.{target}")) for target in ROW_CAPS))
-    # Files are reduced to a digest and a count where they are read; no content is shuffled.
+    # Files are read once and reduced to a digest and a count on the spot; no content is shuffled.
     digests = files.where(F.col("path").contains(DRAFT_MARK)).select(
         "path",
         F.sha2("content", 256).alias("sha256"),
@@ -114,7 +115,7 @@ def tracked_manifests(
     )
     artifacts = tracked.select(
         "id", F.lit(0).alias("page"), F.posexplode(paths).alias("place", "path")
-    ).join(digests, "path")
+    ).join(materialize(digests, "digests"), "path")
     exports = tracked.select(
         "id",
         "report_name",

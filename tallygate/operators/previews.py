@@ -1,7 +1,7 @@
 """The first rows of a query or view, for the person who has to approve it.
 
-A preview adds three columns to a registry row: the result's ``columns``, its first ``rows`` as JSON
-objects, or else an ``error``. It is made once per distinct query or view.
+A preview is the result's ``columns`` and its first ``rows`` as JSON objects, or else an ``error``.
+It is made once per distinct query or view.
 """
 
 from collections.abc import Callable
@@ -23,7 +23,7 @@ def preview_pending_sql(
     candidates: DataFrame, session: ReportSession, size: int = PREVIEW_ROWS
 ) -> DataFrame:
     """The pending candidates, each with a preview of its SQL."""
-    pending = candidates.where(SQL_REVIEW.is_waiting())
+    pending = candidates.where(SQL_REVIEW.is_waiting()).select("id", "generated_sql")
     return _with_previews(pending, "generated_sql", session, session.query, size)
 
 
@@ -31,7 +31,7 @@ def preview_waiting_views(
     reports: DataFrame, session: ReportSession, size: int = PREVIEW_ROWS
 ) -> DataFrame:
     """The waiting drafts, each with a preview of its live view, which may differ from its file."""
-    waiting = reports.where(REPORT_REVIEW.is_waiting())
+    waiting = reports.where(REPORT_REVIEW.is_waiting()).select("id", "view_name")
     return _with_previews(waiting, "view_name", session, session.view, size)
 
 

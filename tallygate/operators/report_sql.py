@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallygate.functions.sql_text import quote_name
+from tallygate.functions.sql_text import quote_name, without_catalog
 from tallygate.functions.text import is_filled
 from tallygate.runtime.dispatch import local_table, map_concurrently, run_through, work_list
 from tallygate.runtime.sessions import child_session
@@ -64,8 +64,9 @@ class ReportSession:
     rules: a query can read any table that the application can.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str | None = None):
+    def __init__(self, spark: SparkSession, namespace: str = "", catalog_alias: str = ""):
         self.spark = child_session(spark, _SETTINGS)
+        self._catalog_alias = catalog_alias
         if namespace:
             self.spark.sql(f"USE {quote_name(namespace)}")
 
@@ -79,10 +80,15 @@ class ReportSession:
         session.spark.catalog.dropGlobalTempView(handover)
         return session
 
+    def localized(self, text: str) -> str:
+        """``text`` without the other name, if there is one, by which it knows Spark's catalog."""
+        return without_catalog(text, self._catalog_alias) if self._catalog_alias else text
+
     def query(self, text: str | None) -> DataFrame:
         """The result of ``text``, not yet run. Anything but one read-only query raises."""
         if not text:
             raise InvalidReport("There is no SQL text")
+        text = self.localized(text)
         # spark.sql runs a command at once. The grammar admits nothing but a query as a view's body,
         # and explaining the statement does not run it.
         self.spark.sql(f"EXPLAIN CREATE TEMPORARY VIEW report AS {text}")

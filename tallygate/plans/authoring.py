@@ -1,4 +1,4 @@
-"""Staging report SQL for review, and recording the decisions of both approvals."""
+"""Staging report SQL and previews for review, and recording the decisions of both approvals."""
 
 from datetime import datetime
 
@@ -35,6 +35,13 @@ def stage_report_sql(
     return candidates
 
 
+def store_previews(warehouse: Warehouse, stage: str, previews: DataFrame) -> DataFrame:
+    """Replace the table from which a review page shows the stage's previews, and return it."""
+    table = warehouse.report_table(f"{stage}_previews", previews.schema)
+    table.replace(previews)
+    return table.read()
+
+
 def review_sql(warehouse: Warehouse, decisions: DataFrame) -> None:
     """Approve or reject pending SQL. Other rows, and so a repeated call, change nothing."""
     registry = warehouse.sql_candidates

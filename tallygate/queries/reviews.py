@@ -16,6 +16,7 @@ from tallygate.queries.inputs import (
     read_live_definitions,
     scratch_warehouse,
 )
+from tallygate.schemas import REPORT_STAGE, SQL_STAGE
 from tallygate.sources.datasets import read_table
 
 _DECISIONS_CTE = """
@@ -56,15 +57,19 @@ def preview_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pending query runs over gold, and the columns and size of its preview."""
     session = ReportSession.over(read_gold(spark, data_dir))
     previews = preview_pending_sql(read_table(spark, data_dir, "sql_candidates"), session)
-    return previews.select("id", *_preview_summary())
+    stored = authoring.store_previews(scratch_warehouse(spark), SQL_STAGE, previews)
+    return stored.select("id", *_preview_summary())
 
 
 def preview_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each waiting draft has a live view, and the columns and size of its preview."""
     reports = read_table(spark, data_dir, "report_candidates")
-    session = report_session(scratch_warehouse(spark, gold=read_gold(spark, data_dir)))
+    warehouse = scratch_warehouse(spark, gold=read_gold(spark, data_dir))
+    session = report_session(warehouse)
     restore_views(session, reports)
-    return preview_waiting_views(reports, session).select("id", "view_name", *_preview_summary())
+    previews = preview_waiting_views(reports, session)
+    stored = authoring.store_previews(warehouse, REPORT_STAGE, previews)
+    return stored.select("id", "view_name", *_preview_summary())
 
 
 def draft_links(spark: SparkSession, data_dir: str) -> DataFrame:

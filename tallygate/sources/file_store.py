@@ -1,4 +1,4 @@
-"""The folder of exported files. Executors write, read and move them; only paths are shuffled."""
+"""The folder of exported files. They are written, read and moved by the executors."""
 
 from collections.abc import Callable, Sequence
 from functools import partial

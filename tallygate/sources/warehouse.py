@@ -20,6 +20,9 @@ class Layout:
 
     Partitioning gold by date costs a shuffle at each refresh. In return reports on a few days read
     only those days, and single dates can be rebuilt.
+
+    Report SQL that was written for three-part table names runs once its catalog is given as
+    ``catalog_alias``.
     """
 
     bronze_namespace: str = "kyc_bronze"
@@ -30,6 +33,7 @@ class Layout:
     gold_table: str = schemas.GOLD_TABLE
     sql_registry: str = "sql_candidates"
     report_registry: str = "report_candidates"
+    catalog_alias: str = ""
     gold_by_date: bool = False
 
 

@@ -52,17 +52,18 @@ class HourlyClose:
         )
 
     def _store(self, payments: DataFrame, token: str) -> None:
-        # A closed hour stays closed even if a file turns up out of order.
-        closed = self.closed.read().select("step", F.lit(True).alias("is_closed"))
-        marked = payments.join(closed, "step", "left")
-        in_time = (F.col("landed_at") < _closing_time()) & F.col("is_closed").isNull()
-        tallies = marked.groupBy("step").agg(
+        in_time = F.coalesce(F.col("landed_at") < _closing_time(), F.lit(False))
+        tallies = payments.groupBy("step").agg(
             F.count_if(in_time).alias("payment_count"),
             F.count_if(in_time & is_fraud()).alias("fraud_count"),
             sum_or_zero(F.when(in_time, F.col("amount"))).alias("total_amount"),
             F.max("landed_at").alias("landed_at"),
         )
-        late = marked.where(~in_time.eqNullSafe(True)).drop("is_closed")
+        # A file may turn up out of order. Tallies of a closed hour are never used again, so all of
+        # its further payments are diverted.
+        closed = self.closed.read().select("step", F.lit(True).alias("is_closed"))
+        marked = payments.join(closed, "step", "left")
+        late = marked.where(~in_time | F.col("is_closed")).drop("is_closed")
         run_concurrently(
             self.warehouse.spark,
             lambda: self.tallies.append(tallies, token),

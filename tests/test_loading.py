@@ -82,6 +82,14 @@ def test_files_read_in_many_blocks_keep_their_headers_and_line_numbers(spark, od
     assert_same_rows(from_files.rejected, from_table.rejected)
 
 
+def test_a_very_long_file_is_restored_in_volumes(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("tallygate.sources.replay.LINES_PER_VOLUME", 25)
+    lines = read_table(spark, odd_dir, "payment_lines")
+    folder = restore_delivery(lines)
+    assert_same_rows(read_delivery(spark, folder).payments, check_archive(lines).payments)
+    assert len(spark.read.text(folder).inputFiles()) == 14
+
+
 def test_byte_order_marks_carriage_returns_compression_and_empty_files(spark, tmp_path):
     (tmp_path / "a+b c.csv").write_bytes("﻿step,type\r\n1,A\r\nx,A\r\n".encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"type,step\nB,2"))

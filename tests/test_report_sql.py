@@ -9,7 +9,7 @@ from tallygate.operators.equivalence import match_definitions
 from tallygate.operators.layers import bronze_to_gold
 from tallygate.operators.previews import preview_pending_sql
 from tallygate.operators.report_sql import ReportSession, count_in_full
-from tallygate.plans.views import publish_views, report_session
+from tallygate.plans.views import create_view, publish_views, report_session
 from tallygate.schemas import PENDING
 from tests.building import candidates, definitions, local_path, payments
 from tests.comparing import assert_same_rows
@@ -57,6 +57,15 @@ def test_harmless_text_that_looks_dangerous_runs_as_written(gold):
     assert ReportSession.over(gold).query(f"SELECT '{text}' -- why not").first()[0] == text
 
 
+def test_sql_with_three_part_names_runs_under_a_catalog_alias(spark, warehouse, gold):
+    warehouse.gold.replace(gold)
+    namespace = warehouse.layout.gold_namespace
+    table = f"Bank.{namespace}.customer_enriched"
+    session = ReportSession(spark, namespace, catalog_alias="bank")
+    create_view(session, "v", f"SELECT '{table}', max(bank.amount) -- it's ok\nFROM {table} bank;")
+    assert_same_rows(session.view("v"), [(table, 7.0)])
+
+
 def test_lost_data_is_not_blamed_on_the_query(warehouse, gold):
     warehouse.gold.replace(gold)
     session = report_session(warehouse)
