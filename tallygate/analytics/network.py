@@ -1,4 +1,4 @@
-"""Following fraud through the network of transfers.
+"""Fraud rings and the spread of risk in the network of transfers.
 
 These jobs iterate. Each iteration is written to the shared scratch folder, which keeps plans short
 and lets a lost executor cost one iteration at most. Hubs are handled by partial aggregation and by
@@ -11,13 +11,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.dates import floor_div
 from tallygate.functions.measures import is_fraud
 from tallygate.runtime.scratch import materialize, materialize_counted, materialize_with
 from tallygate.runtime.sessions import shuffle_partitions
-from tallygate.schemas import CASH_OUT, TRANSFER
+from tallygate.schemas import TRANSFER
 
-MAX_BROADCAST_ARRIVALS = 250_000
 EDGES_PER_LANE = 100_000
 
 
@@ -75,42 +73,6 @@ def fraud_rings(bronze: DataFrame) -> DataFrame:
     )
 
 
-def trace_fraud_funds(bronze: DataFrame, max_hours: int = 48) -> DataFrame:
-    """The transfers and withdrawals that stolen money can reach, with the fewest ``hops``.
-
-    A payment follows a transfer if the receiver makes it within ``max_hours``. The search has no
-    depth limit. It runs over arrivals, the distinct (account, step) at which traced money came in,
-    so a payment is compared with a bounded number of them even at the busiest account.
-    """
-    is_transfer = F.col("type") == TRANSFER
-    payments = bronze.where(F.col("type").isin(TRANSFER, CASH_OUT) & F.col("step").isNotNull())
-    transfers = payments.where(is_transfer & F.col("namedest").isNotNull())
-    arrival = [F.col("namedest").alias("account"), F.col("step").alias("arrived")]
-
-    found = transfers.where(is_fraud()).select(*arrival, F.lit(0).alias("hops"))
-    for hops in count():
-        is_new = F.col("hops") == hops
-        arrivals, measured = materialize_with(
-            found.groupBy("account", "arrived").agg(F.min("hops").alias("hops")),
-            "arrivals",
-            new=F.count_if(is_new),
-            total=F.count("*"),
-        )
-        if measured["new"] == 0:
-            break
-        onward = _following(transfers, arrivals.where(is_new), measured["new"], max_hours, "semi")
-        found = arrivals.union(onward.select(*arrival, F.lit(hops + 1)))
-
-    shown = ["row_id", "type", "step"]
-    followers = _following(payments, arrivals, measured["total"], max_hours, "inner")
-    return (
-        followers.select(*shown, (F.col("hops") + 1).alias("hops"))
-        .union(payments.where(is_transfer & is_fraud()).select(*shown, F.lit(0)))
-        .groupBy(*shown)
-        .agg(F.min("hops").alias("hops"))
-    )
-
-
 def account_risk_rank(bronze: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Personalised PageRank over the transfer network, restarting at the receivers of fraud."""
     edges = _transfers(bronze).groupBy("sender", "receiver")
@@ -172,23 +134,6 @@ def _drawn(node: str, iteration: int) -> Column:
     return F.struct(F.xxhash64(F.lit(iteration), node).alias("draw"), F.col(node).alias("node"))
 
 
-def _following(
-    payments: DataFrame, arrivals: DataFrame, arrival_count: int, max_hours: int, how: str
-) -> DataFrame:
-    """Join payments to the arrivals that they follow, keyed by account and period."""
-    period, arrived = max_hours + 1, F.col("arrived").cast("long")
-    covered = F.sequence(floor_div(arrived, period), floor_div(arrived + max_hours, period))
-    spread = arrivals.withColumn("period", F.explode(covered))
-    if arrival_count <= MAX_BROADCAST_ARRIVALS:
-        spread = F.broadcast(spread)
-    follows = [
-        F.col("nameorig") == F.col("account"),
-        floor_div(F.col("step"), period) == F.col("period"),
-        F.col("step").between(arrived, arrived + max_hours),
-    ]
-    return payments.join(spread, follows, how)
-
-
 def _per_account(parts: DataFrame) -> DataFrame:
     return parts.groupBy("account").agg(
         F.sum("degree").alias("degree"),

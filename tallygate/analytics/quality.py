@@ -4,13 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tallygate.functions.dates import (
-    EPOCH,
-    SECONDS_PER_DAY,
-    floor_div,
-    hours_after,
-    whole_seconds_between,
-)
+from tallygate.functions.dates import EPOCH, SECONDS_PER_DAY, hours_after, whole_seconds_between
+from tallygate.functions.integers import floor_div
 from tallygate.functions.measures import cents, fraud_count, payment_count
 from tallygate.functions.sql_text import quote_name
 from tallygate.operators.ordering import number_rows

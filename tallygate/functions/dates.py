@@ -5,6 +5,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallygate.functions.integers import floor_div, truncating_div
+
 # The feed counts time in steps: whole hours since midnight UTC of the epoch.
 EPOCH = date(2020, 1, 1)
 STEPS_PER_DAY = 24
@@ -15,16 +17,6 @@ _MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_HOUR = 3_600
 
 
-def truncating_div(dividend: Column, divisor: Column | int) -> Column:
-    """Exact integer division toward zero."""
-    return F.call_function("div", dividend.cast("long"), F.lit(divisor))
-
-
-def floor_div(dividend: Column, divisor: int) -> Column:
-    """Exact integer division toward minus infinity."""
-    return truncating_div(dividend.cast("long") - F.pmod(dividend, F.lit(divisor)), divisor)
-
-
 def step_date(step: Column, epoch: date = EPOCH, steps_per_day: int = STEPS_PER_DAY) -> Column:
     """The date of a step. Days are truncated toward zero, so steps -23 to 23 share the epoch."""
     return F.date_add(F.lit(epoch), truncating_div(step, steps_per_day).cast("int"))

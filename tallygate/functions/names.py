@@ -1,6 +1,6 @@
-"""Names of views and files, derived from report names."""
+"""Safe names for views, files and result columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VIEW_PREFIX = "vw_"
@@ -18,3 +18,8 @@ def view_name(report_name: Column | str) -> Column:
 def is_plain_name(name: Column) -> Column:
     """True if the name is safe in both SQL statements and paths."""
     return name.rlike(r"\A[a-z0-9_]+\z")
+
+
+def by_position(result: DataFrame) -> DataFrame:
+    """A result with the columns ``c0``, ``c1`` and so on, as its own may be odd or repeated."""
+    return result.toDF(*(f"c{index}" for index in range(len(result.columns))))

@@ -1,8 +1,11 @@
-"""Missing and empty text."""
+"""Missing and empty text, and costly expressions over text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# JSON options under which a null field is written rather than left out.
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
 
 def is_filled(text: Column | str) -> Column:
     """True for text that is not empty. Null stays null, which a filter treats as false."""

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
+from tallygate.functions.names import by_position
 from tallygate.functions.sql_text import template_query
 from tallygate.operators.lookups import Lookup
 from tallygate.operators.ordering import number_rows
-from tallygate.operators.report_sql import ReportSession, by_position
+from tallygate.operators.report_sql import ReportSession
 from tallygate.runtime.dispatch import local_table, work_list
 from tallygate.runtime.scratch import materialize, scratch_folder
 from tallygate.schemas import DOUBLE, GOLD_TABLE, INT, LONG, TEXT, TEXTS, schema_of

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FractionalType, NumericType, StructField
 
 from tallygate.functions.links import DRAFT_MARK
-from tallygate.functions.names import is_plain_name, slug
+from tallygate.functions.names import by_position, is_plain_name, slug
 from tallygate.operators.ordering import Keys, leading_rows, number_rows
-from tallygate.operators.report_sql import by_position
 
 REPORTS_FOLDER = "kyc/reports"
 

@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallygate.functions.dates import truncating_div
+from tallygate.functions.integers import truncating_div
 from tallygate.functions.links import DRAFT_MARK, STORE_SCHEME, download_link, file_type, final_path
+from tallygate.functions.text import KEEP_NULLS
 from tallygate.operators.exports import ROW_CAPS
 from tallygate.runtime.scratch import materialize
 from tallygate.schemas import ARTIFACT, MANIFEST
 
 DRAFT_CSV = f"{DRAFT_MARK}.csv"
 DRAFT_MANIFEST = f"{DRAFT_MARK}.manifest.json"
-KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _TASKS_PER_PAGE = 1_000
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallygate.functions.dates import truncating_div
+from tallygate.functions.integers import truncating_div
 from tallygate.runtime.sessions import shuffle_partitions
 
 Keys = Sequence[Column | str]

@@ -9,7 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.operators.report_sql import ReportSession, by_position
+from tallygate.functions.names import by_position
+from tallygate.functions.text import KEEP_NULLS
+from tallygate.operators.report_sql import ReportSession
 from tallygate.operators.reviews import REPORT_REVIEW, SQL_REVIEW
 from tallygate.runtime.dispatch import local_table, work_list
 from tallygate.schemas import TEXT, TEXTS, schema_of
@@ -45,7 +47,7 @@ def _with_previews(
     def preview(subject: str) -> tuple[list[str], list[str]]:
         result = resolve(subject)
         named = (F.col(f"c{index}").alias(name) for index, name in enumerate(result.columns))
-        as_json = F.to_json(F.struct(*named), {"ignoreNullFields": "false"})
+        as_json = F.to_json(F.struct(*named), KEEP_NULLS)
         return result.columns, [row[0] for row in by_position(result).select(as_json).take(size)]
 
     keyed = items.withColumn("subject", F.coalesce(column, F.lit("")))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tallygate.functions.names import by_position
 from tallygate.functions.sql_text import quote_name, without_catalog
 from tallygate.functions.text import is_filled
 from tallygate.runtime.dispatch import local_table, map_concurrently, run_through, work_list
@@ -124,11 +125,6 @@ class ReportSession:
         return map_concurrently(self.spark, attempt, subjects)
 
 
-def by_position(result: DataFrame) -> DataFrame:
-    """A result with the columns ``c0``, ``c1`` and so on, as its own may be odd or repeated."""
-    return result.toDF(*(f"c{index}" for index in range(len(result.columns))))
-
-
 def count_in_full(result: DataFrame) -> int:
     """Count rows while computing every column, so that an error in any of them shows."""
     observation = Observation()

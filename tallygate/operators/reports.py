@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallygate.functions.measures import fraud_count
+from tallygate.functions.names import by_position
 from tallygate.functions.sql_text import listed, template_query
-from tallygate.operators.report_sql import InvalidReport, ReportSession, by_position
+from tallygate.operators.report_sql import InvalidReport, ReportSession
 from tallygate.runtime.dispatch import local_table, work_list
 from tallygate.runtime.scratch import scratch_folder
 from tallygate.schemas import DOUBLE, GOLD_TABLE, TEXT, schema_of

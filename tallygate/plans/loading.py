@@ -17,6 +17,8 @@ from tallygate.sources.warehouse import Warehouse
 def load_bronze(warehouse: Warehouse, payments: DataFrame, now: datetime | None = None) -> None:
     """Replace bronze by ``payments``, each with a ``row_id`` and the time at which it landed."""
     warehouse.bronze.replace(_stamped(payments, 1, run_time(now)))
+    # What a stopped merge had staged belongs to the table that was just replaced.
+    warehouse.current_run("merge").finish()
 
 
 def load_delivery(warehouse: Warehouse, delivery: Delivery, now: datetime | None = None) -> None:

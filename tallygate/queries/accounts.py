@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate.analytics import accounts, network
+from tallygate.analytics import accounts, network, tracing
 from tallygate.sources.datasets import read_table
 
 
@@ -95,7 +95,7 @@ USING (ring)
 
 def trace_fraud_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stolen money, followed through onward transfers to the withdrawals where it leaves."""
-    return network.trace_fraud_funds(read_table(spark, data_dir, "payments"))
+    return tracing.trace_fraud_funds(read_table(spark, data_dir, "payments"))
 
 
 TRACE_FRAUD_FUNDS_SQL = """

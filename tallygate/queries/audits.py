@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators import audits
-from tallygate.queries.inputs import APPROVED_CTE, LINKS_CTE, LIVE_CTE, read_live_definitions
+from tallygate.queries.inputs import read_live_definitions
+from tallygate.queries.shared_sql import APPROVED_CTE, LINKS_CTE, LIVE_CTE
 from tallygate.sources.datasets import read_table
 
 

@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygate.functions.text import KEEP_NULLS
 from tallygate.operators import exports, manifests
 from tallygate.plans import drafting
-from tallygate.queries.inputs import (
-    GOLD_CTE,
-    RUN_TIME,
-    RUN_USER,
-    read_approved,
-    read_gold,
-    scratch_warehouse,
-)
+from tallygate.queries.inputs import RUN_TIME, RUN_USER, read_approved, read_gold, scratch_warehouse
+from tallygate.queries.shared_sql import GOLD_CTE
 from tallygate.runtime.scratch import scratch_folder
 from tallygate.schemas import DOUBLE, GOLD, GOLD_TABLE, MANIFEST
 from tallygate.sources.csv_export import read_csv
@@ -113,7 +108,7 @@ def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         RUN_TIME,
     )
     path = scratch_folder(spark, "manifests").path
-    records.write.options(**manifests.KEEP_NULLS).json(path)
+    records.write.options(**KEEP_NULLS).json(path)
     described = ["id", "report_name", "export_format", "owner", "filters", "row_count"]
     return (
         spark.read.json(path, MANIFEST)

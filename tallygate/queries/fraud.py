@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.analytics import fraud
-from tallygate.queries.inputs import GOLD_CTE, read_gold
+from tallygate.queries.inputs import read_gold
+from tallygate.queries.shared_sql import GOLD_CTE
 
 
 def fraud_cube(spark: SparkSession, data_dir: str) -> DataFrame:

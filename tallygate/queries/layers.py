@@ -12,15 +12,13 @@ from tallygate.operators.line_checks import check_archive, infer_column_types, s
 from tallygate.plans import loading
 from tallygate.plans.refresh import refresh
 from tallygate.queries.inputs import (
-    CHECKED_LINES_CTE,
-    GOLD_CTE,
-    LIVE_CTE,
     RUN_TIME,
     RUN_USER,
     deploy_definitions,
     read_gold,
     scratch_warehouse,
 )
+from tallygate.queries.shared_sql import CHECKED_LINES_CTE, GOLD_CTE, LIVE_CTE
 from tallygate.runtime.dispatch import run_concurrently
 from tallygate.schemas import SOURCE_FIELDS
 from tallygate.sources.datasets import mount_table, read_table

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.analytics import quality
-from tallygate.queries.inputs import GOLD_CTE, read_gold
+from tallygate.queries.inputs import read_gold
+from tallygate.queries.shared_sql import GOLD_CTE
 from tallygate.schemas import DOUBLE, GOLD, INT, PAYMENT_IDENTITY
 from tallygate.sources.datasets import read_table
 

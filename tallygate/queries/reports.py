@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from tallygate.operators import reports
 from tallygate.operators.report_sql import ReportSession, control_totals
-from tallygate.queries.inputs import (
-    GOLD_CTE,
-    RUN_TIME,
-    read_gold,
-    read_live_definitions,
-    scratch_warehouse,
-)
+from tallygate.queries.inputs import RUN_TIME, read_gold, read_live_definitions, scratch_warehouse
+from tallygate.queries.shared_sql import GOLD_CTE
 from tallygate.schemas import APPROVED
 from tallygate.sources.datasets import read_table
 

@@ -9,13 +9,8 @@ from tallygate.operators.previews import preview_pending_sql, preview_waiting_vi
 from tallygate.operators.report_sql import ReportSession
 from tallygate.plans import authoring
 from tallygate.plans.views import report_session, restore_views
-from tallygate.queries.inputs import (
-    BASE_URL,
-    LINKS_CTE,
-    read_gold,
-    read_live_definitions,
-    scratch_warehouse,
-)
+from tallygate.queries.inputs import BASE_URL, read_gold, read_live_definitions, scratch_warehouse
+from tallygate.queries.shared_sql import LINKS_CTE
 from tallygate.schemas import REPORT_STAGE, SQL_STAGE
 from tallygate.sources.datasets import read_table
 

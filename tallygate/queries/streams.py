@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate.queries.inputs import CHECKED_LINES_CTE, GOLD_CTE, scratch_warehouse
+from tallygate.queries.inputs import scratch_warehouse
 from tallygate.queries.reviews import REVIEW_REPORT_SQL, REVIEW_SQL_SQL
+from tallygate.queries.shared_sql import CHECKED_LINES_CTE, GOLD_CTE
 from tallygate.schemas import REPORT_STAGE, SQL_STAGE
 from tallygate.sources.datasets import read_table
 from tallygate.sources.replay import replay_delivery, replay_rows

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from tallygate.functions.names import by_position
 from tallygate.runtime.folders import Folder
 
 # Bounds a part file, which is loaded whole to be checksummed.
@@ -37,9 +38,8 @@ def write_csv(rows: DataFrame, folder: Folder, rows_per_part: int = ROWS_PER_PAR
     Null and empty text are empty fields, and nested values are JSON. An empty result gives one
     file that holds the header.
     """
-    names = rows.columns
-    by_place = rows.toDF(*(f"c{index}" for index in range(len(names))))
-    flat = by_place.select(*(_flat(F.col(field.name), field.dataType) for field in by_place.schema))
+    names, plain = rows.columns, by_position(rows)
+    flat = plain.select(*(_flat(F.col(field.name), field.dataType) for field in plain.schema))
     # A lone empty field has to be quoted, or its row would be an empty line and get lost.
     empty = '""' if len(names) == 1 else ""
     written = Observation()

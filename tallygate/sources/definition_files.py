@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygate.functions.text import KEEP_NULLS
 from tallygate.operators.definitions import is_valid_file, live_definitions, scan_entries
 from tallygate.schemas import DEFINITION
 
@@ -23,4 +24,4 @@ def write_definitions(entries: DataFrame, folder: str) -> None:
     """Write the entries of one definitions file, by ``pos``, as the only file in ``folder``."""
     placed = F.collect_list(F.struct("pos", F.struct(*DEFINITION.names).alias("entry")))
     in_order = F.array_sort(placed)["entry"]
-    entries.agg(F.to_json(in_order, {"ignoreNullFields": "false"})).write.text(folder)
+    entries.agg(F.to_json(in_order, KEEP_NULLS)).write.text(folder)

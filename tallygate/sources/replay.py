@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.dates import truncating_div
+from tallygate.functions.integers import truncating_div
 from tallygate.runtime.folders import Folder
 from tallygate.runtime.scratch import scratch_folder
 from tallygate.sources.file_store import FileStore

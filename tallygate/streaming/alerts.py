@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.analytics.accounts import CASH_OUT_HOURS
-from tallygate.functions.dates import STEPS_PER_WEEK, floor_div, step_week
+from tallygate.functions.dates import STEPS_PER_WEEK, step_week
+from tallygate.functions.integers import floor_div
 from tallygate.schemas import (
     BOOLEAN,
     BRONZE,

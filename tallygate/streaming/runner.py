@@ -1,5 +1,6 @@
 """Running a stream over the files that have arrived, from where its last run stopped."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tallygate.sources.warehouse import Warehouse
 # A backlog is worked off in batches of this size, each of which is committed on its own.
 MAX_BATCH_BYTES = 1 << 40
 
+_IDENTITY = "identity"
+
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for the files that arrive anywhere under a watched folder."""
@@ -26,13 +29,18 @@ def drain(
 ) -> None:
     """Call ``store(batch, token)`` for everything that is new, and return when that is done.
 
-    A batch that was cut short comes again with the same rows and token, and tokens sort in batch
-    order. ``store`` has to use that to take effect only once.
+    A batch that was cut short comes again with the same rows and token, which ``store`` has to
+    use to take effect only once.
     """
+    progress = warehouse.root / "streams" / job
+    # Batch numbers start again with a new checkpoint, so tokens carry the checkpoint's identity.
+    if not (progress / _IDENTITY).exists():
+        progress.write_text(_IDENTITY, f"{job}-{uuid.uuid4().hex[:12]}")
+    identity = progress.read_text(_IDENTITY)
     (
-        stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"{job}-{number:012d}"))
+        stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"{identity}-{number}"))
         .outputMode("update")
-        .option("checkpointLocation", (warehouse.root / "streams" / job).path)
+        .option("checkpointLocation", progress.path)
         .trigger(availableNow=True)
         .start()
         .awaitTermination()

@@ -6,7 +6,7 @@ from functools import cache
 
 import duckdb
 
-from tallygate.queries.inputs import GOLD_CTE
+from tallygate.queries.shared_sql import GOLD_CTE
 from tests.comparing import open_tables
 
 

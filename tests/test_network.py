@@ -4,11 +4,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallygate.analytics import network
-from tallygate.queries.accounts import account_risk_rank
+from tallygate.analytics import network, tracing
+from tallygate.queries.accounts import TRACE_FRAUD_FUNDS_SQL, account_risk_rank, trace_fraud_funds
 from tests import brute_force as plain
 from tests.building import payments, transfer
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def test_a_long_chain_and_a_hub_are_one_ring_each(spark):
@@ -19,9 +19,9 @@ def test_a_long_chain_and_a_hub_are_one_ring_each(spark):
     assert Counter(row[1:] for row in rings) == {("c0000", 601, 600): 601, ("h0000", 301, 600): 301}
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, network.MAX_BROADCAST_ARRIVALS])
+@pytest.mark.parametrize("broadcast_limit", [0, tracing.MAX_BROADCAST_ARRIVALS])
 def test_tracing_goes_forward_in_time_and_ends_at_withdrawals(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(network, "MAX_BROADCAST_ARRIVALS", broadcast_limit)
+    monkeypatch.setattr(tracing, "MAX_BROADCAST_ARRIVALS", broadcast_limit)
     hops_and_rows = [
         (0, transfer("victim", "a", -10, isfraud=1)),
         (1, transfer("a", "b", 38)),
@@ -34,11 +34,25 @@ def test_tracing_goes_forward_in_time_and_ends_at_withdrawals(spark, monkeypatch
         (None, transfer("agent", "x", 60)),
         (None, transfer(None, "x", 40)),
     ]
-    traced = network.trace_fraud_funds(payments(spark, *(row for _, row in hops_and_rows)))
+    traced = tracing.trace_fraud_funds(payments(spark, *(row for _, row in hops_and_rows)))
     expected = [(n, hops) for n, (hops, _) in enumerate(hops_and_rows, 1) if hops is not None]
     assert_same_rows(traced.select("row_id", "hops"), expected)
 
 
+def test_a_long_trail_with_a_shortcut_is_traced_exactly(spark, monkeypatch):
+    monkeypatch.setattr(tracing, "HOPS_BEFORE_LEAPING", 1)
+    trail = [transfer(f"a{n}", f"a{n + 1}", n, isfraud=int(n == 0)) for n in range(500)]
+    shortcut = transfer("a490", "a497", 490)
+    traced = tracing.trace_fraud_funds(payments(spark, *trail, shortcut))
+    hops = [*range(497), 491, 492, 493, 490]
+    assert_same_rows(traced.select("row_id", "hops"), enumerate(hops, 1))
+
+
+def test_leaps_change_nothing_in_a_dense_network(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(tracing, "HOPS_BEFORE_LEAPING", 0)
+    assert_matches_sql(trace_fraud_funds(spark, odd_dir), TRACE_FRAUD_FUNDS_SQL, odd_dir)
+
+
 def test_risk_equals_the_plain_iteration(spark, data_dir, monkeypatch):
     monkeypatch.setattr(network, "EDGES_PER_LANE", 3)
     targets, suspects, accounts = defaultdict(set), set(), set()
@@ -64,7 +78,7 @@ def test_risk_equals_the_plain_iteration(spark, data_dir, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "job", [network.fraud_rings, network.trace_fraud_funds, network.account_risk_rank]
+    "job", [network.fraud_rings, tracing.trace_fraud_funds, network.account_risk_rank]
 )
 def test_without_fraud_there_are_no_rows(spark, job):
     assert job(payments(spark, transfer("a", "b", isfraud=0))).count() == 0
