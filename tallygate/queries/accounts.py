@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate.analytics import accounts, network, tracing
+from tallygate.analytics import accounts, rings, risk, tracing
 from tallygate.sources.datasets import read_table
 
 
@@ -72,7 +72,7 @@ WINDOW last_day AS (PARTITION BY namedest ORDER BY step::BIGINT RANGE 23 PRECEDI
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that fraudulent transfers connect, directly or through others."""
-    return network.fraud_rings(read_table(spark, data_dir, "payments"))
+    return rings.fraud_rings(read_table(spark, data_dir, "payments"))
 
 
 FRAUD_RINGS_SQL = """
@@ -115,4 +115,4 @@ SELECT row_id, type, step, hops FROM traced
 
 def account_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's share of the risk that spreads from known receivers of fraud."""
-    return network.account_risk_rank(read_table(spark, data_dir, "payments"))
+    return risk.account_risk_rank(read_table(spark, data_dir, "payments"))

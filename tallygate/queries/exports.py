@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.text import KEEP_NULLS
 from tallygate.operators import exports, manifests
-from tallygate.plans import drafting
+from tallygate.plans import exporting
 from tallygate.queries.inputs import RUN_TIME, RUN_USER, read_approved, read_gold, scratch_warehouse
 from tallygate.queries.shared_sql import GOLD_CTE
 from tallygate.runtime.scratch import scratch_folder
@@ -22,7 +22,7 @@ def export_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_csv_draft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all of gold as a CSV draft, and read it back with its manifest's row count."""
-    draft = drafting.export_csv_draft(
+    draft = exporting.export_csv_draft(
         scratch_warehouse(spark).files,
         read_gold(spark, data_dir),
         f"{exports.REPORTS_FOLDER}/{RUN_TIME:%Y%m%d}/{GOLD_TABLE}/{GOLD_TABLE}",

@@ -43,10 +43,9 @@ def check_delivery(lines: DataFrame, files: DataFrame) -> Delivery:
     headers = files.mapInArrow(file_tasks.read_first_lines, "file string, header string")
     counted = lines.withColumn("serial", F.monotonically_increasing_id())
     is_good = F.col("reason").isNull() & is_filled("line")
-    checked = materialize(
-        check_lines(counted, headers, "file").withColumn("line", F.when(~is_good, F.col("line"))),
-        "checked-lines",
-    )
+    checked = check_lines(counted, headers, file_key="file", line_key="serial")
+    # The text of a good line is not needed again. Its absence is what marks the line as good.
+    checked = materialize(checked.withColumn("line", F.when(~is_good, F.col("line"))), "lines")
     name = F.url_decode(F.replace(file_name(F.col("file")), F.lit("+"), F.lit("%2B")))
     rejected = (
         checked.where(is_filled("line"))

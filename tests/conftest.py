@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -52,6 +53,18 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], dict[str, Future]]]:
+    """Start an action for the parameters of each selected test of a module, by the test's name.
+
+    A query over tiny tables mostly waits for Spark, so a sweep is far quicker when they overlap.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield lambda action: {test.name: pool.submit(action, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return scratch_warehouse(spark)

@@ -26,6 +26,11 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(run_ahead, spark, empty_dir):
+    return run_ahead(lambda name: all_queries()[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", all_queries())
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
+def test_query_runs_on_empty_tables(request, results, name):
+    assert len(results[request.node.name].result()) == FIXED_SIZES.get(name, 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygate.operators.exports import capped_extract, column_widths
 from tallygate.operators.manifests import build_manifests, part_artifacts
-from tallygate.plans.drafting import export_csv_draft
+from tallygate.plans.exporting import export_csv_draft
 from tallygate.runtime.folders import Folder
 from tallygate.schemas import DOUBLE, MANIFEST, TEXT, TIMESTAMP, schema_of
 from tallygate.sources.csv_export import read_csv, write_csv

@@ -73,7 +73,11 @@ def test_saved_reports_come_in_order(spark):
     assert days == [None, 1, 2, 3]
 
 
-def test_files_read_in_many_blocks_keep_their_headers_and_line_numbers(spark, odd_dir, configure):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_files_read_in_many_blocks_keep_their_headers_and_line_numbers(
+    spark, odd_dir, configure, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("tallygate.operators.lookups.MAX_BROADCAST_BYTES", broadcast_bytes)
     lines = read_table(spark, odd_dir, "payment_lines").where("file_name LIKE 'a%'")
     folder = restore_delivery(lines)
     configure({"spark.sql.files.maxPartitionBytes": "9000"})
@@ -131,7 +135,11 @@ def test_inferred_columns_pass_through_to_gold(warehouse, inputs):
     assert_same_rows(gold.select("branch", "amount", "fraud_flag"), expected)
 
 
-def test_a_merge_adds_each_payment_once_with_its_highest_flag(spark, warehouse):
+@pytest.mark.parametrize("broadcast_hashes", [0, 100])
+def test_a_merge_adds_each_payment_once_with_its_highest_flag(
+    spark, warehouse, monkeypatch, broadcast_hashes
+):
+    monkeypatch.setattr("tallygate.operators.repeats.MAX_BROADCAST_HASHES", broadcast_hashes)
     loading.merge_delivery(warehouse, _delivery(spark, {"step": 1}, {}))
     again = [{"step": 1, "isflaggedfraud": 1}, {}, {"step": 2}, {"step": 2, "isflaggedfraud": 1}]
     for _ in range(2):

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallygate.analytics import network, tracing
+from tallygate.analytics import rings, risk, tracing
 from tallygate.queries.accounts import TRACE_FRAUD_FUNDS_SQL, account_risk_rank, trace_fraud_funds
 from tests import brute_force as plain
 from tests.building import payments, transfer
@@ -15,8 +15,9 @@ def test_a_long_chain_and_a_hub_are_one_ring_each(spark):
     chain = [transfer(f"c{n + 1:04}", f"c{n:04}", isfraud=1) for n in range(600)]
     hub = [transfer("hub", f"h{n:04}", isfraud=1) for n in range(300)] * 2
     noise = [transfer("hub", "c0001"), *(transfer(who, "me", isfraud=1) for who in ("me", None))]
-    rings = network.fraud_rings(payments(spark, *chain, *hub, *noise)).collect()
-    assert Counter(row[1:] for row in rings) == {("c0000", 601, 600): 601, ("h0000", 301, 600): 301}
+    members = rings.fraud_rings(payments(spark, *chain, *hub, *noise)).collect()
+    expected = {("c0000", 601, 600): 601, ("h0000", 301, 600): 301}
+    assert Counter(row[1:] for row in members) == expected
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, tracing.MAX_BROADCAST_ARRIVALS])
@@ -54,7 +55,7 @@ def test_leaps_change_nothing_in_a_dense_network(spark, odd_dir, monkeypatch):
 
 
 def test_risk_equals_the_plain_iteration(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(network, "EDGES_PER_LANE", 3)
+    monkeypatch.setattr(risk, "EDGES_PER_LANE", 3)
     targets, suspects, accounts = defaultdict(set), set(), set()
     for row in plain.rows_of(data_dir, "payments"):
         ends = {row["nameorig"], row["namedest"]} - {None}
@@ -63,22 +64,22 @@ def test_risk_equals_the_plain_iteration(spark, data_dir, monkeypatch):
             accounts |= ends
             suspects |= {row["namedest"]} if row["isfraud"] == 1 else set()
 
-    risk = {account: (account in suspects) / len(suspects) for account in accounts}
+    ranks = {account: (account in suspects) / len(suspects) for account in accounts}
     for _ in range(10):
         received = dict.fromkeys(accounts, 0.0)
-        for account, own in risk.items():
+        for account, own in ranks.items():
             passed = 0.85 * own if targets[account] else 0.0
             for target in targets[account]:
                 received[target] += passed / len(targets[account])
             for suspect in suspects:
                 received[suspect] += (own - passed) / len(suspects)
-        risk = received
-    expected = [(account, account in suspects, risk[account]) for account in accounts]
+        ranks = received
+    expected = [(account, account in suspects, ranks[account]) for account in accounts]
     assert_same_rows(account_risk_rank(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
-    "job", [network.fraud_rings, tracing.trace_fraud_funds, network.account_risk_rank]
+    "job", [rings.fraud_rings, tracing.trace_fraud_funds, risk.account_risk_rank]
 )
 def test_without_fraud_there_are_no_rows(spark, job):
     assert job(payments(spark, transfer("a", "b", isfraud=0))).count() == 0

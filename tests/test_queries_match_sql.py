@@ -7,13 +7,21 @@ import pytest
 from tallygate.queries.index import all_queries
 from tests.comparing import assert_matches_sql
 
-STATED_QUERIES = [
-    pytest.param(query, sql, id=name)
+STATEMENTS = {
+    name: sql
     for name, query in all_queries().items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def results(run_ahead, spark, small_dir, odd_dir):
+    folders = {"small_dir": small_dir, "odd_dir": odd_dir}
+    return run_ahead(lambda name, tables: all_queries()[name](spark, folders[tables]))
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(request, results, name, tables):
+    result = results[request.node.name].result()
+    assert_matches_sql(result, STATEMENTS[name], request.getfixturevalue(tables))
