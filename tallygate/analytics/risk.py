@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygate.analytics.rings import transfer_links
 from tallygate.functions.measures import is_fraud, sum_or_zero
-from tallygate.runtime.scratch import materialize, materialize_with
+from tallygate.runtime.scratch import materialize_counted, materialize_with
 from tallygate.runtime.sessions import shuffle_partitions
 
 EDGES_PER_LANE = 100_000
@@ -21,7 +21,8 @@ def account_risk_rank(bronze: DataFrame, iterations: int = 10, damping: float =
     The risks add up to 1. Without any suspect there are no rows.
     """
     pairs = transfer_links(bronze).groupBy("sender", "receiver")
-    edges = materialize(pairs.agg((F.count_if(is_fraud()) > 0).alias("is_suspect")), "edges")
+    is_suspect = (F.count_if(is_fraud()) > 0).alias("is_suspect")
+    edges, edge_count = materialize_counted(pairs.agg(is_suspect), "edges")
     senders = edges.select(F.col("sender").alias("account"), F.lit(1).alias("degree"))
     receivers = edges.select(F.col("receiver").alias("account"), "is_suspect")
     accounts, measured = materialize_with(
@@ -34,7 +35,7 @@ def account_risk_rank(bronze: DataFrame, iterations: int = 10, damping: float =
         return accounts.drop("degree").limit(0)
 
     ranks = _with_restart(accounts, 1 / suspects)
-    routes = _routes(edges, accounts).persist(StorageLevel.MEMORY_AND_DISK)
+    routes = _routes(edges, edge_count, accounts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for _ in range(iterations):
             received = _per_account(ranks.drop("risk"), _inflows(ranks, routes, damping))
@@ -50,13 +51,16 @@ def _lanes() -> Column:
     return F.ceil(F.col("degree") / EDGES_PER_LANE)
 
 
-def _routes(edges: DataFrame, accounts: DataFrame) -> DataFrame:
+def _routes(edges: DataFrame, edge_count: int, accounts: DataFrame) -> DataFrame:
     """The edges, partitioned and sorted as the iterations join them, so they are shuffled once."""
+    spark = edges.sparkSession
+    # Adaptive execution leaves a stated number of partitions alone, so it is fitted to the size.
+    needed = max(edge_count // EDGES_PER_LANE, spark.sparkContext.defaultParallelism)
     degrees = accounts.select(F.col("account").alias("sender"), "degree")
     return (
         edges.join(degrees, "sender")
         .select("sender", F.pmod(F.xxhash64("receiver"), _lanes()).alias("lane"), "receiver")
-        .repartition(shuffle_partitions(edges.sparkSession), "sender", "lane")
+        .repartition(min(needed, shuffle_partitions(spark)), "sender", "lane")
         .sortWithinPartitions("sender", "lane")
     )
 

@@ -18,10 +18,10 @@ def or_default(text: Column | str, default: Column | str | None) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """``value`` behind a one-row generator, for costly parsing.
+    """``value`` behind a one-row generator, for costly expressions such as parsing.
 
-    Catalyst copies a plain projection into every later filter that mentions it, which would parse
-    the same text many times. It leaves the output of a generator alone.
+    Catalyst copies a plain projection into every later filter or join key that mentions it. It
+    leaves the output of a generator alone.
     """
     return F.explode(F.array(value))
 

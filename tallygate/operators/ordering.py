@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallygate.functions.integers import truncating_div
+from tallygate.functions.text import evaluated_once
 from tallygate.runtime.sessions import shuffle_partitions
 
 Keys = Sequence[Column | str]
 
 CUTS_PER_PARTITION = 4
-MIN_CUTS, MAX_CUTS = 256, 16_384
+MIN_CUTS, MAX_CUTS = 256, 65_536
 SAMPLES_PER_CUT = 8
 
 _GROUP, _ORDER, _SLICE, _IS_CUT = "_group", "_order", "_slice", "_is_cut"
@@ -153,14 +154,14 @@ def _slice(rows: DataFrame, group_by: Keys, order_by: Keys) -> DataFrame:
     most = 2 * wanted - 1
     sliced = keyed.join(F.broadcast(_draw_cuts(keyed, wanted, most)), _GROUP, "left")
 
-    # Binary search for the number of cuts at or before the row. The slice must never be null:
-    # a null check inferred from a join would be pushed through every step and double each time.
+    # Binary search for the number of cuts at or before the row. Each step mentions the one before
+    # three times, so the optimizer must not be allowed to write the steps out as one expression.
     sliced = sliced.withColumns({_SLICE: F.lit(0), _IS_CUT: F.col("_cuts").isNotNull()})
     for bit in reversed(range(most.bit_length())):
         further = f"{_SLICE} + {1 << bit}"
         narrowed = F.expr(f"IF(get(_cuts, {further} - 1) <= {_ORDER}, {further}, {_SLICE})")
         sliced = sliced.withColumn(_SLICE, narrowed)
-    return sliced.drop("_cuts")
+    return sliced.drop("_cuts").withColumn(_SLICE, evaluated_once(F.col(_SLICE)))
 
 
 def _draw_cuts(keyed: DataFrame, wanted: int, most: int) -> DataFrame:

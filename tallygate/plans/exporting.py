@@ -25,6 +25,7 @@ from tallygate.schemas import LONG, TEXT, schema_of
 from tallygate.sources.csv_export import list_parts, write_csv
 from tallygate.sources.file_store import FileStore
 from tallygate.sources.file_tasks import FOLDER_MARKER
+from tallygate.sources.runs import HighWaterMark
 from tallygate.sources.warehouse import Warehouse
 
 _EXPORT = schema_of(
@@ -76,14 +77,13 @@ def export_csv_draft(
 
 def reserve_paths(warehouse: Warehouse, candidates: DataFrame, now: datetime) -> DataFrame:
     """Per ``id``, the ``base`` of its store paths. No other run gets it, not even a stopped one."""
-    marks = warehouse.root / "serials" / f"{now:%Y%m%d}"
-    used = max(map(int, marks.data_names()), default=0)
+    serials = HighWaterMark(warehouse.root / "serials" / f"{now:%Y%m%d}")
+    used = serials.read() or 0
     named = name_drafts(candidates.select("id", "report_name"), now, used)
     # Spark's readers skip files and folders whose name starts with an underscore.
     base = F.replace(F.concat_ws("/", "folder", "stem"), F.lit("/_"), F.lit("/~_"))
     bases, count = materialize_counted(named.select("id", base.alias("base")), "bases")
-    if count:
-        marks.write_text(str(used + count), "")
+    serials.raise_to(used + count)
     return bases
 
 

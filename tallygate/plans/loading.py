@@ -11,6 +11,8 @@ from tallygate.operators.line_checks import Delivery
 from tallygate.operators.repeats import unseen_payments
 from tallygate.runtime.dispatch import run_concurrently
 from tallygate.schemas import SOURCE_FIELDS
+from tallygate.sources.runs import HighWaterMark
+from tallygate.sources.tables import Table
 from tallygate.sources.warehouse import Warehouse
 
 
@@ -51,9 +53,7 @@ def append_to_layers(
 ) -> None:
     """Add payments to all three layers, exactly once per ``token``."""
     if not warehouse.gold.is_staged(token):
-        (last_row_id,) = warehouse.bronze.read().agg(F.max("row_id")).first()
-        stamped = _stamped(payments, (last_row_id or 0) + 1, run_time(now))
-        bronze = warehouse.bronze.stage(stamped, token)
+        bronze = _stage_numbered(warehouse.bronze, payments, token, run_time(now))
         silver = warehouse.silver.stage(bronze_to_silver(bronze), token)
         warehouse.gold.stage(fraud_flag(silver), token)
     for layer in warehouse.layers.values():
@@ -101,6 +101,20 @@ def backfill_gold(
     warehouse.gold.replace_partitions(rows, dates)
 
 
+def _stage_numbered(bronze: Table, payments: DataFrame, token: str, now: datetime) -> DataFrame:
+    """Stage payments under unused row ids. Only the first append has to scan bronze for them."""
+
+    def highest_row_id(rows: DataFrame) -> int:
+        return rows.agg(F.max("row_id")).first()[0] or 0
+
+    row_ids = HighWaterMark(bronze.location / "_row_ids")
+    if row_ids.read() is None:
+        row_ids.raise_to(highest_row_id(bronze.read()))
+    staged = bronze.stage(_stamped(payments, row_ids.read() + 1, now), token)
+    row_ids.raise_to(highest_row_id(staged))
+    return staged
+
+
 def _stamped(payments: DataFrame, first_row_id: int, now: datetime) -> DataFrame:
     row_id = F.monotonically_increasing_id() + first_row_id
     return payments.select(row_id.alias("row_id"), "*", F.lit(now).alias("landed_at"))

@@ -1,4 +1,4 @@
-"""Marker files that let a stopped job go on where it was."""
+"""Marker files that let a job go on where its last run ended or was stopped."""
 
 from tallygate.runtime.folders import Folder
 
@@ -28,3 +28,20 @@ class Run:
 
     def finish(self) -> None:
         self.mark_done(_FINISHED)
+
+
+class HighWaterMark:
+    """The highest number handed out so far, kept as the name of the only file in a folder."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def read(self) -> int | None:
+        return max(map(int, self._folder.data_names()), default=None)
+
+    def raise_to(self, number: int) -> None:
+        current = self.read()
+        if current is None:
+            self._folder.write_text(str(number), "")
+        elif number > current:
+            self._folder.move(str(current), self._folder, str(number))

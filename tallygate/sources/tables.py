@@ -77,6 +77,11 @@ class Table:
         self._partition_by = partition_by
         self._version: _Version | None = None
 
+    @property
+    def location(self) -> Folder:
+        """The folder of the current version."""
+        return self._current().folder
+
     def create(self) -> None:
         """Register the stored table in the catalog, or create it empty if there is none."""
         self._register(self._newest_version() or self._empty_version(self._initial_schema))

@@ -57,7 +57,9 @@ def test_leading_rows_of_one_global_order(spark):
     assert_same_rows(head, [(place, 3000 - place) for place in range(1, 251)])
 
 
-def test_classes_equal_those_from_a_window(spark):
+@pytest.mark.parametrize("partitions", ["8", "20000"])
+def test_classes_equal_those_from_a_window(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
     rows = frame(spark, SCHEMA, *_skewed(3000))
     place, size = F.row_number().over(_in_order()) - 1, F.count("*").over(Window.partitionBy("key"))
     expected = rows.withColumn("class", 1 + F.floor(7 * place / size))
