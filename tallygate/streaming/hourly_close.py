@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.dates import EPOCH, hours_after
 from tallygate.functions.measures import is_fraud, sum_or_zero
+from tallygate.operators.lookups import Lookup
 from tallygate.runtime.dispatch import run_concurrently
 from tallygate.schemas import BRONZE, DOUBLE, INT, LONG, TIMESTAMP, schema_of
 from tallygate.sources.warehouse import Warehouse
@@ -62,7 +63,7 @@ class HourlyClose:
         # A file may turn up out of order. Tallies of a closed hour are never used again, so all of
         # its further payments are diverted.
         closed = self.closed.read().select("step", F.lit(True).alias("is_closed"))
-        marked = payments.join(closed, "step", "left")
+        marked = Lookup(closed, "step").attach_to(payments, "row_id")
         late = marked.where(~in_time | F.col("is_closed")).drop("is_closed")
         run_concurrently(
             self.warehouse.spark,
