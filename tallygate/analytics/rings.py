@@ -1,17 +1,11 @@
-"""Rings of accounts that fraudulent transfers connect.
+"""Rings of accounts that fraudulent transfers connect."""
 
-Each iteration is written to the shared scratch folder, which keeps plans short and lets a lost
-executor cost one iteration at most. Hubs are handled by partial aggregation and by adaptive
-execution, which can split a hot key because both sides of each join are stored tables.
-"""
-
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.measures import is_fraud
-from tallygate.runtime.scratch import materialize, materialize_counted
+from tallygate.operators.graphs import connected_components
+from tallygate.runtime.scratch import materialize
 from tallygate.schemas import TRANSFER
 
 
@@ -23,40 +17,6 @@ def transfer_links(bronze: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected edges ``a``-``b`` with a node of its ``component``.
-
-    Every node merges into the neighbour with the smallest hash, with a new hash each time (Bögeholz
-    et al., "In-database connected component analysis", ICDE 2020). The graph shrinks by a constant
-    factor per iteration, even if it is one long chain.
-    """
-    merges = []
-    for iteration in count():
-        both_ways = edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.least(_drawn("a", iteration), _drawn("b", iteration)).alias("lot"),
-        )
-        merge = both_ways.groupBy("node").agg(F.min("lot")["node"].alias("component"))
-        merges.append(materialize(merge, "merges"))
-        contracted = (
-            edges.join(merges[-1].toDF("a", "new_a"), "a")
-            .join(merges[-1].toDF("b", "new_b"), "b")
-            .where(F.col("new_a") != F.col("new_b"))
-            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        )
-        edges, remaining = materialize_counted(contracted.distinct(), "edges")
-        if remaining == 0:
-            break
-
-    # Composed from the last and smallest, so that the full list of nodes is joined only once.
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "later"), "component", "left").select(
-            "node", F.coalesce("later", "component").alias("component")
-        )
-    return materialize(labels, "components")
-
-
 def fraud_rings(bronze: DataFrame) -> DataFrame:
     """The accounts that fraudulent transfers connect, each with its ring's name, size and links."""
     links = transfer_links(bronze).where(is_fraud()).groupBy("sender", "receiver").count()
@@ -75,7 +35,3 @@ def fraud_rings(bronze: DataFrame) -> DataFrame:
     return members.join(materialize(rings, "rings"), "component").select(
         F.col("node").alias("account"), "ring", "ring_size", "ring_links"
     )
-
-
-def _drawn(node: str, iteration: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(iteration), node).alias("draw"), F.col(node).alias("node"))

@@ -1,30 +1,50 @@
-"""Joining many rows to a much smaller table, when one key may hold a large share of them."""
+"""Joining many rows to a smaller table, when one key may hold a large share of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.runtime.scratch import materialize_with
 
 MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 16
+MAX_HOT_KEYS = 65_536
+MIN_ROWS_PER_SALT = 256
 
 
 class Lookup:
-    """A table with one row per ``key``. It is computed once, and measured as it is stored."""
+    """A table to look ``keys`` up in. It is computed once, and measured as it is stored."""
 
-    def __init__(self, table: DataFrame, key: str):
+    def __init__(self, table: DataFrame, *keys: str):
         size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
         self.table, measured = materialize_with(table, "lookup", size=size)
-        self._key = key
+        self._keys = list(keys)
         self._is_small = (measured["size"] or 0) <= MAX_BROADCAST_BYTES
 
-    def attach_to(self, rows: DataFrame, row_key: str) -> DataFrame:
-        """``rows`` with the lookup's columns, which are null where it lacks the key.
+    def attach_to(self, rows: DataFrame, row_key: Column | str, how: str = "left") -> DataFrame:
+        """``rows`` with the lookup's columns, which by default are null where it lacks the key.
 
         A small lookup is broadcast. Otherwise each key's rows are salted by their ``row_key``.
         """
         if self._is_small:
-            return rows.join(F.broadcast(self.table), self._key, "left")
+            return rows.join(F.broadcast(self.table), self._keys, how)
         salted = rows.withColumn("_salt", F.pmod(F.hash(row_key), F.lit(SALTS)))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, [self._key, "_salt"], "left").drop("_salt")
+        return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+
+
+def attach_summary(rows: DataFrame, summary: DataFrame, key: str, row_key: str) -> DataFrame:
+    """Join ``rows`` to a ``summary`` that has one row per ``key`` and counts its ``n_rows``.
+
+    The summary may be nearly as large as the rows, so only its hot keys are salted, each in
+    proportion to its count. Fewer than ``MAX_HOT_KEYS`` keys can exceed their share of all rows,
+    which bounds the list that is broadcast. The result does not hold ``n_rows``.
+    """
+    summary, measured = materialize_with(summary, "summary", total=F.sum("n_rows"))
+    share = max(MIN_ROWS_PER_SALT, (measured["total"] or 0) // MAX_HOT_KEYS + 1)
+    salts = F.ceil(F.col("n_rows") / share)
+    hot = summary.where(F.col("n_rows") > share).select(key, salts.alias("_salt"))
+    salted = rows.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(row_key), F.coalesce("_salt", F.lit(1)))
+    )
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.drop("n_rows"), [key, "_salt"]).drop("_salt")

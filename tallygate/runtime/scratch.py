@@ -30,10 +30,10 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, _application_folders[key].path) / f"{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return the written copy."""
     path = scratch_folder(rows.sparkSession, label).path
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

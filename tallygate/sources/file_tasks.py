@@ -32,12 +32,12 @@ _connections: dict[str, fs.FileSystem] = {}
 
 def write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write rows of (path, content, source): the bytes given, or else those of the source URI."""
-    system, base = _locate(root)
+    system, base = locate(root)
     for batch in batches:
         errors = []
         for path, content, source in _rows(batch.select(["path", "content", "source"])):
             try:
-                with _new_file(system, _inside(base, path)) as target:
+                with new_file(system, _inside(base, path)) as target:
                     if source is None:
                         target.write(content)
                     else:
@@ -52,10 +52,10 @@ def write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def write_lines(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream rows of (path, line), sorted by path, into one text file per path."""
-    system, base = _locate(root)
+    system, base = locate(root)
     rows = (row for batch in batches for row in _rows(batch))
     for path, lines in groupby(rows, key=itemgetter(0)):
-        with _new_file(system, _inside(base, path)) as target:
+        with new_file(system, _inside(base, path)) as target:
             text = io.TextIOWrapper(target, encoding="utf-8", newline="")
             text.writelines(f"{line}\n" for _, line in lines)
             text.detach()
@@ -64,7 +64,7 @@ def write_lines(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def read_lines(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give (path, line_no, line) for each path that names a file."""
-    system, base = _locate(root)
+    system, base = locate(root)
 
     def lines_of(path: str) -> Iterator[dict]:
         if _is_plain(path) and system.get_file_info(f"{base}/{path}").is_file:
@@ -89,7 +89,7 @@ def read_first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def move_exports(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply rows of (dst, sources), and give (dst, error): null if dst exists afterwards."""
-    system, base = _locate(root)
+    system, base = locate(root)
     for batch in batches:
         errors = []
         for destination, sources in _rows(batch):
@@ -108,7 +108,7 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a percent-encoded URI, and the path on it."""
     parts = urlsplit(uri)
     if parts.scheme == "file":
@@ -121,7 +121,7 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _open(uri: str, compression: str | None) -> pa.NativeFile:
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return system.open_input_stream(path, compression=compression)
 
 
@@ -145,7 +145,8 @@ def _hidden_sibling(path: str, suffix: str) -> str:
 
 
 @contextmanager
-def _new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that appears whole or not at all."""
     system.create_dir(path.rpartition("/")[0])
     partial = _hidden_sibling(path, "partial")
     with system.open_output_stream(partial, compression=None) as stream:
