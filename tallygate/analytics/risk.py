@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygate.analytics.rings import transfer_links
 from tallygate.functions.measures import is_fraud, sum_or_zero
-from tallygate.runtime.scratch import materialize_counted, materialize_with
+from tallygate.runtime.scratch import materialize_counted, materialize_with, release
 from tallygate.runtime.sessions import shuffle_partitions
 
 EDGES_PER_LANE = 100_000
@@ -36,11 +36,14 @@ def account_risk_rank(bronze: DataFrame, iterations: int = 10, damping: float =
 
     ranks = _with_restart(accounts, 1 / suspects)
     routes = _routes(edges, edge_count, accounts).persist(StorageLevel.MEMORY_AND_DISK)
+    superseded = []
     try:
         for _ in range(iterations):
             received = _per_account(ranks.drop("risk"), _inflows(ranks, routes, damping))
             received, measured = materialize_with(received, "risk", passed_on=F.sum("risk"))
             ranks = _with_restart(received, (1 - measured["passed_on"]) / suspects)
+            release(*superseded)
+            superseded = [received]
     finally:
         routes.unpersist()
     return ranks.drop("degree")

@@ -8,19 +8,21 @@ written to the shared scratch folder, so a lost executor costs one iteration at
 from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallygate.functions.integers import floor_div
 from tallygate.functions.measures import is_fraud
 from tallygate.operators.ordering import as_of_join
-from tallygate.runtime.scratch import materialize, materialize_counted, materialize_with
+from tallygate.runtime.scratch import materialize, materialize_counted, release, scratch_folder
 from tallygate.schemas import CASH_OUT, TRANSFER
 
 MAX_BROADCAST_ARRIVALS = 250_000
 # Most trails end within this many hops. A search that is still going then starts to take leaps.
 HOPS_BEFORE_LEAPING = 16
 
+_ARRIVALS = "arrival struct<account: string, step: long>, hops long"
+
 
 def trace_fraud_funds(bronze: DataFrame, max_hours: int = 48) -> DataFrame:
     """The transfers and withdrawals that fraudulent transfers lead to, with the fewest ``hops``.
@@ -48,31 +50,40 @@ def trace_fraud_funds(bronze: DataFrame, max_hours: int = 48) -> DataFrame:
 def _search(transfers: DataFrame, max_hours: int) -> tuple[DataFrame, int]:
     """Each reachable ``arrival`` with its fewest ``hops``, and their number.
 
-    The arrivals that got nearer are followed by one more hop, until none gets nearer.
+    The frontier is the arrivals that are new or got nearer. It is followed by one more hop until it
+    is empty. Each hop stores only its frontier, and the least of them all is taken once, at the end.
     """
-    received = _arrival("namedest", "step")
-    offers = transfers.where(is_fraud()).select(received, F.lit(0), F.lit(True))
-    leaps = _leaps(transfers, max_hours)
-    hops, is_nearer = F.col("hops"), F.col("is_nearer")
+    spark, received, hops = transfers.sparkSession, _arrival("namedest", "step"), F.col("hops")
+    frontiers, leaps = scratch_folder(spark, "frontiers"), _leaps(transfers, max_hours)
+    frontiers.create()
+    offers = transfers.where(is_fraud()).select(received, F.lit(0).cast("long"))
     for iteration in count():
-        best, known = F.min(hops), F.min(F.when(~F.col("is_new"), hops))
-        arrivals, measured = materialize_with(
-            offers.toDF("arrival", "hops", "is_new")
-            .groupBy("arrival")
-            .agg(best.alias("hops"), (~best.eqNullSafe(known)).alias("is_nearer")),
-            "arrivals",
-            nearer=F.count_if(is_nearer),
-            total=F.count("*"),
-        )
-        if measured["nearer"] == 0:
-            return arrivals, measured["total"]
-
-        onward = _following(transfers, arrivals.where(is_nearer), measured["nearer"], max_hours)
-        offers = arrivals.select("arrival", hops, F.lit(False))
-        offers = offers.union(onward.select(received, hops + 1, F.lit(True)))
+        reached = spark.read.schema(_ARRIVALS).parquet(frontiers.path, recursiveFileLookup=True)
+        offers, offer_count = materialize_counted(_nearest(offers), "offers")
+        path, size = (frontiers / str(iteration)).path, Observation()
+        nearer = _without_known(offers, offer_count, reached)
+        nearer.observe(size, F.count("*").alias("rows")).write.parquet(path)
+        release(offers)
+        if size.get["rows"] == 0:
+            return materialize_counted(_nearest(reached), "arrivals")
+
+        frontier = spark.read.schema(_ARRIVALS).parquet(path)
+        offers = _following(transfers, frontier, size.get["rows"], max_hours).select(received, hops + 1)
         if iteration >= HOPS_BEFORE_LEAPING and (leap := next(leaps, None)) is not None:
-            leapt = leap.join(arrivals, F.col("start") == F.col("arrival"))
-            offers = offers.union(leapt.select("end", hops + F.col("length"), F.lit(True)))
+            leapt = leap.join(reached.union(frontier), F.col("start") == F.col("arrival"))
+            offers = offers.union(leapt.select("end", hops + F.col("length")))
+
+
+def _nearest(offers: DataFrame) -> DataFrame:
+    return offers.toDF("arrival", "hops").groupBy("arrival").agg(F.min("hops").alias("hops"))
+
+
+def _without_known(offers: DataFrame, offer_count: int, reached: DataFrame) -> DataFrame:
+    """The offers that beat all that was ``reached``, which is only scanned if they are few."""
+    if offer_count <= MAX_BROADCAST_ARRIVALS:
+        reached = reached.join(F.broadcast(offers), "arrival", "left_semi")
+    is_no_better = (F.col("arrival") == F.col("known")) & (F.col("hops") >= F.col("known_hops"))
+    return offers.join(reached.toDF("known", "known_hops"), is_no_better, "left_anti")
 
 
 def _leaps(transfers: DataFrame, max_hours: int) -> Iterator[DataFrame]:

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.runtime.scratch import materialize, materialize_counted
+from tallygate.runtime.scratch import materialize, materialize_alone, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,6 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     et al., "In-database connected component analysis", ICDE 2020). The graph shrinks by a constant
     factor per iteration, even if it is one long chain.
     """
+    return materialize_alone(edges.sparkSession, lambda: _contract(edges), "components")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     merges = []
     for iteration in count():
         both_ways = edges.select(
@@ -44,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = merge.join(labels.toDF("component", "later"), "component", "left").select(
             "node", F.coalesce("later", "component").alias("component")
         )
-    return materialize(labels, "components")
+    return labels
 
 
 def _drawn(node: str, iteration: int) -> Column:

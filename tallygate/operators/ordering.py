@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.integers import truncating_div
 from tallygate.functions.text import evaluated_once
+from tallygate.runtime.scratch import materialize
 from tallygate.runtime.sessions import shuffle_partitions
 
 Keys = Sequence[Column | str]
@@ -103,13 +104,13 @@ def as_of_join(
 
     Both sides hold the columns ``on``, ``at`` and ``row_key``. Among events of the same time the
     highest ``row_key`` wins. Null keys and times match nothing. No pairs are formed: the two sides
-    are sorted together and each event is carried forward.
+    are stored once and sorted together, and each event is carried forward.
     """
     packed = events.dropna(subset=[on, at]).select(
         on, at, row_key, F.struct(*events.columns).alias("_event")
     )
     is_probe = F.col("_event").isNull()
-    both = probes.unionByName(packed, allowMissingColumns=True)
+    both = materialize(probes.unionByName(packed, allowMissingColumns=True), "timeline")
     matched = carry_forward(both, [on], [at, is_probe, row_key], "_event", "match")
     return matched.where(is_probe).drop("_event")
 
@@ -152,7 +153,8 @@ def _slice(rows: DataFrame, group_by: Keys, order_by: Keys) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
     wanted = min(max(CUTS_PER_PARTITION * partitions, MIN_CUTS), MAX_CUTS)
     most = 2 * wanted - 1
-    sliced = keyed.join(F.broadcast(_draw_cuts(keyed, wanted, most)), _GROUP, "left")
+    cuts = materialize(_draw_cuts(keyed, wanted, most), "cuts")
+    sliced = keyed.join(F.broadcast(cuts), _GROUP, "left")
 
     # Binary search for the number of cuts at or before the row. Each step mentions the one before
     # three times, so the optimizer must not be allowed to write the steps out as one expression.

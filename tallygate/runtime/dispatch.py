@@ -6,11 +6,12 @@ it. The rows that those statements read and produce never do.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,8 +29,11 @@ def work_list(rows: DataFrame, *columns: str) -> Iterator[Row]:
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply ``action`` to the items from several threads, so that their Spark jobs overlap."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        # Each call needs its own copy of the thread-local job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each call needs its own copy of the thread's job properties and context variables.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 
@@ -43,6 +47,13 @@ def run_through(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def aggregates_of(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """Like ``run_through``, and take the named aggregates on the way."""
+    observation = Observation()
+    run_through(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return observation.get
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Rows held by the application as a relation of known size that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1,5 +1,7 @@
 """Listing, renaming and marker files on any file system that Spark can write to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +15,14 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
     @property
     def qualified(self) -> str:
         """The absolute path with its scheme and authority."""
@@ -25,6 +35,9 @@ class Folder:
         system, path = self._resolve()
         return system.makeQualified(path).toUri().toASCIIString()
 
+    def relative_to(self, ancestor: "Folder") -> str:
+        return self.path.removeprefix(f"{ancestor.path}/")
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -33,20 +46,13 @@ class Folder:
         system, path = self._resolve()
         system.mkdirs(path)
 
-    def create_temporary(self) -> None:
-        """Make a new folder that goes away when the application ends."""
-        system, path = self._resolve()
-        if system.exists(path):
-            raise FileExistsError(self.path)
-        system.mkdirs(path)
-        system.deleteOnExit(path)
-
-    def names(self) -> list[str]:
-        """The sorted names of the entries. A folder that does not exist has none."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match. A folder that does not exist has none."""
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        matches = system.listStatus(path, self._hadoop("GlobFilter")(pattern))
+        return sorted(status.getPath().getName() for status in matches)
 
     def data_names(self) -> list[str]:
         """The entries that Spark reads as data, which leaves out markers and hidden files."""
@@ -85,6 +91,26 @@ class Folder:
         finally:
             stream.close()
 
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Folder):
+    """A path under a fresh random name. It holds only what this run puts there, so it may go."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+
+    def keep_until_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        system, path = self._resolve()
+        system.delete(path, True)

@@ -6,35 +6,64 @@ not be computed twice. Spark also learns its true size, and broadcasts it only i
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate.runtime.folders import Folder
+from tallygate.runtime.folders import Folder, TemporaryFolder
 
 _application_folders: dict[tuple[str, str], Folder] = {}
+_stored_in: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch scope")
 _lock = threading.Lock()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """An unused path that every executor can reach, kept until the application ends."""
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """An unused path that every executor can reach, kept until its scope or the application ends."""
     with _lock:
         root = _shared_root(spark)
         key = (spark.sparkContext.applicationId, root)
         if key not in _application_folders:
-            folder = Folder(spark, root) / f"tallygate-{uuid.uuid4().hex}"
-            folder.create_temporary()
-            _application_folders[key] = folder
-    return Folder(spark, _application_folders[key].path) / f"{label}-{uuid.uuid4().hex[:12]}"
+            _application_folders[key] = TemporaryFolder(Folder(spark, root), "tallygate")
+            _application_folders[key].keep_until_exit()
+    folder = TemporaryFolder(Folder(spark, _application_folders[key].path), label)
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch data that is made within the block when the block ends."""
+    token = _scope.set(made := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return the written copy."""
-    path = scratch_folder(rows.sparkSession, label).path
-    rows.write.parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, label), compression)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the rows that ``build`` returns, and remove the scratch data that it took to get them."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope():
+        return _store(build(), folder)
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files of written copies that nothing will read again."""
+    for rows in stored:
+        _stored_in.pop(rows).remove()
 
 
 def materialize_with(
@@ -52,6 +81,13 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return written, measured["size"]
 
 
+def _store(rows: DataFrame, folder: TemporaryFolder, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder.path, compression=compression)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _stored_in[stored] = folder
+    return stored
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tallygate.runtime.scratch import scratch_scope
 from tallygate.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of this size, each of which is committed on its own.
@@ -30,15 +31,20 @@ def drain(
     """Call ``store(batch, token)`` for everything that is new, and return when that is done.
 
     A batch that was cut short comes again with the same rows and token, which ``store`` has to
-    use to take effect only once.
+    use to take effect only once. Its scratch data is removed after each batch.
     """
     progress = warehouse.root / "streams" / job
     # Batch numbers start again with a new checkpoint, so tokens carry the checkpoint's identity.
     if not (progress / _IDENTITY).exists():
         progress.write_text(_IDENTITY, f"{job}-{uuid.uuid4().hex[:12]}")
     identity = progress.read_text(_IDENTITY)
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            store(batch, f"{identity}-{number}")
+
     (
-        stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"{identity}-{number}"))
+        stream.writeStream.foreachBatch(store_batch)
         .outputMode("update")
         .option("checkpointLocation", progress.path)
         .trigger(availableNow=True)

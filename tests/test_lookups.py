@@ -1,6 +1,7 @@
 """A lookup gives the same rows whether it is broadcast or salted."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallygate.operators import lookups
 from tests.comparing import assert_same_rows
@@ -15,3 +16,13 @@ def test_the_size_decides_the_join_but_not_the_result(spark, monkeypatch, capsys
     assert_same_rows(joined, rows.join(table, "key", "left"))
     joined.explain()
     assert mark in capsys.readouterr().out
+
+
+def test_only_the_hot_keys_of_a_summary_are_spread(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(30_000).selectExpr("least(id, 100) AS key", "id")
+    summary = rows.groupBy("key").agg(F.count("*").alias("n_rows"), F.max("id").alias("last"))
+    joined = lookups.attach_summary(rows, summary, "key", row_key="id")
+    assert joined.exceptAll(rows.join(summary.drop("n_rows"), "key")).isEmpty()
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 8_000

@@ -4,7 +4,9 @@ from unittest import mock
 
 import pytest
 
-from tallygate.runtime.scratch import scratch_folder
+from tallygate.runtime.dispatch import run_concurrently
+from tallygate.runtime.folders import Folder
+from tallygate.runtime.scratch import materialize, materialize_alone, release, scratch_folder
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
@@ -19,3 +21,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "test")
+
+
+def test_only_the_data_of_finished_steps_is_removed(spark):
+    earlier, files = materialize(spark.range(3), "earlier"), []
+
+    def build():
+        (step,) = run_concurrently(spark, lambda: materialize(earlier, "step"))
+        files.extend(step.inputFiles())
+        return step
+
+    result = materialize_alone(spark, build, "result")
+    assert result.count() == earlier.count() == 3
+    files.extend(result.inputFiles())
+    release(result)
+    assert files and not any(Folder(spark, file).exists() for file in files)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*earlier.inputFiles()))
