@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.measures import payment_count
 from tallygate.runtime.dispatch import map_concurrently
-from tallygate.runtime.scratch import materialize_counted, materialize_with
+from tallygate.runtime.scratch import materialize, materialize_with
 from tallygate.schemas import CASH_IN, CASH_OUT, PAYMENT, TRANSFER
 
 _SHARED_TYPES = (PAYMENT, CASH_OUT, CASH_IN, TRANSFER)
 _FEATURES = ("log_count", "log_amount", *(f"{name.lower()}_share" for name in _SHARED_TYPES))
-# The side of a grid cell, in standard deviations.
-_CELL_WIDTH = 0.25
 
 
 def customer_segments(bronze: DataFrame, segments: int = 5, restarts: int = 4) -> DataFrame:
     """Each sender's ``segment`` by how often, how much and in which ways it pays.
 
-    Features are standardised and clustered by k-means, keeping the best of several starts. The fit
-    runs on the weighted centres of a fine grid, so its iterations do not grow with the accounts.
-    Every account is then assigned by its own features.
+    The standardised features of all accounts are clustered by k-means, keeping the best of several
+    starts. Every segment is used if there are enough accounts, even if they behave in fewer ways.
     """
     accounts, moments = materialize_with(
         _behaviour(bronze),
@@ -29,29 +26,42 @@ def customer_segments(bronze: DataFrame, segments: int = 5, restarts: int = 4) -
         **{f"mean_{name}": F.avg(name) for name in _FEATURES},
         **{f"spread_{name}": F.stddev_pop(name) for name in _FEATURES},
     )
-    scaled = accounts.withColumns(
-        {
-            name: (F.col(name) - moments[f"mean_{name}"]) / (moments[f"spread_{name}"] or 1.0)
-            for name in _FEATURES
-        }
+    scaled = (
+        (F.col(name) - moments[f"mean_{name}"]) / (moments[f"spread_{name}"] or 1.0)
+        for name in _FEATURES
     )
-    grid = scaled.groupBy(*(F.floor(F.col(name) / _CELL_WIDTH) for name in _FEATURES))
-    cells = grid.agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in _FEATURES))
-    cells, cell_count = materialize_counted(cells.select("weight", *_FEATURES), "cells")
+    clustered = _cluster(accounts.withColumn("point", F.array(*scaled)), segments, restarts)
+    assigned = clustered.select("account", "payment_count", "mean_amount", "segment")
+    return _fill_empty_segments(materialize(assigned, "segments"), segments)
 
-    if cell_count < 2:
-        assigned = scaled.withColumn("segment", F.lit(0))
-    else:
-        features = array_to_vector(F.array(*_FEATURES))
-        points = cells.withColumn("features", features)
-        starts = [
-            KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", tol=0.01)
-            for seed in range(restarts)
-        ]
-        models = map_concurrently(bronze.sparkSession, lambda start: start.fit(points), starts)
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        assigned = best.transform(scaled.withColumn("features", features))
-    return assigned.select("account", "payment_count", "mean_amount", "segment")
+
+def _cluster(accounts: DataFrame, segments: int, restarts: int) -> DataFrame:
+    """Add the ``segment`` of each ``point``."""
+    points = sorted(row.point for row in accounts.select("point").distinct().take(segments + 1))
+    if len(points) <= segments:
+        # A segment for each point is the best there is, and k-means needs more points than that.
+        place = F.array_position(F.lit(points).cast("array<array<double>>"), F.col("point"))
+        return accounts.withColumn("segment", (place - 1).cast("int"))
+
+    vectors = accounts.withColumn("features", array_to_vector(F.col("point")))
+    # Each step of the seeding finds another point even if a few outliers dwarf all others.
+    starts = [
+        KMeans(k=segments, seed=seed, initSteps=segments, predictionCol="segment", tol=0.01)
+        for seed in range(restarts)
+    ]
+    models = map_concurrently(accounts.sparkSession, lambda start: start.fit(vectors), starts)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+
+
+def _fill_empty_segments(assigned: DataFrame, segments: int) -> DataFrame:
+    """Give each empty segment an account that another can spare, which never worsens the fit."""
+    founders = dict(assigned.groupBy("segment").agg(F.min("account")).collect())
+    if empty := sorted(set(range(segments)) - founders.keys()):
+        spare = assigned.where(~F.col("account").isin(*founders.values())).orderBy("account")
+        for segment, row in zip(empty, spare.take(len(empty)), strict=False):
+            moved = F.when(F.col("account") == row.account, segment).otherwise(F.col("segment"))
+            assigned = assigned.withColumn("segment", moved)
+    return assigned
 
 
 def _behaviour(bronze: DataFrame) -> DataFrame:

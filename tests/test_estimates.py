@@ -127,6 +127,25 @@ def test_segments_are_tight(spark, medium_dir):
     assert (within**2).sum().sum() <= 0.55 * (scaled**2).sum().sum()
 
 
+def test_two_tight_groups_of_accounts_fill_all_segments(spark):
+    rows = (
+        {"nameorig": str(n), "type": "TRANSFER", "amount": 100_000 + 50.0 * n}
+        if n % 2
+        else {"nameorig": str(n), "type": "PAYMENT", "amount": 100 + 0.05 * n}
+        for n in range(200)
+    )
+    found = segments.customer_segments(payments(spark, *rows)).collect()
+    # No segment mixes the groups, which leaves next to nothing of the overall spread.
+    assert sorted(segment for segment, _ in {(row.segment, int(row.account) % 2) for row in found}) == [*range(5)]
+
+
+@pytest.mark.parametrize(("accounts", "ways"), [(2, 2), (4, 4), (120, 3)])
+def test_accounts_that_behave_in_few_ways(spark, accounts, ways):
+    rows = ({"nameorig": str(n), "amount": 10.0 ** (n % ways)} for n in range(accounts))
+    found = segments.customer_segments(payments(spark, *rows)).select("segment", "mean_amount")
+    assert sorted(row.segment for row in found.distinct().collect()) == [*range(min(accounts, 5))]
+
+
 def test_a_lone_sender_gets_a_segment(spark):
     segmented = segments.customer_segments(payments(spark, {"nameorig": "a"}))
     assert_same_rows(segmented, [("a", 1, 0.0, 0)])
