@@ -101,7 +101,7 @@ def round_trip_digests() -> list[Column]:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each document is toxic."""
+    """How likely each document is to be toxic."""
     documents = read_corpus_table(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
     return _with_predictions(score_toxicity(documents, train_toxicity(documents, labels)))

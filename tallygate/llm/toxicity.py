@@ -1,14 +1,17 @@
 """A toxicity classifier: logistic regression trained by FTRL-Proximal (McMahan et al., 2013).
 
-A text's features are which hashed word n-grams and skip-grams occur in it. Every weight has its own
+A text's features are its hashed word n-grams and skip-grams, and its stems. Every weight has its own
 learning rate, so that rare words are learned from few examples, and the L1 penalty leaves most
 weights at exactly zero. All labelled documents are used: they are dealt into shards of bounded
 size, each shard is trained in a task, and the weights are averaged (Mann et al., 2009).
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
+from random import Random
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +23,24 @@ from tallygate.llm.tasks import batch_function, prepare_workers
 from tallygate.operators.lookups import Lookup
 
 SHARD_BYTES = 16 << 20
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 6)
+# Toxic texts are rare and cost more to miss, so each is shown this often per epoch.
+TOXIC_SHOWINGS = 4
 
-# Each kind of feature has its own range of slots, and a value that it takes when present: stems,
-# words, bigrams, and bigrams that skip a word. Pairs are many and mostly chance, so they count less.
+# Stems, words, bigrams and bigrams that skip a word each have a range of slots of their own.
 _SLOT_BITS = 20
-_VALUES = np.array([1.0, 1.0, 0.25, 0.25, 1.0], np.float32)
 _INTERCEPT = 4 << _SLOT_BITS
+# Pairs are many and mostly chance, so they count less than words.
+_PAIR_VALUE = 0.25
+# A stem also begins harmless words. It counts in full only if one in so many words has it.
+_WORDS_PER_FULL_STEM = 100
+
+
+class Features(NamedTuple):
+    """The distinct ``slots`` that a text has a value in, and those ``values``."""
+
+    slots: np.ndarray
+    values: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -35,15 +49,15 @@ class Ftrl:
 
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 8.0
     l2: float = 0.0
-    epochs: int = 5
+    epochs: int = 4
 
-    def fit(self, examples: Sequence[tuple[np.ndarray, float]]) -> np.ndarray:
-        """The weights after going through pairs of slots and label, in order, once per epoch."""
+    def fit(self, examples: Sequence[tuple[Features, float]]) -> np.ndarray:
+        """The weights after going through pairs of features and label, in order, once per epoch."""
         pull, squares = np.zeros((2, _INTERCEPT + 1), np.float32)
-        for slots, label in list(examples) * self.epochs:
-            values, own_pull, own_squares = _VALUES[slots >> _SLOT_BITS], pull[slots], squares[slots]
+        for (slots, values), label in list(examples) * self.epochs:
+            own_pull, own_squares = pull[slots], squares[slots]
             weights = self._weights(own_pull, own_squares)
             gradient = (_sigmoid(weights @ values) - label) * values
             squares[slots] = grown = own_squares + gradient**2
@@ -79,8 +93,12 @@ def train_toxicity(
     shards = 1 + (labelled.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0) // shard_bytes
 
     def fit_shard(shard: pa.Table) -> pa.Table:
-        rows = shard.sort_by("draw").to_pylist()
-        weights = ftrl.fit([(feature_slots(row["text"]), row["label"]) for row in rows])
+        rows, examples = shard.sort_by("draw").to_pylist(), []
+        for row in rows:
+            showings = TOXIC_SHOWINGS if row["label"] else 1
+            examples += [(features_of(row["text"]), row["label"])] * showings
+        Random(0).shuffle(examples)
+        weights = ftrl.fit(examples)
         slots = np.flatnonzero(weights).astype(np.int32)
         return pa.table({"slot": slots, "weight": weights[slots] * np.float64(len(rows))})
 
@@ -97,7 +115,7 @@ def train_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Give ``doc_id`` and the ``score``: the chance from 0 to 1 that the text is toxic.
+    """Give ``doc_id`` and a ``score`` from 0 to 1, which is the higher the likelier a text is toxic.
 
     A null or empty text gets the score of the intercept alone. Repeated rows and null ids each get
     their row, further columns are ignored, and no rows give no rows.
@@ -106,29 +124,35 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", score(whole_text()).alias("score"))
 
 
-def feature_slots(text: str) -> np.ndarray:
-    """The distinct slots of a text's features. Stems let the forms of a word share a weight."""
+def features_of(text: str) -> Features:
+    """Words and pairs count if they occur at all. Stems let the forms of a word share a weight."""
     words = words_of(text)
-    hashes = word_hashes(words)
-    kinds: Iterable[np.ndarray] = (
-        word_hashes({word[:STEM_LETTERS] for word in words}),
-        hashes,
-        chain_hashes(hashes[:-1], hashes[1:]),
-        chain_hashes(hashes[:-2], hashes[2:]),
-    )
-    slots = [kind << _SLOT_BITS | found >> (64 - _SLOT_BITS) for kind, found in enumerate(kinds)]
-    slots = np.sort(np.concatenate([*slots, [_INTERCEPT]], dtype=np.int32, casting="unsafe"))
-    return slots[np.append(slots[:-1] != slots[1:], True)]
+    hashes, uses = word_hashes(words), Counter(words)
+    stems = _slots(0, word_hashes([word[:letters] for letters in STEM_LETTERS for word in uses]))
+    counts = np.tile(np.fromiter(uses.values(), np.int64), len(STEM_LETTERS))
+    stems, counts = np.unique(np.repeat(stems, counts), return_counts=True)
+    shares = counts * _WORDS_PER_FULL_STEM / max(1, len(words))
+
+    pairs = (_slots(1 + gap, chain_hashes(hashes[:-gap], hashes[gap:])) for gap in (1, 2))
+    grams, _ = np.unique(np.concatenate([_slots(1, hashes), *pairs]), return_counts=True)
+    values = np.minimum(shares, 1), np.where(grams >> _SLOT_BITS == 1, 1, _PAIR_VALUE), [1]
+    slots = np.concatenate([stems, grams, [_INTERCEPT]], dtype=np.int32)
+    return Features(slots, np.concatenate(values, dtype=np.float32))
+
+
+def _slots(kind: int, hashes: np.ndarray) -> np.ndarray:
+    return (kind << _SLOT_BITS | hashes >> (64 - _SLOT_BITS)).astype(np.int32)
 
 
 class _Scorer:
     def __init__(self, model: ToxicityModel):
-        self._effects = np.zeros(_INTERCEPT + 1, np.float32)
-        self._effects[model.slots] = model.weights * _VALUES[model.slots >> _SLOT_BITS]
+        self._weights = np.zeros(_INTERCEPT + 1, np.float32)
+        self._weights[model.slots] = model.weights
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        sums = (self._effects[feature_slots(text)].sum(dtype=float) for text in texts.to_pylist())
-        return pa.array(map(_sigmoid, sums), pa.float64())
+        features = map(features_of, texts.to_pylist())
+        scores = [_sigmoid(self._weights[slots] @ values) for slots, values in features]
+        return pa.array(scores, pa.float64())
 
 
 def _sigmoid(log_odds: float) -> float:
