@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 1000
 DOCUMENT_PROFILE_SIZE = 300
 MAX_LANGUAGES = 1000
-MIN_SCORE = 0.4
+MIN_SCORE = 0.5
 
 _BLANK, _CODE_POINT_BITS = ord(" "), 21
 _TEXTS_COUNTED_AT_ONCE = 128
