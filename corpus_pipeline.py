@@ -6,6 +6,8 @@ further columns there are. Every stage accepts nulls in any column and texts of
 gives no rows for no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tallygate.llm.language import keep_identified, learn_profiles
 from tallygate.llm.repeated_spans import without_repeated_spans
 from tallygate.llm.simhash import drop_near_duplicates
 from tallygate.llm.vocabulary import Vocabulary
-from tallygate.runtime.scratch import materialize
+from tallygate.runtime.scratch import materialize_alone
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,5 +76,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result in the shared checkpoint folder."""
     docs = queries.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
