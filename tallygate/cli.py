@@ -5,7 +5,7 @@ import getpass
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +14,17 @@ from tallygate.functions.dates import run_time
 from tallygate.operators.authoring import configured_model
 from tallygate.operators.manifests import artifact_checksums
 from tallygate.operators.previews import preview_pending_sql, preview_waiting_views
+from tallygate.operators.publishing import draft_links
+from tallygate.operators.report_sql import InvalidReport
+from tallygate.operators.reports import defined_report
 from tallygate.operators.reviews import pending_report_queue, pending_sql_queue
 from tallygate.plans.authoring import review_report, review_sql
 from tallygate.plans.drafting import draft_reports
 from tallygate.plans.loading import backfill_gold, merge_delivery
 from tallygate.plans.publishing import publish_reports
+from tallygate.plans.reading import fetch_report, review_drafts, verify_exports
 from tallygate.plans.refresh import refresh
-from tallygate.plans.views import publish_views, report_session, restore_views
+from tallygate.plans.views import open_warehouse, publish_views, report_session, restore_views
 from tallygate.queries.index import all_queries
 from tallygate.runtime.dispatch import local_table
 from tallygate.runtime.sessions import build_session
@@ -46,6 +50,7 @@ _STREAMS = {
     "decisions": apply_new_decisions,
 }
 _STAGES = (SQL_STAGE, REPORT_STAGE)
+_BASE_URL_HELP = "the address under which the file store is served"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -122,11 +127,22 @@ def _preview(options: argparse.Namespace) -> DataFrame:
         previews = preview_pending_sql(warehouse.sql_candidates.read().where(is_chosen), session)
     else:
         reports = warehouse.report_candidates.read()
-        restore_views(session, reports.join(reports.where(is_chosen), "view_name", "semi"))
         previews = preview_waiting_views(reports.where(is_chosen), session)
     return previews.select(F.explode_outer("rows").alias("row"), "error")
 
 
+def _links(options: argparse.Namespace) -> DataFrame:
+    """Show a link to each draft file that awaits review."""
+    return draft_links(_warehouse(options).report_candidates.read(), options.base_url)
+
+
+def _changes(options: argparse.Namespace) -> DataFrame:
+    """Compare the waiting drafts with the last published files."""
+    warehouse = _warehouse(options)
+    summary = review_drafts(warehouse, options.base_url, options.key_fields)
+    return warehouse.draft_differences.read() if options.records else summary
+
+
 def _decide(options: argparse.Namespace) -> DataFrame:
     """Approve or reject waiting rows."""
     warehouse, now = _warehouse(options), run_time(None)
@@ -147,6 +163,23 @@ def _views(options: argparse.Namespace) -> DataFrame:
     return publish_views(warehouse, read_definitions(warehouse.spark, options.definitions))
 
 
+def _restore(options: argparse.Namespace) -> DataFrame:
+    """Define the views anew from their snapshots."""
+    return restore_views(_warehouse(options), options.as_of)
+
+
+def _report(options: argparse.Namespace) -> DataFrame:
+    """Give the whole result of one report, from its approved SQL or from its definition."""
+    warehouse = _warehouse(options)
+    if options.definitions is None:
+        return fetch_report(warehouse, options.name).result
+    live = read_definitions(warehouse.spark, options.definitions)
+    definition = live.where(F.col("report_name") == options.name).first()
+    if definition is None:
+        raise InvalidReport(f"No report named {options.name!r} is defined")
+    return defined_report(report_session(warehouse), definition, warehouse.layout.gold_table)
+
+
 def _draft(options: argparse.Namespace) -> DataFrame:
     """Write views, CSV drafts and manifests for newly approved SQL."""
     warehouse = _warehouse(options)
@@ -167,15 +200,25 @@ def _files(options: argparse.Namespace) -> DataFrame:
     return artifact_checksums(_warehouse(options).files.scan())
 
 
+def _verify(options: argparse.Namespace) -> DataFrame:
+    """Check the exported files against their manifests."""
+    return verify_exports(_warehouse(options))
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders of earlier table contents, which can go once no job uses them."""
+    for table in _warehouse(options).stored_tables():
+        for folder in table.unused_folders():
+            print(folder.qualified)
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(dict(setting.split("=", 1) for setting in options.conf))
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     layout = Layout(**{field.name: getattr(options, field.name) for field in fields(Layout)})
-    warehouse = Warehouse(_session(options), options.root, layout)
-    warehouse.bootstrap()
-    return warehouse
+    return open_warehouse(_session(options), options.root, layout)
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, argparse.ArgumentParser]:
@@ -221,19 +264,30 @@ def _parser() -> argparse.ArgumentParser:
     command = add(_preview)
     command.add_argument("stage", choices=_STAGES)
     command.add_argument("id")
+    add(_links).add_argument("base_url", help=_BASE_URL_HELP)
+    command = add(_changes)
+    command.add_argument("base_url", help=_BASE_URL_HELP)
+    command.add_argument("key_fields", type=int, help="how many leading fields name a record")
+    command.add_argument("--records", action="store_true", help="give the records, not counts")
     command = add(_decide)
     command.add_argument("stage", choices=_STAGES)
     command.add_argument("status", choices=(APPROVED, REJECTED))
     command.add_argument("ids", nargs="+")
     command.add_argument("--by", help="who decides, if not the logged-in user")
     add(_views).add_argument("definitions", help="the JSON file of report definitions")
+    add(_restore).add_argument("--as-of", type=datetime.fromisoformat, help="use earlier snapshots")
+    command = add(_report)
+    command.add_argument("name")
+    command.add_argument("--definitions", help="compute it from this JSON file instead")
     command = add(_draft)
     command.add_argument("definitions", help="the JSON file of report definitions")
     command.add_argument("--redraft", action="store_true", help="include tracked reports")
     command = add(_publish)
-    command.add_argument("base_url", help="the address under which the file store is served")
+    command.add_argument("base_url", help=_BASE_URL_HELP)
     command.add_argument("--default-recipient", help="whom to tell if a report names nobody")
     add(_files)
+    add(_verify)
+    add(_unused)
     add(_reset)
     add(_list, general)
     command = add(_query, general)

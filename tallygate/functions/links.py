@@ -45,3 +45,13 @@ def file_type(path: Column) -> Column:
 def download_link(path: Column, base_url: str = "") -> Column:
     """The link under which a stored file is served; relative unless ``base_url`` is given."""
     return F.concat(F.lit(base_url.rstrip("/") + FILES_PREFIX), path)
+
+
+def percent_encoded(text: Column) -> Column:
+    """The text as one segment of a URI's path."""
+    return F.replace(F.replace(F.url_encode(text), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
+
+
+def percent_decoded(text: Column) -> Column:
+    """Part of a URI's path as the text that it stands for, null if it is malformed."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -126,28 +126,36 @@ def recorded_model(replies: DataFrame) -> Model:
 def generate_sql(
     definitions: DataFrame, table: str, schema: StructType, model: Model | None = None
 ) -> DataFrame:
-    """Add ``prompt``, ``generated_sql`` and its ``author``, which is ``model`` or ``template``.
+    """Add ``prompt``, ``generated_sql``, its ``author`` and the model's ``error_text``.
 
-    The template stands in where there is no model or no usable reply. A definition that has no
-    template either is left out.
+    The template stands in where there is no model or no usable reply, and ``error_text`` says which.
+    The author is ``model`` or ``template``. A definition that has no template either stays, with
+    null SQL and author.
     """
     requests = fallback_sql(generation_prompts(definitions, table, schema), table)
-    if model is None:
-        answered = requests.withColumn("sql_text", F.lit(None).cast("string"))
-    else:
-        answered = extract_sql(model(requests))
-    generated = answered.select(
+    answered = extract_sql((model or _absent_model)(requests))
+    by_model, by_template = F.col("sql_text").isNotNull(), F.col("template_sql").isNotNull()
+    reasons = (
+        or_default("error_text", "The model gave no reply"),
+        F.when(~by_template, "there are no measures for the template"),
+    )
+    return answered.select(
         *definitions.columns,
         "prompt",
         F.coalesce("sql_text", "template_sql").alias("generated_sql"),
-        F.when(F.col("sql_text").isNull(), "template").otherwise("model").alias("author"),
+        F.when(by_model, "model").when(by_template, "template").alias("author"),
+        F.when(~by_model, F.concat_ws(", and ", *reasons)).alias("error_text"),
     )
-    return generated.where(F.col("generated_sql").isNotNull())
+
+
+def _absent_model(requests: DataFrame) -> DataFrame:
+    silence = {"reply": F.lit(None).cast("string"), "error_text": F.lit("No model is configured")}
+    return requests.withColumns(silence)
 
 
 def stage_candidates(generated: DataFrame, user: str | None, now: datetime) -> DataFrame:
-    """New ``PENDING`` rows for the SQL registry. They are stored, so their fresh ids are final."""
-    candidates = generated.select(
+    """A ``PENDING`` registry row for each generated text. They are stored, so their ids are final."""
+    candidates = generated.dropna(subset="generated_sql").select(
         F.expr("uuid()").alias("id"),
         "report_name",
         "prompt",

@@ -8,28 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallygate.functions.json_text import STRICT_JSON, is_json_array_of_objects
 from tallygate.functions.text import is_filled, or_default
 from tallygate.operators.lookups import Lookup
 from tallygate.operators.ordering import carry_forward
 from tallygate.runtime.scratch import materialize
 from tallygate.schemas import DEFINITION
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-
-def is_valid_file(content: Column) -> Column:
-    """True if the whole text is one JSON array of objects."""
-    # from_json takes a lone object for an array and ignores trailing text. As the first of two
-    # items of an outer array, the content gets away with neither.
-    enclosed = F.concat(F.lit("["), content, F.lit(",[]]"))
-    items = F.from_json(enclosed, "array<array<struct<>>>", _STRICT_JSON)
-    only_objects = F.transform(items, lambda item: F.forall(item, F.isnotnull))
-    return only_objects.eqNullSafe(F.lit([True, True]))
+def is_valid_file() -> Column:
+    return is_json_array_of_objects(F.col("content"))
 
 
 def scan_entries(files: DataFrame) -> DataFrame:
     """One row per entry of each valid file, with its ``pos`` from 0 and the definition fields."""
-    return _entries(files.where(is_valid_file(F.col("content"))))
+    return _entries(files.where(is_valid_file()))
 
 
 def refused_files(files: DataFrame) -> DataFrame:
@@ -40,7 +33,7 @@ def refused_files(files: DataFrame) -> DataFrame:
         .when(~content.rlike(r"\A\s*+\["), "not_an_array")
         .otherwise("malformed_array")
     )
-    return files.where(~is_valid_file(content)).withColumn("reason", reason).drop("content")
+    return files.where(~is_valid_file()).withColumn("reason", reason).drop("content")
 
 
 def live_definitions(entries: DataFrame, *file_columns: str) -> DataFrame:
@@ -60,7 +53,7 @@ def live_definitions(entries: DataFrame, *file_columns: str) -> DataFrame:
 def latest_definitions(files: DataFrame) -> DataFrame:
     """The live definitions in each team's newest valid file. Older files are not unpacked."""
     newest = (
-        files.where(is_valid_file(F.col("content")))
+        files.where(is_valid_file())
         .groupBy("team")
         .agg(F.max(F.struct("uploaded_at", "file_id"))["file_id"].alias("file_id"))
     )
@@ -69,7 +62,7 @@ def latest_definitions(files: DataFrame) -> DataFrame:
 
 def definition_changes(files: DataFrame) -> DataFrame:
     """The reports that each valid upload added, removed or changed against the team's last one."""
-    uploads = files.where(is_valid_file(F.col("content"))).drop("content")
+    uploads = files.where(is_valid_file()).drop("content")
     newest_first = [F.bitwise_not(F.unix_micros("uploaded_at")), F.bitwise_not("file_id")]
     successors = carry_forward(
         materialize(uploads, "uploads"), ["team"], newest_first, "file_id", "next_file_id"
@@ -122,6 +115,6 @@ def attach_definitions(candidates: DataFrame, live: DataFrame) -> DataFrame:
 
 def _entries(valid_files: DataFrame) -> DataFrame:
     kept = [name for name in valid_files.columns if name != "content"]
-    parsed = F.from_json("content", ArrayType(DEFINITION), _STRICT_JSON)
+    parsed = F.from_json("content", ArrayType(DEFINITION), STRICT_JSON)
     exploded = valid_files.select(*kept, F.posexplode(parsed).alias("pos", "entry"))
     return exploded.select(*kept, "pos", "entry.*")

@@ -1,7 +1,8 @@
 """Checksums of exported files, and the manifest that records an export.
 
-A manifest is a JSON record that lists the export's files. An export of very many part files has
-one record per ``page`` of them, on consecutive lines, so that no record grows with the data.
+A manifest is one JSON object at every size. In its file, the first line describes the export, each
+further line lists one artifact, and the last line closes the object. So it is written and read as a
+stream of lines, and no row has to hold the whole list.
 """
 
 from datetime import datetime
@@ -10,17 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallygate.functions.integers import truncating_div
-from tallygate.functions.links import DRAFT_MARK, STORE_SCHEME, download_link, file_type, final_path
-from tallygate.functions.text import KEEP_NULLS
+from tallygate.functions.json_text import STRICT_JSON, is_json_object
+from tallygate.functions.links import (
+    DRAFT_MARK,
+    STORE_SCHEME,
+    download_link,
+    file_type,
+    final_path,
+    store_path,
+)
+from tallygate.functions.text import KEEP_NULLS, evaluated_once
 from tallygate.operators.exports import ROW_CAPS
 from tallygate.runtime.scratch import materialize
 from tallygate.schemas import ARTIFACT, MANIFEST
+from tallygate.sources.file_store import ArchivedFiles, FileStore
 
+MANIFEST_SUFFIX = ".manifest.json"
 DRAFT_CSV = f"{DRAFT_MARK}.csv"
-DRAFT_MANIFEST = f"{DRAFT_MARK}.manifest.json"
+DRAFT_MANIFEST = DRAFT_MARK + MANIFEST_SUFFIX
 
-_TASKS_PER_PAGE = 1_000
+_DESCRIPTION = [name for name in MANIFEST.names if name != "artifacts"]
+_LAST_LINE_NO = 2**63 - 1
 
 
 def artifact_checksums(files: DataFrame) -> DataFrame:
@@ -35,68 +46,42 @@ def artifact_checksums(files: DataFrame) -> DataFrame:
     )
 
 
-def select_all_from_view(namespace: str) -> Column:
-    """The statement that a manifest gives as the source of its rows."""
-    return F.concat(F.lit(f"SELECT * FROM {namespace}."), "view_name")
+def manifest_lines(exports: DataFrame, parts: DataFrame, now: datetime) -> DataFrame:
+    """``path``, ``line_no`` and ``line`` of the manifest of each draft among ``exports``.
 
-
-def part_artifacts(parts: DataFrame) -> DataFrame:
-    """Part files of CSV exports as artifacts, paged by the number of the task that wrote them."""
-    task = F.regexp_extract("part", r"\Apart-([0-9]+)", 1).cast("int")
-    page = truncating_div(task, _TASKS_PER_PAGE).cast("int")
-    return parts.select("id", page.alias("page"), task.alias("place"), "path", "sha256")
-
-
-def build_manifests(exports: DataFrame, artifacts: DataFrame, now: datetime) -> DataFrame:
-    """The manifest records of ``exports``; one without artifacts gets an empty list.
-
-    ``artifacts`` holds ``id``, ``page``, ``place`` in the list, ``path`` and ``sha256``.
+    Both tables name a draft by its ``base``. Each of the ``parts`` has a ``path``, a ``sha256``
+    and a ``place`` in the list that counts from 1.
     """
-    path = F.col("path")
-    artifact = F.struct(
-        file_type(path).alias("type"), path, "sha256", download_link(path).alias("files_url")
-    )
-    in_order = F.array_sort(F.collect_list(F.struct("place", artifact.alias("artifact"))))
-    pages = artifacts.groupBy("id", "page").agg(in_order["artifact"].alias("artifacts"))
-    records = exports.join(pages, "id", "left").withColumns(
-        {
-            "generated_at": F.lit(now.isoformat()),
-            "page": F.coalesce("page", F.lit(0)),
-            "artifacts": F.coalesce("artifacts", F.array().cast(ArrayType(ARTIFACT))),
-        }
-    )
-    others = [name for name in exports.columns if name not in MANIFEST.names]
-    return records.select(*MANIFEST.names, *others)
-
-
-def manifest_lines(manifests: DataFrame, path: Column) -> DataFrame:
-    """Manifest records as the lines of the files at ``path``."""
-    return manifests.select(
-        path.alias("path"),
-        F.col("page").alias("line_no"),
-        F.to_json(F.struct(*MANIFEST.names), KEEP_NULLS).alias("line"),
+    path = F.concat("base", F.lit(DRAFT_MANIFEST)).alias("path")
+    described = F.to_json(F.struct(*_DESCRIPTION), KEEP_NULLS)
+    opening = F.concat(F.left(described, F.length(described) - 1), F.lit(',"artifacts":['))
+    frame = F.create_map(F.lit(0), opening, F.lit(_LAST_LINE_NO), F.lit("]}"))
+    entry = F.concat_ws("", F.when(F.col("place") > 1, ","), F.to_json(_artifact(F.col("path"))))
+    return (
+        exports.withColumn("generated_at", F.lit(now.isoformat()))
+        .select(path, F.explode(frame).alias("line_no", "line"))
+        .union(parts.select(path, "place", entry))
     )
 
 
 def final_manifest_lines(draft_lines: DataFrame) -> DataFrame:
     """The lines of draft manifests, reworded for their files' final names and filed beside them."""
-    base = F.left("path", F.length("path") - len(DRAFT_MANIFEST))
-
-    def promoted(artifact: Column) -> Column:
-        path = F.replace(artifact["path"], F.concat(base, F.lit(DRAFT_MARK)), base)
-        return artifact.withField("path", path).withField("files_url", download_link(path))
-
-    records = draft_lines.where(F.col("path").endswith(DRAFT_MANIFEST)).select(
-        "path", F.inline(F.array(F.from_json("line", MANIFEST)))
+    base, line = F.left("path", F.length("path") - len(DRAFT_MANIFEST)), F.col("line")
+    listed = F.from_json(F.ltrim(line, F.lit(",")), ARTIFACT)
+    promoted = _artifact(F.replace(listed["path"], F.concat(base, F.lit(DRAFT_MARK)), base))
+    entry = F.concat_ws("", F.when(line.startswith(","), ","), F.to_json(promoted))
+    drafts = draft_lines.where(F.col("path").endswith(DRAFT_MANIFEST))
+    return drafts.withColumn("sha256", listed["sha256"]).select(
+        final_path(F.col("path")).alias("path"),
+        "line_no",
+        F.when(F.col("sha256").isNull(), line).otherwise(entry).alias("line"),
     )
-    final = records.dropna(subset="id").withColumn("artifacts", F.transform("artifacts", promoted))
-    return manifest_lines(final, final_path(F.col("path")))
 
 
 def tracked_manifests(
-    reports: DataFrame, files: DataFrame, namespace: str, now: datetime
+    reports: DataFrame, files: FileStore | ArchivedFiles, namespace: str, now: datetime
 ) -> DataFrame:
-    """Rebuild the manifest of every export in the registry from the drafts that are stored."""
+    """Rebuild a manifest record for every export in the registry from its stored draft files."""
     manifest_path = F.col("draft_manifest_path")
     base = F.substring(
         manifest_path,
@@ -107,29 +92,99 @@ def tracked_manifests(
         manifest_path.startswith(STORE_SCHEME) & manifest_path.endswith(DRAFT_MANIFEST)
     )
     paths = F.array(*(F.concat(base, F.lit(f"{DRAFT_MARK}.{target}")) for target in ROW_CAPS))
-    # Files are read once and reduced to a digest and a count on the spot; no content is shuffled.
-    digests = files.where(F.col("path").contains(DRAFT_MARK)).select(
-        "path",
-        F.sha2("content", 256).alias("sha256"),
-        F.when(F.col("path").endswith(DRAFT_CSV), _data_lines("content")).alias("row_count"),
+    expected = tracked.select("id", F.posexplode(paths).alias("place", "path"))
+    placed = F.struct("place", _artifact(F.col("path")).alias("artifact"))
+    found = (
+        expected.join(files.digests(expected), "path")
+        .groupBy("id")
+        .agg(
+            F.max(F.when(F.col("path").endswith(DRAFT_CSV), _data_lines())).alias("row_count"),
+            F.array_sort(F.collect_list(placed))["artifact"].alias("artifacts"),
+        )
     )
-    artifacts = tracked.select(
-        "id", F.lit(0).alias("page"), F.posexplode(paths).alias("place", "path")
-    ).join(materialize(digests, "digests"), "path")
-    exports = tracked.select(
-        "id",
-        "report_name",
-        "export_format",
-        F.col("report_owner").alias("owner"),
-        "filters",
-        select_all_from_view(namespace).alias("sql"),
+    records = tracked.join(found, "id", "left").withColumns(
+        {
+            "generated_at": F.lit(now.isoformat()),
+            "owner": F.col("report_owner"),
+            "sql": F.concat(F.lit(f"SELECT * FROM {namespace}."), "view_name"),
+            "artifacts": F.coalesce("artifacts", F.array().cast(ArrayType(ARTIFACT))),
+        }
+    )
+    return records.select(*MANIFEST.names)
+
+
+def verify_manifests(
+    manifests: DataFrame, files: FileStore | ArchivedFiles, *, in_parts: bool = False
+) -> DataFrame:
+    """A ``verdict`` on each artifact that the ``content`` of a ``manifest_id`` lists.
+
+    A draft that has gone is looked for under its final name. A manifest that is no JSON object, or
+    that lists nothing, gets one row without a ``pos``. With ``in_parts``, the artifacts of a manifest
+    are the part files of one folder: it is the folder that gets renamed, and their rows add up.
+    """
+    content = F.col("content").cast("string")
+    parsed = F.when(is_json_object(content), F.from_json(content, MANIFEST, STRICT_JSON))
+    listed = store_path(F.col("entry.path"))
+    entries = materialize(
+        manifests.select("manifest_id", evaluated_once(parsed).alias("manifest"))
+        .select("*", F.posexplode_outer("manifest.artifacts").alias("pos", "entry"))
+        .select(
+            "manifest_id",
+            "pos",
+            F.col("manifest").isNotNull().alias("is_readable"),
+            F.col("entry.type").eqNullSafe("csv").alias("is_csv"),
+            F.lower("entry.sha256").alias("expected_sha256"),
+            "manifest.row_count",
+            F.array(listed, _final_part_path(listed) if in_parts else final_path(listed)).alias("paths"),
+        ),
+        "artifacts",
+    )
+    wanted = entries.select("manifest_id", "pos", F.posexplode("paths").alias("choice", "path"))
+    file = F.struct("path", "sha256", _data_lines().alias("rows"))
+    found = (
+        wanted.join(files.digests(wanted), "path")
+        .groupBy("manifest_id", "pos")
+        .agg(F.min_by(file, "choice").alias("file"))
+        .select("manifest_id", "pos", "file.*")
     )
-    row_counts = artifacts.select("id", "row_count").where(F.col("path").endswith(DRAFT_CSV))
-    return build_manifests(exports.join(row_counts, "id", "left"), artifacts, now)
+    if in_parts:
+        found = materialize(found, "found-parts")
+        totals = found.groupBy("manifest_id").agg(F.sum("rows").alias("rows"))
+        found = found.drop("rows").join(totals, "manifest_id")
+    compared = entries.join(found, ["manifest_id", "pos"], "left").withColumns(
+        {
+            "file_path": F.col("path"),
+            "actual_sha256": F.col("sha256"),
+            "expected_rows": F.when(F.col("is_csv"), F.col("row_count")),
+            "actual_rows": F.when(F.col("is_csv"), F.col("rows")),
+        }
+    )
+    values = ("file_path", "expected_sha256", "actual_sha256", "expected_rows", "actual_rows")
+    return compared.select("manifest_id", "pos", *values, _verdict().alias("verdict"))
+
+
+def _verdict() -> Column:
+    lacks_rows = F.col("is_csv") & F.col("expected_rows").isNull()
+    return (
+        F.when(~F.col("is_readable"), "unreadable")
+        .when(F.col("pos").isNull(), "no_artifacts")
+        .when(F.col("file_path").isNull(), "missing")
+        .when(F.col("expected_rows") != F.col("actual_rows"), "rows_differ")
+        .when(F.col("expected_sha256") != F.col("actual_sha256"), "checksum_differs")
+        .when(F.col("expected_sha256").isNull() | lacks_rows, "unverified")
+        .otherwise("ok")
+    )
+
+
+def _final_part_path(path: Column) -> Column:
+    return F.regexp_replace(path, rf"{DRAFT_MARK}(\.csv/[^/]*)\z", "$1")
+
+
+def _artifact(path: Column) -> Column:
+    link = download_link(path).alias("files_url")
+    return F.struct(file_type(path).alias("type"), path.alias("path"), "sha256", link)
 
 
-def _data_lines(content: str) -> Column:
+def _data_lines() -> Column:
     """The line feeds in a file, less one for the header."""
-    text = F.col(content).cast("string")
-    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    return F.greatest(line_feeds - 1, F.lit(0)).cast("long")
+    return F.greatest(F.col("line_feeds") - 1, F.lit(0))

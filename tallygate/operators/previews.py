@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.names import by_position
 from tallygate.functions.text import KEEP_NULLS
-from tallygate.operators.report_sql import ReportSession
+from tallygate.operators.report_sql import ReportSession, count_in_full
 from tallygate.operators.reviews import REPORT_REVIEW, SQL_REVIEW
 from tallygate.runtime.dispatch import local_table, work_list
 from tallygate.schemas import TEXT, TEXTS, schema_of
@@ -24,9 +24,17 @@ _PREVIEWS = schema_of(subject=TEXT, error=TEXT, columns=TEXTS, rows=TEXTS)
 def preview_pending_sql(
     candidates: DataFrame, session: ReportSession, size: int = PREVIEW_ROWS
 ) -> DataFrame:
-    """The pending candidates, each with a preview of its SQL."""
+    """The pending candidates, each with a preview of its SQL.
+
+    Each text is run in full, since one that fails after its first rows must not look sound.
+    """
+
+    def run_in_full(text: str) -> DataFrame:
+        count_in_full(result := session.query(text))
+        return result
+
     pending = candidates.where(SQL_REVIEW.is_waiting()).select("id", "generated_sql")
-    return _with_previews(pending, "generated_sql", session, session.query, size)
+    return _with_previews(pending, "generated_sql", session, run_in_full, size)
 
 
 def preview_waiting_views(

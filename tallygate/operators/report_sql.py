@@ -8,14 +8,14 @@ from typing import Generic, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, UnknownException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallygate.functions.names import by_position
 from tallygate.functions.sql_text import quote_name, without_catalog
 from tallygate.functions.text import is_filled
-from tallygate.runtime.dispatch import local_table, map_concurrently, run_through, work_list
+from tallygate.runtime.dispatch import aggregates_of, local_table, map_concurrently, work_list
 from tallygate.runtime.sessions import child_session
 from tallygate.schemas import DOUBLE, GOLD_TABLE, INT, LONG, TEXT, schema_of
 
@@ -31,6 +31,9 @@ _SETTINGS = {
 }
 # Nodes of an analysed plan that would run a shell command or a Java method.
 _RUNS_CODE = re.compile(r'"class":"[\w.]+\.(?:ScriptTransformation|CallMethodViaReflection)"')
+# The namespace of each catalog table or view in an analysed plan, and tables of other catalogs.
+_NAMESPACE = re.compile(r'\.TableIdentifier","table":"(?:[^"\\]|\\.)*","database":"([^"]*)"')
+_OTHER_CATALOG = re.compile(r'"class":"[\w.]+\.DataSourceV2Relation"')
 # The SQLSTATE classes for unsupported features, cardinality, bad data and bad syntax.
 _FAULT_OF_QUERY = re.compile(r"SQLSTATE: (?:0A|21|22|42)")
 
@@ -61,13 +64,14 @@ class Attempt(Generic[T, R]):
 class ReportSession:
     """A session of its own in which report SQL finds gold under its unqualified name.
 
-    The checks keep statements from changing anything. They do not replace the catalog's access
-    rules: a query can read any table that the application can.
+    The checks keep statements from changing anything, and from reading tables outside the gold
+    namespace, which is what keeps account names out of reports.
     """
 
     def __init__(self, spark: SparkSession, namespace: str = "", catalog_alias: str = ""):
         self.spark = child_session(spark, _SETTINGS)
         self._catalog_alias = catalog_alias
+        self._readable = {namespace.lower()}
         if namespace:
             self.spark.sql(f"USE {quote_name(namespace)}")
 
@@ -79,6 +83,7 @@ class ReportSession:
         shared = session.spark.conf.get("spark.sql.globalTempDatabase")
         session.spark.table(f"{shared}.{handover}").createTempView(table)
         session.spark.catalog.dropGlobalTempView(handover)
+        session._readable = _sources(_analysed_plan(session.spark.table(table)))
         return session
 
     def localized(self, text: str) -> str:
@@ -93,9 +98,15 @@ class ReportSession:
         # spark.sql runs a command at once. The grammar admits nothing but a query as a view's body,
         # and explaining the statement does not run it.
         self.spark.sql(f"EXPLAIN CREATE TEMPORARY VIEW report AS {text}")
-        result = self.spark.sql(text)
-        if _RUNS_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
+        return self.checked(self.spark.sql(text))
+
+    def checked(self, result: DataFrame) -> DataFrame:
+        """``result`` itself, however it was built, unless running it would break the rules."""
+        plan = _analysed_plan(result)
+        if _RUNS_CODE.search(plan):
             raise InvalidReport("A report may not run scripts or Java methods")
+        if forbidden := _sources(plan) - self._readable:
+            raise InvalidReport(f"A report may not read from {', '.join(sorted(forbidden))}")
         return result
 
     def view(self, name: str | None) -> DataFrame:
@@ -103,7 +114,7 @@ class ReportSession:
         found = self.spark.catalog.getTable(quote_name(name)) if name else None
         if found is None or found.name != name or found.tableType != "VIEW":
             raise InvalidReport(f"There is no view named {name!r}")
-        return self.spark.table(quote_name(name))
+        return self.checked(self.spark.table(quote_name(name)))
 
     def attempt_each(self, subjects: Iterable[T], action: Callable[[T], R]) -> list[Attempt[T, R]]:
         """Apply ``action`` to many reports at once. A report that is at fault stops no other.
@@ -127,9 +138,7 @@ class ReportSession:
 
 def count_in_full(result: DataFrame) -> int:
     """Count rows while computing every column, so that an error in any of them shows."""
-    observation = Observation()
-    run_through(by_position(result).observe(observation, F.count("*").alias("rows")))
-    return observation.get["rows"]
+    return aggregates_of(by_position(result), rows=F.count("*"))["rows"]
 
 
 def control_totals(candidates: DataFrame, session: ReportSession) -> DataFrame:
@@ -155,6 +164,15 @@ def control_totals(candidates: DataFrame, session: ReportSession) -> DataFrame:
     return local_table(candidates.sparkSession, rows, _TOTALS)
 
 
+def _analysed_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().analyzed().toJSON()
+
+
+def _sources(plan: str) -> set[str]:
+    namespaces = {namespace.lower() for namespace in _NAMESPACE.findall(plan)}
+    return namespaces | ({"another catalog"} if _OTHER_CATALOG.search(plan) else set())
+
+
 def _column_totals(result: DataFrame) -> list[tuple]:
     def figures(name: str, is_number: bool) -> Column:
         total = F.sum(F.col(name).cast("double")) if is_number else F.lit(None).cast("double")

@@ -3,12 +3,13 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
 from tallygate.functions.measures import fraud_count
 from tallygate.functions.names import by_position
-from tallygate.functions.sql_text import listed, template_query
+from tallygate.functions.sql_text import quote_name
 from tallygate.operators.report_sql import InvalidReport, ReportSession
 from tallygate.runtime.dispatch import local_table, work_list
 from tallygate.runtime.scratch import scratch_folder
@@ -49,14 +50,24 @@ def metadata_report(
     return grouped.agg(*map(F.expr, measures))
 
 
-def as_figures(report: DataFrame, name: str, dimension_count: int, null_text: str) -> DataFrame:
-    """A report of any shape as one row per group and measure, so that reports can share a table."""
+def defined_report(session: ReportSession, definition: Row, table: str = GOLD_TABLE) -> DataFrame:
+    """The result of one definition. What is checked is the very plan that will run."""
+    dimensions, measures = (_items(definition[name]) for name in ("dimensions", "measures"))
+    gold = session.spark.table(quote_name(table))
+    return session.checked(metadata_report(gold, dimensions, measures, definition.filters))
+
+
+def as_figures(report: DataFrame, name: str, dimension_count: int) -> DataFrame:
+    """A report of any shape as one row per group and measure, so that reports can share a table.
+
+    A measure that is no number, such as a date, has the value null.
+    """
     plain = by_position(report)
-    dimensions, measures = plain.columns[:dimension_count], plain.columns[dimension_count:]
-    labels = (F.coalesce(F.col(column).cast("string"), F.lit(null_text)) for column in dimensions)
+    dimensions, measures = plain.columns[:dimension_count], plain.schema[dimension_count:]
+    labels = (F.coalesce(F.col(column).cast("string"), F.lit("<null>")) for column in dimensions)
     values = (
-        F.struct(F.lit(alias).alias("measure"), F.col(column).try_cast("double").alias("value"))
-        for column, alias in zip(measures, report.columns[dimension_count:], strict=True)
+        F.struct(F.lit(alias).alias("measure"), _as_number(field).alias("value"))
+        for field, alias in zip(measures, report.columns[dimension_count:], strict=True)
     )
     return plain.select(
         F.lit(name).alias("report_name"),
@@ -74,26 +85,25 @@ def compute_reports(gold: DataFrame, live: DataFrame) -> tuple[DataFrame, DataFr
     folder = scratch_folder(spark, "reports")
 
     def compute(definition: Row) -> str:
-        dimensions, measures = definition.dimensions, definition.measures
-        report = metadata_report(
-            session.spark.table(GOLD_TABLE), dimensions, measures, definition.filters
-        )
-        session.query(definition.template)
-        path = (folder / uuid.uuid4().hex).path
-        as_figures(report, definition.report_name, len(dimensions), "<null>").write.parquet(path)
+        report, path = defined_report(session, definition), (folder / uuid.uuid4().hex).path
+        dimension_count = len(_items(definition.dimensions))
+        as_figures(report, definition.report_name, dimension_count).write.parquet(path)
         return path
 
-    wanted = live.select(
-        "report_name",
-        listed("dimensions").alias("dimensions"),
-        listed("measures").alias("measures"),
-        "filters",
-        template_query(GOLD_TABLE).alias("template"),
-    )
-    attempts = session.attempt_each(work_list(wanted, *wanted.columns), compute)
+    wanted = work_list(live, "report_name", "dimensions", "measures", "filters")
+    attempts = session.attempt_each(wanted, compute)
     written = [attempt.result for attempt in attempts if attempt.result]
     outcomes = ((attempt.subject.report_name, attempt.error) for attempt in attempts)
     return (
         spark.read.schema(FIGURES).parquet(*written),
         local_table(spark, outcomes, schema_of(report_name=TEXT, error=TEXT)),
     )
+
+
+def _items(listed: list[str | None] | None) -> list[str]:
+    return [item for item in listed or () if item is not None]
+
+
+def _as_number(field: StructField) -> Column:
+    is_castable = isinstance(field.dataType, NumericType | BooleanType | StringType)
+    return (F.col(field.name) if is_castable else F.lit(None)).try_cast("double")

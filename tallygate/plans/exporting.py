@@ -4,23 +4,16 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.dates import run_time
 from tallygate.functions.text import or_default
 from tallygate.operators.exports import name_drafts
-from tallygate.operators.manifests import (
-    DRAFT_CSV,
-    DRAFT_MANIFEST,
-    build_manifests,
-    manifest_lines,
-    part_artifacts,
-    select_all_from_view,
-)
+from tallygate.operators.manifests import DRAFT_CSV, DRAFT_MANIFEST, manifest_lines
 from tallygate.runtime.dispatch import local_table
 from tallygate.runtime.folders import Folder
-from tallygate.runtime.scratch import materialize, materialize_counted
+from tallygate.runtime.scratch import materialize_counted
 from tallygate.schemas import LONG, TEXT, schema_of
 from tallygate.sources.csv_export import list_parts, write_csv
 from tallygate.sources.file_store import FileStore
@@ -29,6 +22,7 @@ from tallygate.sources.runs import HighWaterMark
 from tallygate.sources.warehouse import Warehouse
 
 _EXPORT = schema_of(
+    base=TEXT,
     id=TEXT,
     report_name=TEXT,
     export_format=TEXT,
@@ -65,13 +59,11 @@ def export_csv_draft(
     spark = report.sparkSession
     draft = Draft(store.folder / (base + DRAFT_CSV), store.folder / (base + DRAFT_MANIFEST))
     row_count = write_csv(report, draft.data)
-    export_id = str(uuid.uuid4())
-    record = (export_id, report_name, "csv", row_count, owner, filters, sql)
-    export = local_table(spark, [record], _EXPORT)
+    record = (base, str(uuid.uuid4()), report_name, "csv", row_count, owner, filters, sql)
     path = F.concat(F.lit(f"{base}{DRAFT_CSV}/"), "part")
-    parts = list_parts(spark, [draft.data]).withColumns({"id": F.lit(export_id), "path": path})
-    manifest = build_manifests(export, part_artifacts(materialize(parts, "parts")), run_time(now))
-    store.write_lines(manifest_lines(manifest, F.lit(base + DRAFT_MANIFEST)))
+    parts = list_parts(spark, [draft.data]).withColumns({"base": F.lit(base), "path": path})
+    export = local_table(spark, [record], _EXPORT)
+    store.write_all_lines(manifest_lines(export, parts, run_time(now)))
     return draft
 
 
@@ -90,37 +82,22 @@ def reserve_paths(warehouse: Warehouse, candidates: DataFrame, now: datetime) ->
 def write_drafts(
     warehouse: Warehouse, drafts: DataFrame, parts: DataFrame, now: datetime
 ) -> DataFrame:
-    """Put each draft and then its manifest into the store. Returns the ``write_error`` per ``id``.
+    """Put each draft into the store. Returns ``id`` and ``write_error`` of those that failed.
 
-    Each draft is a copy of the ``parts`` of its ``export``. A single part becomes a plain file, and
-    several become a folder of that name.
+    A draft is a folder with a copy of the ``parts`` of its ``export``, however many those are. Once
+    they are all there, it gets its marker and its manifest.
     """
-    is_folder = F.count("*").over(Window.partitionBy("export")) > 1
-    parts = materialize(parts.withColumn("is_folder", is_folder), "parts")
-    draft_path = F.concat("base", F.lit(DRAFT_CSV))
-    files = (
-        drafts.select("id", "base", "export")
-        .join(parts, "export")
-        .withColumn("path", F.concat_ws("/", draft_path, F.when(F.col("is_folder"), F.col("part"))))
-    )
-    markers = files.where("is_folder").select(
-        "id",
-        F.concat(draft_path, F.lit(f"/{FOLDER_MARKER}")).alias("path"),
-        F.lit("").alias("content"),
-    )
-    orders = files.unionByName(markers.distinct(), allowMissingColumns=True)
-    write_errors = (
-        warehouse.files.write(orders, keep=["id"])
-        .dropna(subset="error")
-        .groupBy("id")
-        .agg(F.min("error").alias("write_error"))
-    )
-    exports = drafts.join(write_errors, "id", "left_anti").withColumns(
-        {
-            "owner": or_default("created_by", None),
-            "sql": select_all_from_view(warehouse.layout.gold_namespace),
-        }
+    folder = F.concat("base", F.lit(f"{DRAFT_CSV}/"))
+    files = drafts.select("id", "base", "export").join(parts, "export")
+    files = files.withColumn("path", F.concat(folder, "part"))
+    uncopied = warehouse.files.write(files, keep=["id"]).select("id", "error").dropna()
+
+    copied = drafts.join(uncopied, "id", "left_anti").withColumns(
+        {"owner": or_default("created_by", None), "sql": F.col("generated_sql")}
     )
-    manifests = build_manifests(exports, part_artifacts(files), now)
-    warehouse.files.write_lines(manifest_lines(manifests, F.concat("base", F.lit(DRAFT_MANIFEST))))
-    return write_errors
+    marker, manifest = F.concat(folder, F.lit(FOLDER_MARKER)), F.concat("base", F.lit(DRAFT_MANIFEST))
+    lines = manifest_lines(copied, files.join(uncopied, "id", "left_anti"), now)
+    unwritten = warehouse.files.write_lines(lines.union(copied.select(marker, F.lit(0), F.lit(""))))
+    owners = drafts.select("id", F.explode(F.array(marker, manifest)).alias("path"))
+    failures = uncopied.union(unwritten.join(owners, "path").select("id", "error"))
+    return failures.groupBy("id").agg(F.min("error").alias("write_error"))

@@ -2,24 +2,21 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.dates import run_time
 from tallygate.functions.links import store_path
 from tallygate.functions.sql_text import listed
 from tallygate.operators.authoring import Model
-from tallygate.operators.reports import FIGURES, as_figures
+from tallygate.operators.lookups import Lookup
 from tallygate.operators.reviews import REPORT_REVIEW, SQL_REVIEW, Stage
 from tallygate.plans.authoring import review_report, review_sql, stage_report_sql
 from tallygate.plans.drafting import draft_reports
 from tallygate.plans.loading import build_gold, build_silver
 from tallygate.plans.publishing import publish_reports
-from tallygate.runtime.dispatch import local_table, map_concurrently, work_list
-from tallygate.schemas import PUBLISHED, TEXT, schema_of
-from tallygate.sources.csv_export import read_csv
+from tallygate.schemas import PUBLISHED
 from tallygate.sources.tables import Table
 from tallygate.sources.warehouse import Warehouse
 
@@ -64,7 +61,6 @@ def run_lifecycle(
 
 def published_figures(warehouse: Warehouse, definitions: DataFrame) -> DataFrame:
     """Read the final CSV files of the defined reports back, as one row per data row and measure."""
-    spark = warehouse.spark
     files = (
         warehouse.report_candidates.read()
         .where(F.col("status") == PUBLISHED)
@@ -76,12 +72,18 @@ def published_figures(warehouse: Warehouse, definitions: DataFrame) -> DataFrame
             F.size(listed("dimensions")).alias("dimension_count"),
         )
     )
-
-    def read_back(file: Row) -> DataFrame:
-        rows = read_csv(warehouse.files.folder / file.path)
-        figures = as_figures(rows, file.report_name, file.dimension_count, null_text="")
-        return figures.withColumn("status", F.lit(file.status))
-
-    nothing = local_table(spark, [], schema_of(*FIGURES, status=TEXT))
-    reports = map_concurrently(spark, read_back, work_list(files, *files.columns))
-    return reduce(DataFrame.union, reports, nothing)
+    records = warehouse.files.read_records(warehouse.files.parts(files))
+    count = F.col("dimension_count")
+    measures = F.slice(F.arrays_zip("header", "fields"), count + 1, F.size("header"))
+    return (
+        Lookup(files, "path")
+        .attach_to(records, "fields")
+        .select("*", F.explode(measures).alias("cell"))
+        .select(
+            "report_name",
+            F.array_join(F.slice("fields", 1, count), "|").alias("group_key"),
+            F.col("cell.header").alias("measure"),
+            F.col("cell.fields").try_cast("double").alias("value"),
+            "status",
+        )
+    )

@@ -2,15 +2,23 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.dates import EPOCH, STEPS_PER_DAY, run_time, step_week
 from tallygate.operators.layers import bronze_to_gold, bronze_to_silver, fraud_flag
 from tallygate.operators.line_checks import Delivery
 from tallygate.operators.repeats import unseen_payments
-from tallygate.runtime.dispatch import run_concurrently
-from tallygate.schemas import SOURCE_FIELDS
+from tallygate.runtime.dispatch import map_concurrently, run_concurrently
+from tallygate.runtime.folders import Folder
+from tallygate.schemas import BRONZE, SOURCE_FIELDS
+from tallygate.sources.deliveries import (
+    ORIGIN,
+    check_folder,
+    hidden_files,
+    is_good_line,
+    rejected_lines,
+)
 from tallygate.sources.runs import HighWaterMark
 from tallygate.sources.tables import Table
 from tallygate.sources.warehouse import Warehouse
@@ -18,23 +26,21 @@ from tallygate.sources.warehouse import Warehouse
 
 def load_bronze(warehouse: Warehouse, payments: DataFrame, now: datetime | None = None) -> None:
     """Replace bronze by ``payments``, each with a ``row_id`` and the time at which it landed."""
-    warehouse.bronze.replace(_stamped(payments, 1, run_time(now)))
-    # What a stopped merge had staged belongs to the table that was just replaced.
-    warehouse.current_run("merge").finish()
+    warehouse.bronze.replace(_stamped(payments, F.monotonically_increasing_id() + 1, now))
+    _abandon_stopped_merge(warehouse)
 
 
-def load_delivery(warehouse: Warehouse, delivery: Delivery, now: datetime | None = None) -> None:
-    """Replace bronze by the good lines of a delivery, and put the others in quarantine."""
-    run_concurrently(
-        warehouse.spark,
-        lambda: load_bronze(warehouse, delivery.payments, now),
-        lambda: quarantine_lines(warehouse, delivery),
-    )
+def load_delivery(warehouse: Warehouse, folder: str, now: datetime | None = None) -> None:
+    """Replace bronze by the good lines of the files in ``folder``, and quarantine the others."""
+    good, rejected = _sift(warehouse.bronze, check_folder(warehouse.spark, folder), 1, now)
+    quarantine_lines(warehouse, rejected.union(hidden_files(warehouse.spark, folder)))
+    warehouse.bronze.replace_by_files(good, BRONZE)
+    _abandon_stopped_merge(warehouse)
 
 
-def quarantine_lines(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Add the delivery's unreadable lines to the quarantine, unless they are there already."""
-    warehouse.quarantine.append_missing(delivery.rejected, key=["file_name", "line_no", "line"])
+def quarantine_lines(warehouse: Warehouse, rejected: DataFrame) -> None:
+    """Add unreadable lines to the quarantine, unless they are there already."""
+    warehouse.quarantine.append_missing(rejected, key=["file_name", "line_no", "line"])
 
 
 def build_silver(warehouse: Warehouse, bronze_table: str | None = None) -> None:
@@ -52,12 +58,25 @@ def append_to_layers(
     warehouse: Warehouse, payments: DataFrame, token: str, now: datetime | None = None
 ) -> None:
     """Add payments to all three layers, exactly once per ``token``."""
-    if not warehouse.gold.is_staged(token):
-        bronze = _stage_numbered(warehouse.bronze, payments, token, run_time(now))
-        silver = warehouse.silver.stage(bronze_to_silver(bronze), token)
-        warehouse.gold.stage(fraud_flag(silver), token)
-    for layer in warehouse.layers.values():
-        layer.commit(token)
+    row_id = F.monotonically_increasing_id() + _row_ids(warehouse.bronze).read() + 1
+    warehouse.bronze.stage(_stamped(payments, row_id, now), token)
+    _carry_through_layers(warehouse, token)
+
+
+def append_lines(
+    warehouse: Warehouse, checked: DataFrame, token: str, now: datetime | None = None
+) -> None:
+    """Add good lines to all three layers and others to quarantine, exactly once per ``token``."""
+    bronze = warehouse.bronze
+    good, rejected = _sift(bronze, checked, _row_ids(bronze).read() + 1, now)
+    # Line numbers are counted over the good lines too, so this comes before those are moved.
+    warehouse.quarantine.stage(rejected, token)
+    bronze.stage_files(good, BRONZE, token)
+    run_concurrently(
+        warehouse.spark,
+        lambda: _carry_through_layers(warehouse, token),
+        lambda: warehouse.quarantine.commit(token),
+    )
 
 
 def merge_delivery(warehouse: Warehouse, delivery: Delivery, now: datetime | None = None) -> None:
@@ -68,7 +87,7 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery, now: datetime | Non
     run = warehouse.current_run("merge")
     if warehouse.bronze.is_staged(run.token):
         # A merge was stopped. Its rows have to reach every layer before new ones are added.
-        append_to_layers(warehouse, delivery.payments.limit(0), run.token)
+        _carry_through_layers(warehouse, run.token)
         run.finish()
         run = warehouse.current_run("merge")
 
@@ -79,7 +98,7 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery, now: datetime | Non
         append_to_layers(warehouse, unseen, run.token, now)
 
     run_concurrently(
-        warehouse.spark, append_new_payments, lambda: quarantine_lines(warehouse, delivery)
+        warehouse.spark, append_new_payments, lambda: quarantine_lines(warehouse, delivery.rejected)
     )
     run.finish()
 
@@ -89,7 +108,8 @@ def backfill_gold(
 ) -> None:
     """Rebuild the dates ``first`` to ``last`` of a gold table that is stored by date.
 
-    No file of another date is written. ``bronze`` defaults to the warehouse's own.
+    All of them change at once, and no file of another date is written.
+    ``bronze`` defaults to the warehouse's own.
     """
     bronze = warehouse.bronze.read() if bronze is None else bronze
     # The date is derived, so only a bound on the step lets the scan skip files.
@@ -101,20 +121,49 @@ def backfill_gold(
     warehouse.gold.replace_partitions(rows, dates)
 
 
-def _stage_numbered(bronze: Table, payments: DataFrame, token: str, now: datetime) -> DataFrame:
-    """Stage payments under unused row ids. Only the first append has to scan bronze for them."""
+def _sift(
+    bronze: Table, checked: DataFrame, first_row_id: int, now: datetime | None
+) -> tuple[Folder, DataFrame]:
+    """Write checked lines once, the good ones apart from the rest and ready to be bronze's files.
+
+    Returns the folder of those files, and the rejected lines.
+    """
+    folder = bronze.new_files()
+    lines = _stamped(checked, F.col(ORIGIN)["serial"] + first_row_id, now)
+    lines.withColumn("good", is_good_line()).write.partitionBy("good").parquet(folder.path)
+    stored = bronze.spark.read.schema(lines.schema).parquet(folder.path)
+    return folder / "good=true", rejected_lines(stored)
 
-    def highest_row_id(rows: DataFrame) -> int:
-        return rows.agg(F.max("row_id")).first()[0] or 0
 
-    row_ids = HighWaterMark(bronze.location / "_row_ids")
+def _carry_through_layers(warehouse: Warehouse, token: str) -> None:
+    """Stage in silver and gold what is staged in bronze, and only then commit any of them."""
+    if not warehouse.gold.is_staged(token):
+        bronze = warehouse.bronze.read_staged(token)
+        run_concurrently(
+            warehouse.spark,
+            lambda: _row_ids(warehouse.bronze).raise_to(_highest_row_id(bronze)),
+            lambda: warehouse.silver.stage(bronze_to_silver(bronze), token),
+        )
+        warehouse.gold.stage(fraud_flag(warehouse.silver.read_staged(token)), token)
+    map_concurrently(warehouse.spark, lambda layer: layer.commit(token), warehouse.layers.values())
+
+
+def _abandon_stopped_merge(warehouse: Warehouse) -> None:
+    """What it had staged belongs to the bronze table that was just replaced."""
+    warehouse.current_run("merge").finish()
+
+
+def _row_ids(bronze: Table) -> HighWaterMark:
+    """The highest row id in use. Only the first append has to scan bronze for it."""
+    row_ids = HighWaterMark(bronze.version.folder / "_row_ids")
     if row_ids.read() is None:
-        row_ids.raise_to(highest_row_id(bronze.read()))
-    staged = bronze.stage(_stamped(payments, row_ids.read() + 1, now), token)
-    row_ids.raise_to(highest_row_id(staged))
-    return staged
+        row_ids.raise_to(_highest_row_id(bronze.read()))
+    return row_ids
+
+
+def _highest_row_id(rows: DataFrame) -> int:
+    return rows.agg(F.max("row_id")).first()[0] or 0
 
 
-def _stamped(payments: DataFrame, first_row_id: int, now: datetime) -> DataFrame:
-    row_id = F.monotonically_increasing_id() + first_row_id
-    return payments.select(row_id.alias("row_id"), "*", F.lit(now).alias("landed_at"))
+def _stamped(payments: DataFrame, row_id: Column, now: datetime | None) -> DataFrame:
+    return payments.select(row_id.alias("row_id"), "*", F.lit(run_time(now)).alias("landed_at"))

@@ -37,12 +37,13 @@ def publish_reports(
     moves = promote_drafts(warehouse, base_url)
     links = materialize(first_links(moves.where(F.col("error").isNull())), "links")
     published = mark_published(reports.join(links, "id", "left_semi"), links, now)
-    run_concurrently(
+    unwritten, _ = run_concurrently(
         warehouse.spark,
         lambda: _write_final_manifests(warehouse, published),
         lambda: queue_notifications(warehouse, published, default_recipient),
-        lambda: warehouse.record_failures("publish_reports", moves, "src", now),
     )
+    failures = unwritten.union(moves.select("src", "error"))
+    warehouse.record_failures("publish_reports", failures, "path", now)
     registry.replace(mark_published(reports, links, now))
     return published
 
@@ -50,7 +51,7 @@ def publish_reports(
 def promote_drafts(warehouse: Warehouse, base_url: str) -> DataFrame:
     """Give the files of approved reports their final names. Returns each move and its ``error``."""
     moves = planned_moves(warehouse.report_candidates.read(), base_url)
-    return moves.join(warehouse.files.move(moves), "dst")
+    return moves.join(warehouse.files.move(moves), "dst", "left")
 
 
 def queue_notifications(
@@ -61,7 +62,8 @@ def queue_notifications(
     warehouse.outbox.append_missing(messages, key=["id", "report_url"])
 
 
-def _write_final_manifests(warehouse: Warehouse, published: DataFrame) -> None:
-    """The draft's manifest stays as the record of what was approved."""
+def _write_final_manifests(warehouse: Warehouse, published: DataFrame) -> DataFrame:
+    """Returns those that failed. The draft's manifest stays as the record of what was approved."""
+    store = warehouse.files
     paths = published.select(store_path(F.col("draft_manifest_path")).alias("path"))
-    warehouse.files.write_lines(final_manifest_lines(warehouse.files.read_lines(paths)))
+    return store.write_lines(final_manifest_lines(store.read_lines(store.parts(paths))))

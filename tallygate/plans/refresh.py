@@ -6,7 +6,7 @@ from tallygate.operators.authoring import Model
 from tallygate.plans.authoring import stage_report_sql
 from tallygate.plans.loading import build_gold, build_silver, load_bronze, load_delivery
 from tallygate.sources.definition_files import read_definitions
-from tallygate.sources.deliveries import csv_ingest, read_delivery
+from tallygate.sources.deliveries import csv_ingest
 from tallygate.sources.warehouse import Warehouse
 
 TASKS = ("bronze", "silver", "gold", "generate")
@@ -35,7 +35,7 @@ def refresh(
         if infer_schema:
             load_bronze(warehouse, csv_ingest(spark, csv_folder), now)
         else:
-            load_delivery(warehouse, read_delivery(spark, csv_folder), now)
+            load_delivery(warehouse, csv_folder, now)
 
     def generate() -> None:
         definitions = read_definitions(spark, definitions_file)

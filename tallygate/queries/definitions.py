@@ -165,7 +165,8 @@ def model_sql_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL for every uploaded report request, from the model that the session names.
 
     The model sees the request and gold's schema only. Where it fails, or if no model is named in
-    ``spark.tallygate.model``, the template stands in; ``author`` tells which it was.
+    ``spark.tallygate.model``, the template stands in; ``author`` tells which it was. A request
+    that gets SQL from neither is kept, and ``error_text`` says why.
     """
     entries = definitions.scan_entries(read_table(spark, data_dir, "definition_files"))
     generated = authoring.generate_sql(
@@ -174,7 +175,9 @@ def model_sql_generation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_gold(spark, data_dir).schema,
         authoring.configured_model(spark),
     )
-    return generated.select("file_id", "pos", "report_name", "prompt", "generated_sql", "author")
+    return generated.select(
+        "file_id", "pos", "report_name", "prompt", "generated_sql", "author", "error_text"
+    )
 
 
 def generate_sql_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

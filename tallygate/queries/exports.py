@@ -12,6 +12,7 @@ from tallygate.runtime.scratch import scratch_folder
 from tallygate.schemas import DOUBLE, GOLD, GOLD_TABLE, MANIFEST
 from tallygate.sources.csv_export import read_csv
 from tallygate.sources.datasets import read_table
+from tallygate.sources.file_store import ArchivedFiles
 from tallygate.sources.warehouse import Layout
 
 
@@ -31,7 +32,7 @@ def export_csv_draft(spark: SparkSession, data_dir: str) -> DataFrame:
         sql=f"SELECT * FROM {GOLD_TABLE}",
         now=RUN_TIME,
     )
-    (row_count,) = spark.read.json(draft.manifest.path, MANIFEST).select("row_count").first()
+    (row_count,) = spark.read.json(draft.manifest.path, "row_count long", multiLine=True).first()
     return read_csv(draft.data, GOLD).withColumn("manifest_rows", F.lit(row_count).cast("long"))
 
 
@@ -103,7 +104,7 @@ def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the JSON manifest of every tracked export, and read back one row per artifact."""
     records = manifests.tracked_manifests(
         read_table(spark, data_dir, "report_candidates"),
-        read_table(spark, data_dir, "stored_files"),
+        ArchivedFiles(read_table(spark, data_dir, "stored_files")),
         Layout.gold_namespace,
         RUN_TIME,
     )
@@ -137,3 +138,42 @@ SELECT id, report_name, export_format, report_owner AS owner, filters,
        pos, type, path, sha256, '/files/' || path AS files_url
 FROM tracked LEFT JOIN artifacts USING (id)
 """
+
+
+def verify_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each file that a manifest lists still has its checksum and its number of rows."""
+    files = ArchivedFiles(read_table(spark, data_dir, "stored_files"))
+    return manifests.verify_manifests(read_table(spark, data_dir, "stored_manifests"), files)
+
+
+VERIFY_MANIFESTS_SQL = r"""
+WITH parsed AS (
+    SELECT manifest_id, CASE WHEN json_valid(content) THEN content END AS valid,
+           CASE WHEN json_type(valid) = 'OBJECT' THEN valid END AS manifest
+    FROM stored_manifests
+),
+entries AS (
+    SELECT manifest_id, manifest, pos::INT AS pos, (entry ->> 'type') = 'csv' AS is_csv,
+           lower(entry ->> 'sha256') AS expected_sha256,
+           regexp_replace(regexp_replace(trim(entry ->> 'path', ' '), '^https?://[^/]*', ''),
+                          '^(store:/|/files/|/+)', '') AS src
+    FROM parsed LEFT JOIN (
+        SELECT manifest_id, unnest(items) AS entry, generate_subscripts(items, 1) - 1 AS pos
+        FROM (SELECT manifest_id, json_extract(manifest, '$.artifacts[*]') AS items FROM parsed)
+    ) USING (manifest_id)
+)
+SELECT manifest_id, pos, coalesce(s.path, d.path) AS file_path, expected_sha256,
+       sha256(coalesce(s.content, d.content)) AS actual_sha256,
+       CASE WHEN is_csv THEN (manifest ->> 'row_count')::BIGINT END AS expected_rows,
+       CASE WHEN is_csv AND file_path IS NOT NULL THEN greatest(len(list_filter(
+           regexp_extract_all(hex(coalesce(s.content, d.content)), '..'), lambda b: b = '0A'
+       )) - 1, 0) END AS actual_rows,
+       CASE WHEN manifest IS NULL THEN 'unreadable' WHEN pos IS NULL THEN 'no_artifacts'
+            WHEN file_path IS NULL THEN 'missing'
+            WHEN expected_rows <> actual_rows THEN 'rows_differ'
+            WHEN expected_sha256 <> actual_sha256 THEN 'checksum_differs'
+            WHEN expected_sha256 IS NULL OR is_csv AND expected_rows IS NULL THEN 'unverified'
+            ELSE 'ok' END AS verdict
+FROM entries LEFT JOIN stored_files s ON s.path = src
+LEFT JOIN stored_files d ON d.path = regexp_replace(src, '^(.*)_DRAFT\.([^/]*)$', '\1.\2')
+"""

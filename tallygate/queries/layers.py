@@ -21,10 +21,9 @@ from tallygate.queries.inputs import (
 from tallygate.queries.shared_sql import CHECKED_LINES_CTE, GOLD_CTE, LIVE_CTE
 from tallygate.runtime.dispatch import run_concurrently
 from tallygate.schemas import SOURCE_FIELDS
+from tallygate.sources.catalog import create_namespace
 from tallygate.sources.datasets import mount_table, read_table
-from tallygate.sources.deliveries import read_delivery
 from tallygate.sources.replay import restore_delivery
-from tallygate.sources.tables import create_namespace
 from tallygate.sources.warehouse import Warehouse
 
 
@@ -32,7 +31,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files, and return the source fields of the stored bronze table."""
     folder = restore_delivery(read_table(spark, data_dir, "payment_lines"))
     warehouse = scratch_warehouse(spark)
-    loading.load_delivery(warehouse, read_delivery(spark, folder), RUN_TIME)
+    loading.load_delivery(warehouse, folder, RUN_TIME)
     return warehouse.bronze.read().select(*SOURCE_FIELDS.names)
 
 
@@ -130,7 +129,8 @@ GROUP BY ALL
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine: each delivered line that cannot be loaded, and why."""
     warehouse = scratch_warehouse(spark)
-    loading.quarantine_lines(warehouse, check_archive(read_table(spark, data_dir, "payment_lines")))
+    delivery = check_archive(read_table(spark, data_dir, "payment_lines"))
+    loading.quarantine_lines(warehouse, delivery.rejected)
     return warehouse.quarantine.read()
 
 

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.operators import reports
+from tallygate.operators.cells import CELL, numbered_cells
+from tallygate.operators.lookups import Lookup
 from tallygate.operators.report_sql import ReportSession, control_totals
+from tallygate.plans.reading import fetch_reports
 from tallygate.queries.inputs import RUN_TIME, read_gold, read_live_definitions, scratch_warehouse
 from tallygate.queries.shared_sql import GOLD_CTE
-from tallygate.schemas import APPROVED
+from tallygate.schemas import APPROVED, INT, TEXT, schema_of
 from tallygate.sources.datasets import read_table
 
 
@@ -49,3 +52,19 @@ def run_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = control_totals(approved, ReportSession.over(read_gold(spark, data_dir)))
     scratch_warehouse(spark).record_failures("run_report_sql", totals, "id", RUN_TIME)
     return totals.drop("error")
+
+
+def fetch_report_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every approved report's whole result, as one row per report, result row and column."""
+    warehouse = scratch_warehouse(
+        spark,
+        gold=read_gold(spark, data_dir),
+        sql_candidates=read_table(spark, data_dir, "sql_candidates"),
+    )
+    fetched, _ = fetch_reports(warehouse, now=RUN_TIME)
+    results = {report.sql: report.result for report in fetched.values()}
+    index = {sql: place for place, sql in enumerate(results)}
+    names = ((index[report.sql], name, report.id) for name, report in fetched.items())
+    names = local_table(spark, names, schema_of(result=INT, report_name=TEXT, id=TEXT))
+    cells = Lookup(names, "result").attach_to(numbered_cells(spark, [*results.values()]), "row_no")
+    return cells.select("report_name", "id", "row_no", *CELL.names)

@@ -8,11 +8,13 @@ from tallygate.operators.equivalence import match_definitions
 from tallygate.operators.previews import preview_pending_sql, preview_waiting_views
 from tallygate.operators.report_sql import ReportSession
 from tallygate.plans import authoring
-from tallygate.plans.views import report_session, restore_views
+from tallygate.plans.reading import review_drafts
+from tallygate.plans.views import create_drafted_views, report_session
 from tallygate.queries.inputs import BASE_URL, read_gold, read_live_definitions, scratch_warehouse
 from tallygate.queries.shared_sql import LINKS_CTE
 from tallygate.schemas import REPORT_STAGE, SQL_STAGE
 from tallygate.sources.datasets import read_table
+from tallygate.sources.file_store import ArchivedFiles
 
 _DECISIONS_CTE = """
 decisions AS (
@@ -61,7 +63,7 @@ def preview_view(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "report_candidates")
     warehouse = scratch_warehouse(spark, gold=read_gold(spark, data_dir))
     session = report_session(warehouse)
-    restore_views(session, reports)
+    create_drafted_views(session, reports)
     previews = preview_waiting_views(reports, session)
     stored = authoring.store_previews(warehouse, REPORT_STAGE, previews)
     return stored.select("id", "view_name", *_preview_summary())
@@ -79,6 +81,55 @@ FROM links WHERE status = 'ready_for_business'
 """
 
 
+def draft_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each waiting draft's link, and how many records differ from the last published file."""
+    reports = read_table(spark, data_dir, "report_candidates")
+    files = ArchivedFiles(read_table(spark, data_dir, "stored_files"))
+    warehouse = scratch_warehouse(spark, report_candidates=reports)
+    return review_drafts(warehouse, BASE_URL, key_fields=2, files=files)
+
+
+DRAFT_CHANGES_SQL = rf"""
+WITH {LINKS_CTE},
+filed AS (
+    SELECT * FROM report_candidates JOIN (
+        SELECT id, arg_min(src, pos) AS path FROM links
+        WHERE src LIKE '%.csv' AND src IN (SELECT path FROM stored_files) GROUP BY id
+    ) USING (id)
+),
+drafts AS (
+    SELECT d.id, d.report_name, d.path, p.id AS published_id, p.path AS published_path
+    FROM filed d LEFT JOIN filed p
+      ON p.status = 'published' AND p.report_name = d.report_name AND p.published_at <= d.created_at
+    WHERE d.status = 'ready_for_business'
+    QUALIFY row_number() OVER (PARTITION BY d.id ORDER BY p.published_at DESC, p.id DESC) = 1
+),
+lines AS (
+    SELECT path, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no
+    FROM (SELECT path, string_split(decode(content, 'replace'), chr(10)) AS texts FROM stored_files)
+),
+records AS (
+    SELECT *, row_number() OVER (PARTITION BY path, key ORDER BY line_no) AS turn
+    FROM (SELECT *, [CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
+                     FOR field IN regexp_extract_all(line || ',,', '("(?:[^"]|"")*"|[^,]*),', 1)[:2]
+                    ] AS key
+          FROM lines WHERE line_no > 1 AND line <> '')
+),
+pairs AS (
+    SELECT id, o.line AS old_line, n.line AS new_line
+    FROM (SELECT id, r.* FROM drafts d JOIN records r ON r.path = d.published_path) o
+    FULL JOIN (SELECT id, r.* FROM drafts d JOIN records r ON r.path = d.path) n
+    USING (id, key, turn)
+)
+SELECT id, report_name, '{BASE_URL}/files/' || path AS draft_url, published_id,
+       count(new_line) FILTER (old_line IS NULL) AS rows_added,
+       count(old_line) FILTER (new_line IS NULL) AS rows_removed,
+       count(*) FILTER (old_line <> new_line) AS rows_changed,
+       count(*) FILTER (old_line = new_line) AS rows_same
+FROM drafts LEFT JOIN pairs USING (id) GROUP BY ALL
+"""
+
+
 def sql_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pending query differs from the one last approved for its report."""
     return reviews.sql_drift(read_table(spark, data_dir, "sql_candidates"))

@@ -141,6 +141,9 @@ REVIEW_DECISIONS = schema_of(
 )
 
 STORED_FILES = schema_of(path=TEXT, content=BINARY, modified_at=TIMESTAMP)
+STORED_MANIFESTS = schema_of(manifest_id=LONG, path=TEXT, content=TEXT, modified_at=TIMESTAMP)
+
+DRAFT_DIFFERENCES = schema_of(id=TEXT, change=TEXT, old_line=TEXT, new_line=TEXT)
 
 VIEW_SNAPSHOTS = schema_of(
     ai_id=TEXT,
@@ -162,7 +165,6 @@ MANIFEST = schema_of(
     owner=TEXT,
     filters=TEXT,
     sql=TEXT,
-    page=INT,
     artifacts=ArrayType(ARTIFACT),
 )
 

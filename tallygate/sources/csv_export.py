@@ -15,11 +15,11 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from tallygate.functions.links import file_name
 from tallygate.functions.names import by_position
 from tallygate.runtime.folders import Folder
-
-# Bounds a part file, which is loaded whole to be checksummed.
-ROWS_PER_PART = 250_000
+from tallygate.runtime.scratch import materialize
+from tallygate.sources.file_store import digest_files
 
 _DIALECT = {
     "header": True,
@@ -32,14 +32,14 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: Folder, rows_per_part: int = ROWS_PER_PART) -> int:
+def write_csv(rows: DataFrame, folder: Folder) -> int:
     """Write all rows as headered UTF-8 part files, and return their number.
 
+    Each task writes one part, so the session's settings for the bytes of a partition size the parts.
     Null and empty text are empty fields, and nested values are JSON. An empty result gives one
     file that holds the header.
     """
-    names, plain = rows.columns, by_position(rows)
-    flat = plain.select(*(_flat(F.col(field.name), field.dataType) for field in plain.schema))
+    names, flat = rows.columns, flattened(by_position(rows))
     # A lone empty field has to be quoted, or its row would be an empty line and get lost.
     empty = '""' if len(names) == 1 else ""
     written = Observation()
@@ -47,7 +47,6 @@ def write_csv(rows: DataFrame, folder: Folder, rows_per_part: int = ROWS_PER_PAR
         flat.observe(written, F.count("*").alias("rows"))
         .toDF(*names)
         .write.options(**_DIALECT, nullValue=empty, emptyValue=empty)
-        .option("maxRecordsPerFile", rows_per_part)
         .csv(folder.path)
     )
     return written.get["rows"]
@@ -59,14 +58,26 @@ def read_csv(export: Folder, schema: StructType | None = None) -> DataFrame:
 
 
 def list_parts(spark: SparkSession, exports: Sequence[Folder]) -> DataFrame:
-    """Per part file: its ``source`` URI, ``export`` folder name, ``part`` name and ``sha256``."""
-    files = spark.read.format("binaryFile").load([export.path for export in exports])
-    return files.select(
-        F.col("_metadata.file_path").alias("source"),
-        F.split_part("path", F.lit("/"), F.lit(-2)).alias("export"),
-        F.col("_metadata.file_name").alias("part"),
-        F.sha2("content", 256).alias("sha256"),
+    """Per part file: its ``source`` URI, ``export`` folder name, ``part`` name and ``sha256``.
+
+    ``place`` orders the parts of an export by the task that wrote them, and is 1 for the first.
+    """
+    files = spark.read.load([export.path for export in exports], "binaryFile")
+    parts = digest_files(files.select("_metadata.file_path")).select(
+        F.col("uri").alias("source"),
+        F.split_part("uri", F.lit("/"), F.lit(-2)).alias("export"),
+        file_name(F.col("uri")).alias("part"),
+        "sha256",
     )
+    # The first task always writes a part, even if it has no rows.
+    task = F.regexp_extract("part", r"\Apart-([0-9]+)", 1).cast("long")
+    return materialize(parts.withColumn("place", task + 1), "parts")
+
+
+def flattened(rows: DataFrame) -> DataFrame:
+    """Rows with plainly named columns, with nested values as JSON and intervals as text."""
+    values = (_flat(F.col(field.name), field.dataType).alias(field.name) for field in rows.schema)
+    return rows.select(*values)
 
 
 def _flat(value: Column, data_type: DataType) -> Column:

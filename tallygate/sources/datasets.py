@@ -15,6 +15,7 @@ TABLES = {
     "report_candidates": schemas.REPORT_CANDIDATES,
     "review_decisions": schemas.REVIEW_DECISIONS,
     "stored_files": schemas.STORED_FILES,
+    "stored_manifests": schemas.STORED_MANIFESTS,
 }
 
 

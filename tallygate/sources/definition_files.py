@@ -14,7 +14,7 @@ def read_definitions(spark: SparkSession, path: str) -> DataFrame:
     Raises ``ValueError`` unless the path names exactly one file and that is an array of objects.
     """
     file = spark.read.text(path, wholetext=True).toDF("content")
-    found, valid = file.agg(F.count("*"), F.count_if(is_valid_file(F.col("content")))).first()
+    found, valid = file.agg(F.count("*"), F.count_if(is_valid_file())).first()
     if (found, valid) != (1, 1):
         raise ValueError(f"{path} must be one file that holds a JSON array of objects")
     return live_definitions(scan_entries(file))

@@ -1,16 +1,29 @@
-"""Folders of delivered CSV files."""
+"""Folders of delivered CSV files.
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+A name that a file system or Spark would not take is delivered percent-encoded, with the suffix
+``.escaped``. Rejected lines are reported under the name that this stands for.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tallygate.functions.links import file_name
+from tallygate.functions.links import file_name, percent_decoded, percent_encoded
 from tallygate.functions.text import is_filled
 from tallygate.operators.line_checks import Delivery, check_lines
+from tallygate.runtime.folders import Folder
 from tallygate.runtime.scratch import materialize
-from tallygate.schemas import QUARANTINE, SOURCE_FIELDS
+from tallygate.schemas import QUARANTINE, SOURCE_FIELDS, TEXT, schema_of
 from tallygate.sources import file_tasks
+from tallygate.sources.file_store import for_each_row
+
+ORIGIN = "_origin"
+
+_ESCAPED = ".escaped"
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def csv_ingest(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -22,41 +35,76 @@ def csv_ingest(spark: SparkSession, path: str, schema: StructType | None = None)
 
 
 def read_delivery(spark: SparkSession, folder: str) -> Delivery:
-    """Read and check all files in ``folder``, each against its own header."""
-    lines = scan_lines(spark.read, folder)
-    # Listed after the lines, so a file that arrives in between cannot lack its header.
-    files = spark.read.format("binaryFile").load(folder)
-    return check_delivery(lines, files.select(F.col("_metadata.file_path").alias("file")))
+    """Read and check all files in ``folder``, and keep the outcome in the scratch folder."""
+    lines = materialize(check_folder(spark, folder), "lines")
+    return Delivery(
+        payments=lines.where(is_good_line()).select(*SOURCE_FIELDS.names),
+        rejected=rejected_lines(lines).union(hidden_files(spark, folder)),
+    )
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Each ``line`` with its ``file`` and ``block``. A long file is read by many tasks."""
-    return reader.text(folder).select(
+def check_folder(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """Every line of the files, checked against its own file's header. A long file takes many tasks.
+
+    Rows hold the source fields and the struct ``_origin``, whose ``serial`` is unique. They have to
+    be stored once before ``is_good_line`` and ``rejected_lines`` are applied.
+    """
+    lines = spark.read.text(folder).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-
-
-def check_delivery(lines: DataFrame, files: DataFrame) -> Delivery:
-    """Check scanned lines in one pass. ``files`` lists each of their files once."""
-    headers = files.mapInArrow(file_tasks.read_first_lines, "file string, header string")
-    counted = lines.withColumn("serial", F.monotonically_increasing_id())
+    # Listed after the lines, so a file that arrives in between cannot lack its header.
+    files = spark.read.load(folder, "binaryFile").select("_metadata.file_path")
+    headers = for_each_row(files, file_tasks.read_first_line, schema_of(file=TEXT, header=TEXT))
     is_good = F.col("reason").isNull() & is_filled("line")
-    checked = check_lines(counted, headers, file_key="file", line_key="serial")
     # The text of a good line is not needed again. Its absence is what marks the line as good.
-    checked = materialize(checked.withColumn("line", F.when(~is_good, F.col("line"))), "lines")
-    name = F.url_decode(F.replace(file_name(F.col("file")), F.lit("+"), F.lit("%2B")))
-    rejected = (
-        checked.where(is_filled("line"))
-        .join(_line_offsets(checked), ["file", "block"])
-        .withColumns({"file_name": name, "line_no": F.col("serial") + F.col("offset")})
+    text = F.when(~is_good, F.col("line")).alias("line")
+    origin = F.struct("file", "block", "serial", text, "reason", "bad_column")
+    checked = check_lines(lines, headers, file_key="file", line_key="serial")
+    return checked.select(*SOURCE_FIELDS.names, origin.alias(ORIGIN))
+
+
+def check_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like ``check_folder``, for just the files with exactly these paths."""
+    return check_folder(spark, [_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths])
+
+
+def is_good_line() -> Column:
+    return F.col(ORIGIN)["line"].isNull()
+
+
+def rejected_lines(stored: DataFrame) -> DataFrame:
+    """The quarantine rows for the data lines that are not good, among all stored checked lines."""
+    lines = stored.select(f"{ORIGIN}.*")
+    name = percent_decoded(file_name(F.col("file")))
+    escaped = F.when(name.endswith(_ESCAPED), F.left(name, F.length(name) - len(_ESCAPED)))
+    return (
+        lines.where(is_filled("line"))
+        .join(_line_offsets(lines), ["file", "block"])
+        .withColumn("file_name", F.coalesce(percent_decoded(escaped), name))
+        .withColumn("line_no", F.col("serial") + F.col("offset"))
         .where(F.col("line_no") > 1)
+        .select(*QUARANTINE.names)
     )
-    return Delivery(
-        payments=checked.where(F.col("line").isNull()).select(*SOURCE_FIELDS.names),
-        rejected=rejected.select(*QUARANTINE.names),
-    )
+
+
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarantine row without a line for each CSV file whose name starts with ``_`` or a dot.
+
+    Such a name usually means that the file is still being written, so it is reported and not read.
+    """
+    uri = spark.range(1, numPartitions=1).select(F.lit(Folder(spark, folder).uri).alias("uri"))
+    names = for_each_row(uri, file_tasks.list_hidden_csv_files, schema_of(file_name=TEXT))
+    return names.withColumn("reason", F.lit("hidden_file")).to(QUARANTINE)
+
+
+def deliverable_name(name: Column) -> Column:
+    """The name under which to deliver a file: its own if that is plain, and otherwise escaped."""
+    escaped = F.regexp_replace(percent_encoded(name), r"\A_", "%5F")
+    escaped = F.concat(F.regexp_replace(escaped, r"\A\.|\A\z", "%2E"), F.lit(_ESCAPED))
+    return F.when(name.rlike(r"\A[A-Za-z0-9][\w.-]*\.csv\z"), name).otherwise(escaped)
 
 
 def _line_offsets(lines: DataFrame) -> DataFrame:

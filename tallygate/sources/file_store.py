@@ -1,17 +1,30 @@
-"""The folder of exported files. They are written, read and moved by the executors."""
+"""The folder of exported files. They are written, read and moved by the executors.
+
+An export is a folder of part files with a marker that completes it, or a single file.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallygate.runtime.dispatch import run_through
+from tallygate.functions.links import percent_decoded, percent_encoded
+from tallygate.runtime.dispatch import aggregates_of
 from tallygate.runtime.folders import Folder
-from tallygate.runtime.scratch import materialize
-from tallygate.schemas import TEXT, schema_of
+from tallygate.runtime.scratch import materialize, materialize_with
+from tallygate.runtime.sessions import shuffle_partitions
+from tallygate.schemas import INT, LONG, TEXT, TEXTS, schema_of
 from tallygate.sources import file_tasks
 
+OPERATIONS_PER_TASK = 500
+
+_DIGESTS = schema_of(uri=TEXT, sha256=TEXT, line_feeds=LONG)
+_FAILED_MOVES = schema_of(dst=TEXT, error=TEXT)
+_PLANNED_MOVES = schema_of(*_FAILED_MOVES, step=INT, source=TEXT, target=TEXT)
+
 
 class FileStore:
     """Files under ``folder``, addressed by store paths such as ``kyc/reports/a_DRAFT.csv``.
@@ -37,51 +50,134 @@ class FileStore:
             source.cast("string").alias("source"),
         )
         outcome = schema_of(*orders.drop("content", "source").schema, error=TEXT)
-        written = _spread(orders, "path").mapInArrow(self._task(file_tasks.write_files), outcome)
+        written = _by_bytes(orders, "path").mapInArrow(self._task(file_tasks.write_files), outcome)
         return materialize(written, "written-files")
 
-    def write_lines(self, lines: DataFrame) -> None:
-        """Write one text file per ``path`` from its ``line`` rows, in ``line_no`` order.
+    def write_lines(self, lines: DataFrame) -> DataFrame:
+        """Write one text file per ``path`` from its ``line`` rows, by ``line_no`` and then by text.
 
-        Lines are sorted by Spark and streamed, so no file has to fit in memory.
+        Lines are sorted by Spark and streamed, so no file has to fit in memory. Returns the
+        ``path`` and ``error`` of the files that failed.
         """
-        ordered = _spread(lines, "path").sortWithinPartitions("path", "line_no")
-        task = self._task(file_tasks.write_lines)
-        run_through(ordered.select("path", "line").mapInArrow(task, "path string"))
-
-    def read_lines(self, paths: DataFrame) -> DataFrame:
-        """``path``, ``line_no`` and ``line`` of the text files among ``paths`` that exist."""
-        wanted = _spread(paths.select("path").dropna().distinct(), "path")
-        task = self._task(file_tasks.read_lines)
-        return wanted.mapInArrow(task, "path string, line_no long, line string")
+        return materialize(self._line_failures(lines), "unwritten-files")
+
+    def write_all_lines(self, lines: DataFrame) -> None:
+        """Like ``write_lines``, but raise ``OSError`` if any file fails."""
+        if error := aggregates_of(self._line_failures(lines), error=F.min("error"))["error"]:
+            raise OSError(error)
+
+    def parts(self, paths: DataFrame) -> DataFrame:
+        """Each ``file`` of the exports that exist at a ``path``."""
+        wanted = _by_count(paths.select("path").dropna().distinct(), "path")
+        return for_each_row(wanted, self._task(file_tasks.list_parts), schema_of(path=TEXT, file=TEXT))
+
+    def read_lines(self, parts: DataFrame) -> DataFrame:
+        """``path``, ``file``, ``line_no`` and ``line`` of each line of the ``parts``."""
+        lines = schema_of(path=TEXT, file=TEXT, line_no=LONG, line=TEXT)
+        files = _by_bytes(parts.select("path", "file"), "file")
+        return for_each_row(files, self._task(file_tasks.read_lines), lines)
+
+    def read_records(self, parts: DataFrame) -> DataFrame:
+        """``path``, ``header`` and ``fields`` of each CSV record, whatever each file's columns."""
+        records = schema_of(path=TEXT, header=TEXTS, fields=TEXTS)
+        files = _by_bytes(parts.select("path", "file"), "file")
+        return for_each_row(files, self._task(file_tasks.read_records), records)
+
+    def digests(self, paths: DataFrame) -> DataFrame:
+        """``sha256`` and ``line_feeds`` of each ``path`` that is a file."""
+        prefix, files = f"{self.folder.uri}/", self.parts(paths).where("file = path")
+        uris = files.select(F.concat(F.lit(prefix), percent_encoded(F.col("path"))).alias("uri"))
+        path = percent_decoded(F.substr("uri", F.lit(len(prefix) + 1)))
+        return digest_files(_by_bytes(uris, "uri")).select(path.alias("path"), "sha256", "line_feeds")
 
     def move(self, moves: DataFrame) -> DataFrame:
-        """Rename each existing ``src`` to its ``dst``, in place of any older file.
+        """Move each existing export ``src`` to its ``dst``, in place of any older one.
 
-        Returns each ``dst`` with an ``error``, which is null if it exists afterwards. So a move
-        that an earlier run already made counts as a success and loses nothing.
+        Returns ``dst`` and ``error`` where no export is there afterwards. So a move that an earlier
+        run made is no failure, and one that it began is finished. A folder is moved file by file,
+        by many tasks and with its marker last.
         """
         # One task owns a destination, however many reports link to it.
         orders = moves.groupBy("dst").agg(F.sort_array(F.collect_set("src")).alias("sources"))
-        moved = _spread(orders, "dst").mapInArrow(
-            self._task(file_tasks.move_exports), "dst string, error string"
+        begin, go_on = map(self._task, (file_tasks.begin_promotion, file_tasks.continue_promotion))
+        planned, measured = materialize_with(
+            for_each_row(_by_count(orders, "dst"), begin, _PLANNED_MOVES),
+            "planned-moves",
+            steps=F.collect_set("step"),
         )
-        return materialize(moved, "moved-files")
-
-    def scan(self) -> DataFrame:
-        """Every file as a row of ``path``, ``content`` and ``modified_at``."""
+        failures = planned.select(*_FAILED_MOVES.names).dropna()
+        for step in sorted(measured["steps"]):
+            due = planned.where(F.col("step") == step).join(failures, "dst", "left_anti")
+            due = _by_count(due.select("dst", "source", "target"), "source")
+            failures = failures.union(materialize(for_each_row(due, go_on, _FAILED_MOVES), "moves"))
+        return failures.groupBy("dst").agg(F.min("error").alias("error"))
+
+    def scan(self, pattern: str = "*") -> DataFrame:
+        """``path``, ``content`` and ``modified_at`` of every file whose name matches a pattern."""
         self.folder.create()
-        reader = self.folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self.folder.path).select(
+        reader = self.folder.spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        return reader.load(self.folder.path, "binaryFile").select(
             F.substr("path", F.lit(len(self.folder.qualified) + 2)).alias("path"),
             "content",
             F.col("modificationTime").alias("modified_at"),
         )
 
+    def _line_failures(self, lines: DataFrame) -> DataFrame:
+        ordered = _by_bytes(lines, "path").sortWithinPartitions("path", "line_no", "line")
+        task = self._task(file_tasks.write_lines)
+        return ordered.select("path", "line").mapInArrow(task, "path string, error string")
+
     def _task(self, operation: Callable) -> Callable:
         return partial(operation, self.folder.uri)
 
 
-def _spread(orders: DataFrame, key: str) -> DataFrame:
-    """Rows are small but each costs a file operation, so their size does not set the task count."""
-    return orders.repartition(orders.sparkSession.sparkContext.defaultParallelism, key)
+class ArchivedFiles:
+    """The reading methods of a file store, over a table of ``path`` and ``content``."""
+
+    def __init__(self, files: DataFrame):
+        self._files = files
+
+    def parts(self, paths: DataFrame) -> DataFrame:
+        return self._among(self._files.select("path", F.col("path").alias("file")), paths)
+
+    def read_lines(self, parts: DataFrame) -> DataFrame:
+        lines = F.posexplode(F.split(F.col("content").cast("string"), "\n")).alias("place", "line")
+        return (
+            self._among(self._files, parts)
+            .select("path", F.col("path").alias("file"), lines)
+            .select("path", "file", (F.col("place") + 1).alias("line_no"), "line")
+        )
+
+    def digests(self, paths: DataFrame) -> DataFrame:
+        """Files are reduced to a digest and a count where they are read; no content is shuffled."""
+        text = F.col("content").cast("string")
+        line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+        digests = self._files.select(
+            "path", F.sha2("content", 256).alias("sha256"), line_feeds.cast("long").alias("line_feeds")
+        )
+        return self._among(materialize(digests, "digests"), paths)
+
+    @staticmethod
+    def _among(rows: DataFrame, paths: DataFrame) -> DataFrame:
+        return rows.join(paths.select("path").distinct(), "path", "left_semi")
+
+
+def for_each_row(rows: DataFrame, operation: Callable, schema: StructType) -> DataFrame:
+    """The rows that a function of ``file_tasks`` gives for the values of each of ``rows``."""
+    return rows.mapInArrow(partial(file_tasks.for_each_row, operation, to_arrow_schema(schema)), schema)
+
+
+def digest_files(uris: DataFrame) -> DataFrame:
+    """``uri``, ``sha256`` and ``line_feeds`` for a column of URIs. The files are streamed."""
+    return for_each_row(uris, file_tasks.digest_file, _DIGESTS)
+
+
+def _by_count(orders: DataFrame, key: str) -> DataFrame:
+    """Spread rows that each cost one call to the file system, by their number."""
+    count, cores = orders.count(), orders.sparkSession.sparkContext.defaultParallelism
+    return orders.repartition(max(1, min(count, cores), count // OPERATIONS_PER_TASK), key)
+
+
+def _by_bytes(orders: DataFrame, key: str) -> DataFrame:
+    """Spread rows that stand for whole files as widely as the session spreads a shuffle."""
+    return orders.repartition(shuffle_partitions(orders.sparkSession), key)

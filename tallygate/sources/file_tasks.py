@@ -1,15 +1,18 @@
 """File operations that run inside Spark tasks, over Arrow batches of paths.
 
 A task may run twice, so each operation can be repeated: files are written under a hidden name and
-then renamed, and a move whose source has gone counts if its destination exists. The module is sent
-to the executors with the tasks, so it imports nothing from its own package.
+then renamed, and a move whose source has gone counts if its destination exists. Only files are ever
+renamed, since object stores cannot rename folders. The module is sent to the executors with the
+tasks, so it imports nothing from its own package.
 """
 
+import csv
+import hashlib
 import io
 import shutil
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import groupby, islice
 from operator import itemgetter
@@ -21,91 +24,152 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# An export that is a folder of part files holds this marker, as Spark's own output does.
+Batches = Iterable[pa.RecordBatch]
+
+# An export that is a folder of part files is complete if it holds this marker.
 FOLDER_MARKER = "_SUCCESS"
 
+# What the marker of an older export is called while its parts are being cleared away.
+_SUPERSEDED_MARKER = "_SUPERSEDED"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_COPY_BUFFER_BYTES = 1 << 20
-_LINES_PER_BATCH = 256
+_BUFFER_BYTES = 1 << 20
+_ROWS_PER_BATCH = 256
 _connections: dict[str, fs.FileSystem] = {}
 
 
-def write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def for_each_row(
+    operation: Callable[..., Iterable[tuple]], schema: pa.Schema, batches: Batches
+) -> Batches:
+    """Call ``operation`` with the values of each row, and pass on the rows that it gives."""
+    results = (result for row in _rows(batches) for result in operation(*row))
+    while chunk := list(islice(results, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
+
+
+def write_files(root: str, batches: Batches) -> Batches:
     """Write rows of (path, content, source): the bytes given, or else those of the source URI."""
-    system, base = locate(root)
+
+    def write(path: str, content: bytes | None, source: str | None) -> None:
+        with new_file(*_inside(root, path)) as target:
+            if source is None:
+                target.write(content)
+            else:
+                with _open(*locate(source)) as original:
+                    shutil.copyfileobj(original, target, _BUFFER_BYTES)
+
     for batch in batches:
-        errors = []
-        for path, content, source in _rows(batch.select(["path", "content", "source"])):
-            try:
-                with new_file(system, _inside(base, path)) as target:
-                    if source is None:
-                        target.write(content)
-                    else:
-                        with _open(source, compression=None) as original:
-                            shutil.copyfileobj(original, target, _COPY_BUFFER_BYTES)
-                errors.append(None)
-            except (OSError, ValueError) as error:
-                errors.append(str(error))
+        errors = [_error_of(write, *row) for row in _rows([batch.select(["path", "content", "source"])])]
         outcome = batch.drop_columns(["content", "source"])
         yield outcome.append_column("error", pa.array(errors, pa.string()))
 
 
-def write_lines(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream rows of (path, line), sorted by path, into one text file per path."""
-    system, base = locate(root)
-    rows = (row for batch in batches for row in _rows(batch))
-    for path, lines in groupby(rows, key=itemgetter(0)):
-        with new_file(system, _inside(base, path)) as target:
+def write_lines(root: str, batches: Batches) -> Batches:
+    """Stream rows of (path, line), sorted by path, into one file per path. Gives the failures."""
+
+    def write(path: str, lines: Iterable[tuple]) -> None:
+        with new_file(*_inside(root, path)) as target:
             text = io.TextIOWrapper(target, encoding="utf-8", newline="")
             text.writelines(f"{line}\n" for _, line in lines)
             text.detach()
-        yield pa.record_batch({"path": [path]})
-
 
-def read_lines(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give (path, line_no, line) for each path that names a file."""
-    system, base = locate(root)
-
-    def lines_of(path: str) -> Iterator[dict]:
-        if _is_plain(path) and system.get_file_info(f"{base}/{path}").is_file:
-            with _as_text(system.open_input_stream(f"{base}/{path}")) as text:
-                for line_no, line in enumerate(text, 1):
-                    yield {"path": path, "line_no": line_no, "line": line.removesuffix("\n")}
-
-    lines = (line for batch in batches for (path,) in _rows(batch) for line in lines_of(path))
-    while chunk := list(islice(lines, _LINES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk)
+    for path, lines in groupby(_rows(batches), key=itemgetter(0)):
+        if error := _error_of(write, path, lines):
+            yield pa.record_batch({"path": [path], "error": [error]})
 
 
-def read_first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the ``header`` to rows of (file URI), without reading the rest of the files."""
-    for batch in batches:
-        headers = []
-        for (uri,) in _rows(batch):
-            with _as_text(_open(uri, compression="detect")) as text:
-                headers.append(text.readline().removesuffix("\n"))
-        yield batch.append_column("header", pa.array(headers, pa.string()))
-
-
-def move_exports(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply rows of (dst, sources), and give (dst, error): null if dst exists afterwards."""
-    system, base = locate(root)
-    for batch in batches:
-        errors = []
-        for destination, sources in _rows(batch):
-            try:
-                target = _inside(base, destination)
-                for source in (_inside(base, path) for path in sources if path != destination):
-                    if _is_export(system, source):
-                        _move(system, source, target)
-                errors.append(None if _is_export(system, target) else "No such file")
-            except (OSError, ValueError) as error:
-                errors.append(str(error))
-        yield pa.record_batch({"dst": batch["dst"], "error": pa.array(errors, pa.string())})
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(column.to_pylist() for column in batch.columns), strict=True)
+def list_parts(root: str, path: str) -> Iterator[tuple[str, str]]:
+    """Pair the path of an export with each of its files: itself, or the parts in its folder."""
+    if not _is_plain(path):
+        return
+    system, export = _inside(root, path)
+    if _is_file(system, export):
+        yield path, path
+    elif _is_file(system, f"{export}/{FOLDER_MARKER}"):
+        parts = (name for name in _file_names(system, export) if not _is_hidden(name))
+        yield from ((path, f"{path}/{name}") for name in parts)
+
+
+def list_hidden_csv_files(uri: str) -> Iterator[tuple[str]]:
+    """The CSV files under a folder that Spark passes over, for their own name or a folder's."""
+    system, folder = locate(uri)
+    if system.get_file_info(folder).type == fs.FileType.Directory:
+        for entry in system.get_file_info(fs.FileSelector(folder, recursive=True)):
+            name = entry.path[len(folder) :].lstrip("/")
+            is_csv = entry.is_file and name.lower().removesuffix(".gz").endswith(".csv")
+            if is_csv and any(map(_is_hidden, name.split("/"))):
+                yield (name,)
+
+
+def read_lines(root: str, path: str, file: str) -> Iterator[tuple[str, str, int, str]]:
+    """Add the number and text of each line of ``file``. Only line feeds end a line."""
+    with _as_text(_open(*_inside(root, file)), newline="\n") as text:
+        for line_no, line in enumerate(text, 1):
+            yield path, file, line_no, line.removesuffix("\n")
+
+
+def read_records(root: str, path: str, file: str) -> Iterator[tuple[str, list[str], list[str]]]:
+    """Give ``path`` with the header and the fields of each record of the CSV file ``file``."""
+    csv.field_size_limit(sys.maxsize)
+    with _as_text(_open(*_inside(root, file)), newline="") as text:
+        records = csv.reader(text)
+        header = next(records, None)
+        yield from ((path, header, fields) for fields in records)
+
+
+def read_first_line(uri: str) -> Iterator[tuple[str, str]]:
+    """Add the header of a file, without reading the rest."""
+    with _as_text(_open(*locate(uri), compression="detect"), newline=None) as text:
+        yield uri, text.readline().removesuffix("\n")
+
+
+def digest_file(uri: str) -> Iterator[tuple[str, str, int]]:
+    """Add the SHA-256 and the number of line feeds of a file of any size."""
+    digest, line_feeds = hashlib.sha256(), 0
+    with _open(*locate(uri)) as stream:
+        while portion := stream.read(_BUFFER_BYTES):
+            digest.update(portion)
+            line_feeds += portion.count(b"\n")
+    yield uri, digest.hexdigest(), line_feeds
+
+
+def move_into(targets: Mapping[str, str], batches: Batches) -> Batches:
+    """Move rows of (file URI) to the target for the name of their folder, or else that for ''."""
+    moved = 0
+    for moved, (uri,) in enumerate(_rows(batches), 1):
+        system, source = locate(uri)
+        *_, folder, name = source.split("/")
+        _move(system, source, f"{locate(targets.get(folder) or targets[''])[1]}/{name}")
+    yield pa.record_batch({"moved": [moved]})
+
+
+def begin_promotion(root: str, dst: str, sources: list[str]) -> Iterator[tuple]:
+    """Rename draft files to ``dst``, and for a draft folder list the moves that are left to make.
+
+    Gives rows of (dst, error, step, from, to): an error alone, or a move of one of four steps.
+    """
+    moves = []
+
+    def begin() -> None:
+        system, target = _inside(root, dst)
+        for source in (_inside(root, path)[1] for path in sources if path != dst):
+            if _is_file(system, f"{source}/{FOLDER_MARKER}"):
+                moves.extend(_folder_moves(system, source, target))
+                return
+            if _is_file(system, source):
+                _move(system, source, target)
+        if not (_is_file(system, target) or _is_file(system, f"{target}/{FOLDER_MARKER}")):
+            raise FileNotFoundError("No such file")
+
+    if error := _error_of(begin):
+        yield dst, error, None, None, None
+    else:
+        yield from ((dst, None, *move) for move in moves)
+
+
+def continue_promotion(root: str, dst: str, source: str, target: str) -> Iterator[tuple[str, str]]:
+    """Make one of the moves that ``begin_promotion`` listed, and give (dst, error) if it fails."""
+    if error := _error_of(_move, locate(root)[0], source, target):
+        yield dst, error
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -120,30 +184,6 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return _connections[origin], unquote(parts.path).lstrip("/")
 
 
-def _open(uri: str, compression: str | None) -> pa.NativeFile:
-    system, path = locate(uri)
-    return system.open_input_stream(path, compression=compression)
-
-
-def _as_text(stream: pa.NativeFile) -> io.TextIOWrapper:
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace")
-
-
-def _is_plain(path: str) -> bool:
-    return "\0" not in path and {"", ".", ".."}.isdisjoint(path.split("/"))
-
-
-def _inside(base: str, path: str) -> str:
-    """Paths come from the data, so they are not allowed to leave the store."""
-    if not _is_plain(path):
-        raise ValueError(f"Not a path within the store: {path!r}")
-    return f"{base}/{path}"
-
-
-def _hidden_sibling(path: str, suffix: str) -> str:
-    return f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.{suffix}"
-
-
 @contextmanager
 def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """A stream to a file that appears whole or not at all."""
@@ -154,23 +194,80 @@ def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     system.move(partial, path)
 
 
-def _is_export(system: fs.FileSystem, path: str) -> bool:
-    kind = system.get_file_info(path).type
-    if kind == fs.FileType.Directory:
-        return system.get_file_info(f"{path}/{FOLDER_MARKER}").is_file
-    return kind == fs.FileType.File
+def _folder_moves(system: fs.FileSystem, source: str, target: str) -> Iterator[tuple]:
+    """Rows of (step, from, to) that let a folder export take the place of whatever is at ``target``.
+
+    An older export first loses its mark of completeness. Steps 0 and 1 then set its parts and what
+    is left of its marker aside, and steps 2 and 3 bring in the new parts and their marker. So after
+    a stop, the markers tell whether the parts at the target are old or new.
+    """
+    aside = _hidden_sibling(target, "superseded")
+    if _is_file(system, target):
+        _move(system, target, aside)
+    elif _is_file(system, f"{target}/{FOLDER_MARKER}"):
+        _move(system, f"{target}/{FOLDER_MARKER}", f"{target}/{_SUPERSEDED_MARKER}")
+    if _is_file(system, f"{target}/{_SUPERSEDED_MARKER}"):
+        for name in _file_names(system, target):
+            yield int(name == _SUPERSEDED_MARKER), f"{target}/{name}", f"{aside}/{name}"
+    for name in _file_names(system, source):
+        yield 2 + (name == FOLDER_MARKER), f"{source}/{name}", f"{target}/{name}"
 
 
 def _move(system: fs.FileSystem, source: str, target: str) -> None:
-    """Rename over the target. A rename cannot replace a folder, so that is kept aside first."""
-    kinds = {info.type for info in system.get_file_info([source, target])}
-    if fs.FileType.Directory in kinds and fs.FileType.NotFound not in kinds:
-        if not _is_export(system, target):
-            raise IsADirectoryError(target)
-        system.move(target, _hidden_sibling(target, "superseded"))
+    system.create_dir(target.rpartition("/")[0])
     try:
         system.move(source, target)
     except FileNotFoundError:
         # Another attempt of this task was faster.
-        if not _is_export(system, target):
+        if not _is_file(system, target):
             raise
+
+
+def _error_of(action: Callable, *arguments: object) -> str | None:
+    try:
+        action(*arguments)
+    except (OSError, ValueError) as error:
+        return str(error)
+    return None
+
+
+def _rows(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+
+
+def _open(system: fs.FileSystem, path: str, compression: str | None = None) -> pa.NativeFile:
+    return system.open_input_stream(path, compression=compression)
+
+
+def _as_text(stream: pa.NativeFile, newline: str | None) -> io.TextIOWrapper:
+    return io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline=newline)
+
+
+def _is_file(system: fs.FileSystem, path: str) -> bool:
+    return system.get_file_info(path).is_file
+
+
+def _file_names(system: fs.FileSystem, folder: str) -> list[str]:
+    entries = system.get_file_info(fs.FileSelector(folder))
+    return [entry.base_name for entry in entries if entry.is_file]
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def _is_plain(path: str) -> bool:
+    return "\0" not in path and {"", ".", ".."}.isdisjoint(path.split("/"))
+
+
+def _inside(root: str, path: str) -> tuple[fs.FileSystem, str]:
+    """Paths come from the data, so they are not allowed to leave the store."""
+    if not _is_plain(path):
+        raise ValueError(f"Not a path within the store: {path!r}")
+    system, base = locate(root)
+    return system, f"{base}/{path}"
+
+
+def _hidden_sibling(path: str, suffix: str) -> str:
+    return f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.{suffix}"

@@ -5,21 +5,19 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.integers import truncating_div
 from tallygate.runtime.folders import Folder
 from tallygate.runtime.scratch import scratch_folder
+from tallygate.sources.deliveries import deliverable_name
 from tallygate.sources.file_store import FileStore
 
 BATCHES = 3
-# One task writes a file, so a longer one is continued in further volumes under the same header.
-LINES_PER_VOLUME = 200_000
 
 
 def restore_delivery(lines: DataFrame) -> str:
     """Write a table of delivered lines as one CSV file per name, and return their folder."""
     folder = scratch_folder(lines.sparkSession, "delivery")
     folder.create()
-    FileStore(folder).write_lines(_with_paths(lines))
+    FileStore(folder).write_all_lines(_with_paths(lines))
     return folder.path
 
 
@@ -27,7 +25,7 @@ def replay_delivery(lines: DataFrame, batches: int = BATCHES) -> Iterator[str]:
     """Let the delivered files arrive in a folder batch by batch, yielding it after each."""
     waiting = scratch_folder(lines.sparkSession, "waiting")
     path = F.concat_ws("/", F.pmod(F.hash("file_name"), F.lit(batches)), "path")
-    FileStore(waiting).write_lines(_with_paths(lines).withColumn("path", path))
+    FileStore(waiting).write_all_lines(_with_paths(lines).withColumn("path", path))
     return _arrivals(waiting, [str(batch) for batch in range(batches)])
 
 
@@ -54,13 +52,4 @@ def _arrivals(waiting: Folder, batches: list[str]) -> Iterator[str]:
 
 
 def _with_paths(lines: DataFrame) -> DataFrame:
-    """The lines of every volume, with a ``path`` that is safe and not hidden from Spark."""
-    placed = lines.withColumn("volume", truncating_div(F.col("line_no") - 1, LINES_PER_VOLUME))
-    continued = placed.where(F.col("line_no") > LINES_PER_VOLUME).select("file_name", "volume")
-    headers = lines.where(F.col("line_no") == 1).join(continued.distinct(), "file_name")
-
-    name, volume = F.url_encode("file_name"), F.col("volume")
-    path = F.when((volume == 0) & name.rlike(r"\A[^._]"), name).otherwise(
-        F.concat_ws("~", volume, name)
-    )
-    return placed.unionByName(headers).withColumn("path", path)
+    return lines.withColumn("path", deliverable_name(F.col("file_name")))

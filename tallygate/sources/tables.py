@@ -1,56 +1,29 @@
 """Parquet tables in Spark's catalog that a stopped job cannot leave half written.
 
-Plain Parquet tables cannot be updated or overwritten from themselves. So new contents go to a new
-version folder, and the catalog is pointed at it once it is complete. Nothing is ever deleted:
-running queries keep their files, and old versions stay until the store's retention rules take
-them. A table has one writer at a time.
+Plain Parquet tables cannot be updated or overwritten from themselves. So the new contents of a table
+or of some partitions go to a new folder, and the catalog is pointed at it once it is complete. Added
+rows are staged, and the executors then move their files in; if that is cut short, it is finished
+when the table is next opened. Nothing is ever deleted, so running queries keep their files. A table
+has one writer at a time.
 """
 
-import hashlib
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Collection, Iterable, Sequence
+from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygate.functions.sql_text import quote_name, quote_text
+from tallygate.functions.sql_text import quote_name
+from tallygate.runtime.dispatch import run_through
 from tallygate.runtime.folders import Folder
+from tallygate.sources import catalog, file_tasks
+from tallygate.sources.table_versions import WHOLE, Buckets, Version
 
-_DESCRIPTION_PREFIX = "_table-"
-_SHAPE_PROPERTY = "tallygate.shape"
-_STAGED = "_staged.json"
-_RETIRED = "_retired"
-
-
-@dataclass(frozen=True)
-class _Version:
-    """A folder of Parquet files. Its description is written last and marks it as complete."""
-
-    folder: Folder
-    schema: StructType
-    partition_by: str | None
-
-    @classmethod
-    def load(cls, folder: Folder) -> "_Version | None":
-        descriptions = [name for name in folder.names() if name.startswith(_DESCRIPTION_PREFIX)]
-        if not descriptions:
-            return None
-        described = json.loads(folder.read_text(descriptions[-1]))
-        return cls(folder, StructType.fromJson(described["schema"]), described["partition_by"])
-
-    @property
-    def description(self) -> str:
-        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": self.partition_by})
-
-    def save(self) -> None:
-        # Schemas only widen, so the description with the most columns is the current one.
-        name = f"{_DESCRIPTION_PREFIX}{len(self.schema):04d}.json"
-        self.folder.write_text(name, self.description)
+_STAGED, _COMMITTED = "_staged.json", "_committed"
 
 
 class Table:
@@ -71,172 +44,210 @@ class Table:
         self.spark = root.spark
         self.name = f"{quote_name(namespace)}.{quote_name(name)}"
         self.folder = root / namespace / name
-        self._root = root
-        self._namespace = namespace
+        self._register = partial(catalog.register_table, root, namespace, self.name)
+        self._pending = self.folder / "pending"
         self._initial_schema = schema
         self._partition_by = partition_by
-        self._version: _Version | None = None
+        self._version: Version | None = None
 
     @property
-    def location(self) -> Folder:
-        """The folder of the current version."""
-        return self._current().folder
+    def version(self) -> Version:
+        """The current version. The table is created or opened if that has not happened yet."""
+        if self._version is None:
+            self.create()
+        return self._version
+
+    def is_stored(self) -> bool:
+        return (self._version or self._newest_version()) is not None
 
     def create(self) -> None:
-        """Register the stored table in the catalog, or create it empty if there is none."""
-        self._register(self._newest_version() or self._empty_version(self._initial_schema))
-
-    def read(self) -> DataFrame:
-        """The table's rows, with a partition column in its original place."""
-        columns = self._current().schema.names
-        return self.spark.table(self.name).select(*map(quote_name, columns))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        version = _Version(self._next_folder(), rows.schema.toNullable(), self._partition_by)
-        _write(rows, version.folder, version.partition_by)
-        version.save()
-        self._register(version)
+        """Register the stored table and finish its stopped commits, or else create it empty."""
+        empty = Version(self._next_folder(), self._initial_schema, self._partition_by)
+        self._switch_to(self._newest_version() or empty.saved())
+        for token in self._pending.data_names():
+            self.commit(token)
+
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+        """The table's rows, or only those of the ``partitions`` with these values."""
+        version = self.version
+        rows = self.spark.table(self.name)
+        if partitions is not None:
+            rows = rows.where(F.col(version.partition_by).isin(list(partitions)))
+        return rows.select(*map(quote_name, version.columns))
+
+    def partition_values(self) -> list[str | None]:
+        return list(map(catalog.partition_value, self.version.partitions()))
+
+    def replace(self, rows: DataFrame, buckets: Buckets | None = None) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself.
+
+        A table that was once given ``buckets`` keeps them.
+        """
+        stored = self._version or self._newest_version()
+        buckets = buckets or (stored and stored.buckets)
+        partition_by = buckets.column if buckets else self._partition_by
+        rows, folder = _with_bucket(rows, buckets), self._next_folder()
+        _write(rows, folder, partition_by)
+        self._switch_to(Version(folder, rows.schema.toNullable(), partition_by, buckets).saved())
 
     def clear(self) -> None:
         """Leave the table without rows and with its columns."""
-        self._register(self._empty_version(self._current().schema))
+        self._switch_to(self.version.saved(folder=self._next_folder(), relocated={}))
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add rows by column name. Missing columns are null and new ones widen the table.
 
         Of several appends under the same ``token`` only the first adds rows.
         """
+        if token is None and not self.is_stored():
+            self.replace(rows.to(_widened(self._initial_schema, rows)))
+            return
         token = token or uuid.uuid4().hex
         self.stage(rows, token)
         self.commit(token)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose ``key`` the table does not hold yet, null equalling null."""
-        stored = self.read().select(*(F.col(name).alias(f"_stored_{name}") for name in key))
-        same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key))
-        self.append(rows.join(stored, same, "left_anti"))
+        if self.is_stored():
+            stored = self.read().select(*(F.col(name).alias(f"_stored_{name}") for name in key))
+            same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key))
+            rows = rows.join(stored, same, "left_anti")
+        self.append(rows)
 
     def replace_partitions(
         self, rows: DataFrame, values: Iterable[object], token: str | None = None
     ) -> None:
-        """Make ``rows`` the contents of the partitions ``values``, and write no other partition."""
-        column = self._current().partition_by
+        """Make ``rows`` the contents of their own partitions and of those with ``values``."""
+        column = self.version.partition_by
         if column is None:
             raise ValueError(f"{self.name} is not partitioned")
         token = token or uuid.uuid4().hex
         self.stage(rows, token, replacing=[f"{column}={value}" for value in values])
         self.commit(token)
 
-    def stage(self, rows: DataFrame, token: str, replacing: Sequence[str] = ()) -> DataFrame:
-        """Write rows beside the table, unless ``token`` is staged already, and return them.
+    def new_files(self) -> Folder:
+        """An unused folder in which to write files that are to become part of the table."""
+        return self.folder / "files" / uuid.uuid4().hex
+
+    def replace_by_files(self, files: Folder, schema: StructType) -> None:
+        """Make Parquet files in or under a folder from ``new_files`` the table, where they are."""
+        files.create()
+        relocated = {WHOLE: files.relative_to(self.folder)}
+        self._switch_to(Version(self._next_folder(), schema, relocated=relocated).saved())
+
+    def stage(self, rows: DataFrame, token: str, replacing: Sequence[str] | None = None) -> None:
+        """Write rows beside the table, unless ``token`` is staged already.
 
         Staging into several tables before committing any of them gives each the same rows, however
         often the job is stopped and repeated.
         """
-        staging = self._staging(token)
         if not self.is_staged(token):
-            attempt = uuid.uuid4().hex
-            _write(self._aligned(rows), staging / attempt, self._current().partition_by)
-            staging.write_text(_STAGED, json.dumps({"attempt": attempt, "replacing": replacing}))
-        attempt = json.loads(staging.read_text(_STAGED))["attempt"]
-        return self.spark.read.schema(self._current().schema).parquet((staging / attempt).path)
+            files = self.new_files()
+            _write(self._aligned(rows), files, self.version.partition_by)
+            self._mark_staged(token, files, replacing)
+
+    def stage_files(self, files: Folder, schema: StructType, token: str) -> None:
+        """Stage Parquet files from ``new_files``. They are rewritten only if they do not fit."""
+        files.create()
+        if self.version.partition_by or self.version.schema != schema:
+            self.stage(self.spark.read.schema(schema).parquet(files.path), token)
+        elif not self.is_staged(token):
+            self._mark_staged(token, files, None)
 
     def is_staged(self, token: str) -> bool:
         return (self._staging(token) / _STAGED).exists()
 
+    def read_staged(self, token: str) -> DataFrame:
+        """The rows that are staged under ``token`` and not committed."""
+        return self.spark.read.schema(self.version.schema).parquet(self._staged(token)[0].path)
+
     def commit(self, token: str) -> None:
-        """Move the files staged under ``token`` into the table, or those that are left of them."""
-        version, staging = self._current(), self._staging(token)
-        staged = json.loads(staging.read_text(_STAGED))
-        files = staging / staged["attempt"]
-        if staged["replacing"] and not (staging / _RETIRED).exists():
-            for partition in set(version.folder.data_names()).intersection(staged["replacing"]):
-                version.folder.move(partition, staging / "replaced")
-                (version.folder / partition).create()
-            staging.write_text(_RETIRED, "")
-        if version.partition_by is None:
-            _move_files(files, version.folder)
-        else:
-            for partition in files.data_names():
-                _move_files(files / partition, version.folder / partition)
-            self.spark.catalog.recoverPartitions(self.name)
+        """Let what is staged under ``token`` take effect, or what is left of it."""
+        version = self.version
+        if self._is_committed(token):
+            return
+        if not (self._pending / token).exists():
+            self._pending.write_text(token, version.folder.name)
+        # A commit that was begun on a version that has been replaced since lapses with it.
+        if self._pending.read_text(token) == version.folder.name:
+            files, replacing = self._staged(token)
+            if replacing is None:
+                self._move_in(files)
+            else:
+                self._relocate(files, replacing)
+        self._pending.move(token, self._staging(token), _COMMITTED)
+
+    def unused_folders(self) -> list[Folder]:
+        """The folders of earlier contents, which can go once no running job uses them."""
+        version = self.version
+        tokens = (self.folder / "staging").data_names()
+        waiting = (t for t in tokens if self.is_staged(t) and not self._is_committed(t))
+        used = [*map(version.location, version.relocated), *(self._staged(t)[0] for t in waiting)]
+        kept = {"/".join(folder.relative_to(self.folder).split("/")[:2]) for folder in used}
+        files = [f"files/{name}" for name in (self.folder / "files").data_names()]
+        names = sorted({*self.folder.names("v*"), *files} - kept - {version.folder.name})
+        superseded = (version.folder / partition for partition in version.relocated if partition)
+        return [*(self.folder / name for name in names), *filter(Folder.exists, superseded)]
+
+    def _move_in(self, files: Folder) -> None:
+        version = self.version
+        partitions = files.names("*=*") if version.partition_by else [WHOLE]
+        if version.partition_by:
+            catalog.register_partitions(self.name, version, partitions)
+        targets = {partition: version.location(partition).uri for partition in partitions}
+        reader = self.spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        staged = reader.load(files.path, "binaryFile").select("_metadata.file_path")
+        run_through(staged.mapInArrow(partial(file_tasks.move_into, targets), "moved long"))
         self.spark.catalog.refreshTable(self.name)
 
-    def _current(self) -> _Version:
-        if self._version is None:
-            self.create()
-        return self._version
+    def _relocate(self, files: Folder, replacing: Sequence[str]) -> None:
+        partitions = set(self.version.partitions()).intersection(replacing).union(files.names("*=*"))
+        relocated = {name: (files / name).relative_to(self.folder) for name in partitions}
+        self._version = self.version.saved(relocated=self.version.relocated | relocated)
+        catalog.register_partitions(self.name, self._version, partitions, anew=True)
 
     def _staging(self, token: str) -> Folder:
         return self.folder / "staging" / token
 
-    def _version_names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.startswith("v")]
+    def _is_committed(self, token: str) -> bool:
+        return (self._staging(token) / _COMMITTED).exists()
+
+    def _mark_staged(self, token: str, files: Folder, replacing: Sequence[str] | None) -> None:
+        staged = {"files": files.relative_to(self.folder), "replacing": replacing}
+        self._staging(token).write_text(_STAGED, json.dumps(staged))
+
+    def _staged(self, token: str) -> tuple[Folder, list[str] | None]:
+        staged = json.loads(self._staging(token).read_text(_STAGED))
+        return self.folder / staged["files"], staged["replacing"]
 
-    def _newest_version(self) -> _Version | None:
-        versions = (_Version.load(self.folder / name) for name in reversed(self._version_names()))
+    def _newest_version(self) -> Version | None:
+        versions = (Version.load(self.folder / name) for name in reversed(self.folder.names("v*")))
         return next(filter(None, versions), None)
 
     def _next_folder(self) -> Folder:
-        last = max((int(name[1:]) for name in self._version_names()), default=0)
+        last = max((int(name[1:]) for name in self.folder.names("v*")), default=0)
         return self.folder / f"v{last + 1:08d}"
 
-    def _empty_version(self, schema: StructType) -> _Version:
-        version = _Version(self._next_folder(), schema, self._partition_by)
-        version.save()
-        return version
-
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns and types, after widening the table for new ones."""
-        version = self._current()
-        known = {name.lower() for name in version.schema.names}
-        added = [field for field in rows.schema.toNullable() if field.name.lower() not in known]
-        if added:
-            version = replace(version, schema=StructType([*version.schema, *added]))
-            version.save()
-            self._register(version)
-        return rows.to(version.schema)
-
-    def _register(self, version: _Version) -> None:
-        """Point the catalog at ``version``, keeping the existing entry where it can be kept."""
-        shape = hashlib.sha256(version.description.encode()).hexdigest()
-        location, is_flat = quote_text(version.folder.qualified), version.partition_by is None
-        registered = self._registered_shape()
-        if registered == shape and is_flat:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
-        else:
-            if registered is None:
-                create_namespace(self._root, self._namespace)
-            else:
-                # The table is external, so this removes its catalog entry and no files.
-                self.spark.sql(f"DROP TABLE {self.name}")
-            partitioning = "" if is_flat else f"PARTITIONED BY ({quote_name(version.partition_by)})"
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({version.schema.toDDL()}) USING parquet {partitioning} "
-                f"LOCATION {location} TBLPROPERTIES ('{_SHAPE_PROPERTY}' = '{shape}')"
-            )
-            if not is_flat:
-                self.spark.catalog.recoverPartitions(self.name)
-        self._version = version
+        schema = _widened(self.version.schema, rows)
+        if schema != self.version.schema:
+            self._switch_to(self.version.saved(schema=schema))
+        return _with_bucket(rows.to(schema), self.version.buckets)
 
-    def _registered_shape(self) -> str | None:
-        if not self.spark.catalog.tableExists(self.name):
-            return None
-        properties = table_properties(self.spark, self.name)
-        if _SHAPE_PROPERTY not in properties:
-            raise ValueError(f"The catalog already has a {self.name} that was not created here")
-        return properties[_SHAPE_PROPERTY]
+    def _switch_to(self, version: Version) -> None:
+        self._register(version)
+        self._version = version
 
 
-def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
-    """The properties that the catalog holds for a table or view."""
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+def _widened(schema: StructType, rows: DataFrame) -> StructType:
+    known = {name.lower() for name in schema.names}
+    added = (field for field in rows.schema.toNullable() if field.name.lower() not in known)
+    return StructType([*schema, *added])
 
 
-def create_namespace(root: Folder, namespace: str) -> None:
-    location = quote_text((root / namespace).qualified)
-    root.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(namespace)} LOCATION {location}")
+def _with_bucket(rows: DataFrame, buckets: Buckets | None) -> DataFrame:
+    return rows.withColumn(buckets.column, buckets.number()) if buckets else rows
 
 
 def _write(rows: DataFrame, folder: Folder, partition_by: str | None) -> None:
@@ -245,8 +256,3 @@ def _write(rows: DataFrame, folder: Folder, partition_by: str | None) -> None:
     else:
         # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
         rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder.path)
-
-
-def _move_files(source: Folder, target: Folder) -> None:
-    for name in source.data_names():
-        source.move(name, target)

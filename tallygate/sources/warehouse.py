@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from tallygate import schemas
 from tallygate.runtime.folders import Folder
+from tallygate.sources.catalog import create_namespace
 from tallygate.sources.file_store import FileStore
 from tallygate.sources.runs import Run
-from tallygate.sources.tables import Table, create_namespace
+from tallygate.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,10 @@ class Layout:
     catalog_alias: str = ""
     gold_by_date: bool = False
 
+    @property
+    def namespaces(self) -> set[str]:
+        return {self.bronze_namespace, self.silver_namespace, self.gold_namespace}
+
 
 class Warehouse:
     """Three layers, two registries, the audit tables and the exported files, under ``root``."""
@@ -59,6 +64,7 @@ class Warehouse:
         self.view_snapshots = self.report_table("view_snapshots", schemas.VIEW_SNAPSHOTS)
         self.outbox = self.report_table("outbox", schemas.OUTBOX)
         self.failures = self.report_table("failures", schemas.FAILURES)
+        self.draft_differences = self.report_table("draft_differences", schemas.DRAFT_DIFFERENCES)
 
     @property
     def layers(self) -> dict[str, Table]:
@@ -78,21 +84,26 @@ class Warehouse:
         """A table in the bronze namespace, the only one that may hold account names."""
         return Table(self.root, self.layout.bronze_namespace, name, schema, partition_by)
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has a folder, also those that a job such as a stream has added."""
+        known = {table.name: table for table in vars(self).values() if isinstance(table, Table)}
+        found = (
+            Table(self.root, namespace, name, StructType())
+            for namespace in self.layout.namespaces
+            for name in (self.root / namespace).data_names()
+        )
+        return [known.get(table.name, table) for table in found if table.is_stored()]
+
     def bootstrap(self) -> None:
         """Create the namespaces and both registries if absent. Stored rows are kept.
 
-        Other tables that are already stored are registered again, so this also reopens a warehouse
-        in a session whose catalog does not persist.
+        All stored tables are registered again and their stopped commits are finished, so this also
+        reopens a warehouse after a failure or in a session whose catalog does not persist.
         """
-        layout = self.layout
-        for namespace in (layout.bronze_namespace, layout.silver_namespace, layout.gold_namespace):
+        for namespace in self.layout.namespaces:
             create_namespace(self.root, namespace)
-        for registry in self.registries.values():
-            registry.create()
-        logs = (self.quarantine, self.view_snapshots, self.outbox, self.failures)
-        for table in (*self.layers.values(), *logs):
-            if table.folder.exists():
-                table.create()
+        for table in {*self.registries.values(), *self.stored_tables()}:
+            table.create()
 
     def reset(self) -> None:
         """Empty the layers and the registries. Schemas, views, audit tables and files remain."""
@@ -106,14 +117,20 @@ class Warehouse:
         """The job's unfinished run, or else its next one."""
         return Run(self.root / "runs", job)
 
-    def record_failures(self, job: str, outcomes: DataFrame, subject: str, now: datetime) -> None:
-        """Log the rows of ``outcomes`` that have an ``error``, named by the column ``subject``."""
-        failed = outcomes.where(F.col("error").isNotNull())
-        self.failures.append(
-            failed.select(
-                F.lit(job).alias("job"),
-                F.col(subject).alias("subject"),
-                "error",
-                F.lit(now).alias("recorded_at"),
-            )
+    def record_failures(
+        self, job: str, outcomes: DataFrame, subject: str, now: datetime, *, once: bool = False
+    ) -> None:
+        """Log the rows of ``outcomes`` that have an ``error``, named by the column ``subject``.
+
+        With ``once``, a failure that the job has logged before is left out.
+        """
+        failed = outcomes.where(F.col("error").isNotNull()).select(
+            F.lit(job).alias("job"),
+            F.col(subject).alias("subject"),
+            "error",
+            F.lit(now).alias("recorded_at"),
         )
+        if once:
+            self.failures.append_missing(failed, key=["job", "subject", "error"])
+        else:
+            self.failures.append(failed)

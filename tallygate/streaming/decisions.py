@@ -1,4 +1,10 @@
-"""Keeping both registries current as decisions arrive, repeated and out of order."""
+"""Keeping both registries current as decisions arrive, repeated and out of order.
+
+The first decision for a registry deals it into buckets by id. From then on a batch reads and writes
+only the buckets of its own ids, in the registry and in the log of decisions alike.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,40 +17,59 @@ from tallygate.operators.reviews import (
     binding_decisions,
 )
 from tallygate.runtime.dispatch import map_concurrently
-from tallygate.schemas import REVIEW_DECISIONS, TEXT, TIMESTAMP, schema_of
+from tallygate.schemas import APPROVED, INT, REJECTED, REVIEW_DECISIONS, TIMESTAMP, schema_of
+from tallygate.sources.table_versions import Buckets
+from tallygate.sources.tables import Table
 from tallygate.sources.warehouse import Warehouse
 from tallygate.streaming.runner import drain, watch_parquet
 
+MIN_BUCKETS = 16
+ROWS_PER_BUCKET = 250_000
+
 # A review is that of one draft: a report that is drafted again has a new ``created_at``.
-_REVIEW = ["stage", "id", "created_at"]
-_LOG = schema_of(*REVIEW_DECISIONS, created_at=TIMESTAMP, batch=TEXT)
+_REVIEW = ["id", "created_at"]
+_LOG = schema_of(*REVIEW_DECISIONS, created_at=TIMESTAMP, bucket=INT)
 
 
 def apply_new_decisions(warehouse: Warehouse, folder: str) -> None:
     """Merge newly arrived decisions into both registries.
 
-    The earliest decision wins even if it arrives last. So decisions on waiting rows are logged,
-    and a row in the log stays open to an earlier one. Rows decided elsewhere never change.
+    The earliest decision wins even if it arrives last. So decisions on waiting rows are logged, and
+    a row in the log stays open to an earlier one until it is published. Rows that were decided
+    elsewhere never change.
     """
-    log = warehouse.report_table("decision_log", _LOG)
     registries = {SQL_REVIEW: warehouse.sql_candidates, REPORT_REVIEW: warehouse.report_candidates}
-
-    def open_reviews(stage: Stage) -> DataFrame:
-        rows = registries[stage].read().withColumn("stage", F.lit(stage.name))
-        decided_here = rows.where(~stage.is_waiting()).join(log.read(), _REVIEW, "semi")
-        return rows.where(stage.is_waiting()).select(*_REVIEW).union(decided_here.select(*_REVIEW))
+    merges = [
+        partial(_merge, stage, registry, warehouse.report_table(f"{stage.name}_decisions", _LOG, "bucket"))
+        for stage, registry in registries.items()
+    ]
 
     def store(decisions: DataFrame, token: str) -> None:
-        reviews = open_reviews(SQL_REVIEW).union(open_reviews(REPORT_REVIEW))
-        applicable = reviews.join(decisions, ["stage", "id"])
-        log.append(applicable.withColumn("batch", F.lit(token)), token)
-        touched = log.read().where(F.col("batch") == token)
-        binding = binding_decisions(log.read().join(touched.select(*_REVIEW).distinct(), _REVIEW))
+        map_concurrently(warehouse.spark, lambda merge: merge(decisions, token), merges)
+
+    drain(warehouse, "decisions", watch_parquet(warehouse.spark, folder, REVIEW_DECISIONS), store)
 
-        def merge(stage: Stage) -> None:
-            registry = registries[stage]
-            registry.replace(apply_decisions(registry.read(), binding, stage, overrule=True))
 
-        map_concurrently(warehouse.spark, merge, registries)
+def _merge(stage: Stage, registry: Table, log: Table, decisions: DataFrame, token: str) -> None:
+    is_decided = F.col("status").isin(APPROVED, REJECTED)
+    decisions = decisions.where((F.col("stage") == stage.name) & is_decided)
+    if decisions.isEmpty():
+        return
+    bucket = _buckets_of(registry).number()
+    (touched,) = decisions.agg(F.collect_set(bucket)).first()
 
-    drain(warehouse, "decisions", watch_parquet(warehouse.spark, folder, REVIEW_DECISIONS), store)
+    rows = registry.read(touched)
+    decided_here = rows.where(is_decided).join(log.read(touched), _REVIEW, "left_semi")
+    reviews = rows.where(stage.is_waiting()).select(*_REVIEW).union(decided_here.select(*_REVIEW))
+    log.append(reviews.join(decisions, "id").withColumn("bucket", bucket), token)
+
+    open_rows = rows.where(stage.is_waiting() | is_decided)
+    binding = binding_decisions(log.read(touched).join(open_rows, _REVIEW, "left_semi"))
+    registry.replace_partitions(apply_decisions(rows, binding, stage, overrule=True), touched, token)
+
+
+def _buckets_of(registry: Table) -> Buckets:
+    if registry.version.buckets is None:
+        count = max(MIN_BUCKETS, registry.read().count() // ROWS_PER_BUCKET)
+        registry.replace(registry.read(), Buckets("id", count))
+    return registry.version.buckets

@@ -2,22 +2,28 @@
 
 from pyspark.sql import DataFrame
 
-from tallygate.plans.loading import append_to_layers
-from tallygate.runtime.dispatch import run_concurrently
-from tallygate.sources.deliveries import check_delivery, scan_lines
+from tallygate.plans.loading import append_lines, quarantine_lines
+from tallygate.runtime.dispatch import work_list
+from tallygate.schemas import BINARY, LONG, TEXT, TIMESTAMP, schema_of
+from tallygate.sources.deliveries import check_files, hidden_files
 from tallygate.sources.warehouse import Warehouse
 from tallygate.streaming.runner import drain, stream_reader
 
+_FILES = schema_of(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+
 
 def load_new_files(warehouse: Warehouse, folder: str) -> None:
-    """Append each new file's good lines to the layers, and the rest to quarantine, exactly once."""
+    """Append each new file's good lines to the layers, and the rest to quarantine, exactly once.
+
+    The stream carries only the files' names, so that a batch reads their text a single time.
+    """
+    spark = warehouse.spark
 
-    def store(lines: DataFrame, token: str) -> None:
-        delivery = check_delivery(lines, lines.select("file").distinct())
-        run_concurrently(
-            warehouse.spark,
-            lambda: append_to_layers(warehouse, delivery.payments, token),
-            lambda: warehouse.quarantine.append(delivery.rejected, token),
-        )
+    def store(files: DataFrame, token: str) -> None:
+        if paths := [file.path for file in work_list(files, "path")]:
+            append_lines(warehouse, check_files(spark, paths), token)
 
-    drain(warehouse, "files", scan_lines(stream_reader(warehouse.spark), folder), store)
+    arrivals = stream_reader(spark).load(folder, "binaryFile", _FILES)
+    drain(warehouse, "files", arrivals.select("path"), store)
+    if not (hidden := hidden_files(spark, folder)).isEmpty():
+        quarantine_lines(warehouse, hidden)

@@ -1,14 +1,15 @@
 """Bursts of payments from one account.
 
 ``session_window`` needs a watermark to emit anything short of its whole state, and a payment may
-join two sessions however late it is. So sessions live in a table, partitioned by the week in which
-they end, and a batch rewrites only the weeks that it changes.
+join two sessions however late it is. So sessions live in a table. A partition's name says in which
+week its sessions end, how many weeks back they may begin, and in which bucket their accounts are.
+A batch reads only the partitions that can reach its hours, and rewrites only those that it changes.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.functions.dates import STEPS_PER_WEEK, step_week
+from tallygate.functions.dates import step_week
 from tallygate.functions.measures import fraud_count, payment_count, sum_or_zero
 from tallygate.runtime.scratch import materialize_with
 from tallygate.schemas import BRONZE, DOUBLE, INT, LONG, TEXT, schema_of
@@ -18,6 +19,8 @@ from tallygate.streaming.runner import drain, watch_parquet
 
 MAX_GAP_HOURS = 3
 MIN_BURST_PAYMENTS = 3
+# Part of the stored layout: a table has to be rebuilt if this is changed.
+ACCOUNT_BUCKETS = 8
 
 _TOTALS = ("payment_count", "total_amount", "fraud_count")
 _SESSIONS = schema_of(
@@ -27,13 +30,13 @@ _SESSIONS = schema_of(
     payment_count=LONG,
     total_amount=DOUBLE,
     fraud_count=LONG,
-    week=LONG,
+    part=TEXT,
 )
 
 
 def update_sessions(warehouse: Warehouse, folder: str) -> Table:
     """Merge new payments into the table of sender sessions, and return that."""
-    sessions = warehouse.restricted_table("sender_sessions", _SESSIONS, partition_by="week")
+    sessions = warehouse.restricted_table("sender_sessions", _SESSIONS, partition_by="part")
     payments = watch_parquet(warehouse.spark, folder, BRONZE).dropna(subset=["nameorig", "step"])
     drain(warehouse, "sessions", payments, lambda batch, token: _merge(sessions, batch, token))
     return sessions
@@ -41,34 +44,54 @@ def update_sessions(warehouse: Warehouse, folder: str) -> Table:
 
 def bursts(sessions: DataFrame) -> DataFrame:
     """The sessions that are long enough to report."""
-    return sessions.where(F.col("payment_count") >= MIN_BURST_PAYMENTS).drop("week")
+    return sessions.where(F.col("payment_count") >= MIN_BURST_PAYMENTS).drop("part")
 
 
 def _merge(sessions: Table, payments: DataFrame, token: str) -> None:
     if sessions.is_staged(token):
         sessions.commit(token)
         return
-    hours, measured = materialize_with(_hours(payments), "hours", earliest=F.min("first_step"))
-    if measured["earliest"] is None:
+    step = F.col("first_step").cast("long")
+    edges = {"before": step - MAX_GAP_HOURS, "after": step + MAX_GAP_HOURS}
+    cells = {name: F.collect_set(F.array(step_week(edge), _bucket())) for name, edge in edges.items()}
+    hours, measured = materialize_with(_hours(payments), "hours", **cells)
+    touched = {tuple(cell) for name in edges for cell in measured[name]}
+    if not touched:
         return
 
-    stored = sessions.read()
-    first_week = (measured["earliest"] - MAX_GAP_HOURS) // STEPS_PER_WEEK
-    nearby = stored.where(F.col("week") >= first_week).join(hours, "account", "semi")
+    within_reach = [part for part in sessions.partition_values() if _reaches(part, touched)]
+    nearby = sessions.read(within_reach).join(hours, "account", "semi")
     pieces, measured = materialize_with(
-        _changed_pieces(nearby, hours), "pieces", weeks=F.collect_set("week")
+        _changed_pieces(nearby, hours), "pieces", left=F.collect_set("part")
     )
     merged = pieces.groupBy("account", "session").agg(
         F.min("first_step").alias("first_step"),
         F.max("last_step").alias("last_step"),
         *(F.sum(name).alias(name) for name in _TOTALS),
-        F.max("week").alias("week"),
     )
-    untouched = stored.where(F.col("week").isin(measured["weeks"])).join(
-        pieces, ["account", "first_step"], "anti"
+    merged, placed = materialize_with(
+        merged.drop("session").withColumn("part", _part()), "merged", entered=F.collect_set("part")
     )
-    rewritten = untouched.unionByName(merged.drop("session"))
-    sessions.replace_partitions(rewritten, measured["weeks"], token)
+    changed = {*measured["left"], *placed["entered"]}
+    untouched = sessions.read(changed).join(pieces, ["account", "first_step"], "anti")
+    sessions.replace_partitions(untouched.unionByName(merged), changed, token)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("account"), F.lit(ACCOUNT_BUCKETS))
+
+
+def _part() -> Column:
+    """A session's partition. The weeks back are rounded up to 0, 1, 3, 7 and so on."""
+    first, last = step_week(F.col("first_step")), step_week(F.col("last_step"))
+    weeks_back = F.pow(F.lit(2), F.length(F.ltrim(F.bin(last - first), F.lit("0")))) - 1
+    return F.format_string("w%d_%d_%d", last, weeks_back.cast("long"), _bucket())
+
+
+def _reaches(part: str, cells: set[tuple[int, int]]) -> bool:
+    """Whether a partition can hold a session that lies in one of the (week, bucket) ``cells``."""
+    last, weeks_back, own_bucket = map(int, part.removeprefix("w").split("_"))
+    return any(bucket == own_bucket and last - weeks_back <= week <= last for week, bucket in cells)
 
 
 def _hours(payments: DataFrame) -> DataFrame:
@@ -77,14 +100,13 @@ def _hours(payments: DataFrame) -> DataFrame:
         payments.groupBy(F.col("nameorig").alias("account"), F.col("step").alias("first_step"))
         .agg(payment_count(), sum_or_zero("amount").alias("total_amount"), fraud_count())
         .withColumn("last_step", F.col("first_step"))
-        .withColumn("week", step_week(F.col("last_step")))
     )
 
 
 def _changed_pieces(stored: DataFrame, hours: DataFrame) -> DataFrame:
     """Stored sessions and new hours, numbered by the ``session`` they form, if that has news."""
     pieces = stored.withColumn("is_new", F.lit(False)).unionByName(
-        hours.withColumn("is_new", F.lit(True))
+        hours.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
     in_order = Window.partitionBy("account").orderBy("first_step", "is_new")
     reached = F.max("last_step").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -4,6 +4,7 @@ Values come from short lists, so ties, repeats and nulls are common, and one acc
 payment each hold a large share of the rows.
 """
 
+import hashlib
 import json
 from pathlib import Path
 from random import Random
@@ -63,6 +64,9 @@ GOOD_FIELDS = {
 }
 BAD_NUMBERS = ["NaN", "Infinity", "1d", " 1", "1 ", "0x1", '"1,000"', ".", "1e", "٣", "ten"]
 
+CONTENTS = [b"", b"h", b"h\n", "h\né\n2\n".encode(), b"\xff\n\xe2\n\n"]
+CONTENTS += [b'h\n2,\n2,,1\n"a,b",c,1\n\na,b,1', b'\n"2","",3\n"a,b",c,1\na,b,2\na,b,1\n']
+
 
 def write_odd_tables(folder: Path, seed: int) -> None:
     random = Random(seed)
@@ -76,6 +80,7 @@ def write_odd_tables(folder: Path, seed: int) -> None:
         "report_candidates": _report_candidates(random),
         "review_decisions": _review_decisions(random),
         "stored_files": _stored_files(random),
+        "stored_manifests": _stored_manifests(random),
     }
     for name, rows in tables.items():
         random.shuffle(rows)
@@ -255,5 +260,22 @@ def _review_decisions(random: Random) -> list[dict]:
 def _stored_files(random: Random) -> list[dict]:
     endings = ["_DRAFT.csv", "_DRAFT.csv", "_DRAFT.xlsx", "_DRAFT.pdf", ".csv", ".TXT", ""]
     paths = sorted({_stem(random) + random.choice(endings) for _ in range(110)})
-    contents = [b"", b"h", b"h\n", "h\né\n2\n".encode(), b"\xff\n\xe2\n\n"]
-    return [_pick(random, path=[path], content=contents, modified_at=_times(5)) for path in paths]
+    return [_pick(random, path=[path], content=CONTENTS, modified_at=_times(5)) for path in paths]
+
+
+def _stored_manifests(random: Random) -> list[dict]:
+    digests = [hashlib.sha256(content).hexdigest() for content in CONTENTS[:3]]
+
+    def artifact() -> dict:
+        link = random.choice(["", "store:/", " /files/"]) + _stem(random) + "_DRAFT.csv"
+        sums = [None, *digests, *map(str.upper, digests)]
+        return _pick(random, type=["csv", "csv", "CSV", None], path=[link] * 6 + [None], sha256=sums)
+
+    def content() -> str:
+        entries = [artifact() for _ in range(random.randrange(4))]
+        fields = _pick(random, row_count=[None, 0, 0, 2**40], artifacts=[entries, entries * 2, None])
+        text = json.dumps(fields | {"unknown": {"sql": '"}'}}, indent=random.choice([None, 1]))
+        broken = ["", "null", text[:-1], f"[{text}]", text * 2, f"{text},{{}}] x", "{'id': 'a'}"]
+        return random.choice(broken) if random.random() < 0.25 else text
+
+    return [{"manifest_id": number, "content": content()} for number in range(250)]

@@ -4,7 +4,7 @@ import pytest
 
 from tallygate.operators.authoring import MODEL_SETTING, generate_sql, live_model
 from tallygate.plans.authoring import review_sql, stage_report_sql
-from tallygate.queries.definitions import model_sql_generation
+from tallygate.queries.definitions import definitions_scan, model_sql_generation
 from tallygate.schemas import GOLD, GOLD_TABLE, PENDING, REVIEW_DECISIONS
 from tallygate.sources.definition_files import read_definitions
 from tests.building import at, candidates, definitions, frame
@@ -39,15 +39,22 @@ def test_a_failed_call_affects_its_own_definition_and_no_prompt_is_sent_twice(sp
     generated = generate_sql(live, GOLD_TABLE, GOLD, live_model(complete, parallel_calls=2))
     for _ in range(2):
         assert_same_rows(
-            generated.select("report_name", "generated_sql", "author"),
-            [(name, TEMPLATE, "template") for name in "ab"]
-            + [(name, "SELECT 2 AS n", "model") for name in "cd"],
+            generated.select("report_name", "generated_sql", "author", "error_text"),
+            [
+                ("a", TEMPLATE, "template", "TimeoutError()"),
+                ("b", TEMPLATE, "template", "The model gave no reply"),
+                *((name, "SELECT 2 AS n", "model", None) for name in "cd"),
+                ("e", None, None, "TimeoutError(), and there are no measures for the template"),
+            ],
         )
     assert calls.read_text().split() == ["False"] * 3
 
 
 def test_the_session_names_the_live_model(spark, small_dir, configure):
-    assert {row.author for row in model_sql_generation(spark, small_dir).collect()} == {"template"}
+    offline = model_sql_generation(spark, small_dir).collect()
+    assert {row.author for row in offline} == {"template", None}
+    assert len(offline) == definitions_scan(spark, small_dir).where("report_name <> ''").count()
+    assert all(row.error_text.startswith("No model") for row in offline)
     # A function that echoes the prompt stands in for a model.
     configure({MODEL_SETTING: "textwrap:dedent"})
     generated = model_sql_generation(spark, small_dir).collect()

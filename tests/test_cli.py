@@ -3,8 +3,10 @@
 import json
 
 import pytest
+from pyspark.sql import Row
 
 from tallygate.cli import main
+from tallygate.sources.catalog import table_properties
 from tests.building import local_path
 from tests.comparing import assert_same_rows
 
@@ -35,17 +37,26 @@ def test_a_report_from_delivery_to_publication(spark, warehouse, tmp_path):
     delivery, definitions = tmp_path / "feed.csv", tmp_path / "reports.json"
     delivery.write_text("step,type,amount\n1,DEBIT,2.5\n2,DEBIT,4\n")
     report = {"report_name": "Sums", "dimensions": ["type"], "measures": ["SUM(amount) AS total"]}
-    definitions.write_text(json.dumps([report]))
+    definitions.write_text(json.dumps([report | {"description": "By type", "certify": True}]))
 
     run("refresh", delivery, definitions)
     (pending,) = run("queue", "sql")
     run("decide", "sql", "APPROVED", pending.id)
     run("draft", definitions)
     assert_same_rows(run("preview", "report", pending.id), [('{"type":"DEBIT","total":6.5}', None)])
+    view = f"{layout.gold_namespace}.vw_sums"
+    assert spark.catalog.getTable(view).description == "By type"
+    assert table_properties(spark, view)["quality"] == "certified"
+    for source in ([], ["--definitions", definitions]):
+        assert run("report", "Sums", *source) == [Row(type="DEBIT", total=6.5)]
+    (link,) = run("links", "https://example.com")
+    assert link.url.startswith("https://example.com/files/") and link.url.endswith("_DRAFT.csv")
     run("decide", "report", "APPROVED", pending.id, "--by=controller")
     (published,) = run("publish", "https://example.com")
     path = published.report_url.removeprefix("https://example.com/files/")
-    assert (local_path(warehouse.files.folder) / path).read_text() == "type,total\nDEBIT,6.5\n"
+    (part,) = (local_path(warehouse.files.folder) / path).glob("part-*")
+    assert part.read_text() == "type,total\nDEBIT,6.5\n"
+    assert [row.verdict for row in run("verify")] == ["ok", "ok"]
 
 
 def test_queries_can_be_listed_and_run(small_dir, capsys):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygate.operators.exports import capped_extract, column_widths
-from tallygate.operators.manifests import build_manifests, part_artifacts
+from tallygate.operators.manifests import manifest_lines
 from tallygate.plans.exporting import export_csv_draft
 from tallygate.runtime.folders import Folder
 from tallygate.schemas import DOUBLE, MANIFEST, TEXT, TIMESTAMP, schema_of
@@ -38,7 +38,7 @@ def test_values_survive_the_trip_through_csv(spark, folder):
         for place, text in enumerate(AWKWARD)
     ]
     report = frame(spark, schema, *rows, {})
-    assert write_csv(report.orderBy("text"), folder, rows_per_part=5) == len(AWKWARD) + 1
+    assert write_csv(report.orderBy("text"), folder) == len(AWKWARD) + 1
     assert set(read_csv(folder, schema).collect()) == set(report.collect())
 
 
@@ -59,7 +59,7 @@ def test_an_empty_report_is_a_header(spark, folder):
 
 
 def test_the_manifest_lists_every_part_with_its_checksum(spark, warehouse):
-    report = spark.range(30, numPartitions=3)
+    report = spark.range(40, numPartitions=4).where("id >= 10")
     draft = export_csv_draft(warehouse.files, report, "r/ids", report_name="ids", now=at(1))
     manifest = json.loads(local_path(draft.manifest).read_text())
     assert (manifest["row_count"], manifest["owner"]) == (30, None)
@@ -70,13 +70,17 @@ def test_the_manifest_lists_every_part_with_its_checksum(spark, warehouse):
     ]
 
 
-def test_a_manifest_of_very_many_parts_is_paged(spark):
+def test_a_manifest_of_very_many_parts_is_one_json_document(spark, warehouse):
     name = F.format_string("part-%05d.csv", "id")
-    columns = {"part": name, "path": name, "sha256": name, "id": F.lit("a")}
-    parts = spark.range(2500).withColumns(columns)
-    export = frame(spark, MANIFEST, {"id": "a"}).drop("page", "artifacts")
-    pages = build_manifests(export, part_artifacts(parts), at(0))
-    assert_same_rows(pages.select("page", F.size("artifacts")), [(0, 1000), (1, 1000), (2, 500)])
+    columns = {"base": F.lit("a"), "path": name, "sha256": F.sha2(name, 256), "place": F.col("id") + 1}
+    export = frame(spark, MANIFEST, {"id": "a", "sql": "two\nlines"}).withColumn("base", F.lit("a"))
+    warehouse.files.write_all_lines(manifest_lines(export, spark.range(2500).withColumns(columns), at(0)))
+    with (local_path(warehouse.files.folder) / "a_DRAFT.manifest.json").open() as file:
+        manifest = json.load(file)
+    assert list(manifest) == MANIFEST.names
+    assert [entry["sha256"] for entry in manifest["artifacts"]] == [
+        hashlib.sha256(b"part-%05d.csv" % number).hexdigest() for number in range(2500)
+    ]
 
 
 def test_each_format_takes_its_own_number_of_leading_rows(spark):

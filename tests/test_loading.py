@@ -18,6 +18,7 @@ from tallygate.sources.datasets import read_table
 from tallygate.sources.deliveries import read_delivery
 from tallygate.sources.replay import restore_delivery
 from tallygate.sources.runs import Run
+from tallygate.sources.table_versions import Version
 from tallygate.sources.tables import Table
 from tests.building import frame, payments, reopened, stopped_at
 from tests.comparing import assert_same_rows
@@ -78,7 +79,7 @@ def test_files_read_in_many_blocks_keep_their_headers_and_line_numbers(
     spark, odd_dir, configure, monkeypatch, broadcast_bytes
 ):
     monkeypatch.setattr("tallygate.operators.lookups.MAX_BROADCAST_BYTES", broadcast_bytes)
-    lines = read_table(spark, odd_dir, "payment_lines").where("file_name LIKE 'a%'")
+    lines = read_table(spark, odd_dir, "payment_lines")
     folder = restore_delivery(lines)
     configure({"spark.sql.files.maxPartitionBytes": "9000"})
     from_files, from_table = read_delivery(spark, folder), check_archive(lines)
@@ -86,12 +87,26 @@ def test_files_read_in_many_blocks_keep_their_headers_and_line_numbers(
     assert_same_rows(from_files.rejected, from_table.rejected)
 
 
-def test_a_very_long_file_is_restored_in_volumes(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("tallygate.sources.replay.LINES_PER_VOLUME", 25)
-    lines = read_table(spark, odd_dir, "payment_lines")
-    folder = restore_delivery(lines)
-    assert_same_rows(read_delivery(spark, folder).payments, check_archive(lines).payments)
-    assert len(spark.read.text(folder).inputFiles()) == 14
+def test_a_late_line_of_a_very_long_file_is_quarantined_under_its_own_number(spark, warehouse):
+    lines = spark.range(1, 200_011).selectExpr(
+        "'big.csv' AS file_name",
+        "id AS line_no",
+        "CASE id WHEN 1 THEN 'step' WHEN 200005 THEN 'x' ELSE string(id) END AS line",
+    )
+    loading.load_delivery(warehouse, restore_delivery(lines))
+    assert_same_rows(warehouse.quarantine.read(), [("big.csv", 200_005, "x", "bad_number", "step")])
+    assert warehouse.bronze.read().count() == 200_008
+    written = spark.read.parquet(warehouse.bronze.folder.path, recursiveFileLookup=True)
+    assert written.count() == lines.count()
+
+
+def test_files_that_spark_passes_over_are_reported(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", ".c.CSV", "_SUCCESS"):
+        (tmp_path / name).write_text("step\n1\n")
+    delivery = read_delivery(spark, str(tmp_path))
+    assert delivery.payments.count() == 1
+    expected = [(name, None, None, "hidden_file", None) for name in ("_b.csv", ".c.CSV")]
+    assert_same_rows(delivery.rejected, expected)
 
 
 def test_byte_order_marks_carriage_returns_compression_and_empty_files(spark, tmp_path):
@@ -103,9 +118,10 @@ def test_byte_order_marks_carriage_returns_compression_and_empty_files(spark, tm
     assert_same_rows(delivery.rejected, [("a+b c.csv", 3, "x,A", "bad_number", "step")])
 
 
-def test_loading_again_adds_no_rows(spark, warehouse):
+def test_loading_again_adds_no_rows(warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text("step\n1\n1\nx\n")
     for _ in range(2):
-        loading.load_delivery(warehouse, _delivery(spark, {"step": 1}, {"step": 1}))
+        loading.load_delivery(warehouse, str(tmp_path))
     assert warehouse.bronze.read().select("row_id").distinct().count() == 2
     assert warehouse.quarantine.read().count() == 1
 
@@ -164,7 +180,11 @@ def test_a_backfill_covers_the_whole_of_its_dates_and_no_others(spark):
     steps = [-49, -47, -24, -23, 23, 48, None]
     bronze = payments(spark, *({"step": step} for step in steps))
     warehouse = scratch_warehouse(spark, gold_by_date=True, gold=stale, bronze=bronze)
-    for _ in range(2):
+    with stopped_at(Version, "saved"):
         loading.backfill_gold(warehouse, date(2019, 12, 31), date(2020, 1, 2))
+    assert_same_rows(warehouse.gold.read(), stale)
+    (warehouse := reopened(warehouse)).bootstrap()
     kept = [(-48,), (-47,), (-24,), (-23,), (23,), (None,)]
     assert_same_rows(warehouse.gold.read().select("step"), kept)
+    loading.backfill_gold(warehouse, date(2019, 12, 31), date(2020, 1, 2))
+    assert_same_rows(warehouse.gold.read().select("step"), kept)

@@ -3,13 +3,17 @@
 import hashlib
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallygate.functions.links import final_path, store_path
+from tallygate.operators.exports import name_drafts
 from tallygate.plans.drafting import draft_reports
 from tallygate.plans.lifecycle import published_figures, run_lifecycle
 from tallygate.plans.publishing import publish_reports
+from tallygate.plans.reading import review_drafts, verify_exports
 from tallygate.schemas import APPROVED, PUBLISHED, READY_FOR_BUSINESS, REJECTED, REPORT_CANDIDATES
+from tallygate.sources import file_store
 from tallygate.sources.tables import Table
 from tests.building import (
     at,
@@ -59,10 +63,13 @@ def _assert_manifests_hold(warehouse) -> None:
         export = report.report_url.partition("/files/")[2]
         manifest = json.loads(files[export.removesuffix(".csv") + ".manifest.json"])
         parts = {name: text for name, text in files.items() if name.startswith(export)}
+        assert parts and all(name.startswith(f"{export}/part-") for name in parts)
+        assert manifest["sql"] == report.report_sql
         assert manifest["row_count"] == sum(text.count("\n") - 1 for text in parts.values())
         assert {artifact["path"]: artifact["sha256"] for artifact in manifest["artifacts"]} == {
             name: hashlib.sha256(text.encode()).hexdigest() for name, text in parts.items()
         }
+    assert {row.verdict for row in verify_exports(warehouse).collect()} == {"ok"}
 
 
 def test_links_lead_to_final_store_paths(spark):
@@ -113,12 +120,23 @@ def test_links_cannot_reach_outside_the_store_or_move_its_folders(spark, warehou
     assert warehouse.failures.read().count() == 3
 
 
-def test_a_folder_draft_takes_the_place_of_an_older_final_folder(spark, warehouse):
-    markers = {"a_DRAFT.csv/_SUCCESS": "", "a.csv/_SUCCESS": ""}
-    _store(warehouse, markers | {"a_DRAFT.csv/part-1": "new", "a.csv/part-0": "old"})
+@pytest.mark.parametrize("steps_before_stop", range(4))
+def test_a_folder_replaces_an_older_one_file_by_file_with_its_marker_last(
+    spark, warehouse, steps_before_stop
+):
+    old = {"a.csv/_SUCCESS": "", "a.csv/part-0": "old", "a.csv/part-1": "old"}
+    new = {"a_DRAFT.csv/_SUCCESS": "", "a_DRAFT.csv/part-1": "new", "a_DRAFT.csv/part-2": "new"}
+    _store(warehouse, old | new)
     _track(spark, warehouse, folder="a_DRAFT.csv")
+    final = local_path(warehouse.files.folder) / "a.csv"
+    identity, steps = final.stat().st_ino, iter(range(4))
+    with stopped_at(file_store, "materialize", when=lambda *_: next(steps) == steps_before_stop):
+        publish_reports(warehouse, HOST)
+    assert not (final / "_SUCCESS").exists()
+
     assert publish_reports(warehouse, HOST).count() == 1
-    assert _stored(warehouse) == {"a.csv/part-1": "new"}
+    assert _stored(warehouse) == {"a.csv/part-1": "new", "a.csv/part-2": "new"}
+    assert (final / "_SUCCESS").exists() and final.stat().st_ino == identity
 
 
 def test_small_and_large_drafts_are_tracked_once_and_published_with_manifests(spark, warehouse):
@@ -141,6 +159,8 @@ def test_small_and_large_drafts_are_tracked_once_and_published_with_manifests(sp
 
     draft_reports(warehouse, live, redraft=True, now=at(5))
     assert list(_statuses(warehouse).values()) == [READY_FOR_BUSINESS] * 3
+    changes = review_drafts(warehouse, HOST, key_fields=1).select("id", "rows_added")
+    assert_same_rows(changes, drafted.select("id", "row_count"))
     _approve_drafts(warehouse)
     publish_reports(warehouse, HOST)
     _assert_manifests_hold(warehouse)
@@ -155,6 +175,15 @@ def test_a_draft_that_cannot_be_written_stops_no_other(spark, warehouse):
     assert _statuses(warehouse) == {"b": READY_FOR_BUSINESS}
 
 
+def test_a_manifest_that_cannot_be_written_stops_no_other_draft(spark, warehouse):
+    approved = candidates(spark, ("a", "blocked", "SELECT 1 AS n"), ("b", "free", "SELECT 1 AS n"))
+    blocked = name_drafts(approved, at(5), 0).where("id = 'a'").first()
+    _store(warehouse, {f"{blocked.folder}/{blocked.stem}_DRAFT.manifest.json/x": "in the way"})
+    warehouse.sql_candidates.append(approved)
+    outcomes = draft_reports(warehouse, definitions(spark), now=at(5)).select("id", "outcome")
+    assert_same_rows(outcomes, [("a", "not_written"), ("b", READY_FOR_BUSINESS)])
+
+
 def test_nothing_is_published_without_both_approvals(spark, warehouse):
     def rejecting(name: str):
         status = F.when(F.col("report_name") == name, REJECTED).otherwise(APPROVED)

@@ -42,6 +42,27 @@ def test_run_report_sql(spark, data_dir):
     assert_same_rows(reports.run_report_sql(spark, data_dir), expected)
 
 
+def test_fetch_report_results(spark, data_dir):
+    newest = {
+        row["report_name"]: (row["id"], answer)
+        for row in plain.approved(data_dir)
+        if (answer := plain.answer(data_dir, row["generated_sql"]))
+    }
+
+    def values(value) -> tuple:
+        if isinstance(value, Number):
+            return float(value), None
+        return None, None if value is None else str(value)
+
+    expected = []
+    for name, (candidate, answer) in newest.items():
+        rows = sorted(answer.rows, key=lambda row: [(value is not None, value) for value in row])
+        for row_no, row in [*enumerate(rows, 1)] or [(0, [None] * len(answer.columns))]:
+            for position, (column, value) in enumerate(zip(answer.columns, row, strict=True), 1):
+                expected.append((name, candidate, row_no, position, column, *values(value)))
+    assert_same_rows(reports.fetch_report_results(spark, data_dir), expected)
+
+
 def test_preview_sql(spark, data_dir):
     expected = [
         (row["id"], *_preview(plain.answer(data_dir, row["generated_sql"])))

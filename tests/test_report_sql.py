@@ -4,14 +4,24 @@ import json
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tallygate.operators.equivalence import match_definitions
 from tallygate.operators.layers import bronze_to_gold
 from tallygate.operators.previews import preview_pending_sql
-from tallygate.operators.report_sql import ReportSession, count_in_full
-from tallygate.plans.views import create_view, publish_views, report_session
-from tallygate.schemas import PENDING
-from tests.building import candidates, definitions, local_path, payments
+from tallygate.operators.report_sql import InvalidReport, ReportSession, count_in_full
+from tallygate.operators.reports import compute_reports
+from tallygate.operators.views import approved_with_settings, view_snapshot
+from tallygate.plans.reading import fetch_report
+from tallygate.plans.views import (
+    create_view,
+    open_warehouse,
+    publish_views,
+    report_session,
+    restore_views,
+)
+from tallygate.schemas import BRONZE, PENDING
+from tests.building import at, candidates, definitions, local_path, payments
 from tests.comparing import assert_same_rows
 
 COUNT = "SELECT COUNT(*) FROM customer_enriched"
@@ -113,6 +123,66 @@ def test_views_fall_back_follow_gold_and_outlive_a_reset(spark, warehouse, gold)
     assert spark.table(view).first()[0] == 4
 
 
+def test_a_comment_neither_hides_a_call_from_the_check_nor_spoils_a_definition(spark, gold):
+    # Hostile expressions, made up for the test.
+    call = "reflect('java.lang.Math', 'abs', -7)"
+    entries = {
+        "hidden_measure": {"measures": ["1 AS a --", f"{call} AS b"]},
+        "hidden_filter": {"measures": ["COUNT(*) AS a --"], "filters": f"{call} = '7'"},
+        "hidden_subquery": {"measures": ["COUNT(*) AS a --"], "filters": f"(SELECT {call}) = '7'"},
+        "remark": {"dimensions": ["type"], "measures": ["COUNT(*) AS n"], "filters": "amount > 1 -- big"},
+        "dated": {"measures": ["COUNT(*) AS n", "MAX(date) AS last_day"]},
+    }
+    live = definitions(spark, *({"report_name": name} | entry for name, entry in entries.items()))
+    figures, outcomes = compute_reports(gold, live)
+    expected = [("remark", "B", "n", 1.0), ("dated", "", "n", 4.0), ("dated", "", "last_day", None)]
+    assert_same_rows(figures, expected)
+    refused = {row.report_name for row in outcomes.collect() if "Java" in (row.error or "")}
+    assert refused == {"hidden_measure", "hidden_filter", "hidden_subquery"}
+
+
+def test_report_sql_cannot_read_account_names_from_bronze(spark, warehouse, gold):
+    warehouse.bronze.replace(payments(spark, {"nameorig": "C1"}))
+    names = f"SELECT max(nameorig) FROM {warehouse.bronze.name}"
+    for session in (report_session(warehouse), ReportSession.over(gold)):
+        for text in (names, f"SELECT ({names}) AS n FROM customer_enriched"):
+            with pytest.raises(InvalidReport, match="may not read"):
+                session.query(text)
+
+
+def test_a_query_that_fails_after_its_first_rows_has_no_preview(spark):
+    gold = bronze_to_gold(spark.range(2000, numPartitions=2).selectExpr("int(id) AS step").to(BRONZE))
+    pending = candidates(spark, ("a", "r", "SELECT 1 / (step - 1500) FROM customer_enriched"), status=PENDING)
+    assert "DIVIDE_BY_ZERO" in preview_pending_sql(pending, ReportSession.over(gold)).first().error
+
+
+def test_views_come_back_from_their_snapshots_alone(spark, warehouse, gold):
+    warehouse.gold.replace(gold)
+    texts = [("old", "r", "SELECT 1"), ("new", "r", COUNT), ("bad", "r", "DROP TABLE customer_enriched")]
+    live = definitions(spark, {"report_name": "r", "natural_language": "Count", "certify": True})
+    approved = approved_with_settings(candidates(spark, *texts, ("lost", "s", "SELECT x")), live)
+    warehouse.view_snapshots.append(view_snapshot(approved, "elsewhere", F.col("created_at")))
+    assert_same_rows(restore_views(warehouse, as_of=at(1)), [("vw_r", "old", 1, "Count", "certified")])
+    for _ in range(2):
+        assert_same_rows(restore_views(warehouse), [("vw_r", "new", 1, "Count", "certified")])
+    assert_same_rows(warehouse.failures.read().select("subject"), [("vw_s",)])
+
+    view = f"{warehouse.layout.gold_namespace}.vw_r"
+    spark.sql(f"DROP VIEW {view}")
+    open_warehouse(spark, warehouse.root.path, warehouse.layout).gold.replace(gold.limit(3))
+    assert spark.table(view).first()[0] == 3
+
+
+def test_a_report_is_fetched_whole_and_in_order_or_else_says_why_not(spark, warehouse):
+    approved = [("a", "r", "SELECT id FROM range(99) ORDER BY id DESC"), ("b", "r", "SELECT 1 / 0")]
+    warehouse.sql_candidates.append(candidates(spark, *approved, ("c", "broken", "SELECT nothing")))
+    warehouse.sql_candidates.append(candidates(spark, ("d", "waiting", COUNT), status=PENDING))
+    assert [row.id for row in fetch_report(warehouse, "r").result.collect()] == [*range(98, -1, -1)]
+    for name, reason in (("broken", "UNRESOLVED_COLUMN"), ("waiting", "No SQL is approved")):
+        with pytest.raises(InvalidReport, match=reason):
+            fetch_report(warehouse, name)
+
+
 def test_results_are_compared_by_position_with_a_tolerance_and_with_repeats(spark, gold):
     def values(total: str, *rows: str) -> str:
         return f"SELECT * FROM VALUES ('A', {total}), {', '.join(rows)}"

@@ -1,8 +1,18 @@
 """The streaming jobs take each row into account once, whenever it lands and wherever they stop."""
 
-import pytest
+from unittest import mock
 
-from tallygate.schemas import BRONZE, PENDING, REVIEW_DECISIONS
+import pytest
+from pyspark.sql import functions as F
+
+from tallygate.schemas import (
+    BRONZE,
+    PENDING,
+    PUBLISHED,
+    READY_FOR_BUSINESS,
+    REPORT_CANDIDATES,
+    REVIEW_DECISIONS,
+)
 from tallygate.sources.tables import Table
 from tallygate.streaming.alerts import raise_cashout_alerts
 from tallygate.streaming.decisions import apply_new_decisions
@@ -11,7 +21,7 @@ from tallygate.streaming.hourly_close import HourlyClose
 from tallygate.streaming.layers import load_new_files
 from tallygate.streaming.sessions import update_sessions
 from tallygate.streaming.trend import update_daily_trend
-from tests.building import at, candidates, land, local_path, reopened, stopped_at, transfer
+from tests.building import at, candidates, frame, land, local_path, reopened, stopped_at, transfer
 from tests.comparing import assert_same_rows
 
 
@@ -37,13 +47,15 @@ def test_a_file_reaches_every_layer_once_despite_a_stop_between_them(warehouse,
     (tmp_path / "a.csv").write_text("step,type\n1,A\nbad,A\n")
     with stopped_at(Table, "commit", when=lambda table, _token: table is warehouse.silver):
         load_new_files(warehouse, str(tmp_path))
-    (tmp_path / "b.csv").write_text("TYPE,step\nA,1\nB,2\n")
+    (tmp_path / "b [1] 5%.csv").write_text("TYPE,step\nA,1\nB,2\n")
+    (tmp_path / "_c.csv").write_text("step\n3\n")
     warehouse = reopened(warehouse)
     load_new_files(warehouse, str(tmp_path))
     for layer in warehouse.layers.values():
         assert_same_rows(layer.read().select("step", "type"), [(1, "A"), (1, "A"), (2, "B")])
         assert layer.read().select("row_id").distinct().count() == 3
-    assert_same_rows(warehouse.quarantine.read().select("file_name", "line_no"), [("a.csv", 3)])
+    set_aside = warehouse.quarantine.read().select("file_name", "line_no")
+    assert_same_rows(set_aside, [("a.csv", 3), ("_c.csv", None)])
 
 
 def test_a_late_payment_updates_its_own_day(deliver):
@@ -88,6 +100,16 @@ def test_a_late_payment_joins_sessions_across_weeks(deliver):
     )
 
 
+def test_one_very_late_payment_reads_and_writes_only_its_own_partition(deliver):
+    history = [{"nameorig": name, "step": week * 168 + 50} for name in "abcd" for week in range(5)]
+    before = set(deliver(update_sessions, *history).read().inputFiles())
+    with mock.patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        sessions = deliver(update_sessions, {"nameorig": "a", "step": 51})
+    assert len({part for call in read.call_args_list for part in call.args[1]}) == 1
+    assert len(before) > 5 and len(before - set(sessions.read().inputFiles())) == 1
+    assert sessions.read().count() == len(history)
+
+
 def test_either_payment_of_an_alert_may_land_first(deliver):
     def withdrawal(row_id: int, step: int) -> dict:
         return {"row_id": row_id, "type": "CASH_OUT", "nameorig": "m", "step": step, "amount": 9.0}
@@ -112,3 +134,23 @@ def test_the_earliest_decision_wins_even_if_it_arrives_last(spark, warehouse, de
         reopened(warehouse).sql_candidates.read().select("id", "status", "reviewed_at"),
         [("open", "REJECTED", at(8)), ("closed", "APPROVED", None)],
     )
+
+
+def test_one_decision_rewrites_one_bucket_and_a_repeat_undoes_no_publication(spark, warehouse, deliver):
+    def approve(name: str) -> set[str]:
+        decision = {"id": name, "stage": "report", "status": "APPROVED", "decided_at": at(99)}
+        deliver(apply_new_decisions, decision, schema=REVIEW_DECISIONS)
+        registries = reopened(warehouse).registries.values()
+        return {file for registry in registries for file in registry.read().inputFiles()}
+
+    drafts = ({"id": str(n), "status": READY_FOR_BUSINESS, "created_at": at(0)} for n in range(60))
+    warehouse.report_candidates.replace(frame(spark, REPORT_CANDIDATES, *drafts))
+    warehouse.sql_candidates.replace(candidates(spark, ("1", "r", "x")))
+    before = approve("1")
+    assert len(before) > 10 and len(before - approve("2")) == 1
+
+    registry = reopened(warehouse).report_candidates
+    registry.replace(registry.read().replace("APPROVED", PUBLISHED))
+    approve("2")
+    statuses = reopened(warehouse).report_candidates.read().groupBy("status").agg(F.count("*"))
+    assert_same_rows(statuses, [(PUBLISHED, 2), (READY_FOR_BUSINESS, 58)])

@@ -1,11 +1,15 @@
 """Stored tables stay whole when a job is stopped, repeated or restarted."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallygate.runtime.folders import Folder
 from tallygate.schemas import INT, LONG, TEXT, schema_of
+from tallygate.sources import catalog, tables
+from tallygate.sources.table_versions import Version
 from tallygate.sources.tables import Table
 from tallygate.sources.warehouse import Warehouse
 from tests.building import candidates, frame, local_path, payments, reopened, stopped_at
@@ -48,34 +52,68 @@ def test_append_matches_by_name_and_widens(spark, warehouse):
 
 
 @pytest.mark.parametrize("partition_by", [None, "part"])
-def test_an_append_stopped_between_files_completes_once(spark, warehouse, partition_by):
-    moved = []
-
-    def is_second_file(_folder, name, *_) -> bool:
-        moved.extend([name] * name.startswith("part-"))
-        return len(moved) == 2
-
-    with stopped_at(Folder, "move", when=is_second_file):
-        _table(warehouse, partition_by).append(_numbers(spark, 0, 9), "load")
-    for _ in range(2):
+def test_an_append_stopped_between_files_is_completed_once_on_reopening(
+    spark, warehouse, monkeypatch, partition_by
+):
+    def move_some(moves) -> None:
+        spark.sparkContext.runJob(moves.rdd, list, [0])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "run_through", move_some)
         _table(warehouse, partition_by).append(_numbers(spark, 0, 9), "load")
+    assert len(list(local_path(_table(warehouse).folder).glob("v*/**/part-*"))) == 1
+
+    reopened(warehouse).bootstrap()
+    assert spark.table(_table(warehouse).name).count() == 9
+    _table(warehouse, partition_by).append(_numbers(spark, 0, 9), "load")
     assert_same_rows(_table(warehouse).read(), _numbers(spark, 0, 9))
 
 
-def test_replacing_partitions_empties_some_and_writes_no_others(spark, warehouse):
+def test_the_application_handles_no_single_file_of_an_append(spark, warehouse):
+    def calls_for(files: int) -> int:
+        with mock.patch.object(Folder, "_resolve", autospec=True, side_effect=Folder._resolve) as call:
+            table.append(_numbers(spark, 0, 90).repartition(files))
+        return call.call_count
+
+    table = _table(warehouse)
+    table.create()
+    assert calls_for(2) == calls_for(40)
+    assert table.read().count() == 180
+
+
+@pytest.mark.parametrize("stop", [(Version, "saved"), (catalog, "register_partitions")])
+def test_stopped_replacing_of_partitions_leaves_each_whole_and_writes_no_other(spark, warehouse, stop):
     table = _table(warehouse, "part")
     table.replace(_numbers(spark, 0, 6))
 
-    def other_files() -> dict:
-        return {f: f.stat().st_mtime_ns for f in local_path(table.folder).glob("v*/part=2/*")}
+    def old_files() -> dict:
+        return {f: f.stat().st_mtime_ns for f in local_path(table.folder).glob("v*/part=*/*")}
 
-    before = other_files()
-    with stopped_at(Folder, "move", when=lambda _folder, name, *_: name.startswith("part-")):
-        table.replace_partitions(_numbers(spark, 30, 31), [0, 1], "fix")
-    for _ in range(2):
+    before = old_files()
+    with stopped_at(*stop):
         table.replace_partitions(_numbers(spark, 30, 31), [0, 1], "fix")
+    assert_same_rows(table.read(), _numbers(spark, 0, 6))
+    reopened(warehouse).bootstrap()
     assert_same_rows(table.read(), [(0, 30), (2, 2), (2, 5)])
-    assert before and other_files() == before
+    assert before and old_files() == before
+
+    table = _table(warehouse, "part")
+    table.append(_numbers(spark, 60, 62).union(frame(spark, SCHEMA, {"id": 7})))
+    table.replace_partitions(_numbers(spark, 30, 31), [0, 1], "fix")
+    expected = [(0, 30), (0, 60), (1, 61), (2, 2), (2, 5), (None, 7)]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(_table(warehouse).read(), expected)
+
+
+def test_unused_folders_are_those_that_the_table_does_not_read(spark, warehouse):
+    table = _table(warehouse, "part")
+    for start in (0, 3):
+        table.replace(_numbers(spark, 0, 6))
+        table.replace_partitions(_numbers(spark, start, start + 1), [0])
+    stored = set(local_path(table.folder).rglob("part-*"))
+    unused = {file for folder in table.unused_folders() for file in local_path(folder).rglob("part-*")}
+    assert {f"file://{file}" for file in stored - unused} == set(table.read().inputFiles())
 
 
 def test_only_partitioned_tables_can_have_partitions_replaced(spark, warehouse):
