@@ -102,13 +102,14 @@ def _take_seats(replicas: DataFrame) -> DataFrame:
     def slices(role: str) -> Column:
         return F.greatest(F.col(f"{role}_slices"), F.lit(1))
 
+    roles = F.when(F.col("at_home"), F.lit([0, 1])).otherwise(F.lit([1]))
     visits, other = F.col("visits"), F.col("other_slice")
     own_slices = F.when(visits == 1, slices("visitor")).otherwise(slices("resident"))
     other_slices = F.when(visits == 1, slices("resident")).otherwise(slices("visitor"))
     own = F.pmod(F.hash("fingerprint"), own_slices)
     cell = F.when(visits == 1, F.hash("anchor", other, own)).otherwise(F.hash("anchor", own, other))
     return (
-        replicas.withColumn("visits", F.explode(F.sequence((~F.col("at_home")).cast("int"), F.lit(1))))
+        replicas.withColumn("visits", F.explode(roles))
         .withColumn("other_slice", F.explode(F.sequence(F.lit(0), other_slices - 1)))
         .select((cell.cast("long") * 2 + visits).alias("seat"), "fingerprint")
     )
@@ -119,7 +120,8 @@ def _compare_per_cell(
 ) -> Iterator[pa.RecordBatch]:
     found, size = [], 0
     for left, right in _meetings(batches):
-        is_link = (np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance) & (left != right)
+        distances = np.bitwise_count((left ^ right).view(np.uint64))
+        is_link = (distances > 0) & (distances <= max_distance)
         found.append(np.stack([left[is_link], right[is_link]]))
         size += is_link.sum()
         if size >= _LINKS_AT_ONCE:

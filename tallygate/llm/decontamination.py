@@ -3,9 +3,9 @@
 1. Texts become sequences of hashed word shingles, whatever their case and punctuation.
 2. A window of each item's size slides over each document. Windows with too few of the benchmark's
    shingles to pass step 4 are skipped, which loses nothing; the others get a SimHash fingerprint.
-3. Fingerprints are cut into blocks, and the items are indexed by each block. Two fingerprints within
-   the radius nearly agree in some block, so probing around each block finds them all (Norouzi et
-   al., "Fast search in Hamming space with multi-index hashing", 2012).
+3. Fingerprints are cut into blocks, and the items are indexed by each block. Two fingerprints
+   within the radius nearly agree in some block, so probing around each block finds them all
+   (Norouzi et al., "Fast search in Hamming space with multi-index hashing", 2012).
 4. A candidate counts if the weighted Jaccard similarity of window and item reaches the threshold,
    where a shingle weighs as often as it occurs.
 
@@ -65,7 +65,8 @@ def find_matches(
         .where(F.col("similarity") >= rule.min_similarity)
         .groupBy("document", "item_id")
         .agg(best)
-        .select("document", "item_id", "best.similarity", (-F.col("best.earliness")).alias("first_word"))
+        .withColumn("first_word", -F.col("best.earliness"))
+        .select("document", "item_id", "best.similarity", "first_word")
     )
 
 

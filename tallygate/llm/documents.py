@@ -35,12 +35,12 @@ def document_key() -> Column:
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:
-    """Each row's ``document`` key, and its columns as the struct ``row``, safe from name clashes."""
+    """Each row's ``document`` key, and its columns as the struct ``row``, where no name clashes."""
     return documents.select(document_key().alias("document"), F.struct("*").alias("row"))
 
 
 def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
-    """One ``label`` per ``doc_id``. Nulls, values other than 0 and 1, and disputed ids have none."""
+    """One ``label`` per ``doc_id``. Only 0 and 1 count, and an id that has both gets none."""
     value = F.col(column).cast("double")
     return (
         labels.where(F.col("doc_id").isNotNull() & value.isin(0, 1))

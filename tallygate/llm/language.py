@@ -11,6 +11,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,8 @@ class LanguageProfiles:
             for language, name in enumerate(self.languages)
             for rank, gram in enumerate(ranked[name])
         )
-        self._grams, self._language, self._rank = np.array(entries, np.int64).reshape(-1, 3).T.copy()
+        columns = np.array(entries, np.int64).reshape(-1, 3).T.copy()
+        self._grams, self._language, self._rank = columns
 
     def distances(self, profile: np.ndarray) -> np.ndarray:
         """Each language's out-of-place distance. An n-gram that it lacks is ``size`` places off."""
@@ -135,8 +137,8 @@ def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         for row in batch.to_pylist():
             by_language[row["lang"]].append(row["text"])
         for language, texts in by_language.items():
-            for start in range(0, len(texts), _TEXTS_COUNTED_AT_ONCE):
-                grams, counts = _count_grams(" ".join(texts[start : start + _TEXTS_COUNTED_AT_ONCE]))
+            for some in batched(texts, _TEXTS_COUNTED_AT_ONCE):
+                grams, counts = _count_grams(" ".join(some))
                 names = pa.repeat(language, len(grams))
                 yield pa.record_batch({"lang": names, "gram": grams, "count": counts})
 

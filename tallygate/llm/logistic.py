@@ -46,7 +46,8 @@ def _fit(
 
     def loss(weights: np.ndarray) -> float:
         odds = design @ weights + offsets
-        return row_weights @ (np.logaddexp(0, odds) - targets * odds) + penalty * weights @ weights / 2
+        misfit = row_weights @ (np.logaddexp(0, odds) - targets * odds)
+        return misfit + penalty * weights @ weights / 2
 
     weights = np.zeros(design.shape[1])
     for _ in range(_MAX_STEPS):

@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder with ``documents``, ``labels`` and ``benchmark`` tables.
 
-Each query takes ``(spark, data_dir)`` and gives one row per document. Tokenizer files are looked for
-in ``tokenizer_dir``, which defaults to the environment variable ``TOKENIZER_DIR``. Models never
+Each query takes ``(spark, data_dir)`` and gives one row per document. Tokenizer files are looked
+for in ``tokenizer_dir``, which defaults to the environment variable ``TOKENIZER_DIR``. Models never
 learn from the fifth of the documents that is ``held_out``, so that those can measure them.
 """
 
@@ -84,7 +84,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_predictions(score_quality(described, co_train(described, labels)))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The number of each text's tokens, and digests of their ids and of what they decode to."""
     vocabulary = Vocabulary.from_ranks(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
     encoded = round_trip_documents(read_corpus_table(spark, data_dir), vocabulary)
@@ -113,7 +115,8 @@ def stored_token_ids(
     """Write the corpus as token files, and read back each document's place, length and checksum."""
     folder = scratch_folder(spark, "token-files")
     tokenizer = tokenizer_file(FILE_TOKENIZER, tokenizer_dir)
-    write_token_files(read_corpus_table(spark, data_dir), folder, tokenizer, END_ID, word_by_word=True)
+    documents = read_corpus_table(spark, data_dir)
+    write_token_files(documents, folder, tokenizer, END_ID, word_by_word=True)
     stored = read_token_files(folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -60,14 +60,16 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
 def without_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """The rows with all their columns and the remaining ``text``. Those with nothing left go."""
     rewritten = _rewritten(documents, rule).where(~F.col("emptied"))
-    return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    return rewritten.select(row.alias("row")).select("row.*")
 
 
 def repeated_ranges(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """The ``document`` key, ``start`` and ``end`` of every occurrence of a span but its first.
 
     A task settles by itself each occurrence for which it has seen an earlier one. So a passage that
-    a third of all documents share sends about one row per task to the place where its first is found.
+    a third of all documents share sends about one row per task to the place where its first is
+    found.
     """
     prepare_workers(documents.sparkSession)
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
@@ -96,7 +98,8 @@ def sentence_bounds(text: str, run_on_characters: int) -> list[int]:
 def spans_of(text: str, rule: SpanRule) -> list[tuple[bytes, int, int]]:
     """The hash, start and end of the shortest telling run from each sentence, and up to each."""
     bounds = sentence_bounds(text, rule.run_on_characters)
-    sentences = [" ".join(text[start:end].lower().split()).encode() for start, end in pairwise(bounds)]
+    words = (text[start:end].lower().split() for start, end in pairwise(bounds))
+    sentences = [" ".join(sentence).encode() for sentence in words]
     before = [0, *accumulate(len(sentence) + 1 for sentence in sentences)]
     runs = set()
     for place, size in enumerate(before):

@@ -101,7 +101,10 @@ def _first_of_groups(printed: DataFrame, max_distance: int) -> DataFrame:
     linked = attach_summary(members, firsts, "component", "fingerprint")
     first = F.coalesce("first", "own_first")
     return distinct.join(linked.select("fingerprint", "first"), "fingerprint", "left").select(
-        "fingerprint", "n_rows", first.alias("first"), (first == F.col("own_first")).alias("is_first")
+        "fingerprint",
+        "n_rows",
+        first.alias("first"),
+        (first == F.col("own_first")).alias("is_first"),
     )
 
 

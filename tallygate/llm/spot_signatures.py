@@ -33,7 +33,7 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class SpotRule:
-    """A chain has ``chain_length`` content words, taking every ``spot_distance``-th after its anchor.
+    """A chain is every ``spot_distance``-th content word after an anchor, ``chain_length`` in all.
 
     Where the last ``max_gap`` words held no anchor, and before a text's first, every word acts as
     one. So short texts and those in other languages have fingerprints too.
@@ -66,7 +66,7 @@ class SpotRule:
 
 
 def fingerprint_of(spark: SparkSession, column: str, rule: SpotRule = SpotRule()) -> Column:
-    """The signatures of the text in ``column``, as a sorted array. A text without words has none."""
+    """The sorted signatures of the text in ``column``. A text without words has none."""
     return row_function(spark, "array<long>", SpotRule.signatures, rule)(whole_text(column))
 
 
@@ -108,8 +108,8 @@ def similar_classes(
     of the inverted index are first compared with its head. After that, only those outside the
     list's largest class are compared with the others.
 
-    Texts without words form one class. Repeated rows each get their row, and a null id names a class
-    only if it has no other. Further columns are ignored, and no rows give no rows.
+    Texts without words form one class. Repeated rows each get their row, and a null id names a
+    class only if it has no other. Further columns are ignored, and no rows give no rows.
     """
     printed = fingerprint_documents(documents, rule)
     name = F.unhex(F.md5(F.col("fingerprint").cast("string")))
@@ -127,7 +127,7 @@ def similar_classes(
 
     members = materialize(_with_components(sets.drop("fingerprint"), links), "members")
     classes = members.groupBy("component").agg(F.min("own_id").alias("class_id"), _row_count())
-    named = attach_summary(members, classes, "component", "node").select("node", "class_id", "n_rows")
+    named = attach_summary(members, classes, "component", "node").drop("component", "own_id")
     rows = printed.select("doc_id", "node", F.col("_metadata.row_index").alias("serial"))
     return attach_summary(rows, named, "node", "serial").select("doc_id", "class_id")
 
@@ -172,7 +172,7 @@ def _open_pairs(postings: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _links_among(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    ordered = pairs.select(F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b"))
+    ordered = pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF("a", "b")
     prints = sets.select("node", "fingerprint")
     links = (
         materialize(ordered.where("a != b").distinct(), "pairs")

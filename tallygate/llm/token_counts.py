@@ -86,7 +86,8 @@ class PrefixCounter:
     def _split(self, texts: Texts) -> tuple[np.ndarray, list[int]]:
         """Where pieces start, and the places within the special strings, each of which is one."""
         content, limits = texts.content.tobytes(), pairwise(texts.bounds.tolist())
-        spans = [match.span() for text in limits for match in self._special.finditer(content, *text)]
+        found = (self._special.finditer(content, start, end) for start, end in limits)
+        spans = [match.span() for matches in found for match in matches]
         within = [place for start, end in spans for place in range(start + 1, end)]
         if spans:
             texts = Texts(texts.content, np.union1d(texts.bounds, spans))

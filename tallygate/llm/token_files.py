@@ -96,8 +96,8 @@ def read_token_files(
     """Give each document's ``doc_id``, the tokens before it as ``start``, ``n_tokens`` and ``ids``.
 
     The ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit numbers. With
-    ``between``, only the documents from one id to another are given, and only their blocks are read.
-    A damaged block fails the job.
+    ``between``, only the documents from one id to another are given, and only their blocks are
+    read. A damaged block fails the job.
     """
     spark = folder.spark
     prepare_workers(spark)
@@ -174,7 +174,8 @@ def _with_first_tokens(blocks: DataFrame) -> DataFrame:
     shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
     shards = shards.select("shard", sum_before(Window.orderBy("shard")).alias("first_token"))
     within_shard = sum_before(Window.partitionBy("shard").orderBy("offset"))
-    return blocks.join(shards, "shard").withColumn("first_token", F.col("first_token") + within_shard)
+    first_token = F.col("first_token") + within_shard
+    return blocks.join(shards, "shard").withColumn("first_token", first_token)
 
 
 def _write_shard(
@@ -224,7 +225,8 @@ def _read_blocks(
     for checkpoint in (row for batch in batches for row in batch.to_pylist()):
         system, path = locate(_shard_uri(folder, checkpoint["shard"]))
         with system.open_input_file(path) as file:
-            doc_ids, ids, bounds = unpack_block(file.read_at(checkpoint["size"], checkpoint["offset"]), table)
+            content = file.read_at(checkpoint["size"], checkpoint["offset"])
+        doc_ids, ids, bounds = unpack_block(content, table)
         if packed:
             ids = unflatten(ids, bounds).cast(pa.binary())
         else:

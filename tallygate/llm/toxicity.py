@@ -1,7 +1,7 @@
 """A toxicity classifier: logistic regression trained by FTRL-Proximal (McMahan et al., 2013).
 
-A text's features are its hashed word n-grams and skip-grams, and its stems. Every weight has its own
-learning rate, so that rare words are learned from few examples, and the L1 penalty leaves most
+A text's features are its hashed word n-grams and skip-grams, and its stems. Every weight has its
+own learning rate, so that rare words are learned from few examples, and the L1 penalty leaves most
 weights at exactly zero. All labelled documents are used: they are dealt into shards of bounded
 size, each shard is trained in a task, and the weights are averaged (Mann et al., 2009).
 """
@@ -83,13 +83,14 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Null ids, null labels and labels that contradict each other are left out. A repeated label counts
-    once and a repeated document each time. The result does not depend on how the rows are
+    Null ids, null labels and labels that contradict each other are left out. A repeated label
+    counts once and a repeated document each time. The result does not depend on how the rows are
     partitioned. With nothing to learn from, the model has no weights and scores 0.5.
     """
     prepare_workers(documents.sparkSession)
     known = Lookup(agreed_labels(labels, "toxic"), "doc_id")
-    labelled = known.attach_to(documents.select("doc_id", whole_text().alias("text")), "text", "inner")
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    labelled = known.attach_to(texts, "text", "inner")
     shards = 1 + (labelled.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0) // shard_bytes
 
     def fit_shard(shard: pa.Table) -> pa.Table:
@@ -115,7 +116,7 @@ def train_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Give ``doc_id`` and a ``score`` from 0 to 1, which is the higher the likelier a text is toxic.
+    """Give ``doc_id`` and a ``score`` from 0 to 1: the higher, the likelier the text is toxic.
 
     A null or empty text gets the score of the intercept alone. Repeated rows and null ids each get
     their row, further columns are ignored, and no rows give no rows.

@@ -1,4 +1,4 @@
-"""The transducer against the tiktoken library, and decoding in portions against decoding at once."""
+"""The transducer against the tiktoken library, and decoding in portions against all at once."""
 
 import base64
 from hashlib import sha256
@@ -29,7 +29,7 @@ def vocabulary() -> Vocabulary:
 def encode():
     lines = Path(queries.tokenizer_file(queries.ENCODING_RANKS)).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: library.encode_ordinary(text or "")
 
 

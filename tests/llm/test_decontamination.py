@@ -85,13 +85,14 @@ def test_every_similar_window_within_the_radius_is_found(
     assert sum(match[2] < 1 for match in expected) >= 5
     rule = MatchRule(radius=radius, blocks=blocks)
     found = find_matches(documents(spark, rows), documents(spark, ITEMS, "item_id"), rule)
-    assert_same_rows(found.select("document.doc_id", "item_id", "similarity", "first_word"), expected)
+    assert_same_rows(found.withColumn("document", found.document.doc_id), expected)
 
 
 def test_odd_documents_and_odd_items(spark):
     leak, unnamed = ITEMS[0][1], prose(106, 20)
     items = [*ITEMS, ITEMS[0], (9, leak), (None, unnamed), (7, None), (8, "?!")]
-    leaks = [(70, leak.upper().replace(" ", ",\n")), (None, unnamed), (51, f"{prose(7, 30_000)} {leak}")]
+    shouted, buried = leak.upper().replace(" ", ",\n"), f"{prose(7, 30_000)} {leak}"
+    leaks = [(70, shouted), (None, unnamed), (51, buried)]
     given = documents(spark, [*odd_rows(), *leaks, leaks[0]])
     benchmark = documents(spark, items, "item_id")
     assert_same_rows(

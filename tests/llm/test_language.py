@@ -28,7 +28,7 @@ def profiles(spark):
 
 def _ranked(text: str, size: int) -> list[str]:
     words = [f" {word} " for word in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
-    grams = (word[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) - n + 1))
+    grams = (w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
     counts = Counter(gram for gram in grams if gram != " ")
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
 
@@ -40,7 +40,8 @@ def _nearest(text: str | None) -> tuple[str, float]:
 
     def distance(language: str) -> int:
         known = _ranked(SAMPLES[language], 120)
-        return sum(abs(known.index(gram) - at) if gram in known else 120 for at, gram in enumerate(own))
+        offsets = (known.index(gram) - at if gram in known else 120 for at, gram in enumerate(own))
+        return sum(map(abs, offsets))
 
     nearest = min(sorted(SAMPLES), key=distance)
     return nearest, 1 - distance(nearest) / (120 * len(own))
@@ -57,7 +58,8 @@ def test_odd_rows_get_the_least_out_of_place_language(spark, profiles):
 
 def test_of_equal_languages_the_first_by_name_wins(spark):
     twins = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
-    assert_same_rows(identify_languages(twins, learn_profiles(twins)), [(1, "a", 1.0), (2, "a", 1.0)])
+    identified = identify_languages(twins, learn_profiles(twins))
+    assert_same_rows(identified, [(1, "a", 1.0), (2, "a", 1.0)])
 
 
 def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, profiles):

@@ -23,7 +23,8 @@ LABELS = [(key, 1 - key % 2) for key, _, _ in LABELLED]
 def test_the_page_view_learns_from_the_content_view_about_unlabelled_sites(spark):
     unlabelled = [_page(key, "spam" if key % 2 else "news") for key in range(1000, 1600)]
     described = describe_documents(documents(spark, LABELLED + unlabelled), ["lang"])
-    probes = describe_documents(documents(spark, [(1, "x | y", "news"), (2, "x | y", "spam")]), ["lang"])
+    twins = documents(spark, [(1, "x | y", "news"), (2, "x | y", "spam")])
+    probes = describe_documents(twins, ["lang"])
 
     def lead_of_news(rounds: int) -> float:
         models = co_train(described, labels(spark, "quality", LABELS), CoTraining(rounds, 0.9))

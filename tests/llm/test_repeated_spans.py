@@ -57,7 +57,8 @@ def test_runs_of_three_sentences_by_hand(spark):
     }
     given = documents(spark, [(key, text) for key, (text, _) in reversed(cases.items())])
     expected = [(key, rest) for key, (_, rest) in cases.items()]
-    assert_same_rows(remove_repeated_spans(given, THREE_SENTENCES).select("doc_id", "text"), expected)
+    rewritten = remove_repeated_spans(given, THREE_SENTENCES)
+    assert_same_rows(rewritten.select("doc_id", "text"), expected)
     remaining = without_repeated_spans(given, THREE_SENTENCES)
     assert_same_rows(remaining.select("doc_id", "text"), expected[:-1])
     assert_columns_untouched(remaining, given)
@@ -66,7 +67,7 @@ def test_runs_of_three_sentences_by_hand(spark):
 @pytest.mark.parametrize("sentence_words", [4, 12, 30, 1000])
 def test_a_long_passage_is_caught_wherever_it_is_put(spark, sentence_words):
     passage = prose(0, 55, sentence_words)
-    rows = [(key, f"{prose(key, 20 + key)} {passage} {prose(-key - 99, 25)}") for key in range(1, 12)]
+    rows = [(n, f"{prose(n, 20 + n)} {passage} {prose(n + 99, 25)}") for n in range(1, 12)]
     rests = dict(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text").collect())
     assert rests[1] == rows[0][1]
     for key, text in rows[1:]:

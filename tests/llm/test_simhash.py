@@ -70,7 +70,7 @@ def test_links_span_chains_and_crowds_without_listing_all_pairs(spark, configure
         values.append(_flipped(random, values[-1], 4 if step % 10 == 0 else 3))
     values = {*values, *(_flipped(random, 12345, random.randrange(3)) for _ in range(400))}
     frame = spark.createDataFrame(pa.table({"fingerprint": sorted(values)}))
-    links = {frozenset(link) for link in spanning_links(frame, len(values), 3, slice_size).collect()}
+    links = set(map(frozenset, spanning_links(frame, len(values), 3, slice_size).collect()))
     found = least_connected(values, lambda *pair: frozenset(pair) in links)
     assert found == least_connected(values, lambda *pair: _distance(*pair) <= 3)
     assert len(links) < 8 * len(values)

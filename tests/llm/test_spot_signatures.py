@@ -17,7 +17,8 @@ def _chains(text: str | None, rule: SpotRule = SpotRule()) -> set[tuple]:
     for place, word in enumerate(words):
         recent = words[max(0, place - rule.max_gap) : place]
         if word in rule.anchors or rule.anchors.isdisjoint(recent):
-            content = [other for other in words[place + 1 : place + 2000] if other not in rule.anchors]
+            following = words[place + 1 : place + 2000]
+            content = [other for other in following if other not in rule.anchors]
             chain = content[rule.spot_distance - 1 :: rule.spot_distance][: rule.chain_length]
             chains.add((word, *chain))
     return chains

@@ -1,5 +1,6 @@
 """Token ids survive the coder and the files, and damage is noticed."""
 
+from functools import partial
 from zlib import crc32
 
 import numpy as np
@@ -29,7 +30,8 @@ def word_tokenizer() -> str:
 
 def _encoded(path: str, rows) -> list[tuple]:
     tokenizer = Tokenizer.from_file(path)
-    return [(key, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for key, text in rows]
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    return [(key, [*encode(text or "").ids, 1]) for key, text in rows]
 
 
 @pytest.mark.parametrize("count", [0, 1, 255, 513, 70_001])
@@ -39,7 +41,8 @@ def test_the_coder_loses_nothing_and_comes_near_the_entropy(count, alphabet):
     counts = np.bincount(symbols, minlength=alphabet)
     table = FrequencyTable.from_counts(counts)
     message = table.encode(symbols)
-    assert np.array_equal(FrequencyTable.from_bytes(table.to_bytes()).decode(message, count), symbols)
+    decoded = FrequencyTable.from_bytes(table.to_bytes()).decode(message, count)
+    assert np.array_equal(decoded, symbols)
     entropy = -np.log2(counts[symbols] / count).sum()
     assert 8 * len(message) <= 1.01 * entropy + 0.25 * count + 64
 
@@ -66,13 +69,18 @@ def test_any_damage_to_a_block_is_noticed():
 
 @pytest.mark.parametrize(
     ("name", "word_by_word"),
-    [(queries.FILE_TOKENIZER, False), (queries.FILE_TOKENIZER, True), (queries.COUNTING_TOKENIZER, True)],
+    [
+        (queries.FILE_TOKENIZER, False),
+        (queries.FILE_TOKENIZER, True),
+        (queries.COUNTING_TOKENIZER, True),
+    ],
 )
-def test_odd_rows_come_back_in_order_from_several_shards(spark, configure, folder, name, word_by_word):
+def test_odd_rows_come_back_in_order_from_many_shards(spark, configure, folder, name, word_by_word):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = odd_rows() + [(key, prose(key, 30)) for key in range(200, 100, -1)]
     path = queries.tokenizer_file(name)
-    write_token_files(documents(spark, rows), folder, path, 1, word_by_word=word_by_word, block_tokens=200)
+    given = documents(spark, rows)
+    write_token_files(given, folder, path, 1, word_by_word=word_by_word, block_tokens=200)
     assert len(list(local_path(folder).glob("shards/*.rans"))) > 1
     read = sorted(read_token_files(folder).collect(), key=lambda row: row.start)
     assert_same_rows([(row.doc_id, row.ids) for row in read], _encoded(path, rows))

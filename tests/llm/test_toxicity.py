@@ -44,7 +44,7 @@ def test_the_weights_follow_the_per_coordinate_rule():
 def test_few_weights_are_kept_and_they_carry_over_to_new_texts(spark, model):
     assert 0 < len(model.slots) < 50
     insults = [(1, "zorblat"), (2, "What ZORBLATS"), (3, f"{prose(6, 60_000)} zorblat")]
-    assert all(row.score > 0.5 for row in score_toxicity(documents(spark, insults), model).collect())
+    assert score_toxicity(documents(spark, insults), model).where("score <= 0.5").collect() == []
     scored = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert_same_rows([row[:1] for row in scored], [row[:1] for row in odd_rows()])
     assert all(0 < row.score < 0.5 for row in scored)
