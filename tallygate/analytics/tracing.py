@@ -51,7 +51,8 @@ def _search(transfers: DataFrame, max_hours: int) -> tuple[DataFrame, int]:
     """Each reachable ``arrival`` with its fewest ``hops``, and their number.
 
     The frontier is the arrivals that are new or got nearer. It is followed by one more hop until it
-    is empty. Each hop stores only its frontier, and the least of them all is taken once, at the end.
+    is empty. Each hop stores only its frontier, and the least of them all is taken once, at the
+    end.
     """
     spark, received, hops = transfers.sparkSession, _arrival("namedest", "step"), F.col("hops")
     frontiers, leaps = scratch_folder(spark, "frontiers"), _leaps(transfers, max_hours)
@@ -68,7 +69,8 @@ def _search(transfers: DataFrame, max_hours: int) -> tuple[DataFrame, int]:
             return materialize_counted(_nearest(reached), "arrivals")
 
         frontier = spark.read.schema(_ARRIVALS).parquet(path)
-        offers = _following(transfers, frontier, size.get["rows"], max_hours).select(received, hops + 1)
+        onward = _following(transfers, frontier, size.get["rows"], max_hours)
+        offers = onward.select(received, hops + 1)
         if iteration >= HOPS_BEFORE_LEAPING and (leap := next(leaps, None)) is not None:
             leapt = leap.join(reached.union(frontier), F.col("start") == F.col("arrival"))
             offers = offers.union(leapt.select("end", hops + F.col("length")))

@@ -5,6 +5,8 @@ the first of two items of an outer array. The second holds the text's own digest
 cannot supply; a text that closes the outer array early is therefore found out too.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +18,13 @@ _OBJECT = "struct<closing_digest: string>"
 def is_json_object(text: Column) -> Column:
     """True if the whole text is one JSON object."""
     items = _enclosed(text, '{"closing_digest":"%s"}', _OBJECT)
-    return _holds_twice(items, F.isnotnull, lambda last: last["closing_digest"] == _digest(text))
+    return _is_pair(items, F.isnotnull, lambda last: last["closing_digest"] == _digest(text))
 
 
 def is_json_array_of_objects(text: Column) -> Column:
     """True if the whole text is one JSON array of objects."""
     items = _enclosed(text, '[{"closing_digest":"%s"}]', f"array<{_OBJECT}>")
-    return _holds_twice(
+    return _is_pair(
         items,
         lambda first: F.forall(first, F.isnotnull),
         lambda last: F.get(last, 0)["closing_digest"] == _digest(text),
@@ -38,6 +40,8 @@ def _enclosed(text: Column, closing: str, item_type: str) -> Column:
     return F.from_json(enclosed, f"array<{item_type}>", STRICT_JSON)
 
 
-def _holds_twice(items: Column, of_first, of_last) -> Column:
-    checks = F.transform(items, lambda item, at: F.when(at == 0, of_first(item)).otherwise(of_last(item)))
-    return checks.eqNullSafe(F.lit([True, True]))
+def _is_pair(items: Column, of_first: Callable, of_last: Callable) -> Column:
+    def check(item: Column, place: Column) -> Column:
+        return F.when(place == 0, of_first(item)).otherwise(of_last(item))
+
+    return F.transform(items, check).eqNullSafe(F.lit([True, True]))

@@ -49,7 +49,8 @@ def download_link(path: Column, base_url: str = "") -> Column:
 
 def percent_encoded(text: Column) -> Column:
     """The text as one segment of a URI's path."""
-    return F.replace(F.replace(F.url_encode(text), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
+    encoded = F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
+    return F.replace(encoded, F.lit("*"), F.lit("%2A"))
 
 
 def percent_decoded(text: Column) -> Column:

@@ -128,9 +128,9 @@ def generate_sql(
 ) -> DataFrame:
     """Add ``prompt``, ``generated_sql``, its ``author`` and the model's ``error_text``.
 
-    The template stands in where there is no model or no usable reply, and ``error_text`` says which.
-    The author is ``model`` or ``template``. A definition that has no template either stays, with
-    null SQL and author.
+    The template stands in where there is no model or no usable reply, and ``error_text`` says
+    which. The author is ``model`` or ``template``. A definition that has no template either stays,
+    with null SQL and author.
     """
     requests = fallback_sql(generation_prompts(definitions, table, schema), table)
     answered = extract_sql((model or _absent_model)(requests))
@@ -154,7 +154,7 @@ def _absent_model(requests: DataFrame) -> DataFrame:
 
 
 def stage_candidates(generated: DataFrame, user: str | None, now: datetime) -> DataFrame:
-    """A ``PENDING`` registry row for each generated text. They are stored, so their ids are final."""
+    """A ``PENDING`` registry row for each generated text, stored so that its fresh id is final."""
     candidates = generated.dropna(subset="generated_sql").select(
         F.expr("uuid()").alias("id"),
         "report_name",

@@ -30,8 +30,11 @@ def numbered_cells(spark: SparkSession, results: Sequence[DataFrame]) -> DataFra
         path = (folder / str(index)).path
         rows, count = materialize_counted(flattened(by_position(results[index])), "result")
         cells = map(_cell, range(len(rows.columns)), results[index].columns, rows.schema)
-        placed = _in_ranges(rows) if count else spark.range(1).to(_in_ranges(rows).schema.toNullable())
-        placed.select(F.inline(F.array(*cells)), F.lit(index).alias("result"), "part", "serial").write.parquet(path)
+        placed = _in_ranges(rows)
+        if count == 0:
+            placed = spark.range(1).to(placed.schema.toNullable())
+        stored = placed.select(F.inline(F.array(*cells)), "part", "serial")
+        stored.withColumn("result", F.lit(index)).write.parquet(path)
         release(rows)
         return path
 
@@ -47,7 +50,8 @@ def numbered_cells(spark: SparkSession, results: Sequence[DataFrame]) -> DataFra
 def _in_ranges(stored: DataFrame) -> DataFrame:
     # The last key lets the ranges split even a row that is repeated very often.
     ordered = stored.select("*", "_metadata.row_index").orderBy(*stored.columns, "row_index")
-    return ordered.withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    places = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return ordered.withColumns(places)
 
 
 def _cell(index: int, name: str, field: StructField) -> Column:

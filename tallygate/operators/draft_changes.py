@@ -35,7 +35,8 @@ def compare_drafts(
     and those with the same key pair off in file order. With no earlier publication, all are added.
     """
     drafts, parts = _drafts_with_predecessors(reports, files)
-    sides = drafts.select("id", F.posexplode(F.array("published_path", "path")).alias("side", "path"))
+    both_paths = F.posexplode(F.array("published_path", "path")).alias("side", "path")
+    sides = drafts.select("id", both_paths)
     records = _records(files.read_lines(parts.join(sides, "path", "left_semi")), key_fields)
 
     old, new = (F.max(F.when(F.col("side") == side, F.col("line"))) for side in (0, 1))

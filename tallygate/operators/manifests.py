@@ -119,12 +119,14 @@ def verify_manifests(
     """A ``verdict`` on each artifact that the ``content`` of a ``manifest_id`` lists.
 
     A draft that has gone is looked for under its final name. A manifest that is no JSON object, or
-    that lists nothing, gets one row without a ``pos``. With ``in_parts``, the artifacts of a manifest
-    are the part files of one folder: it is the folder that gets renamed, and their rows add up.
+    that lists nothing, gets one row without a ``pos``. With ``in_parts``, the artifacts of a
+    manifest are the part files of one folder: it is the folder that gets renamed, and their rows
+    add up.
     """
     content = F.col("content").cast("string")
     parsed = F.when(is_json_object(content), F.from_json(content, MANIFEST, STRICT_JSON))
     listed = store_path(F.col("entry.path"))
+    final = _final_part_path(listed) if in_parts else final_path(listed)
     entries = materialize(
         manifests.select("manifest_id", evaluated_once(parsed).alias("manifest"))
         .select("*", F.posexplode_outer("manifest.artifacts").alias("pos", "entry"))
@@ -135,7 +137,7 @@ def verify_manifests(
             F.col("entry.type").eqNullSafe("csv").alias("is_csv"),
             F.lower("entry.sha256").alias("expected_sha256"),
             "manifest.row_count",
-            F.array(listed, _final_part_path(listed) if in_parts else final_path(listed)).alias("paths"),
+            F.array(listed, final).alias("paths"),
         ),
         "artifacts",
     )

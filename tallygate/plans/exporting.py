@@ -95,7 +95,8 @@ def write_drafts(
     copied = drafts.join(uncopied, "id", "left_anti").withColumns(
         {"owner": or_default("created_by", None), "sql": F.col("generated_sql")}
     )
-    marker, manifest = F.concat(folder, F.lit(FOLDER_MARKER)), F.concat("base", F.lit(DRAFT_MANIFEST))
+    marker = F.concat(folder, F.lit(FOLDER_MARKER))
+    manifest = F.concat("base", F.lit(DRAFT_MANIFEST))
     lines = manifest_lines(copied, files.join(uncopied, "id", "left_anti"), now)
     unwritten = warehouse.files.write_lines(lines.union(copied.select(marker, F.lit(0), F.lit(""))))
     owners = drafts.select("id", F.explode(F.array(marker, manifest)).alias("path"))

@@ -52,7 +52,8 @@ def fetch_reports(
         row.report_name: Report(row.id, row.generated_sql, choice.results[row.generated_sql])
         for row in choice.winners
     }
-    errors = {row.report_name: error for row, error in choice.failed if row.report_name not in reports}
+    newest_errors = {row.report_name: error for row, error in choice.failed}
+    errors = {name: error for name, error in newest_errors.items() if name not in reports}
     if errors:
         failures = local_table(warehouse.spark, errors.items(), schema_of(name=TEXT, error=TEXT))
         warehouse.record_failures("fetch_reports", failures, "name", run_time(now))

@@ -50,7 +50,8 @@ def run_through(rows: DataFrame) -> None:
 def aggregates_of(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
     """Like ``run_through``, and take the named aggregates on the way."""
     observation = Observation()
-    run_through(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    run_through(rows.observe(observation, *named))
     return observation.get
 
 

@@ -24,7 +24,7 @@ _lock = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    """An unused path that every executor can reach, kept until its scope or the application ends."""
+    """An unused path that all executors reach, kept until its scope or the application ends."""
     with _lock:
         root = _shared_root(spark)
         key = (spark.sparkContext.applicationId, root)
@@ -54,7 +54,7 @@ def materialize(rows: DataFrame, label: str, compression: str | None = None) ->
 
 
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Store the rows that ``build`` returns, and remove the scratch data that it took to get them."""
+    """Store the rows that ``build`` returns, and remove the scratch data made on the way."""
     folder = scratch_folder(spark, label)
     with scratch_scope():
         return _store(build(), folder)

@@ -35,9 +35,9 @@ _DIALECT = {
 def write_csv(rows: DataFrame, folder: Folder) -> int:
     """Write all rows as headered UTF-8 part files, and return their number.
 
-    Each task writes one part, so the session's settings for the bytes of a partition size the parts.
-    Null and empty text are empty fields, and nested values are JSON. An empty result gives one
-    file that holds the header.
+    Each task writes one part, so the session's settings for the bytes of a partition size the
+    parts. Null and empty text are empty fields, and nested values are JSON. An empty result gives
+    one file that holds the header.
     """
     names, flat = rows.columns, flattened(by_position(rows))
     # A lone empty field has to be quoted, or its row would be an empty line and get lost.

@@ -50,7 +50,7 @@ class FileStore:
             source.cast("string").alias("source"),
         )
         outcome = schema_of(*orders.drop("content", "source").schema, error=TEXT)
-        written = _by_bytes(orders, "path").mapInArrow(self._task(file_tasks.write_files), outcome)
+        written = _widely(orders, "path").mapInArrow(self._task(file_tasks.write_files), outcome)
         return materialize(written, "written-files")
 
     def write_lines(self, lines: DataFrame) -> DataFrame:
@@ -69,18 +69,19 @@ class FileStore:
     def parts(self, paths: DataFrame) -> DataFrame:
         """Each ``file`` of the exports that exist at a ``path``."""
         wanted = _by_count(paths.select("path").dropna().distinct(), "path")
-        return for_each_row(wanted, self._task(file_tasks.list_parts), schema_of(path=TEXT, file=TEXT))
+        parts = schema_of(path=TEXT, file=TEXT)
+        return for_each_row(wanted, self._task(file_tasks.list_parts), parts)
 
     def read_lines(self, parts: DataFrame) -> DataFrame:
         """``path``, ``file``, ``line_no`` and ``line`` of each line of the ``parts``."""
         lines = schema_of(path=TEXT, file=TEXT, line_no=LONG, line=TEXT)
-        files = _by_bytes(parts.select("path", "file"), "file")
+        files = _widely(parts.select("path", "file"), "file")
         return for_each_row(files, self._task(file_tasks.read_lines), lines)
 
     def read_records(self, parts: DataFrame) -> DataFrame:
         """``path``, ``header`` and ``fields`` of each CSV record, whatever each file's columns."""
         records = schema_of(path=TEXT, header=TEXTS, fields=TEXTS)
-        files = _by_bytes(parts.select("path", "file"), "file")
+        files = _widely(parts.select("path", "file"), "file")
         return for_each_row(files, self._task(file_tasks.read_records), records)
 
     def digests(self, paths: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ class FileStore:
         prefix, files = f"{self.folder.uri}/", self.parts(paths).where("file = path")
         uris = files.select(F.concat(F.lit(prefix), percent_encoded(F.col("path"))).alias("uri"))
         path = percent_decoded(F.substr("uri", F.lit(len(prefix) + 1)))
-        return digest_files(_by_bytes(uris, "uri")).select(path.alias("path"), "sha256", "line_feeds")
+        return digest_files(_widely(uris, "uri")).withColumn("path", path).drop("uri")
 
     def move(self, moves: DataFrame) -> DataFrame:
         """Move each existing export ``src`` to its ``dst``, in place of any older one.
@@ -123,7 +124,7 @@ class FileStore:
         )
 
     def _line_failures(self, lines: DataFrame) -> DataFrame:
-        ordered = _by_bytes(lines, "path").sortWithinPartitions("path", "line_no", "line")
+        ordered = _widely(lines, "path").sortWithinPartitions("path", "line_no", "line")
         task = self._task(file_tasks.write_lines)
         return ordered.select("path", "line").mapInArrow(task, "path string, error string")
 
@@ -153,7 +154,9 @@ class ArchivedFiles:
         text = F.col("content").cast("string")
         line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
         digests = self._files.select(
-            "path", F.sha2("content", 256).alias("sha256"), line_feeds.cast("long").alias("line_feeds")
+            "path",
+            F.sha2("content", 256).alias("sha256"),
+            line_feeds.cast("long").alias("line_feeds"),
         )
         return self._among(materialize(digests, "digests"), paths)
 
@@ -164,7 +167,8 @@ class ArchivedFiles:
 
 def for_each_row(rows: DataFrame, operation: Callable, schema: StructType) -> DataFrame:
     """The rows that a function of ``file_tasks`` gives for the values of each of ``rows``."""
-    return rows.mapInArrow(partial(file_tasks.for_each_row, operation, to_arrow_schema(schema)), schema)
+    task = partial(file_tasks.for_each_row, operation, to_arrow_schema(schema))
+    return rows.mapInArrow(task, schema)
 
 
 def digest_files(uris: DataFrame) -> DataFrame:
@@ -178,6 +182,6 @@ def _by_count(orders: DataFrame, key: str) -> DataFrame:
     return orders.repartition(max(1, min(count, cores), count // OPERATIONS_PER_TASK), key)
 
 
-def _by_bytes(orders: DataFrame, key: str) -> DataFrame:
+def _widely(orders: DataFrame, key: str) -> DataFrame:
     """Spread rows that stand for whole files as widely as the session spreads a shuffle."""
     return orders.repartition(shuffle_partitions(orders.sparkSession), key)

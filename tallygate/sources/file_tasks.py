@@ -58,7 +58,8 @@ def write_files(root: str, batches: Batches) -> Batches:
                     shutil.copyfileobj(original, target, _BUFFER_BYTES)
 
     for batch in batches:
-        errors = [_error_of(write, *row) for row in _rows([batch.select(["path", "content", "source"])])]
+        orders = batch.select(["path", "content", "source"])
+        errors = [_error_of(write, *order) for order in _rows([orders])]
         outcome = batch.drop_columns(["content", "source"])
         yield outcome.append_column("error", pa.array(errors, pa.string()))
 
@@ -195,7 +196,7 @@ def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
 
 
 def _folder_moves(system: fs.FileSystem, source: str, target: str) -> Iterator[tuple]:
-    """Rows of (step, from, to) that let a folder export take the place of whatever is at ``target``.
+    """Rows of (step, from, to) that put a folder export in place of whatever is at ``target``.
 
     An older export first loses its mark of completeness. Steps 0 and 1 then set its parts and what
     is left of its marker aside, and steps 2 and 3 bring in the new parts and their marker. So after

@@ -1,10 +1,10 @@
 """Parquet tables in Spark's catalog that a stopped job cannot leave half written.
 
-Plain Parquet tables cannot be updated or overwritten from themselves. So the new contents of a table
-or of some partitions go to a new folder, and the catalog is pointed at it once it is complete. Added
-rows are staged, and the executors then move their files in; if that is cut short, it is finished
-when the table is next opened. Nothing is ever deleted, so running queries keep their files. A table
-has one writer at a time.
+Plain Parquet tables cannot be updated or overwritten from themselves. So the new contents of a
+table or of some partitions go to a new folder, and the catalog is pointed at it once it is
+complete. Added rows are staged, and the executors then move their files in; if that is cut short,
+it is finished when the table is next opened. Nothing is ever deleted, so running queries keep their
+files. A table has one writer at a time.
 """
 
 import json
@@ -201,7 +201,7 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def _relocate(self, files: Folder, replacing: Sequence[str]) -> None:
-        partitions = set(self.version.partitions()).intersection(replacing).union(files.names("*=*"))
+        partitions = {*files.names("*=*"), *set(replacing).intersection(self.version.partitions())}
         relocated = {name: (files / name).relative_to(self.folder) for name in partitions}
         self._version = self.version.saved(relocated=self.version.relocated | relocated)
         catalog.register_partitions(self.name, self._version, partitions, anew=True)

@@ -40,7 +40,7 @@ def apply_new_decisions(warehouse: Warehouse, folder: str) -> None:
     """
     registries = {SQL_REVIEW: warehouse.sql_candidates, REPORT_REVIEW: warehouse.report_candidates}
     merges = [
-        partial(_merge, stage, registry, warehouse.report_table(f"{stage.name}_decisions", _LOG, "bucket"))
+        partial(_merge, stage, registry, _decision_log(warehouse, stage))
         for stage, registry in registries.items()
     ]
 
@@ -65,7 +65,12 @@ def _merge(stage: Stage, registry: Table, log: Table, decisions: DataFrame, toke
 
     open_rows = rows.where(stage.is_waiting() | is_decided)
     binding = binding_decisions(log.read(touched).join(open_rows, _REVIEW, "left_semi"))
-    registry.replace_partitions(apply_decisions(rows, binding, stage, overrule=True), touched, token)
+    decided = apply_decisions(rows, binding, stage, overrule=True)
+    registry.replace_partitions(decided, touched, token)
+
+
+def _decision_log(warehouse: Warehouse, stage: Stage) -> Table:
+    return warehouse.report_table(f"{stage.name}_decisions", _LOG, partition_by="bucket")
 
 
 def _buckets_of(registry: Table) -> Buckets:

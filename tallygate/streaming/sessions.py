@@ -53,7 +53,7 @@ def _merge(sessions: Table, payments: DataFrame, token: str) -> None:
         return
     step = F.col("first_step").cast("long")
     edges = {"before": step - MAX_GAP_HOURS, "after": step + MAX_GAP_HOURS}
-    cells = {name: F.collect_set(F.array(step_week(edge), _bucket())) for name, edge in edges.items()}
+    cells = {name: F.collect_set(F.array(step_week(edges[name]), _bucket())) for name in edges}
     hours, measured = materialize_with(_hours(payments), "hours", **cells)
     touched = {tuple(cell) for name in edges for cell in measured[name]}
     if not touched:

@@ -269,11 +269,13 @@ def _stored_manifests(random: Random) -> list[dict]:
     def artifact() -> dict:
         link = random.choice(["", "store:/", " /files/"]) + _stem(random) + "_DRAFT.csv"
         sums = [None, *digests, *map(str.upper, digests)]
-        return _pick(random, type=["csv", "csv", "CSV", None], path=[link] * 6 + [None], sha256=sums)
+        links = [link] * 6 + [None]
+        return _pick(random, type=["csv", "csv", "CSV", None], path=links, sha256=sums)
 
     def content() -> str:
         entries = [artifact() for _ in range(random.randrange(4))]
-        fields = _pick(random, row_count=[None, 0, 0, 2**40], artifacts=[entries, entries * 2, None])
+        lists = [entries, entries * 2, None]
+        fields = _pick(random, row_count=[None, 0, 0, 2**40], artifacts=lists)
         text = json.dumps(fields | {"unknown": {"sql": '"}'}}, indent=random.choice([None, 1]))
         broken = ["", "null", text[:-1], f"[{text}]", text * 2, f"{text},{{}}] x", "{'id': 'a'}"]
         return random.choice(broken) if random.random() < 0.25 else text

@@ -16,11 +16,15 @@ from tests.comparing import assert_same_rows
 
 def test_approved_settings_fall_back_on_defaults(spark):
     approved = candidates(spark, ("1", "Day/Sum", "x"), ("2", "other", "x"), ("3", "other", ""))
-    entry = {"report_name": "Day/Sum", "description": "Sums", "export_format": "PDF", "certify": True}
+    entry = {"report_name": "Day/Sum", "description": "Sums", "export_format": "PDF"}
+    entry["certify"] = True
     settings = approved_with_settings(approved, definitions(spark, entry | {"widget_title": ""}))
     assert_same_rows(
         settings.select("id", "view_name", "comment", "export_format", "widget_title", "certify"),
-        [("1", "vw_day_sum", "Sums", "pdf", "Day/Sum", True), ("2", "vw_other", None, "csv", "other", False)],
+        [
+            ("1", "vw_day_sum", "Sums", "pdf", "Day/Sum", True),
+            ("2", "vw_other", None, "csv", "other", False),
+        ],
     )
 
 
@@ -35,13 +39,18 @@ def test_refused_files_and_their_reasons(spark):
         '[{"report_name":"a"}],[]] junk': "malformed_array",
         '[],[{"closing_digest":""}]] junk': "malformed_array",
     }
-    files = frame(spark, schemas.DEFINITION_FILES, *({"team": text, "content": text} for text in reasons))
+    uploads = ({"team": text, "content": text} for text in reasons)
+    files = frame(spark, schemas.DEFINITION_FILES, *uploads)
     expected = [item for item in reasons.items() if item[1]]
     assert_same_rows(refused_files(files).select("team", "reason"), expected)
 
 
 def test_a_file_delivered_twice_is_named_but_a_reordered_one_is_not(spark):
-    files = {"a": ["amount", "1.5", "x", "", "2"], "c": ["amount", "2", "x", "", "1.5"], "d": ["amount"]}
+    files = {
+        "a": ["amount", "1.5", "x", "", "2"],
+        "c": ["amount", "2", "x", "", "1.5"],
+        "d": ["amount"],
+    }
     lines = (
         {"file_name": name, "line_no": number, "line": line}
         for name, texts in (files | {"b": files["a"]}).items()
@@ -49,7 +58,12 @@ def test_a_file_delivered_twice_is_named_but_a_reordered_one_is_not(spark):
     )
     assert_same_rows(
         summarize_files(frame(spark, schemas.DELIVERED_LINES, *lines)),
-        [("a", 2, 1, 3.5, None), ("b", 2, 1, 3.5, "a"), ("c", 2, 1, 3.5, None), ("d", 0, 0, None, None)],
+        [
+            ("a", 2, 1, 3.5, None),
+            ("b", 2, 1, 3.5, "a"),
+            ("c", 2, 1, 3.5, None),
+            ("d", 0, 0, None, None),
+        ],
     )
 
 
@@ -69,11 +83,12 @@ def test_only_different_names_collide(spark):
 
 
 def test_only_reports_in_use_with_a_changed_definition_are_outdated(spark):
-    current = {"report_name": "r", "status": schemas.PUBLISHED, "export_format": "csv", "notify": []}
+    current = {"report_name": "r", "status": "published", "export_format": "csv", "notify": []}
     current |= {"widget_title": "r", "filters": "amount > 0", "dashboard": "", "certify": False}
     stale = current | {"filters": "", "certify": True}
     rows = [current, stale, stale | {"status": schemas.REJECTED}, stale | {"report_name": "gone"}]
-    reports = frame(spark, schemas.REPORT_CANDIDATES, *(row | {"id": str(n)} for n, row in enumerate(rows)))
+    numbered = (row | {"id": str(number)} for number, row in enumerate(rows))
+    reports = frame(spark, schemas.REPORT_CANDIDATES, *numbered)
     live = definitions(spark, {"report_name": "r", "filters": "amount > 0"})
     assert_same_rows(outdated_reports(reports, live), [("1", "r", "published", "certify,filters")])
 
@@ -97,8 +112,9 @@ def test_delays_run_from_the_end_of_the_hour(spark):
 
 
 def test_records_with_the_same_key_pair_off_in_file_order(spark):
-    texts = {"old.csv": b'k,v\na,1\na,2\n"b,c",3\ngone,4\n', "new.csv": b'k,v\n\na,1\n"a",2\na,9\nb,c\n'}
-    files = frame(spark, schemas.STORED_FILES, *({"path": p, "content": c} for p, c in texts.items()))
+    old = {"path": "old.csv", "content": b'k,v\na,1\na,2\n"b,c",3\ngone,4\n'}
+    new = {"path": "new.csv", "content": b'k,v\n\na,1\n"a",2\na,9\nb,c\n'}
+    files = frame(spark, schemas.STORED_FILES, old, new)
     published = {"report_name": "r", "status": schemas.PUBLISHED, "report_url": "old.csv"}
     waiting = {"report_name": "r", "status": schemas.READY_FOR_BUSINESS, "created_at": at(5)}
     reports = frame(

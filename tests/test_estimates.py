@@ -136,7 +136,8 @@ def test_two_tight_groups_of_accounts_fill_all_segments(spark):
     )
     found = segments.customer_segments(payments(spark, *rows)).collect()
     # No segment mixes the groups, which leaves next to nothing of the overall spread.
-    assert sorted(segment for segment, _ in {(row.segment, int(row.account) % 2) for row in found}) == [*range(5)]
+    mixes = {(row.segment, int(row.account) % 2) for row in found}
+    assert sorted(segment for segment, _ in mixes) == [*range(5)]
 
 
 @pytest.mark.parametrize(("accounts", "ways"), [(2, 2), (4, 4), (120, 3)])

@@ -72,9 +72,10 @@ def test_the_manifest_lists_every_part_with_its_checksum(spark, warehouse):
 
 def test_a_manifest_of_very_many_parts_is_one_json_document(spark, warehouse):
     name = F.format_string("part-%05d.csv", "id")
-    columns = {"base": F.lit("a"), "path": name, "sha256": F.sha2(name, 256), "place": F.col("id") + 1}
+    columns = {"base": F.lit("a"), "path": name, "sha256": F.sha2(name, 256)}
+    parts = spark.range(2500).withColumns(columns).withColumn("place", F.col("id") + 1)
     export = frame(spark, MANIFEST, {"id": "a", "sql": "two\nlines"}).withColumn("base", F.lit("a"))
-    warehouse.files.write_all_lines(manifest_lines(export, spark.range(2500).withColumns(columns), at(0)))
+    warehouse.files.write_all_lines(manifest_lines(export, parts, at(0)))
     with (local_path(warehouse.files.folder) / "a_DRAFT.manifest.json").open() as file:
         manifest = json.load(file)
     assert list(manifest) == MANIFEST.names

@@ -130,7 +130,7 @@ def test_a_comment_neither_hides_a_call_from_the_check_nor_spoils_a_definition(s
         "hidden_measure": {"measures": ["1 AS a --", f"{call} AS b"]},
         "hidden_filter": {"measures": ["COUNT(*) AS a --"], "filters": f"{call} = '7'"},
         "hidden_subquery": {"measures": ["COUNT(*) AS a --"], "filters": f"(SELECT {call}) = '7'"},
-        "remark": {"dimensions": ["type"], "measures": ["COUNT(*) AS n"], "filters": "amount > 1 -- big"},
+        "remark": {"dimensions": ["type"], "measures": ["COUNT(*) n"], "filters": "amount > 1 --"},
         "dated": {"measures": ["COUNT(*) AS n", "MAX(date) AS last_day"]},
     }
     live = definitions(spark, *({"report_name": name} | entry for name, entry in entries.items()))
@@ -151,18 +151,20 @@ def test_report_sql_cannot_read_account_names_from_bronze(spark, warehouse, gold
 
 
 def test_a_query_that_fails_after_its_first_rows_has_no_preview(spark):
-    gold = bronze_to_gold(spark.range(2000, numPartitions=2).selectExpr("int(id) AS step").to(BRONZE))
-    pending = candidates(spark, ("a", "r", "SELECT 1 / (step - 1500) FROM customer_enriched"), status=PENDING)
+    steps = spark.range(2000, numPartitions=2).selectExpr("int(id) AS step")
+    gold, sql = bronze_to_gold(steps.to(BRONZE)), "SELECT 1 / (step - 1500) FROM customer_enriched"
+    pending = candidates(spark, ("a", "r", sql), status=PENDING)
     assert "DIVIDE_BY_ZERO" in preview_pending_sql(pending, ReportSession.over(gold)).first().error
 
 
 def test_views_come_back_from_their_snapshots_alone(spark, warehouse, gold):
     warehouse.gold.replace(gold)
-    texts = [("old", "r", "SELECT 1"), ("new", "r", COUNT), ("bad", "r", "DROP TABLE customer_enriched")]
+    drop = "DROP TABLE customer_enriched"
+    texts = [("old", "r", "SELECT 1"), ("new", "r", COUNT), ("bad", "r", drop)]
     live = definitions(spark, {"report_name": "r", "natural_language": "Count", "certify": True})
     approved = approved_with_settings(candidates(spark, *texts, ("lost", "s", "SELECT x")), live)
     warehouse.view_snapshots.append(view_snapshot(approved, "elsewhere", F.col("created_at")))
-    assert_same_rows(restore_views(warehouse, as_of=at(1)), [("vw_r", "old", 1, "Count", "certified")])
+    assert_same_rows(restore_views(warehouse, at(1)), [("vw_r", "old", 1, "Count", "certified")])
     for _ in range(2):
         assert_same_rows(restore_views(warehouse), [("vw_r", "new", 1, "Count", "certified")])
     assert_same_rows(warehouse.failures.read().select("subject"), [("vw_s",)])

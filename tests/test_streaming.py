@@ -136,7 +136,7 @@ def test_the_earliest_decision_wins_even_if_it_arrives_last(spark, warehouse, de
     )
 
 
-def test_one_decision_rewrites_one_bucket_and_a_repeat_undoes_no_publication(spark, warehouse, deliver):
+def test_one_decision_rewrites_one_bucket_and_undoes_no_publication(spark, warehouse, deliver):
     def approve(name: str) -> set[str]:
         decision = {"id": name, "stage": "report", "status": "APPROVED", "decided_at": at(99)}
         deliver(apply_new_decisions, decision, schema=REVIEW_DECISIONS)

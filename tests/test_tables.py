@@ -72,18 +72,18 @@ def test_an_append_stopped_between_files_is_completed_once_on_reopening(
 
 def test_the_application_handles_no_single_file_of_an_append(spark, warehouse):
     def calls_for(files: int) -> int:
-        with mock.patch.object(Folder, "_resolve", autospec=True, side_effect=Folder._resolve) as call:
+        with mock.patch.object(Folder, "_resolve", autospec=True, side_effect=resolve) as call:
             table.append(_numbers(spark, 0, 90).repartition(files))
         return call.call_count
 
-    table = _table(warehouse)
+    table, resolve = _table(warehouse), Folder._resolve
     table.create()
     assert calls_for(2) == calls_for(40)
     assert table.read().count() == 180
 
 
 @pytest.mark.parametrize("stop", [(Version, "saved"), (catalog, "register_partitions")])
-def test_stopped_replacing_of_partitions_leaves_each_whole_and_writes_no_other(spark, warehouse, stop):
+def test_a_stopped_replacement_leaves_partitions_whole_and_others_unwritten(spark, warehouse, stop):
     table = _table(warehouse, "part")
     table.replace(_numbers(spark, 0, 6))
 
@@ -112,7 +112,8 @@ def test_unused_folders_are_those_that_the_table_does_not_read(spark, warehouse)
         table.replace(_numbers(spark, 0, 6))
         table.replace_partitions(_numbers(spark, start, start + 1), [0])
     stored = set(local_path(table.folder).rglob("part-*"))
-    unused = {file for folder in table.unused_folders() for file in local_path(folder).rglob("part-*")}
+    folders = map(local_path, table.unused_folders())
+    unused = {file for folder in folders for file in folder.rglob("part-*")}
     assert {f"file://{file}" for file in stored - unused} == set(table.read().inputFiles())
 
 
