@@ -138,7 +138,7 @@ class ReportSession:
 
 def count_in_full(result: DataFrame) -> int:
     """Count rows while computing every column, so that an error in any of them shows."""
-    return aggregates_of(by_position(result), rows=F.count("*"))["rows"]
+    return aggregates_of(by_position(result), size=F.count("*"))["size"]
 
 
 def control_totals(candidates: DataFrame, session: ReportSession) -> DataFrame:
