@@ -7,7 +7,6 @@ size, each shard is trained in a task, and the weights are averaged (Mann et al.
 """
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from random import Random
@@ -26,14 +25,17 @@ SHARD_BYTES = 16 << 20
 STEM_LETTERS = (4, 6)
 # Toxic texts are rare and cost more to miss, so each is shown this often per epoch.
 TOXIC_SHOWINGS = 4
+# Online learning depends on the order of the examples, so a shard is learned in several.
+ORDERS = 3
 
 # Stems, words, bigrams and bigrams that skip a word each have a range of slots of their own.
 _SLOT_BITS = 20
 _INTERCEPT = 4 << _SLOT_BITS
 # Pairs are many and mostly chance, so they count less than words.
 _PAIR_VALUE = 0.25
-# A stem also begins harmless words. It counts in full only if one in so many words has it.
-_WORDS_PER_FULL_STEM = 100
+# A stem also begins harmless words, so it counts by its uses in the passage that has the most, up
+# to a limit. That way a toxic passage is not diluted by a long text around it.
+_PASSAGE_WORDS, _VALUE_PER_USE, _MAX_USES = 256, 0.7, 4
 
 
 class Features(NamedTuple):
@@ -47,11 +49,11 @@ class Features(NamedTuple):
 class Ftrl:
     """The learning rate ``alpha / (beta + root of the squared gradients)``, and the penalties."""
 
-    alpha: float = 3.0
+    alpha: float = 1.5
     beta: float = 1.0
     l1: float = 8.0
     l2: float = 0.0
-    epochs: int = 4
+    epochs: int = 2
 
     def fit(self, examples: Sequence[tuple[Features, float]]) -> np.ndarray:
         """The weights after going through pairs of features and label, in order, once per epoch."""
@@ -98,8 +100,8 @@ def train_toxicity(
         for row in rows:
             showings = TOXIC_SHOWINGS if row["label"] else 1
             examples += [(features_of(row["text"]), row["label"])] * showings
-        Random(0).shuffle(examples)
-        weights = ftrl.fit(examples)
+        orders = (Random(seed).sample(examples, len(examples)) for seed in range(ORDERS))
+        weights = sum(map(ftrl.fit, orders)) / ORDERS
         slots = np.flatnonzero(weights).astype(np.int32)
         return pa.table({"slot": slots, "weight": weights[slots] * np.float64(len(rows))})
 
@@ -128,19 +130,30 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def features_of(text: str) -> Features:
     """Words and pairs count if they occur at all. Stems let the forms of a word share a weight."""
     words = words_of(text)
-    hashes, uses = word_hashes(words), Counter(words)
-    stems = _slots(0, word_hashes([word[:letters] for letters in STEM_LETTERS for word in uses]))
-    counts = np.tile(np.fromiter(uses.values(), np.int64), len(STEM_LETTERS))
-    stems, counts = np.unique(np.repeat(stems, counts), return_counts=True)
-    shares = counts * _WORDS_PER_FULL_STEM / max(1, len(words))
-
+    hashes = word_hashes(words)
+    stems, uses = _stem_uses(words, hashes)
     pairs = (_slots(1 + gap, chain_hashes(hashes[:-gap], hashes[gap:])) for gap in (1, 2))
     grams, _ = np.unique(np.concatenate([_slots(1, hashes), *pairs]), return_counts=True)
-    values = np.minimum(shares, 1), np.where(grams >> _SLOT_BITS == 1, 1, _PAIR_VALUE), [1]
+    values = (
+        _VALUE_PER_USE * np.minimum(uses, _MAX_USES),
+        np.where(grams >> _SLOT_BITS == 1, 1, _PAIR_VALUE),
+        [1],
+    )
     slots = np.concatenate([stems, grams, [_INTERCEPT]], dtype=np.int32)
     return Features(slots, np.concatenate(values, dtype=np.float32))
 
 
+def _stem_uses(words: list[str], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots of the words' stems, and the most uses that each has in one passage."""
+    _, firsts, which = np.unique(hashes, return_index=True, return_inverse=True)
+    stems = (words[place][:letters] for letters in STEM_LETTERS for place in firsts.tolist())
+    slots = _slots(0, word_hashes(stems)).reshape(len(STEM_LETTERS), len(firsts))[:, which]
+    passages = np.arange(len(words)) // _PASSAGE_WORDS
+    in_passage, uses = np.unique(slots.astype(np.int64) << 32 | passages, return_counts=True)
+    starts = np.flatnonzero(np.diff(in_passage >> 32, prepend=-1))
+    return in_passage[starts] >> 32, np.maximum.reduceat(uses, starts)
+
+
 def _slots(kind: int, hashes: np.ndarray) -> np.ndarray:
     return (kind << _SLOT_BITS | hashes >> (64 - _SLOT_BITS)).astype(np.int32)
 
