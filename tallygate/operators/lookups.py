@@ -1,6 +1,6 @@
 """Joining many rows to a smaller table, when one key may hold a large share of them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.runtime.scratch import materialize_with
@@ -20,13 +20,16 @@ class Lookup:
         self._keys = list(keys)
         self._is_small = (measured["size"] or 0) <= MAX_BROADCAST_BYTES
 
-    def attach_to(self, rows: DataFrame, row_key: Column | str, how: str = "left") -> DataFrame:
+    def attach_to(self, rows: DataFrame, row_key: str, how: str = "left") -> DataFrame:
         """``rows`` with the lookup's columns, which by default are null where it lacks the key.
 
-        A small lookup is broadcast. Otherwise each key's rows are salted by their ``row_key``.
+        A small lookup is broadcast. Otherwise each key's rows are salted by their ``row_key``,
+        unless that is one of the keys and so spreads the rows already.
         """
         if self._is_small:
             return rows.join(F.broadcast(self.table), self._keys, how)
+        if row_key in self._keys:
+            return rows.join(self.table, self._keys, how)
         salted = rows.withColumn("_salt", F.pmod(F.hash(row_key), F.lit(SALTS)))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
