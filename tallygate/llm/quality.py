@@ -22,7 +22,7 @@ from tallygate.llm.logistic import Logistic, fit_calibrated
 from tallygate.llm.pieces import flatten
 from tallygate.llm.tasks import batch_function, row_function
 from tallygate.operators.lookups import Lookup
-from tallygate.runtime.scratch import materialize
+from tallygate.runtime.scratch import materialize, release
 
 VIEWS = ("content", "page")
 
@@ -80,7 +80,7 @@ def co_train(
     Documents with a null id, a null label or contradicting labels are unlabelled. A repeated label
     counts once and a repeated document each time. Without any label, every score is 0.5.
     """
-    rows = Lookup(agreed_labels(labels, "quality"), "doc_id").attach_to(described, "draw")
+    rows = Lookup(agreed_labels(labels, "quality"), "doc_id").attach_to(described, "doc_id")
     given = _drawn(rows.where(F.col("label").isNotNull()), settings.max_labelled)
     is_aside = np.arange(len(given)) % _CALIBRATE_ONE_IN == _CALIBRATE_ONE_IN - 1
     aside, lessons = given.filter(is_aside), {view: [given.filter(~is_aside)] for view in VIEWS}
@@ -92,7 +92,7 @@ def co_train(
         return fit_calibrated(_examples(lesson, view), weights, _examples(aside, view))
 
     models = {view: fit(view) for view in VIEWS}
-    unlabelled = rows.where(F.col("label").isNull())
+    unlabelled = materialize(rows.where(F.col("label").isNull()), "unlabelled")
     for exchange in range(settings.rounds):
         pool = unlabelled.withColumn("draw", F.xxhash64("draw", F.lit(exchange)))
         for teacher, pupil in (VIEWS, VIEWS[::-1]):
@@ -104,6 +104,7 @@ def co_train(
             )
             lessons[pupil].append(_drawn(confident, settings.max_exchanged))
         models = {view: fit(view) for view in VIEWS}
+    release(unlabelled)
     return models
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallygate.llm.documents import agreed_labels, chain_hashes, whole_text, word_hashes, words_of
 from tallygate.llm.tasks import batch_function, prepare_workers
 from tallygate.operators.lookups import Lookup
+from tallygate.runtime.scratch import materialize_with, release
 
 SHARD_BYTES = 16 << 20
 STEM_LETTERS = (4, 6)
@@ -28,6 +29,7 @@ TOXIC_SHOWINGS = 4
 # Online learning depends on the order of the examples, so a shard is learned in several.
 ORDERS = 3
 
+_BYTES_PER_EXAMPLE = 100
 # Stems, words, bigrams and bigrams that skip a word each have a range of slots of their own.
 _SLOT_BITS = 20
 _INTERCEPT = 4 << _SLOT_BITS
@@ -85,35 +87,42 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Null ids, null labels and labels that contradict each other are left out. A repeated label
-    counts once and a repeated document each time. The result does not depend on how the rows are
-    partitioned. With nothing to learn from, the model has no weights and scores 0.5.
+    Null ids, null labels and labels that contradict each other are left out. Copies of a text with
+    the same label count once, so that they neither swamp the other examples nor overfill a shard.
+    The result does not depend on how the rows are partitioned. With nothing to learn from, the
+    model has no weights and scores 0.5.
     """
     prepare_workers(documents.sparkSession)
     known = Lookup(agreed_labels(labels, "toxic"), "doc_id")
     texts = documents.select("doc_id", whole_text().alias("text"))
-    labelled = known.attach_to(texts, "text", "inner")
-    shards = 1 + (labelled.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0) // shard_bytes
+    lessons, measured = materialize_with(
+        known.attach_to(texts, "doc_id", "inner").select("text", "label").distinct(),
+        "lessons",
+        count=F.count("*"),
+        size=F.sum(F.octet_length("text") + _BYTES_PER_EXAMPLE),
+    )
+    shards, count = 1 + (measured["size"] or 0) // shard_bytes, measured["count"]
 
     def fit_shard(shard: pa.Table) -> pa.Table:
-        rows, examples = shard.sort_by("draw").to_pylist(), []
-        for row in rows:
+        examples = []
+        for row in shard.sort_by("draw").to_pylist():
             showings = TOXIC_SHOWINGS if row["label"] else 1
             examples += [(features_of(row["text"]), row["label"])] * showings
         orders = (Random(seed).sample(examples, len(examples)) for seed in range(ORDERS))
-        weights = sum(map(ftrl.fit, orders)) / ORDERS
+        weights = sum(map(ftrl.fit, orders)) * (len(shard) / count / ORDERS)
         slots = np.flatnonzero(weights).astype(np.int32)
-        return pa.table({"slot": slots, "weight": weights[slots] * np.float64(len(rows))})
+        return pa.table({"slot": slots, "weight": weights[slots]})
 
     averaged = (
-        labelled.select("text", "label", F.xxhash64("doc_id", "text").alias("draw"))
+        lessons.withColumn("draw", F.xxhash64("text", "label"))
         .groupBy(F.pmod("draw", F.lit(shards)))
-        .applyInArrow(fit_shard, "slot int, weight double")
+        .applyInArrow(fit_shard, "slot int, weight float")
         .groupBy("slot")
-        .agg((F.sum("weight") / max(1, labelled.count())).cast("float").alias("weight"))
+        .agg(F.sum("weight").cast("float").alias("weight"))
         .toArrow()
         .sort_by("slot")
     )
+    release(lessons)
     return ToxicityModel(averaged["slot"].to_numpy(), averaged["weight"].to_numpy())
 
 
