@@ -12,7 +12,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 CACHED_PIECES = 1_000_000
 
@@ -125,10 +126,11 @@ def unflatten(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 @cache
 def _character_kinds() -> np.ndarray:
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
-    characters = characters.decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(characters), OTHER, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (WHITE, r"\s+")):
-        for run in regex.finditer(pattern, characters):
-            kinds[run.start() : run.end()] = kind
+    """The kind of each code point, by the same version of Unicode as the tokenizers go by."""
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    planes = [plane.tobytes().decode("utf-32-le", "ignore") for plane in np.split(code_points, 17)]
+    kinds = np.full(len(code_points), OTHER, np.uint8)
+    for kind, members in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"\s")):
+        drop_others = Replace(Regex(f"[^{members}]+"), "").normalize_str
+        kinds[[ord(member) for plane in planes for member in drop_others(plane)]] = kind
     return kinds

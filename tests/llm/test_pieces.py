@@ -7,11 +7,14 @@ import pyarrow as pa
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tallygate.llm.documents import words_of
 from tallygate.llm.pieces import SPLIT_PATTERN, Memo, Texts
 
-_PARTS = [*"astmd1 \n\t'!é٣😀  \x1c\x85", " ", "'", "re", "ve", "ll"]
+_PARTS = [*"astmd1 \n\t'!é٣😀  \x1c\x85\u0558", " ", "'", "re", "ve", "ll"]
+MATCHES = Split(Regex(SPLIT_PATTERN), "removed", invert=True)
 TEXTS = st.lists(st.sampled_from(_PARTS), max_size=12).map("".join) | st.text(max_size=12)
 
 
@@ -21,7 +24,7 @@ def test_pieces_are_the_matches_of_the_split_pattern(strings):
     texts = Texts.of(pa.array(["skipped", *strings], pa.string())[1:])
     cuts = pairwise(np.flatnonzero(texts.byte_level_starts()))
     assert [texts.content[start:end].tobytes().decode() for start, end in cuts] == [
-        piece for text in strings for piece in regex.findall(SPLIT_PATTERN, text)
+        piece for text in strings for piece, _ in MATCHES.pre_tokenize_str(text)
     ]
 
 
