@@ -73,7 +73,9 @@ def repeated_ranges(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFr
     """
     prepare_workers(documents.sparkSession)
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
-    occurrences = texts.mapInArrow(partial(_occurrences, rule), _OCCURRENCES)
+    # In a fixed order, a task that runs again after a failure settles the same occurrences.
+    in_order = texts.sortWithinPartitions("document")
+    occurrences = in_order.mapInArrow(partial(_occurrences, rule), _OCCURRENCES)
     is_settled = F.col("span").isNull()
     spread = F.when(is_settled, F.xxhash64("document", "start"))
     order = F.rank().over(Window.partitionBy("span", spread).orderBy("document", "start"))
@@ -117,22 +119,19 @@ def _ends_clause(word: str) -> bool:
 
 
 def _occurrences(rule: SpanRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans of each document. The hash is null where this task knows an earlier occurrence."""
-    earliest: dict[bytes, tuple] = {}
+    """The spans of sorted documents. The hash is null where an earlier occurrence is known."""
+    seen, previous = set(), None
     for batch in batches:
-        if len(earliest) > REMEMBERED_SPANS:
-            earliest.clear()
-        keys = (tuple(key.values()) for key in batch["document"].to_pylist())
         found = []
-        for key, row in sorted({key: row for row, key in enumerate(keys)}.items()):
-            for span, start, end in spans_of(batch["text"][row].as_py(), rule):
-                known = earliest.get(span)
-                if known is None or key < known:
-                    earliest[span] = key
-                    found.append((row, span, start, end))
-                # An equal key that is another object is this document again, from an earlier batch.
-                elif key is known or key > known:
-                    found.append((row, None, start, end))
+        for row, document in enumerate(batch.to_pylist()):
+            if document == previous:
+                continue
+            if len(seen) > REMEMBERED_SPANS:
+                seen.clear()
+            for span, start, end in spans_of(document["text"], rule):
+                found.append((row, None if span in seen else span, start, end))
+                seen.add(span)
+            previous = document
         if found:
             rows, spans, starts, ends = zip(*found, strict=True)
             yield pa.record_batch(
