@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.measures import is_fraud
 from tallygate.operators.graphs import connected_components
+from tallygate.operators.lookups import attach_summary
 from tallygate.runtime.scratch import materialize
 from tallygate.schemas import TRANSFER
 
@@ -31,7 +32,8 @@ def fraud_rings(bronze: DataFrame) -> DataFrame:
             F.count("*").alias("ring_size"),
             F.sum("links").alias("ring_links"),
         )
+        .withColumn("n_rows", F.col("ring_size"))
     )
-    return members.join(materialize(rings, "rings"), "component").select(
+    return attach_summary(members, rings, "component", "node").select(
         F.col("node").alias("account"), "ring", "ring_size", "ring_links"
     )

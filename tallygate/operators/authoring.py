@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallygate.functions.sql_text import query_in_reply, single_spaced, template_query
 from tallygate.functions.text import is_filled, or_default
+from tallygate.operators.lookups import attach_summary
 from tallygate.runtime.scratch import materialize
 from tallygate.schemas import PENDING
 
@@ -93,17 +94,18 @@ def live_model(complete: Callable[[str], str | None], parallel_calls: int = 16)
             answers = []
             for prompt in batch["full_prompt"]:
                 try:
-                    answers.append((prompt, complete(prompt), None))
+                    answers.append((complete(prompt), None))
                 except Exception as error:
-                    answers.append((prompt, None, repr(error)))
-            yield pd.DataFrame(answers, columns=["full_prompt", "reply", "error_text"])
+                    answers.append((None, repr(error)))
+            yield batch.join(pd.DataFrame(answers, batch.index, ["reply", "error_text"]))
 
     def answer(requests: DataFrame) -> DataFrame:
-        prompts = requests.select("full_prompt").distinct()
+        prompts = requests.groupBy("full_prompt").agg(F.count("*").alias("n_rows"))
         replies = prompts.repartition(parallel_calls, "full_prompt").mapInPandas(
-            ask, "full_prompt string, reply string, error_text string"
+            ask, "full_prompt string, n_rows long, reply string, error_text string"
         )
-        return requests.join(materialize(replies, "replies"), "full_prompt", "left")
+        spread = requests.withColumn("_spread", F.xxhash64(*requests.columns))
+        return attach_summary(spread, replies, "full_prompt", "_spread").drop("_spread")
 
     return answer
 
