@@ -85,7 +85,7 @@ class FileStore:
         return for_each_row(files, self._task(file_tasks.read_records), records)
 
     def digests(self, paths: DataFrame) -> DataFrame:
-        """``sha256`` and ``line_feeds`` of each ``path`` that is a file."""
+        """``sha256`` of each ``path`` that is a file, and the ``line_feeds`` that end a record."""
         prefix, files = f"{self.folder.uri}/", self.parts(paths).where("file = path")
         uris = files.select(F.concat(F.lit(prefix), percent_encoded(F.col("path"))).alias("uri"))
         path = percent_decoded(F.substr("uri", F.lit(len(prefix) + 1)))

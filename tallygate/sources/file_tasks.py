@@ -124,12 +124,14 @@ def read_first_line(uri: str) -> Iterator[tuple[str, str]]:
 
 
 def digest_file(uri: str) -> Iterator[tuple[str, str, int]]:
-    """Add the SHA-256 and the number of line feeds of a file of any size."""
-    digest, line_feeds = hashlib.sha256(), 0
+    """Add the SHA-256 of a file of any size, and its number of line feeds outside of quotes."""
+    digest, line_feeds, quotes = hashlib.sha256(), 0, 0
     with _open(*locate(uri)) as stream:
         while portion := stream.read(_BUFFER_BYTES):
             digest.update(portion)
-            line_feeds += portion.count(b"\n")
+            stretches = portion.split(b'"')
+            line_feeds += b"".join(stretches[quotes % 2 :: 2]).count(b"\n")
+            quotes += len(stretches) - 1
     yield uri, digest.hexdigest(), line_feeds
 
 

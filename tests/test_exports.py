@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallygate.operators.exports import capped_extract, column_widths
 from tallygate.operators.manifests import manifest_lines
 from tallygate.plans.exporting import export_csv_draft
+from tallygate.plans.reading import verify_exports
 from tallygate.runtime.folders import Folder
 from tallygate.schemas import DOUBLE, MANIFEST, TEXT, TIMESTAMP, schema_of
 from tallygate.sources.csv_export import read_csv, write_csv
@@ -70,6 +71,18 @@ def test_the_manifest_lists_every_part_with_its_checksum(spark, warehouse):
     ]
 
 
+def test_verifying_counts_records_over_all_parts_and_finds_the_one_that_changed(spark, warehouse):
+    report = spark.range(9, numPartitions=3).withColumn("note", F.lit('two\n"lines"'))
+    draft = export_csv_draft(warehouse.files, report, "a b/ids", report_name="ids")
+    last = max(local_path(draft.data).glob("part-*"))
+    # The part is tampered with on purpose.
+    last.write_text(last.read_text().replace("8", "9"))
+    assert_same_rows(
+        verify_exports(warehouse).select("pos", "actual_rows", "verdict"),
+        [(0, 9, "ok"), (1, 9, "ok"), (2, 9, "checksum_differs")],
+    )
+
+
 def test_a_manifest_of_very_many_parts_is_one_json_document(spark, warehouse):
     name = F.format_string("part-%05d.csv", "id")
     columns = {"base": F.lit("a"), "path": name, "sha256": F.sha2(name, 256)}
