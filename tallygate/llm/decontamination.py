@@ -55,7 +55,9 @@ def find_matches(
     items = materialize(_shingled_items(benchmark, rule), "benchmark-items")
     windows = materialize(_promising_windows(documents, items, rule), "windows")
     near = _items_within_radius(windows.select("size", "fingerprint").distinct(), items, rule)
-    candidates = Lookup(near, "size", "fingerprint").attach_to(windows, "document", "inner")
+    paired = Lookup(near, "size", "fingerprint").attach_to(windows, "document", "inner")
+    described = Lookup(items.drop("width", "shingles"), "size", "item_fingerprint")
+    candidates = described.attach_to(paired, "document", "inner")
 
     shared = F.size(F.array_intersect("occurrences", "item_occurrences"))
     similarity = shared / (F.size("occurrences") + F.size("item_occurrences") - shared)
@@ -169,7 +171,7 @@ def _dense_starts(rule: MatchRule) -> Column:
 
 
 def _items_within_radius(fingerprints: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
-    """Pair each ``size`` and ``fingerprint`` with all items of that size within the radius."""
+    """Pair each ``size`` and ``fingerprint`` with every ``item_fingerprint`` within the radius."""
     index = items.select("size", "item_fingerprint").distinct()
     index = index.select("*", _blocks("item_fingerprint", rule).alias("block", "value"))
     probes = (
@@ -178,15 +180,13 @@ def _items_within_radius(fingerprints: DataFrame, items: DataFrame, rule: MatchR
         .withColumn("value", F.col("value").bitwiseXOR(F.col("flips")))
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = (
+    return (
         Lookup(index, "size", "block", "value")
         .attach_to(probes, "fingerprint", "inner")
         .where(distance <= rule.radius)
         .select("size", "fingerprint", "item_fingerprint")
         .distinct()
     )
-    described = items.select("size", "item_fingerprint", "item_id", "item_occurrences")
-    return Lookup(described, "size", "item_fingerprint").attach_to(near, "fingerprint", "inner")
 
 
 def _block_bits(rule: MatchRule) -> list[range]:
