@@ -17,7 +17,7 @@ from tallygate.llm.tasks import batch_function, row_function
 from tallygate.llm.utf8 import Utf8Stream
 from tallygate.llm.vocabulary import Vocabulary
 
-CACHED_PIECES = 650_000
+CACHED_PIECES = 330_000
 CACHED_TRANSITIONS = 600_000
 CACHED_GUESSES = 80_000
 DECODED_AT_ONCE = 1024
