@@ -28,6 +28,8 @@ COMMON_WORDS = """
     el los las una es son y en del por con para se no al
 """
 
+SETS_PER_SLICE = 1024
+
 _ROUNDING = 1e-9
 
 
@@ -159,27 +161,45 @@ def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _open_pairs(postings: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs that share a list but that the ``links`` so far do not connect."""
+    """The pairs that share a list but that the ``links`` so far do not connect.
+
+    A long list is dealt into slices, and the sets outside its largest class visit each of them.
+    """
     listed = materialize(_with_components(postings, links), "classed-postings")
-    sizes = listed.groupBy("list", "component").count()
-    largest = sizes.groupBy("list").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.sum("count").alias("n_rows"),
+    lists = (
+        listed.groupBy("list", "component")
+        .count()
+        .groupBy("list")
+        .agg(
+            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("classes"),
+        )
+        .where(F.col("classes") > 1)
+        .withColumn("slices", F.ceil(F.col("n_rows") / SETS_PER_SLICE))
     )
-    others = attach_summary(listed, largest, "list", "node").where("component != largest")
-    others = others.select("list", "node", "component").toDF("list", "other", "other_component")
-    return listed.join(others, "list").where("component != other_component").select("node", "other")
+    mixed = attach_summary(listed, lists, "list", "node")
+    own_slice = F.pmod(F.xxhash64("node"), F.col("slices"))
+    hosts = mixed.select("list", own_slice.alias("slice"), "node", "component")
+    visitors = mixed.where("component != largest").select(
+        "list",
+        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+        F.col("node").alias("other"),
+        F.col("component").alias("other_component"),
+    )
+    meetings = hosts.join(visitors, ["list", "slice"])
+    return meetings.where("component != other_component").select("node", "other")
 
 
 def _links_among(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` that are alike. A large family's head is in many, so the joins are salted."""
     ordered = pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF("a", "b")
-    prints = sets.select("node", "fingerprint")
-    links = (
-        materialize(ordered.where("a != b").distinct(), "pairs")
-        .join(prints.toDF("a", "left"), "a")
-        .join(prints.toDF("b", "right"), "b")
-        .where(likeness(F.col("left"), F.col("right"), threshold) > 0)
-    )
+    compared = distinct = materialize(ordered.where("a != b").distinct(), "pairs")
+    for end, partner, side in (("a", "b", "left"), ("b", "a", "right")):
+        prints = sets.select("node", "fingerprint").toDF(end, side)
+        needed = distinct.groupBy(end).agg(_row_count()).join(prints, end)
+        compared = attach_summary(compared, needed, end, partner)
+    links = compared.where(likeness(F.col("left"), F.col("right"), threshold) > 0)
     return materialize(links.select("a", "b"), "links")
 
 

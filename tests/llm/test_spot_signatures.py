@@ -66,7 +66,11 @@ def test_pruning_by_length_loses_no_pair(spark):
         assert values == [exact if exact >= threshold else 0.0 for threshold in thresholds]
 
 
-def test_classes_are_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("split_small_groups", [False, True])
+def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, split_small_groups):
+    if split_small_groups:
+        monkeypatch.setattr("tallygate.llm.spot_signatures.SETS_PER_SLICE", 2)
+        monkeypatch.setattr("tallygate.operators.lookups.MIN_ROWS_PER_SALT", 2)
     random, texts = Random(0), [None, "", *(prose(seed, 60) for seed in range(8))]
     for _ in range(160):
         words = random.choice(texts[2:]).split()
