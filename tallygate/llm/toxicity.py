@@ -2,8 +2,11 @@
 
 A text's features are its hashed word n-grams and skip-grams, and its stems. Every weight has its
 own learning rate, so that rare words are learned from few examples, and the L1 penalty leaves most
-weights at exactly zero. All labelled documents are used: they are dealt into shards of bounded
-size, each shard is trained in a task, and the weights are averaged (Mann et al., 2009).
+weights at exactly zero. While learning, a feature is scaled by how unevenly the two labels use it
+(Wang and Manning, 2012), which keeps the many common words from drowning the few telling ones.
+
+All labelled documents are used: they are dealt into shards of bounded size, each shard is trained
+in a task of its own, and the weights are averaged (Mann et al., 2009).
 """
 
 import math
@@ -23,11 +26,13 @@ from tallygate.operators.lookups import Lookup
 from tallygate.runtime.scratch import materialize_with, release
 
 SHARD_BYTES = 16 << 20
-STEM_LETTERS = (4, 6)
+STEM_LETTERS = range(3, 8)
 # Toxic texts are rare and cost more to miss, so each is shown this often per epoch.
 TOXIC_SHOWINGS = 4
 # Online learning depends on the order of the examples, so a shard is learned in several.
 ORDERS = 3
+# Each feature is taken to have this many uses that favour neither label, so rare ones scale little.
+NEUTRAL_USES = 16
 
 _BYTES_PER_EXAMPLE = 100
 # Stems, words, bigrams and bigrams that skip a word each have a range of slots of their own.
@@ -53,7 +58,7 @@ class Ftrl:
 
     alpha: float = 1.5
     beta: float = 1.0
-    l1: float = 8.0
+    l1: float = 3.0
     l2: float = 0.0
     epochs: int = 2
 
@@ -104,18 +109,17 @@ def train_toxicity(
     shards, count = 1 + (measured["size"] or 0) // shard_bytes, measured["count"]
 
     def fit_shard(shard: pa.Table) -> pa.Table:
-        examples = []
-        for row in shard.sort_by("draw").to_pylist():
-            showings = TOXIC_SHOWINGS if row["label"] else 1
-            examples += [(features_of(row["text"]), row["label"])] * showings
-        orders = (Random(seed).sample(examples, len(examples)) for seed in range(ORDERS))
-        weights = sum(map(ftrl.fit, orders)) * (len(shard) / count / ORDERS)
+        rows = shard.sort_by("draw").to_pylist()
+        examples = [(features_of(row["text"]), row["label"]) for row in rows]
+        weights = learn_weights(examples, ftrl) * (len(shard) / count)
         slots = np.flatnonzero(weights).astype(np.int32)
         return pa.table({"slot": slots, "weight": weights[slots]})
 
     averaged = (
         lessons.withColumn("draw", F.xxhash64("text", "label"))
-        .groupBy(F.pmod("draw", F.lit(shards)))
+        .withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
+        .groupBy("shard")
         .applyInArrow(fit_shard, "slot int, weight float")
         .groupBy("slot")
         .agg(F.sum("weight").cast("float").alias("weight"))
@@ -136,11 +140,21 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", score(whole_text()).alias("score"))
 
 
+def learn_weights(examples: Sequence[tuple[Features, float]], ftrl: Ftrl = Ftrl()) -> np.ndarray:
+    """The weights of one shard. They include the scales, so they apply to features as they are."""
+    scales, shown = _unevenness(examples), []
+    for (slots, values), label in examples:
+        scaled = Features(slots, values * scales[slots])
+        shown += [(scaled, label)] * (TOXIC_SHOWINGS if label else 1)
+    orders = (Random(seed).sample(shown, len(shown)) for seed in range(ORDERS))
+    return scales * sum(map(ftrl.fit, orders)) / ORDERS
+
+
 def features_of(text: str) -> Features:
     """Words and pairs count if they occur at all. Stems let the forms of a word share a weight."""
     words = words_of(text)
     hashes = word_hashes(words)
-    stems, uses = _stem_uses(words, hashes)
+    stems, uses = _stem_uses(words)
     pairs = (_slots(1 + gap, chain_hashes(hashes[:-gap], hashes[gap:])) for gap in (1, 2))
     grams, _ = np.unique(np.concatenate([_slots(1, hashes), *pairs]), return_counts=True)
     values = (
@@ -152,13 +166,29 @@ def features_of(text: str) -> Features:
     return Features(slots, np.concatenate(values, dtype=np.float32))
 
 
-def _stem_uses(words: list[str], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _unevenness(examples: Sequence[tuple[Features, float]]) -> np.ndarray:
+    """Per slot, the size of the log ratio of its shares of the toxic and the harmless examples."""
+    uses = np.zeros((2, _INTERCEPT + 1), np.float32)
+    for features, label in examples:
+        uses[int(label)][features.slots] += 1
+    label_shares = (uses[:, [_INTERCEPT]] + 1) / (len(examples) + 2)
+    harmless, toxic = np.log(uses / label_shares + NEUTRAL_USES)
+    scales = np.abs(toxic - harmless)
+    scales[_INTERCEPT] = 1
+    return scales
+
+
+def _stem_uses(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct slots of the words' stems, and the most uses that each has in one passage."""
-    _, firsts, which = np.unique(hashes, return_index=True, return_inverse=True)
-    stems = (words[place][:letters] for letters in STEM_LETTERS for place in firsts.tolist())
-    slots = _slots(0, word_hashes(stems)).reshape(len(STEM_LETTERS), len(firsts))[:, which]
+    longest = max(STEM_LETTERS)
+    letters = np.array(words, f"<U{longest}").view("<u4").reshape(-1, longest)
     passages = np.arange(len(words)) // _PASSAGE_WORDS
-    in_passage, uses = np.unique(slots.astype(np.int64) << 32 | passages, return_counts=True)
+    stems, placed = np.zeros(len(words), np.uint64), []
+    for length, letter in enumerate(letters.T, 1):
+        stems = chain_hashes(stems, letter)
+        if length in STEM_LETTERS:
+            placed.append((_slots(0, stems).astype(np.int64) << 32 | passages)[letter > 0])
+    in_passage, uses = np.unique(np.concatenate(placed), return_counts=True)
     starts = np.flatnonzero(np.diff(in_passage >> 32, prepend=-1))
     return in_passage[starts] >> 32, np.maximum.reduceat(uses, starts)
 

@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 
 from tallygate.llm import queries
-from tallygate.llm.toxicity import Features, Ftrl, features_of, score_toxicity, train_toxicity
+from tallygate.llm.toxicity import (
+    Features,
+    Ftrl,
+    features_of,
+    learn_weights,
+    score_toxicity,
+    train_toxicity,
+)
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, labels, odd_rows, prose, stored
 
@@ -60,6 +67,25 @@ def test_word_order_is_learned_across_a_skipped_word():
         assert (weights[slots] @ values > 0) == label
 
 
+def test_a_stem_is_told_from_harmless_words_that_begin_alike():
+    def example(key: int) -> tuple[Features, float]:
+        is_toxic = key % 4 == 0
+        word = ("zorbl" if is_toxic else "zorbe") + prose(key + 9000, 1)
+        return features_of(f"{prose(key, 30)} {word}"), float(is_toxic)
+
+    weights = learn_weights(list(map(example, range(200))))
+    for (slots, values), label in map(example, range(200, 260)):
+        assert (weights[slots] @ values > 0) == label
+
+
+def test_words_that_both_labels_use_alike_get_no_weight():
+    shared = prose(1, 200)
+    examples = [(features_of(f"{shared} {text}"), float(key % 4 == 0)) for key, text in LESSONS]
+    weights = learn_weights(examples)
+    assert not weights[features_of(shared).slots[:-1]].any()
+    assert (weights[features_of("zorblat").slots[:-1]] > 0).all()
+
+
 def test_odd_labels_and_the_order_of_rows_change_nothing(spark, model):
     odd = [(0, None), (1, 7), (50, 0), (50, 1), (None, 1), (9999, 1)]
     rows = documents(spark, odd_rows() + LESSONS[::-1])
