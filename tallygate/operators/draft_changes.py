@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.csv_fields import split_fields, unquote
 from tallygate.functions.links import download_link
 from tallygate.functions.text import is_filled
+from tallygate.operators.lookups import Lookup
 from tallygate.operators.ordering import as_of_join, number_rows
 from tallygate.operators.publishing import linked_files
 from tallygate.operators.reviews import REPORT_REVIEW
@@ -40,8 +41,11 @@ def compare_drafts(
     records = _records(files.read_lines(parts.join(sides, "path", "left_semi")), key_fields)
 
     old, new = (F.max(F.when(F.col("side") == side, F.col("line"))) for side in (0, 1))
+    # One published file can be long and precede many drafts, so its path alone must not be the key.
+    records = records.withColumn("record", F.xxhash64("key", "position"))
     pairs = (
-        sides.join(records, "path")
+        Lookup(sides, "path")
+        .attach_to(records, "record", "inner")
         .groupBy("id", "key", "position")
         .agg(old.alias("old_line"), new.alias("new_line"), _change(old, new).alias("change"))
     )

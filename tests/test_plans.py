@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tallygate.analytics import tracing
 from tallygate.analytics.accounts import amount_outliers, payee_velocity
 from tallygate.operators.layers import bronze_to_gold
 from tallygate.operators.reports import metadata_report
@@ -72,8 +73,9 @@ def test_no_pairs_no_single_task_and_no_python(spark, small_dir, plan_of, name):
     assert not re.search("NestedLoop|Cartesian|SinglePartition|EvalPython|MapIn", plan)
 
 
-@pytest.mark.parametrize("job", [amount_outliers, payee_velocity])
-def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark, configure, plan_of, job):
+@pytest.fixture
+def skewed_bronze(spark, configure) -> DataFrame:
+    """Payments of which one account has nine in ten, with settings that make that a hot key."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -83,13 +85,27 @@ def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark, configure, plan_
         }
     )
     account = "IF(id % 10 = 0, string(id), 'hot')"
-    bronze = spark.range(100_000, numPartitions=8).selectExpr(
+    return spark.range(100_000, numPartitions=8).selectExpr(
         "id AS row_id",
         f"{account} AS nameorig",
         f"{account} AS namedest",
         "int(id DIV 99999) AS step",
         "double(id + 1) AS amount",
     )
-    result = job(bronze)
+
+
+@pytest.mark.parametrize("job", [amount_outliers, payee_velocity])
+def test_a_hot_key_is_split_when_joined_to_its_aggregate(skewed_bronze, plan_of, job):
+    result = job(skewed_bronze)
     result.collect()
     assert "skew=true" in plan_of(result)
+
+
+def test_a_hot_sender_is_split_when_many_arrivals_are_followed(spark, skewed_bronze, plan_of):
+    arrivals = spark.range(1000).selectExpr(
+        "named_struct('account', IF(id = 1, 'hot', string(id)), 'step', id % 1) AS arrival",
+        "id AS hops",
+    )
+    result = tracing._following(skewed_bronze, arrivals, tracing.MAX_BROADCAST_ARRIVALS + 1, 48)
+    assert len(result.collect()) == 90_100
+    assert "skew=true" in plan_of(result)
