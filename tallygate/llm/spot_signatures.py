@@ -108,7 +108,8 @@ def similar_classes(
 
     No link is missed, yet a family of near copies is not compared pair by pair. The sets on a list
     of the inverted index are first compared with its head. After that, only those outside the
-    list's largest class are compared with the others.
+    list's largest class are compared with the others. That is costly where many sets share their
+    rarest signatures and yet fall short of the threshold.
 
     Texts without words form one class. Repeated rows each get their row, and a null id names a
     class only if it has no other. Further columns are ignored, and no rows give no rows.
