@@ -4,6 +4,9 @@ Every run of consecutive sentences that is just long enough to be telling is has
 hashes from the whole corpus are brought together. The first occurrence stays, in the order of
 ``doc_id`` and place. All sentences that another occurrence covers are removed, as in the C4 corpus
 (Raffel et al., 2020). Spans are equal if they differ only in case and white space.
+
+Where sentences begin depends on the text around a passage. So runs of words are spans too, chosen
+by winnowing (Schleimer et al., 2003) such that all copies of a long passage hold the same ones.
 """
 
 import re
@@ -12,20 +15,26 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
+from operator import itemgetter
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallygate.llm.documents import document_key, keyed_rows, whole_text
+from tallygate.llm.documents import chain_hashes, document_key, keyed_rows, whole_text, word_hashes
 from tallygate.llm.tasks import prepare_workers, row_function
+from tallygate.runtime.scratch import materialize_without_shuffles
 
 REMEMBERED_SPANS = 500_000
 
 _SENTENCE_END = re.compile(r"""[.!?…]["')\]»”’]*\s+|[。！？।؟\n]\s*""")
 _WORD_AND_GAP = re.compile(r"(\S+)\s+")
+# By code point, up to one beyond the last that is white space.
+_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 _WORDS_PER_CLAUSE = 8
 _OCCURRENCES = (
     "document struct<unnamed: boolean, doc_id: long, digest: long>, span binary, start int, end int"
@@ -38,11 +47,15 @@ class SpanRule:
 
     Sentences end at closing punctuation and at line breaks. One of more than ``run_on_characters``
     is divided after words chosen by their hash, so that unpunctuated passages are found too.
+
+    A repeat of ``passage_words`` words or more is always found, whatever surrounds it and wherever
+    its lines break. At most half that many words stay at either end of it, and none in between.
     """
 
     sentences: int = 2
     bytes: int = 100
     run_on_characters: int = 120
+    passage_words: int = 51
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -98,7 +111,13 @@ def sentence_bounds(text: str, run_on_characters: int) -> list[int]:
 
 
 def spans_of(text: str, rule: SpanRule) -> list[tuple[bytes, int, int]]:
-    """The hash, start and end of the shortest telling run from each sentence, and up to each."""
+    """The hash, start and end of each span, once and in the order of the text."""
+    spans = {*_sentence_spans(text, rule), *_word_spans(text, rule)}
+    return sorted(spans, key=itemgetter(1, 2))
+
+
+def _sentence_spans(text: str, rule: SpanRule) -> list[tuple[bytes, int, int]]:
+    """The shortest telling run from each sentence, and up to each."""
     bounds = sentence_bounds(text, rule.run_on_characters)
     words = (text[start:end].lower().split() for start, end in pairwise(bounds))
     sentences = [" ".join(sentence).encode() for sentence in words]
@@ -109,11 +128,35 @@ def spans_of(text: str, rule: SpanRule) -> list[tuple[bytes, int, int]]:
         runs.add((min(place - rule.sentences, bisect_left(before, size - rule.bytes) - 1), place))
     return [
         (xxh3_128_digest(b" ".join(sentences[first:last])), bounds[first], bounds[last])
-        for first, last in sorted(runs)
+        for first, last in runs
         if first >= 0 and last <= len(sentences)
     ]
 
 
+def _word_spans(text: str, rule: SpanRule) -> list[tuple[bytes, int, int]]:
+    """Within every ``passage_words`` words, the run of just over half of them that ranks least.
+
+    A run ranks by a hash of its first and last word, so no word outside the passage has a say.
+    Chosen runs start at most their own length apart, which leaves no word between two of them.
+    """
+    words = text.lower().split()
+    if len(words) < rule.passage_words:
+        return []
+    length, hashes = rule.passage_words // 2 + 1, word_hashes(words)
+    ranks = chain_hashes(hashes[: len(words) - length + 1], hashes[length - 1 :])
+    passages = sliding_window_view(ranks, rule.passage_words - length + 1)
+    firsts = np.unique(passages.argmin(axis=1) + np.arange(len(passages)))
+    runs = (" ".join(words[first : first + length]).encode() for first in firsts.tolist())
+    starts, ends = _word_bounds(text).take([firsts, firsts + length]).tolist()
+    return list(zip(map(xxh3_128_digest, runs), starts, ends, strict=True))
+
+
+def _word_bounds(text: str) -> np.ndarray:
+    """Where each word starts, and where the text ends."""
+    is_space = _IS_SPACE.take(np.frombuffer(f" {text}".encode("utf-32-le"), "<u4"), mode="clip")
+    return np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
+
+
 def _ends_clause(word: str) -> bool:
     return crc32(word.lower().encode()) % _WORDS_PER_CLAUSE == 0
 
@@ -147,6 +190,8 @@ def _occurrences(rule: SpanRule, batches: Iterable[pa.RecordBatch]) -> Iterator[
 def _rewritten(documents: DataFrame, rule: SpanRule) -> DataFrame:
     ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
     cuts = repeated_ranges(documents, rule).groupBy("document").agg(ranges)
+    # The shuffled spans leave the disks before the documents are shuffled.
+    cuts = materialize_without_shuffles(cuts, "cuts")
     returns = "array<struct<rest: string, removed: array<struct<start: int, end: int>>>>"
     cut_out = row_function(documents.sparkSession, returns, _cut_out)
     affected = F.when(F.col("ranges").isNotNull(), whole_text("row.text"))

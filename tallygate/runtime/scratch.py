@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tallygate.runtime.folders import Folder, TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], Folder] = {}
 _stored_in: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch scope")
@@ -60,6 +62,17 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label
         return _store(build(), folder)
 
 
+def materialize_without_shuffles(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, and have Spark free the shuffle files of that work right after it."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialize(rows, label)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def release(*stored: DataFrame) -> None:
     """Remove the files of written copies that nothing will read again."""
     for rows in stored:

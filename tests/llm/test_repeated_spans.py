@@ -1,6 +1,8 @@
 """Later occurrences of a passage go, its first stays, and other text is left alone."""
 
+import re
 from random import Random
+from textwrap import fill
 
 import pytest
 
@@ -39,6 +41,21 @@ def _assert_like_reading_in_order(result, texts: dict[int, str]) -> None:
         assert (row.removed_chars, row.text.split()) == (len(gone), rest.split())
 
 
+def _assert_no_long_repeat_stays(result, texts: dict[int, str]) -> None:
+    """Try every 51 words in a row: if they came before, the middle one must be gone."""
+    removed, seen, repeats = dict(result.select("doc_id", "removed").collect()), set(), []
+    for key in sorted(texts):
+        words = texts[key].lower().split()
+        starts = [word.start() for word in re.finditer(r"\S+", texts[key])]
+        for first in range(len(words) - 50):
+            passage = " ".join(words[first : first + 51])
+            if passage in seen:
+                repeats.append((key, starts[first + 25]))
+            seen.add(passage)
+    missed = {key for key, at in repeats if not any(at in range(*cut) for cut in removed[key])}
+    assert repeats and not missed
+
+
 def test_sentences_end_at_punctuation_and_line_breaks():
     text = ' Pi is 3.14. "Sure?" Yes\n\n好。Done'
     bounds = sentence_bounds(text, run_on_characters=100)
@@ -75,6 +92,21 @@ def test_a_long_passage_is_caught_wherever_it_is_put(spark, sentence_words):
         assert rests[key].startswith(prose(key, 20 + key)) and rests[key].endswith(text[-100:])
 
 
+def test_no_repeat_of_51_words_stays_whatever_surrounds_it(spark):
+    # Made-up passages: prose with and without punctuation, single letters, and one word repeated.
+    passages = [prose(n, 51 + n % 5 // 4 * 150, (17, 26, 1000)[n % 3]) for n in range(300)]
+    passages += [" ".join(Random(0).choices("abcdefgh", k=51)), " ".join(["again"] * 51)]
+    firsts, copies = {}, {}
+    for n, passage in enumerate(passages):
+        firsts[n] = f"{prose(1000 + n, n % 30, 1000)} {passage} {prose(2000 + n, n % 7, 1000)}"
+        copy = f"{prose(3000 + n, 20, 1000)} {passage} {prose(4000 + n, 20, 1000)}"
+        copies[1000 + n] = fill(copy.upper(), 60) if n % 4 == 3 else copy
+    texts = firsts | copies
+    result = remove_repeated_spans(documents(spark, texts.items()))
+    _assert_no_long_repeat_stays(result, texts)
+    assert_same_rows(result.where("doc_id < 1000").select("doc_id", "text"), list(firsts.items()))
+
+
 def test_a_passage_in_most_documents_across_batches_and_repeated_rows(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     texts = {key: f"{prose(key, 18)} {prose(1000 + key % 2, 45)}" for key in range(150)}
@@ -93,3 +125,7 @@ def test_odd_rows_are_untouched_and_null_ids_come_last(spark):
 
 def test_the_stored_corpus(spark, small_dir):
     _assert_like_reading_in_order(queries.deduplicated_texts(spark, small_dir), stored(small_dir))
+
+
+def test_no_repeat_of_51_words_stays_in_the_stored_corpus(spark, medium_dir):
+    _assert_no_long_repeat_stays(queries.deduplicated_texts(spark, medium_dir), stored(medium_dir))
