@@ -5,7 +5,8 @@
    shingles to pass step 4 are skipped, which loses nothing; the others get a SimHash fingerprint.
 3. Fingerprints are cut into blocks, and the items are indexed by each block. Two fingerprints
    within the radius nearly agree in some block, so probing around each block finds them all
-   (Norouzi et al., "Fast search in Hamming space with multi-index hashing", 2012).
+   (Norouzi et al., "Fast search in Hamming space with multi-index hashing", 2012). No radius holds
+   every similar window, so those beyond it are found by the items' rarest shingles.
 4. A candidate counts if the weighted Jaccard similarity of window and item reaches the threshold,
    where a shingle weighs as often as it occurs.
 
@@ -16,7 +17,7 @@ with a salt if it is too large for that.
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions.text import evaluated_once
@@ -33,7 +34,8 @@ class MatchRule:
     """When a window counts as a copy of an item.
 
     At a similarity of 0.8, fingerprints differ in 10 bits on average, and in more than 16 for about
-    one window in a hundred. A copy of the item's words always has the item's own fingerprint.
+    one window in a hundred. A copy of the item's words always has the item's own fingerprint. The
+    ``radius`` and ``blocks`` only decide which index finds a window, never whether it is found.
     """
 
     shingle_words: int = 5
@@ -55,7 +57,8 @@ def find_matches(
     items = materialize(_shingled_items(benchmark, rule), "benchmark-items")
     windows = materialize(_promising_windows(documents, items, rule), "windows")
     near = _items_within_radius(windows.select("size", "fingerprint").distinct(), items, rule)
-    paired = Lookup(near, "size", "fingerprint").attach_to(windows, "document", "inner")
+    far = _items_beyond_radius(windows, items, rule)
+    paired = Lookup(near.union(far), "size", "fingerprint").attach_to(windows, "document", "inner")
     described = Lookup(items.drop("width", "shingles"), "size", "item_fingerprint")
     candidates = described.attach_to(paired, "document", "inner")
 
@@ -153,13 +156,17 @@ def _promising_windows(documents: DataFrame, items: DataFrame, rule: MatchRule)
     )
 
 
+def _needed_shingles(rule: MatchRule) -> Column:
+    """The fewest shingles that an item of ``size`` shares with a similar window."""
+    return F.greatest(F.ceil(F.col("size") * rule.min_similarity - _ROUNDING).cast("int"), F.lit(1))
+
+
 def _dense_starts(rule: MatchRule) -> Column:
     """The starts of the windows of ``size`` shingles that cover enough of the sorted ``hits``.
 
     Each is found from the first hit that it covers. A document shorter than that is one window.
     """
-    hits, size = F.col("hits"), F.col("size")
-    needed = F.greatest(F.ceil(size * rule.min_similarity - _ROUNDING).cast("int"), F.lit(1))
+    hits, size, needed = F.col("hits"), F.col("size"), _needed_shingles(rule)
 
     def starts_before(hit: Column, index: Column) -> Column:
         last_needed = F.get(hits, index + needed - 1)
@@ -179,16 +186,48 @@ def _items_within_radius(fingerprints: DataFrame, items: DataFrame, rule: MatchR
         .withColumn("flips", F.explode(_flips(rule)[F.col("block")]))
         .withColumn("value", F.col("value").bitwiseXOR(F.col("flips")))
     )
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     return (
         Lookup(index, "size", "block", "value")
         .attach_to(probes, "fingerprint", "inner")
-        .where(distance <= rule.radius)
+        .where(_distance() <= rule.radius)
         .select("size", "fingerprint", "item_fingerprint")
         .distinct()
     )
 
 
+def _items_beyond_radius(windows: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+    """Pair each ``size`` and ``fingerprint`` with each farther ``item_fingerprint`` that may match.
+
+    A window that may lack only n of an item's shingles holds one of any n + 1. The rarest are
+    indexed, so that wording which many items share does not pair each of them with every window.
+    """
+    held = (
+        items.withColumn("item", F.xxhash64("item_occurrences"))
+        .select("size", "item", "item_fingerprint", F.explode("item_occurrences").alias("shingle"))
+        .distinct()
+    )
+    rarity = Window.partitionBy("size", "item", "item_fingerprint").orderBy("count", "shingle")
+    index = (
+        Lookup(held.groupBy("size", "shingle").count(), "size", "shingle")
+        .attach_to(held, "item", "inner")
+        .withColumn("rarity", F.row_number().over(rarity))
+        .where(F.col("rarity") <= F.col("size") - _needed_shingles(rule) + 1)
+        .select("size", "shingle", "item_fingerprint")
+    )
+    probes = windows.select("size", "fingerprint", F.explode("occurrences").alias("shingle"))
+    return (
+        Lookup(index, "size", "shingle")
+        .attach_to(probes.distinct(), "fingerprint", "inner")
+        .where(_distance() > rule.radius)
+        .select("size", "fingerprint", "item_fingerprint")
+        .distinct()
+    )
+
+
+def _distance() -> Column:
+    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+
+
 def _block_bits(rule: MatchRule) -> list[range]:
     return [
         range(_BITS * block // rule.blocks, _BITS * (block + 1) // rule.blocks)

@@ -45,14 +45,14 @@ def _simhash(hashes: list[int]) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-def _best_window(text: str, item: str, radius: int) -> tuple[float, int] | None:
+def _best_window(text: str, item: str) -> tuple[float, int] | None:
     width = min(5, len(_words(item)))
     own, wanted, found = _shingles(text, width), _shingles(item, width), []
     for start in range(max(1, len(own) - len(wanted) + 1)):
         window = own[start : start + len(wanted)]
         shared = (Counter(window) & Counter(wanted)).total()
         similarity = shared / (len(window) + len(wanted) - shared)
-        if similarity >= 0.8 and (_simhash(window) ^ _simhash(wanted)).bit_count() <= radius:
+        if similarity >= 0.8:
             found.append((similarity, start))
     return max(found, key=lambda window: window[0], default=None)
 
@@ -72,7 +72,7 @@ def rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize(("radius", "blocks", "broadcast_bytes"), [(16, 5, 1 << 20), (6, 4, 0)])
-def test_every_similar_window_within_the_radius_is_found(
+def test_every_similar_window_is_found_whatever_the_radius(
     spark, rows, monkeypatch, radius, blocks, broadcast_bytes
 ):
     monkeypatch.setattr("tallygate.operators.lookups.MAX_BROADCAST_BYTES", broadcast_bytes)
@@ -80,7 +80,7 @@ def test_every_similar_window_within_the_radius_is_found(
         (key, item_id, *best)
         for key, text in rows
         for item_id, item in ITEMS
-        if (best := _best_window(text, item, radius))
+        if (best := _best_window(text, item))
     ]
     assert sum(match[2] < 1 for match in expected) >= 5
     rule = MatchRule(radius=radius, blocks=blocks)
@@ -88,6 +88,21 @@ def test_every_similar_window_within_the_radius_is_found(
     assert_same_rows(found.withColumn("document", found.document.doc_id), expected)
 
 
+def test_similar_windows_with_the_farthest_fingerprints_are_found(spark):
+    def distance(text: str) -> int:
+        return (_simhash(_shingles(text, 5)) ^ fingerprint).bit_count()
+
+    item = prose(108, 50)
+    words, fingerprint = item.split(), _simhash(_shingles(item, 5))
+    # Made-up leaks: the item with one word replaced on purpose.
+    edits = (" ".join([*words[: n % 50], f"edit{n}", *words[n % 50 + 1 :]]) for n in range(2000))
+    leaks = list(enumerate(sorted(edits, key=distance)[-5:]))
+    assert distance(leaks[0][1]) > MatchRule().radius and distance(leaks[-1][1]) >= 20
+    found = find_matches(documents(spark, leaks), documents(spark, [(1, item)], "item_id"))
+    expected = [(key, 1, *_best_window(text, item)) for key, text in leaks]
+    assert_same_rows(found.withColumn("document", found.document.doc_id), expected)
+
+
 def test_odd_documents_and_odd_items(spark):
     leak, unnamed = ITEMS[0][1], prose(106, 20)
     items = [*ITEMS, ITEMS[0], (9, leak), (None, unnamed), (7, None), (8, "?!")]
