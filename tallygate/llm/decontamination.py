@@ -10,8 +10,9 @@
 4. A candidate counts if the weighted Jaccard similarity of window and item reaches the threshold,
    where a shingle weighs as often as it occurs.
 
-The documents are scanned twice. Every other table is measured before it is broadcast, and is joined
-with a salt if it is too large for that.
+The documents are scanned twice. Windows and their candidates both grow with the corpus, so they
+meet in a merge join, which can spill. Every other table is measured before it is broadcast, and is
+joined with a salt if it is too large for that.
 """
 
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from tallygate.runtime.scratch import materialize
 
 _BITS = 64
 _ROUNDING = 1e-9
+# The document is part of the key, so that a passage which many documents hold is no hot key.
+_PROBE = ["document", "size", "fingerprint"]
 
 
 @dataclass(frozen=True)
@@ -56,9 +59,9 @@ def find_matches(
     """
     items = materialize(_shingled_items(benchmark, rule), "benchmark-items")
     windows = materialize(_promising_windows(documents, items, rule), "windows")
-    near = _items_within_radius(windows.select("size", "fingerprint").distinct(), items, rule)
+    near = _items_within_radius(windows.select(*_PROBE), items, rule)
     far = _items_beyond_radius(windows, items, rule)
-    paired = Lookup(near.union(far), "size", "fingerprint").attach_to(windows, "document", "inner")
+    paired = windows.join(near.union(far).distinct().hint("merge"), _PROBE)
     described = Lookup(items.drop("width", "shingles"), "size", "item_fingerprint")
     candidates = described.attach_to(paired, "document", "inner")
 
@@ -120,7 +123,7 @@ def _shingled_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
         .distinct()
         .withColumn("width", F.least(F.size("words"), F.lit(rule.shingle_words)))
         .withColumn("size", _shingle_count())
-        .withColumn("shingles", evaluated_once(_shingles(F.lit(0))))
+        .withColumn("shingles", evaluated_once(_shingles()))
         .select("item_id", "width", "size", "shingles", *_summaries("item_"))
     )
 
@@ -146,12 +149,15 @@ def _promising_windows(documents: DataFrame, items: DataFrame, rule: MatchRule)
         .select("document", "width", "size", evaluated_once(_dense_starts(rule)).alias("starts"))
         .where(F.size("starts") > 0)
     )
+    # Spark holds all of a document's windows at once, so each keeps only its own words.
+    own_words = F.slice("words", F.col("start") + 1, F.col("size") + F.col("width") - 1)
     return (
         Lookup(starts, "document")
         .attach_to(texts, "document", "inner")
         .withColumn("words", evaluated_once(_words()))
         .withColumn("start", F.explode("starts"))
-        .withColumn("shingles", evaluated_once(_shingles(F.col("start"))))
+        .withColumn("words", own_words)
+        .withColumn("shingles", evaluated_once(_shingles()))
         .select("document", "start", "size", *_summaries())
     )
 
@@ -178,7 +184,7 @@ def _dense_starts(rule: MatchRule) -> Column:
 
 
 def _items_within_radius(fingerprints: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
-    """Pair each ``size`` and ``fingerprint`` with every ``item_fingerprint`` within the radius."""
+    """Pair each window, once or more, with every ``item_fingerprint`` within the radius."""
     index = items.select("size", "item_fingerprint").distinct()
     index = index.select("*", _blocks("item_fingerprint", rule).alias("block", "value"))
     probes = (
@@ -188,15 +194,14 @@ def _items_within_radius(fingerprints: DataFrame, items: DataFrame, rule: MatchR
     )
     return (
         Lookup(index, "size", "block", "value")
-        .attach_to(probes, "fingerprint", "inner")
+        .attach_to(probes, "document", "inner")
         .where(_distance() <= rule.radius)
-        .select("size", "fingerprint", "item_fingerprint")
-        .distinct()
+        .select(*_PROBE, "item_fingerprint")
     )
 
 
 def _items_beyond_radius(windows: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
-    """Pair each ``size`` and ``fingerprint`` with each farther ``item_fingerprint`` that may match.
+    """Pair each window, once or more, with each farther ``item_fingerprint`` that may match.
 
     A window that may lack only n of an item's shingles holds one of any n + 1. The rarest are
     indexed, so that wording which many items share does not pair each of them with every window.
@@ -214,13 +219,12 @@ def _items_beyond_radius(windows: DataFrame, items: DataFrame, rule: MatchRule)
         .where(F.col("rarity") <= F.col("size") - _needed_shingles(rule) + 1)
         .select("size", "shingle", "item_fingerprint")
     )
-    probes = windows.select("size", "fingerprint", F.explode("occurrences").alias("shingle"))
+    probes = windows.select(*_PROBE, F.explode("occurrences").alias("shingle"))
     return (
         Lookup(index, "size", "shingle")
-        .attach_to(probes.distinct(), "fingerprint", "inner")
+        .attach_to(probes, "document", "inner")
         .where(_distance() > rule.radius)
-        .select("size", "fingerprint", "item_fingerprint")
-        .distinct()
+        .select(*_PROBE, "item_fingerprint")
     )
 
 
@@ -272,10 +276,8 @@ def _shingle_at(place: Column) -> Column:
     return F.xxhash64(F.slice("words", place + 1, F.col("width")))
 
 
-def _shingles(start: Column) -> Column:
-    """The ``size`` shingles from ``start`` on, or as many as there are."""
-    end = F.least(start + F.col("size"), _shingle_count())
-    return F.transform(F.sequence(start, end - 1), _shingle_at)
+def _shingles() -> Column:
+    return F.transform(F.sequence(F.lit(0), _shingle_count() - 1), _shingle_at)
 
 
 def _summaries(prefix: str = "") -> tuple[Column, Column]:

@@ -143,3 +143,16 @@ def test_the_stored_corpus_without_python_on_the_executors(spark, medium_dir, mo
     leaked = [(key,) for key, text in texts.items() if any(item in text for item in items)]
     assert leaked
     assert_same_rows(flagged.select("doc_id"), leaked)
+
+
+def test_a_long_document_that_repeats_an_item_throughout(spark):
+    # A made-up page with 30,000 windows. A copy of all its words for each would take 14 GB.
+    page = documents(spark, [(1, "tick tock " * 15_000)])
+    benchmark = documents(spark, [(7, "tick tock " * 3)], "item_id")
+    assert_same_rows(flag_contaminated(page, benchmark), [(1, True, 1, 7, 1.0, 0)])
+
+
+def test_neither_windows_nor_their_candidates_are_broadcast(spark, rows, capsys):
+    find_matches(documents(spark, rows), documents(spark, ITEMS, "item_id")).explain()
+    joins = re.findall(r"(\w+Join) \[[^]]*\bfingerprint#", capsys.readouterr().out)
+    assert joins == ["SortMergeJoin"]

@@ -18,6 +18,14 @@ def test_the_size_decides_the_join_but_not_the_result(spark, monkeypatch, capsys
     assert mark in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("row_key", ["id", "key"])
+def test_a_large_lookup_is_not_broadcast_however_small_its_files(spark, capsys, row_key):
+    rows = spark.range(200).selectExpr("id % 7 AS key", "id")
+    table = spark.range(40_000).selectExpr("id AS key", "repeat('x', 1000) AS label")
+    lookups.Lookup(table, "key").attach_to(rows, row_key).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_only_the_hot_keys_of_a_summary_are_spread(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(30_000).selectExpr("least(id, 100) AS key", "id")
