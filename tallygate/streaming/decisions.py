@@ -2,6 +2,9 @@
 
 The first decision for a registry deals it into buckets by id. From then on a batch reads and writes
 only the buckets of its own ids, in the registry and in the log of decisions alike.
+
+Registry, log and batch can all be large, so they meet in merge joins. Left to itself, Spark judges
+them by a share of their compressed files, and broadcasts ids that take many times as much.
 """
 
 from functools import partial
@@ -59,11 +62,12 @@ def _merge(stage: Stage, registry: Table, log: Table, decisions: DataFrame, toke
     (touched,) = decisions.agg(F.collect_set(bucket)).first()
 
     rows = registry.read(touched)
-    decided_here = rows.where(is_decided).join(log.read(touched), _REVIEW, "left_semi")
+    logged = log.read(touched).hint("merge")
+    decided_here = rows.where(is_decided).join(logged, _REVIEW, "left_semi")
     reviews = rows.where(stage.is_waiting()).select(*_REVIEW).union(decided_here.select(*_REVIEW))
-    log.append(reviews.join(decisions, "id").withColumn("bucket", bucket), token)
+    log.append(reviews.join(decisions.hint("merge"), "id").withColumn("bucket", bucket), token)
 
-    open_rows = rows.where(stage.is_waiting() | is_decided)
+    open_rows = rows.where(stage.is_waiting() | is_decided).hint("merge")
     binding = binding_decisions(log.read(touched).join(open_rows, _REVIEW, "left_semi"))
     decided = apply_decisions(rows, binding, stage, overrule=True)
     registry.replace_partitions(decided, touched, token)

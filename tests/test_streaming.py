@@ -136,6 +136,23 @@ def test_the_earliest_decision_wins_even_if_it_arrives_last(spark, warehouse, de
     )
 
 
+def test_decisions_are_merged_without_a_broadcast(spark, warehouse, tmp_path, monkeypatch, capsys):
+    stage = Table.stage
+
+    def explained(table, rows, *args, **kwargs):
+        rows.explain()
+        stage(table, rows, *args, **kwargs)
+
+    warehouse.sql_candidates.append(candidates(spark, ("open", "r", "x"), status=PENDING))
+    decision = {"id": "open", "stage": "sql", "status": "APPROVED", "decided_at": at(9)}
+    land(tmp_path, REVIEW_DECISIONS, decision)
+    monkeypatch.setattr(Table, "stage", explained)
+    apply_new_decisions(warehouse, str(tmp_path))
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert_same_rows(warehouse.sql_candidates.read().select("id", "status"), [("open", "APPROVED")])
+
+
 def test_one_decision_rewrites_one_bucket_and_undoes_no_publication(spark, warehouse, deliver):
     def approve(name: str) -> set[str]:
         decision = {"id": name, "stage": "report", "status": "APPROVED", "decided_at": at(99)}
