@@ -95,7 +95,7 @@ def tracked_manifests(
     expected = tracked.select("id", F.posexplode(paths).alias("place", "path"))
     placed = F.struct("place", _artifact(F.col("path")).alias("artifact"))
     found = (
-        expected.join(files.digests(expected), "path")
+        _with_digests(expected, files)
         .groupBy("id")
         .agg(
             F.max(F.when(F.col("path").endswith(DRAFT_CSV), _data_lines())).alias("row_count"),
@@ -144,7 +144,7 @@ def verify_manifests(
     wanted = entries.select("manifest_id", "pos", F.posexplode("paths").alias("choice", "path"))
     file = F.struct("path", "sha256", _data_lines().alias("rows"))
     found = (
-        wanted.join(files.digests(wanted), "path")
+        _with_digests(wanted, files)
         .groupBy("manifest_id", "pos")
         .agg(F.min_by(file, "choice").alias("file"))
         .select("manifest_id", "pos", "file.*")
@@ -165,6 +165,15 @@ def verify_manifests(
     return compared.select("manifest_id", "pos", *values, _verdict().alias("verdict"))
 
 
+def _with_digests(wanted: DataFrame, files: FileStore | ArchivedFiles) -> DataFrame:
+    """The ``wanted`` rows whose ``path`` is a file, with its ``sha256`` and ``line_feeds``.
+
+    Both sides grow with the store. Spark's estimate overlooks that one row became several paths, so
+    without the hint it would hold all of them in the memory of every task.
+    """
+    return wanted.join(files.digests(wanted).hint("merge"), "path")
+
+
 def _verdict() -> Column:
     lacks_rows = F.col("is_csv") & F.col("expected_rows").isNull()
     return (

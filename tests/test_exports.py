@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygate.operators.exports import capped_extract, column_widths
-from tallygate.operators.manifests import manifest_lines
+from tallygate.operators.manifests import manifest_lines, tracked_manifests
 from tallygate.plans.exporting import export_csv_draft
 from tallygate.plans.reading import verify_exports
 from tallygate.runtime.folders import Folder
-from tallygate.schemas import DOUBLE, MANIFEST, TEXT, TIMESTAMP, schema_of
+from tallygate.runtime.scratch import materialize
+from tallygate.schemas import DOUBLE, MANIFEST, REPORT_CANDIDATES, TEXT, TIMESTAMP, schema_of
 from tallygate.sources.csv_export import read_csv, write_csv
+from tallygate.sources.file_store import ArchivedFiles
 from tests.building import at, frame, local_path
 from tests.comparing import assert_same_rows
 
@@ -108,3 +110,17 @@ def test_widths_count_signs_and_decimals_and_not_nulls(spark):
         "VALUES (-1234, 1e10, double(NULL), '😀😀😀'), (99, -0.5D, NULL, NULL) t(I, d, n, s)"
     )
     assert_same_rows(column_widths(report), [("i", 7), ("d", 16), ("n", 3), ("s", 5)])
+
+
+def test_many_draft_paths_are_not_broadcast_however_small_their_files(spark, capsys):
+    # Made-up drafts, whose paths take 45 MB in memory and very little on disk.
+    drafts = spark.range(15_000).selectExpr("string(id) AS n", "repeat('x', 1000) || id AS base")
+    tracked = {"id": F.col("n"), "draft_manifest_path": F.expr("'store:/' || base || mark")}
+    blank = frame(spark, REPORT_CANDIDATES, {}).withColumn("mark", F.lit("_DRAFT.manifest.json"))
+    reports = materialize(drafts.crossJoin(blank).withColumns(tracked), "reports")
+    files = drafts.selectExpr("base || '_DRAFT.csv' AS path", r"binary('a\n1\n') AS content")
+    records = tracked_manifests(reports, ArchivedFiles(files), "gold", at(0))
+    records.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    summary = records.groupBy("row_count", F.col("artifacts")[0]["sha256"]).count()
+    assert_same_rows(summary, [(1, hashlib.sha256(b"a\n1\n").hexdigest(), 15_000)])
